@@ -85,7 +85,7 @@ def prepare(engineered: DataFrame, folder: str, state: FeatureState | None = Non
     report = {"steps": steps, "features": list(FEATURES), "train_rows": rows - test_rows, "test_rows": test_rows}
 
     def write_sets() -> None:
-        split = split_exactly(engineered.where(trainable(applied.fences)), rows)
+        split = split_exactly(engineered.where(trainable(applied.fences)))
         applied.transform(split).select(*PREPARED, *_READABLE).write.parquet(f"{folder}/sets", "overwrite", "split")
 
     writes = [write_sets, partial(write_report, spark, report, _REPORT, f"{folder}/report")]

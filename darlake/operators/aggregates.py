@@ -5,24 +5,25 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from darlake.operators.quantiles import quantiles
+from darlake.operators.quantiles import column_medians, group_quantiles
 
 
 def aggregate_with_medians(
     frame: DataFrame, by: Sequence[str], medians: Mapping[str, str], **aggregates: Column
 ) -> DataFrame:
-    """Group by ``by`` into the named aggregates plus the exact median of some columns.
+    """Group by ``by`` into the named aggregates plus the exact median of some double columns.
 
-    ``medians`` maps a result name to its column. The frame is read twice, so pass a stored or
-    materialised one. Without ``by`` there is always exactly one row.
+    ``medians`` maps a result name to its column. The frame is read more than once, so pass a stored
+    or materialised one. Without ``by`` there is always exactly one row.
     """
     plain = frame.groupBy(*by).agg(*(column.alias(name) for name, column in aggregates.items()))
-    middle = quantiles(frame, list(medians.values()), {"median": 0.5}, by).select(
-        *by,
-        *(F.when(F.col("column_name") == column, F.col("median")).alias(name) for name, column in medians.items()),
-    )
-    both = plain.unionByName(middle, allowMissingColumns=True)
-    return both.groupBy(*by).agg(*(F.max(name).alias(name) for name in (*aggregates, *medians)))
+    if not by:
+        middle = column_medians(frame, list(medians.values()))
+        return plain.withColumns({name: F.lit(middle.get(column)).cast("double") for name, column in medians.items()})
+    for name, column in medians.items():
+        plain = plain.unionByName(group_quantiles(frame, column, {name: 0.5}, by), allowMissingColumns=True)
+    # Each group now has a row of aggregates and a row per median; grouping, unlike a join, matches null keys.
+    return plain.groupBy(*by).agg(*(F.max(name).alias(name) for name in (*aggregates, *medians)))
 
 
 def aggregate_with_total(frame: DataFrame, key: str, **aggregates: Column) -> DataFrame:

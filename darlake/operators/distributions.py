@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from darlake.functions.statistics import pearson, sample_skewness
 from darlake.operators.aggregates import aggregate_with_medians, aggregate_with_total
 from darlake.operators.joins import broadcast_if_small
-from darlake.operators.quantiles import QUARTILES, quantiles
+from darlake.operators.quantiles import QUARTILES, column_quantiles, group_quantiles
 from darlake.session import local_frame, materialize
 
 # Box-plot whiskers reach this many interquartile ranges beyond the quartiles.
@@ -21,22 +21,21 @@ SKEW_LIMIT = 1
 def describe(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles, one row per column."""
     numbers = frame.select(*(F.col(name).cast("double") for name in columns))
+    quartiles = column_quantiles(numbers, columns, list(QUARTILES.values()))
 
-    def moments(name: str) -> Column:
+    def summary(name: str) -> Column:
+        found = dict(zip(QUARTILES, quartiles.get(name, ())))
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count(name).alias("nb_values"),
             F.avg(name).alias("mean"),
             F.stddev_samp(name).alias("std"),
             F.min(name).alias("min_value"),
+            *(F.lit(found.get(quartile)).cast("double").alias(quartile) for quartile in QUARTILES),
             F.max(name).alias("max_value"),
         )
 
-    summary = numbers.agg(F.array(*map(moments, columns)).alias("columns")).select(F.inline("columns"))
-    quartiles = quantiles(numbers, columns, QUARTILES).drop("nb_values")
-    return summary.join(quartiles, "column_name", "left").select(
-        "column_name", "nb_values", "mean", "std", "min_value", *QUARTILES, "max_value"
-    )
+    return numbers.agg(F.array(*map(summary, columns)).alias("columns")).select(F.inline("columns"))
 
 
 def as_series(frame: DataFrame, bins: Mapping[str, int]) -> DataFrame:
@@ -93,7 +92,7 @@ def box_stats(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Quartiles, whiskers and the number of outliers of ``value`` per non-null key."""
     keys = list(keys)
     values = series.dropna(subset=[*keys, "value"])
-    quartiles = materialize(quantiles(values, ["value"], QUARTILES, keys).drop("column_name"))
+    quartiles = materialize(group_quantiles(values, "value", QUARTILES, keys))
     value, reach = F.col("value"), WHISKER_REACH * (F.col("q3") - F.col("q1"))
     inside = value.between(F.col("q1") - reach, F.col("q3") + reach)
     return (

@@ -19,7 +19,7 @@ from darlake.functions.text import first_number, strip, title_case
 from darlake.operators.encoding import CategoryEncoder, count_categories
 from darlake.operators.outliers import Fence, fence_rules, fit_fences
 from darlake.operators.quality import passes_all
-from darlake.operators.quantiles import order_statistics, quantiles
+from darlake.operators.quantiles import column_medians, order_statistics
 from darlake.schema import FLAGS, Schema
 from darlake.session import concurrently
 from darlake.sources.reports import read_report, write_report
@@ -68,11 +68,6 @@ def engineer_features(clean: DataFrame) -> DataFrame:
     return derive_features(priced).select("ingest_seq", "batch_at", "url", *CATEGORIES, *numbers)
 
 
-def fit_medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float]:
-    """The exact median of each column that has values."""
-    return dict(quantiles(frame, columns, {"median": 0.5}).select("column_name", "median").collect())
-
-
 def fit_modes(frame: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """The most frequent value of each column that has values; the smallest wins a tie."""
     commonest = F.min_by("label", F.struct(-F.col("count"), "label"))
@@ -97,15 +92,15 @@ def standardize(frame: DataFrame, means: Statistics, deviations: Statistics) ->
     return frame.withColumns({name: z_score(name) for name in means})
 
 
-def split_exactly(frame: DataFrame, rows: int, share: Fraction = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """Add ``split``: ``'test'`` for exactly ``share`` of the frame's ``rows``, rounded up, else ``'train'``.
+def split_exactly(frame: DataFrame, share: Fraction = TEST_SHARE, seed: int = SEED) -> DataFrame:
+    """Add ``split``: ``'test'`` for exactly ``share`` of the rows, rounded up, else ``'train'``.
 
     The rows with the smallest hashes of ``ingest_seq`` are held out. Only the cut-off is computed,
     so the rows are never sorted and their order is irrelevant.
     """
     draw = seeded_hash(F.col("ingest_seq"), seed, "split")
-    last_place = {"cut": lambda _: F.lit(math.ceil(rows * share) - 1)}
-    cut = order_statistics(frame.select(draw.alias("draw")), ["draw"], last_place).first()["cut"]
+    found = order_statistics(frame.select(draw.alias("draw")), ["draw"], lambda rows: [math.ceil(rows * share) - 1])
+    cut = max(found["draw"][1].values()) if found else 0
     return frame.withColumn("split", F.when(draw <= cut, "test").otherwise("train"))
 
 
@@ -143,7 +138,7 @@ class FeatureState:
         kept = engineered.where(trainable(fences))
 
         def fit_measures() -> tuple[Statistics, Statistics, Statistics]:
-            medians = fit_medians(kept, MEASURES)
+            medians = column_medians(kept, MEASURES)
             return medians, *fit_scales(kept.fillna(medians), MEASURES)
 
         (medians, means, deviations), modes, encoder = concurrently(

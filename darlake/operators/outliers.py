@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from darlake.functions.numbers import null_or_between
 from darlake.operators.quality import funnel_steps, surviving_counts
-from darlake.operators.quantiles import quantiles
+from darlake.operators.quantiles import column_quantiles
 from darlake.schema import Schema
 from darlake.session import local_frame
 
@@ -45,7 +45,7 @@ class Fence:
 
 def exact_quartiles(frame: DataFrame, column: str) -> Sequence[float] | None:
     """The interpolated first and third quartile, or None without values."""
-    return quantiles(frame, [column], {"q1": 0.25, "q3": 0.75}).select("q1", "q3").first()
+    return column_quantiles(frame, [column], [0.25, 0.75]).get(column)
 
 
 def approx_quartiles(frame: DataFrame, column: str, accuracy: int = 2000) -> Sequence[float] | None:

@@ -1,19 +1,18 @@
-"""Exact quantiles for groups of any size.
+"""Exact quantiles of columns and groups of any size.
 
-Spark's ``percentile`` keeps all distinct values of a group in one task's memory. Here a quantile is
-found by counting instead:
-
-1. count each distinct value, map side first, so that repeats never reach the shuffle;
-2. add the counts up in narrow, ordered buckets, and find the buckets that hold the wanted ranks;
-3. sort only those buckets.
-
-The only step keyed by the group alone sees one row per bucket, a few tens of thousands for prices,
-however many rows the group has.
+Spark's ``percentile`` keeps all distinct values of a group in one task's memory. Here values are
+counted in narrow, ordered buckets instead, and only the buckets that hold a wanted place are looked
+into. Prices fill a few tens of thousands of buckets, however many rows there are.
 """
 
+import math
 import operator
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial, reduce
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,30 +22,28 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # Values share a bucket only if they differ by less than about one part in this many.
 _RESOLUTION = 4096
 
-Rank = Callable[[Column], Column]
-
 
-def order_statistics(
-    frame: DataFrame, columns: Sequence[str], ranks: Mapping[str, Rank], by: Sequence[str] = ()
-) -> DataFrame:
-    """The values at given places among the sorted non-null values of each column and group.
+def group_quantiles(frame: DataFrame, column: str, probabilities: Mapping[str, float], by: Sequence[str]) -> DataFrame:
+    """Linearly interpolated quantiles per group that has values, beside ``nb_values``. Lazy, one scan.
 
-    A rank maps the number of values to a place, counted from 0. The result has ``by``,
-    ``column_name``, ``nb_values`` and one column per rank, and no row where there are no values.
+    Repeated values are counted before the shuffle. The one step keyed by the group alone sees a row
+    per bucket, and only the wanted buckets are sorted, each on its own.
     """
-    keys = [*by, "column_name"]
-    value, weight, total = F.col("_value"), F.col("_weight"), F.col("nb_values")
-    bucket = F.floor(F.signum(value) * F.log1p(F.abs(value.cast("double"))) * _RESOLUTION)
+    value, weight, before = F.col("_value"), F.col("_weight"), F.col("_before")
+    places = {name: (F.col("nb_values") - 1) * probability for name, probability in probabilities.items()}
+
+    def holds(place: Column) -> Column:
+        return place.between(before, before + weight - 1)
 
-    def holds(rank: Rank) -> Column:
-        return rank(total).between(F.col("_before"), F.col("_before") + weight - 1)
+    def interpolated(place: Column) -> Column:
+        below, above = (F.max(F.when(holds(side(place)), value)) for side in (F.floor, F.ceil))
+        return below + (above - below) * (place % 1)
 
     counts = (
-        frame.unpivot(list(by), list(columns), "column_name", "_value")
-        .where(value.isNotNull())
-        .groupBy(*keys, value)
+        frame.dropna(subset=[column])
+        .groupBy(*by, F.col(column).alias("_value"))
         .agg(F.count("*").alias("_weight"))
-        .select(F.struct(*keys).alias("_group"), bucket.alias("_bucket"), value, weight)
+        .select(F.struct(*by).alias("_group"), _bucket(value).alias("_bucket"), value, weight)
     )
     in_group = Window.partitionBy("_group").orderBy("_bucket")
     whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -55,37 +52,107 @@ def order_statistics(
     wanted = (
         counts.groupBy("_group", "_bucket")
         .agg(F.sum(weight).alias("_weight"))
-        .withColumns({"_before": F.sum(weight).over(in_group) - weight, "nb_values": F.sum(weight).over(whole_group)})
-        .where(reduce(operator.or_, map(holds, ranks.values())))
-        .select(cell, "_before", "nb_values")
+        .select(
+            cell,
+            weight,
+            (F.sum(weight).over(in_group) - weight).alias("_before"),
+            F.sum(weight).over(whole_group).alias("nb_values"),
+        )
+        .where(reduce(operator.or_, ((place > before - 1) & (place < before + weight) for place in places.values())))
+        .drop("_weight")
     )
-    in_cell = Window.partitionBy("_cell").orderBy(value)
     return (
         counts.select(cell, value, weight)
         .join(wanted.hint("shuffle_hash"), "_cell")
-        .withColumn("_before", F.col("_before") + F.sum(weight).over(in_cell) - weight)
-        .groupBy(*(F.col(f"_cell._group.{key}").alias(key) for key in keys), "nb_values")
-        .agg(*(F.max(F.when(holds(rank), value)).alias(name) for name, rank in ranks.items()))
+        .withColumn("_before", before + F.sum(weight).over(Window.partitionBy("_cell").orderBy(value)) - weight)
+        .groupBy(*(F.col(f"_cell._group.{key}").alias(key) for key in by), "nb_values")
+        .agg(*(interpolated(place).alias(name) for name, place in places.items()))
     )
 
 
-def quantiles(
-    frame: DataFrame, columns: Sequence[str], probabilities: Mapping[str, float], by: Sequence[str] = ()
-) -> DataFrame:
-    """Linearly interpolated quantiles, in the shape of ``order_statistics``."""
+def column_quantiles(
+    frame: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
+) -> dict[str, list[float]]:
+    """The linearly interpolated quantiles of each column that has values. Pass a stored frame."""
 
-    def place(rounding: Callable[[Column], Column], probability: float, total: Column) -> Column:
-        return rounding((total - 1) * probability)
+    def neighbours(count: int) -> list[int]:
+        return [side((count - 1) * probability) for probability in probabilities for side in (math.floor, math.ceil)]
 
-    def interpolated(name: str, probability: float) -> Column:
-        below, above = F.col(f"{name}_below"), F.col(f"{name}_above")
-        return (below + (above - below) * ((F.col("nb_values") - 1) * probability % 1)).alias(name)
+    def interpolated(place: float, values: Mapping[int, float]) -> float:
+        below, above = values[math.floor(place)], values[math.ceil(place)]
+        return below if below == above else below + (above - below) * (place % 1)
 
-    neighbours = {
-        f"{name}_{side}": partial(place, rounding, probability)
-        for name, probability in probabilities.items()
-        for side, rounding in (("below", F.floor), ("above", F.ceil))
+    return {
+        column: [interpolated((count - 1) * probability, values) for probability in probabilities]
+        for column, (count, values) in order_statistics(frame, columns, neighbours).items()
     }
-    return order_statistics(frame, columns, neighbours, by).select(
-        *by, "column_name", "nb_values", *(interpolated(*wanted) for wanted in probabilities.items())
+
+
+def column_medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    """The median of each column that has values. Pass a stored frame."""
+    return {column: median for column, (median,) in column_quantiles(frame, columns, [0.5]).items()}
+
+
+def order_statistics(
+    frame: DataFrame, columns: Sequence[str], places: Callable[[int], Iterable[int]]
+) -> dict[str, tuple[int, dict[int, float]]]:
+    """Per column that has values: their count, and the sorted values at ``places(count)``, from 0.
+
+    Each pass counts the values per bucket, so only counts are shuffled and collected. A place is
+    settled once it is at either end of its bucket or the bucket holds one value; otherwise the next
+    pass cuts that bucket into thousands of parts. Billions of distinct values take three passes.
+    """
+    found: dict[str, tuple[int, dict[int, float]]] = {}
+    open_ranges: dict[_Range, set[int]] = {_Range(column): set() for column in columns}
+    while open_ranges:
+        narrower = defaultdict(set)
+        for span, buckets in _count_buckets(frame, list(open_ranges)).items():
+            starts = list(accumulate((size for _, _, size in buckets), initial=span.start))
+            _, values = found.setdefault(span.column, (starts[-1], {}))
+            for place in open_ranges[span] or places(starts[-1]):
+                index = bisect_right(starts, place) - 1
+                low, high, _ = buckets[index]
+                if low == high or place == starts[index]:
+                    values[place] = low
+                elif place == starts[index + 1] - 1:
+                    values[place] = high
+                else:
+                    narrower[_Range(span.column, starts[index], (low, high))].add(place)
+        open_ranges = narrower
+    return found
+
+
+@dataclass(frozen=True)
+class _Range:
+    """A column's values within inclusive bounds, and the place of the smallest among all its values."""
+
+    column: str
+    start: int = 0
+    bounds: tuple[float, float] | None = None
+
+    def bucket(self) -> Column:
+        value = F.col(self.column)
+        if self.bounds is None:
+            return F.when(~F.isnan(value), _bucket(value))
+        low, high = self.bounds
+        return F.when(value.between(low, high), F.floor((value - low) / (high - low) * _RESOLUTION))
+
+
+def _bucket(value: Column) -> Column:
+    """A number that never falls as the value rises, on a logarithmic scale either side of zero."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value.cast("double"))) * _RESOLUTION)
+
+
+def _count_buckets(frame: DataFrame, ranges: Sequence[_Range]) -> dict[_Range, list[tuple[float, float, int]]]:
+    """The smallest value, largest value and size of each range's buckets, in order, from one pass."""
+    cells = (F.struct(span.bucket().alias("bucket"), F.col(span.column).alias("value")) for span in ranges)
+    counted = (
+        frame.select(F.posexplode(F.array(*cells)).alias("range", "cell"))
+        .where(F.col("cell.bucket").isNotNull())
+        .groupBy("range", "cell.bucket")
+        .agg(F.min("cell.value"), F.max("cell.value"), F.count("*"))
     )
+    buckets = defaultdict(list)
+    for index, _, *bucket in sorted(zip(*counted.toArrow().to_pydict().values())):
+        buckets[ranges[index]].append(tuple(bucket))
+    return buckets

@@ -13,6 +13,7 @@ from darlake.operators.encoding import CategoryEncoder, count_categories
 from darlake.operators.features import CATEGORIES, FEATURES, MODEL_FEATURES, FeatureState
 from darlake.operators.ordering import rank_report
 from darlake.operators.outliers import FENCED_COLUMNS
+from darlake.operators.quantiles import column_medians
 from darlake.operators.star import DIMENSIONS
 from darlake.plans.inputs import (
     clean_rows,
@@ -88,7 +89,7 @@ def before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the distributions of price and surface before and after feature preparation."""
     clean = _clean_measures(spark, data_dir)
     kept = _trainable(clean)
-    filled = kept.fillna(features.fit_medians(kept, ["surface_m2"])).withColumn("log_prix", F.log1p("prix"))
+    filled = kept.fillna(column_medians(kept, ["surface_m2"])).withColumn("log_prix", F.log1p("prix"))
     before = distributions.as_series(clean, BINS_BEFORE).withColumn("stage", F.lit("before"))
     after = distributions.as_series(filled, BINS_AFTER).withColumn("stage", F.lit("after"))
     return distributions.histogram(before.unionByName(after), ["stage", "column_name"]).drop("series_std")
@@ -109,7 +110,7 @@ def impute_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = ("surface_m2", "prix_m2")
     priced = stored_numbers(spark, data_dir, *DIMENSIONS).dropna(subset=["prix"]).withColumn("prix_m2", unit_price())
     medians, modes = concurrently(
-        spark, partial(features.fit_medians, priced, measures), partial(features.fit_modes, priced, CATEGORIES)
+        spark, partial(column_medians, priced, measures), partial(features.fit_modes, priced, CATEGORIES)
     )
     fills = {**medians, **modes}
     filled_cells = sum((F.col(name).isNull().cast("int") for name in fills), F.lit(0))
