@@ -47,6 +47,11 @@ def first_number(text: Column) -> Column:
     return F.translate(digits, *_digit_translation()).try_cast("double")
 
 
+def iso_date(text: Column) -> Column:
+    """A valid ``YYYY-MM-DD`` date, else null. A bare cast would also accept ``2024`` and ``2024-6-1``."""
+    return F.regexp_extract(text, r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z", 0).try_cast("date")
+
+
 @cache
 def _digit_translation() -> tuple[str, str]:
     digits = [char for char in map(chr, range(128, sys.maxunicode)) if char.isdecimal()]

@@ -24,9 +24,10 @@ from darlake.schema import Schema
 from darlake.session import concurrently, local_frame
 
 Fit = Callable[[TrainingSet], PriceModel]
+Models = Mapping[str, Fit]
 
-TREE_MODELS: Mapping[str, Fit] = {"boosted": fit_boosted_trees, "forest": fit_forest}
-MODELS: Mapping[str, Fit] = {**TREE_MODELS, "linear": fit_linear, "ridge": fit_ridge, "lasso": fit_lasso}
+TREE_MODELS: Models = {"boosted": fit_boosted_trees, "forest": fit_forest}
+MODELS: Models = {**TREE_MODELS, "linear": fit_linear, "ridge": fit_ridge, "lasso": fit_lasso}
 
 FOLDS = 5
 # A model overfits when its R² on the train set exceeds that on the test set by more than this.
@@ -83,7 +84,7 @@ def rank_models(scores: DataFrame) -> DataFrame:
 
 
 def leaderboard(
-    preparation: Preparation, models: Mapping[str, Fit] = MODELS, folds: int | None = FOLDS
+    preparation: Preparation, models: Models = MODELS, folds: int | None = FOLDS
 ) -> tuple[DataFrame, dict[str, PriceModel]]:
     """Fit all models on the same train set and folds; return their ranking and the fitted models.
 
@@ -107,7 +108,7 @@ def leaderboard(
     return rank_models(local_frame(spark, scores, LEADERBOARD)), dict(zip(models, fitted))
 
 
-def feature_importance(preparation: Preparation, models: Mapping[str, Fit] = TREE_MODELS) -> DataFrame:
+def feature_importance(preparation: Preparation, models: Models = TREE_MODELS) -> DataFrame:
     """The features, ranked by their importance in whichever tree model scores best on the test set."""
     ranking, fitted = leaderboard(preparation, models, folds=None)
     best = ranking.where(F.col("rank_no") == 1).first()["modele"]

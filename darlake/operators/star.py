@@ -18,8 +18,9 @@ from darlake.session import concurrently, materialize
 # A larger surface (m²) is a typing error: the value is dropped and the listing kept.
 MAX_SURFACE = 50_000
 
-# The order in which clean listings count as having arrived.
+# The order in which listings count as having arrived: once combined, and as delivered.
 ARRIVAL_ORDER = ("batch_at", "source", "ingest_seq")
+DELIVERY_ORDER = ("batch_at", "ingest_seq")
 
 # ``updated_seq`` is the ``ingest_seq`` of the sighting that set the price; null for imported facts.
 LOADED_FACT: Schema = {**FACT, "updated_seq": "bigint"}

@@ -7,7 +7,7 @@ from darlake.models.forest_store import ForestStore
 from darlake.plans.inputs import engineered_rows, output_folder
 from darlake.schema import FILE_LISTING, PAGE_LISTING
 from darlake.sources.tables import read_folders, read_table
-from darlake.sources.warehouse import Warehouse, read_star
+from darlake.sources.warehouse import Warehouse, read_star, warehouse_path
 from darlake.streaming import jobs
 from darlake.streaming.landing import replay
 from darlake.streaming.production import ProductionJob
@@ -49,7 +49,7 @@ def stream_extract_pages(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the warehouse current from the stream of raw listings, and return its final facts."""
     root = f"{output_folder(spark, out_dir)}/upserted"
-    warehouse = Warehouse(spark, f"{root}/warehouse", read_star(spark, data_dir))
+    warehouse = Warehouse(spark, warehouse_path(root), read_star(spark, data_dir))
     raw = read_table(spark, data_dir, "raw_listings")
     replay(raw, "batch_at", f"{root}/replay", lambda feed: jobs.upsert_listings(spark, feed, warehouse))
     listings = warehouse.read().listings().withColumnRenamed("source", "site_source")

@@ -24,7 +24,7 @@ SELECT count(*) AS total_annonces, count(DISTINCT ville) AS nb_villes, count(DIS
 FROM {listings} WHERE prix > 0"""
 
 
-def _city_prices_of(listings: str) -> str:
+def city_prices_of(listings: str) -> str:
     return f"""
 SELECT ville, count(*) AS nb_annonces, {_PRICE_FIGURES},
        {_MEAN_SURFACE} AS surface_moy, {_MEAN_UNIT_PRICE} AS prix_m2_moy,
@@ -34,9 +34,9 @@ FROM {listings} WHERE prix IS NOT NULL AND ville IS NOT NULL GROUP BY ville"""
 
 MARKET_SUMMARY = f"WITH {STORED} {summary_of('stored')}"
 
-PRICE_BY_CITY = f"WITH {STORED} {_city_prices_of('stored')}"
+PRICE_BY_CITY = f"WITH {STORED} {city_prices_of('stored')}"
 
-CLEAN_CITY_PRICES = f"WITH {CLEAN} {_city_prices_of('clean')}"
+CLEAN_CITY_PRICES = f"WITH {CLEAN} {city_prices_of('clean')}"
 
 PRICE_BY_TYPE = f"""
 SELECT type_bien, count(*) AS nb_annonces, {_MEAN_PRICE} AS prix_moyen,

@@ -12,6 +12,7 @@ from darlake.operators.star import PROPERTY_TYPE, SOURCE
 from darlake.plans.inputs import clean_rows, output_folder, stored_numbers
 from darlake.schema import DERIVED, FLAGS, LISTING
 from darlake.session import concurrently, materialize, stage
+from darlake.sources.snapshots import latest_snapshot, write_snapshots
 from darlake.sources.tables import table_path
 
 NUMERIC_COLUMNS = ("prix", "surface_m2", *FLAGS, *DERIVED)
@@ -41,6 +42,13 @@ def explore_market(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return headline
 
 
+def latest_snapshot_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the clean snapshots up to date and return the headline figures of the newest one."""
+    root = f"{output_folder(spark, out_dir)}/snapshots"
+    write_snapshots(clean_rows(spark, data_dir), root)
+    return profiles.headline_figures(latest_snapshot(spark, root))
+
+
 def value_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market share of each portal and each property type among clean listings."""
     return profiles.value_shares(clean_rows(spark, data_dir), ["source", "type_bien"])

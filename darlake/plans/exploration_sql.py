@@ -11,16 +11,18 @@ numbers AS (
     ) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE id)))
 )"""
 
-EXPLORE_MARKET = f"""
-WITH {CLEAN}
+_HEADLINE_FIGURES = """
 SELECT count(*) AS total_annonces, count(DISTINCT ville) AS nb_villes, count(DISTINCT source) AS nb_sources,
        count(DISTINCT type_bien) AS nb_types, count(DISTINCT date_scraping) AS nb_dates,
        avg(prix) AS prix_moyen, median(prix) AS prix_median, min(prix) AS prix_min, max(prix) AS prix_max,
        avg(surface_m2) AS surface_moy, median(surface_m2) AS surface_median,
        avg(prix_m2) AS prix_m2_moy, median(prix_m2) AS prix_m2_median,
        100 * count(prix) / count(*) AS pct_prix, 100 * count(surface_m2) / count(*) AS pct_surface
-FROM clean
-"""
+FROM clean"""
+
+EXPLORE_MARKET = f"WITH {CLEAN} {_HEADLINE_FIGURES}"
+
+LATEST_SNAPSHOT_SUMMARY = f"{EXPLORE_MARKET} WHERE batch_at = (SELECT max(batch_at) FROM clean)"
 
 VALUE_SHARES = f"""
 WITH {CLEAN}

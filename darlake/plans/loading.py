@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darlake.functions.listing import capitalized_type
+from darlake.functions.text import iso_date
 from darlake.operators import market, quality, star
 from darlake.operators.cleaning import CleaningRules, clean_listings
 from darlake.operators.extraction import extract_listings
-from darlake.operators.star import PROPERTY_TYPE, Dimension, Star
+from darlake.operators.ordering import with_position
+from darlake.operators.star import PROPERTY_TYPE, SOURCE, Dimension, Star
 from darlake.plans.inputs import clean_rows, output_folder
-from darlake.schema import FLAGS
+from darlake.schema import FLAGS, LISTING
 from darlake.session import concurrently, materialize, spread, stage
 from darlake.sources.csv_files import text_records
 from darlake.sources.snapshots import write_snapshots
 from darlake.sources.tables import read_table
-from darlake.sources.warehouse import Warehouse, read_dimensions, read_star
+from darlake.sources.warehouse import Warehouse, read_dimensions, read_star, warehouse_path
 
 
 def load_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -43,7 +45,7 @@ def combine_and_load_all_types(spark: SparkSession, data_dir: str, out_dir: str
     root, before = output_folder(spark, out_dir), read_star(spark, data_dir)
     rules = CleaningRules(standard_type=capitalized_type)
     clean = materialize(clean_listings(read_table(spark, data_dir, "raw_listings"), rules))
-    warehouse = Warehouse(spark, f"{root}/warehouse", before)
+    warehouse = Warehouse(spark, warehouse_path(root), before)
     concurrently(spark, partial(warehouse.load, clean), partial(write_snapshots, clean, f"{root}/snapshots"))
     return star.member_growth(before, warehouse.read(), PROPERTY_TYPE)
 
@@ -54,7 +56,7 @@ def pages_to_city_prices(spark: SparkSession, data_dir: str, out_dir: str | None
     raw = extracted.withColumnRenamed("page_id", "ingest_seq").withColumn(
         "batch_at", F.col("date_scraping").cast("timestamp_ntz")
     )
-    warehouse = Warehouse(spark, f"{output_folder(spark, out_dir)}/warehouse")
+    warehouse = Warehouse(spark, warehouse_path(output_folder(spark, out_dir)))
     warehouse.load(materialize(clean_listings(materialize(raw))))
     return market.price_by_city(warehouse.read().listings())
 
@@ -67,6 +69,21 @@ def stage_files_for_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.select("file_path", "record_no", *columns, *(dimension.key for dimension in star.DIMENSIONS))
 
 
+def load_landing_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Upsert CSV files into the stored warehouse as they are, districts included, and report per portal.
+
+    Files count as having arrived when they were written. A record without a url cannot be loaded.
+    """
+    files, before = read_table(spark, data_dir, "landing_files"), read_star(spark, data_dir)
+    records = text_records(spread(files), dict.fromkeys([*LISTING, "quartier"])).dropna(subset=["url"])
+    listings = star.coerce_text_records(records).withColumns(
+        {"batch_at": F.col("written_at"), "date_scraping": iso_date(F.col("date_scraping"))}
+    )
+    warehouse = Warehouse(spark, warehouse_path(output_folder(spark, out_dir)), before)
+    warehouse.load(with_position(listings, ["batch_at", "file_path", "record_no"], "ingest_seq"), star.DELIVERY_ORDER)
+    return star.member_growth(before, warehouse.read(), SOURCE)
+
+
 def upsert_dimensions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the raw listings' unseen sources, types and cities to the dimensions; no id ever changes."""
     root, stored = output_folder(spark, out_dir), read_dimensions(spark, data_dir)
@@ -92,6 +109,6 @@ def audit_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_raw_listings(spark: SparkSession, data_dir: str, out_dir: str | None) -> Star:
-    warehouse = Warehouse(spark, f"{output_folder(spark, out_dir)}/warehouse", read_star(spark, data_dir))
+    warehouse = Warehouse(spark, warehouse_path(output_folder(spark, out_dir)), read_star(spark, data_dir))
     warehouse.load(materialize(clean_rows(spark, data_dir)))
     return warehouse.read()

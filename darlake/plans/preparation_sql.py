@@ -1,10 +1,15 @@
 """What the jobs in ``preparation`` return, in DuckDB SQL. Which rows are held out is not stated."""
 
-from darlake.plans.inputs_sql import ENGINEERED, PREPARED, STORED, fence_passes, histogram
+from darlake.plans.inputs_sql import ENGINEERED, FLAGS, PREPARED, STORED, fence_passes, histogram
 
 ENGINEER_FEATURES = f"WITH {ENGINEERED} FROM engineered"
 
-FEATURES_WITHOUT_SPLIT = f"WITH {PREPARED} FROM prepared"
+FEATURES_WITHOUT_SPLIT = f"""
+WITH {PREPARED}
+SELECT ingest_seq, url, prix, surface_m2, {FLAGS}, prix_m2, score_equipements,
+       chambres_num, etage_num, salles_bain_num, type_bien_enc, ville_enc, source_enc
+FROM prepared
+"""
 
 ROW_FUNNEL = f"""
 WITH {PREPARED},

@@ -53,10 +53,12 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*estimates.columns, "fold_r2", "cv_r2_mean", "cv_r2_std")
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def model_leaderboard(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, models: selection.Models = selection.MODELS
+) -> DataFrame:
     """Train and cross-validate five models, rank them, and save the best beside a JSON report."""
     root = output_folder(spark, out_dir)
-    ranking, fitted = selection.leaderboard(prepared_sets(spark, data_dir, root))
+    ranking, fitted = selection.leaderboard(prepared_sets(spark, data_dir, root), models)
     results = [row.asDict() for row in ranking.orderBy("rank_no").collect()]
     best = results[0]["modele"]
     fitted[best].save(spark, f"{root}/leaderboard/{best}")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darlake.functions.numbers import plain_decimal
+from darlake.functions.text import iso_date
 from darlake.operators.cleaning import ABSENT_COLUMN_VALUES
 from darlake.operators.joins import broadcast_if_small
 from darlake.operators.ordering import keep_first
@@ -54,7 +55,7 @@ def text_records(files: DataFrame, columns: Mapping[str, object]) -> DataFrame:
     """One row of text fields per record in ``csv_text``, matched to ``columns`` by header name.
 
     ``columns`` also gives the value of each column in files whose header lacks it. Rows carry
-    ``file_path``, ``file_source`` and ``record_no``, which counts from 1 within the file.
+    ``file_path``, ``file_source``, ``written_at`` and ``record_no``, which counts from 1 within the file.
     """
     text = F.regexp_replace("csv_text", "\\A\ufeff", "")
     split = files.withColumn("lines", F.regexp_extract_all(text, F.lit(_RECORD), 0))
@@ -62,7 +63,7 @@ def text_records(files: DataFrame, columns: Mapping[str, object]) -> DataFrame:
     located = headed.withColumn(
         "places", F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name).cast("int") - 1)
     )
-    records = located.select("file_path", "source", "places", F.posexplode_outer("lines").alias("record_no", "line"))
+    records = located.select("*", F.posexplode_outer("lines").alias("record_no", "line"))
 
     def field(index: int, absent: object) -> Column:
         place = F.col("places")[index]
@@ -75,6 +76,7 @@ def text_records(files: DataFrame, columns: Mapping[str, object]) -> DataFrame:
         .select(
             "file_path",
             F.col("source").alias("file_source"),
+            "written_at",
             F.col("record_no").cast("bigint"),
             *(field(index, absent).alias(name) for index, (name, absent) in enumerate(columns.items())),
         )
@@ -83,13 +85,12 @@ def text_records(files: DataFrame, columns: Mapping[str, object]) -> DataFrame:
 
 def typed_records(files: DataFrame) -> DataFrame:
     """The records of all files in the listing schema. A value that does not fit its type is null."""
-    iso_date = F.regexp_extract("date_scraping", r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z", 0)
     numbers = {
         name: plain_decimal(F.col(name), signed=True).try_cast(LISTING[name])
         for name in ("prix", "surface_m2", *FLAGS)
     }
     return text_records(files, ABSENT_COLUMN_VALUES).withColumns(
-        {**numbers, "date_scraping": iso_date.try_cast("date")}
+        {**numbers, "date_scraping": iso_date(F.col("date_scraping"))}
     )
 
 

@@ -18,12 +18,14 @@ from darlake.operators.star import (
     FACT_UPDATE,
     LOADED_FACT,
     Dimension,
+    Dimensions,
     Star,
     apply_updates,
     plan_changes,
 )
 from darlake.schema import TABLES, Schema
 from darlake.session import concurrently
+from darlake.sources import storage
 from darlake.sources.commits import CommitLog, Extent
 from darlake.sources.tables import read_folders, read_table
 
@@ -34,19 +36,30 @@ _FACTS = "fact_annonces"
 _UPDATES = "fact_updates"
 
 
-def read_dimensions(
-    spark: SparkSession, data_dir: str, dimensions: Sequence[Dimension] = DIMENSIONS
-) -> dict[Dimension, DataFrame]:
-    """Dimensions from a folder of plain tables."""
-    return {dimension: read_table(spark, data_dir, dimension.table) for dimension in dimensions}
+def warehouse_path(folder: str) -> str:
+    """Where the jobs keep the warehouse within an output folder."""
+    return f"{folder}/warehouse"
 
 
 def read_star(spark: SparkSession, data_dir: str, dimensions: Sequence[Dimension] = DIMENSIONS) -> Star:
-    """A star from a folder of plain tables. Name only the dimensions needed: each one is a join."""
+    """The star in a folder: its plain tables or, in a loading job's output folder, the warehouse there.
+
+    Name only the dimensions needed: each one is a join.
+    """
+    if storage.exists(spark, warehouse_path(data_dir)):
+        loaded = Warehouse(spark, warehouse_path(data_dir)).read()
+        return Star(loaded.facts, {dimension: loaded.dimensions[dimension] for dimension in dimensions})
     facts = read_table(spark, data_dir, _FACTS).withColumn("updated_seq", F.lit(None).cast("bigint"))
     return Star(facts, read_dimensions(spark, data_dir, dimensions))
 
 
+def read_dimensions(spark: SparkSession, data_dir: str, dimensions: Sequence[Dimension] = DIMENSIONS) -> Dimensions:
+    """The dimensions of ``read_star``; plain tables need no facts beside them."""
+    if storage.exists(spark, warehouse_path(data_dir)):
+        return read_star(spark, data_dir, dimensions).dimensions
+    return {dimension: read_table(spark, data_dir, dimension.table) for dimension in dimensions}
+
+
 class Warehouse:
     """The star tables under ``root``. The first load creates them, from ``initial`` or from nothing."""
 

@@ -10,6 +10,7 @@ from darlake.operators.cleaning import clean_listings, null_gaps
 from darlake.operators.extraction import extract_listings
 from darlake.operators.features import engineer_features
 from darlake.operators.market import daily_totals
+from darlake.operators.star import DELIVERY_ORDER
 from darlake.schema import FILE_LISTING, Schema
 from darlake.session import materialize
 from darlake.sources.csv_files import typed_records
@@ -36,7 +37,7 @@ def upsert_listings(spark: SparkSession, feed: Feed, warehouse: Warehouse) -> St
     """Merge arriving raw listings into the warehouse as they are, without cleaning."""
 
     def load(rows: DataFrame, key: str) -> None:
-        warehouse.load(materialize(rows), order=("batch_at", "ingest_seq"), key=key)
+        warehouse.load(materialize(rows), DELIVERY_ORDER, key)
 
     return feed.each_round(feed.read(spark, "raw_listings"), load)
 

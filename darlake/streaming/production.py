@@ -18,7 +18,7 @@ from darlake.session import concurrently, materialize
 from darlake.sources.reports import write_daily_reports
 from darlake.sources.snapshots import write_snapshots
 from darlake.sources.tables import read_folders
-from darlake.sources.warehouse import Warehouse
+from darlake.sources.warehouse import Warehouse, warehouse_path
 from darlake.streaming.landing import Feed
 
 logger = logging.getLogger(__name__)
@@ -42,7 +42,7 @@ class ProductionJob:
     def __init__(self, spark: SparkSession, root: str, initial: Star | None = None, epochs: int = EPOCHS) -> None:
         self._spark = spark
         self._root = root
-        self.warehouse = Warehouse(spark, f"{root}/warehouse", initial)
+        self.warehouse = Warehouse(spark, warehouse_path(root), initial)
         self.forest = ForestStore(spark, f"{root}/model", epochs)
 
     def start(self, feed: Feed) -> StreamingQuery:
