@@ -15,7 +15,7 @@ from darlake.session import build_session
 from darlake.sources.csv_files import read_landing_folder
 from darlake.sources.snapshots import latest_snapshot
 from darlake.sources.tables import table_path
-from darlake.sources.warehouse import read_star
+from darlake.sources.warehouse import read_star, register_views
 from darlake.streaming.landing import INTERVAL, Feed
 from darlake.streaming.production import ProductionJob
 
@@ -50,6 +50,12 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(JOBS[options.job](spark, options.data, **destination), options)
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Query the warehouse in Spark SQL: the four star tables, or the flat view 'annonces'."""
+    register_views(read_star(spark, options.data))
+    _deliver(spark.sql(options.query), options)
+
+
 def _import_csv(spark: SparkSession, options: argparse.Namespace) -> None:
     """Create the landing_files table from CSV files, one sub-folder per portal."""
     read_landing_folder(spark, options.files).write.parquet(table_path(options.data, "landing_files"))
@@ -70,7 +76,8 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Follow a landing folder of raw listings with the production job."""
-    job = ProductionJob(spark, options.out, read_star(spark, options.data) if options.data else None)
+    initial = read_star(spark, options.data) if options.data else None
+    job = ProductionJob(spark, options.out, initial, voting_runs=options.voting_runs)
     feed = Feed(options.landing, f"{options.out}/checkpoint", None if options.once else options.every)
     job.start(feed).awaitTermination()
 
@@ -104,6 +111,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder of input tables")
     run.add_argument("--out", help="folder for the tables, models and reports that the job writes")
 
+    sql = command("sql", _sql, returns_rows=True)
+    sql.add_argument("query", help="a SELECT statement")
+    sql.add_argument("--data", required=True, help="folder of star tables, or the output folder of a load")
+
     import_csv = command("import-csv", _import_csv)
     import_csv.add_argument("--files", required=True, help="folder of PORTAL/*.csv")
     import_csv.add_argument("--data", required=True, help="folder of tables to add the table to")
@@ -121,4 +132,5 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--data", help="folder of star tables to start the warehouse from")
     watch.add_argument("--every", default=INTERVAL, help="time between rounds (default: %(default)s)")
     watch.add_argument("--once", action="store_true", help="process what has landed, then stop")
+    watch.add_argument("--voting-runs", type=int, help="use only the trees of this many latest training runs")
     return parser

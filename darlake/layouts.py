@@ -2,8 +2,9 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
-from darlake.sources.markup import Field, Match, attribute, leaf_text, source_text
+from darlake.sources.markup import Field, Match, Page
 
 
 @dataclass(frozen=True)
@@ -58,10 +59,12 @@ LAYOUT_A = Layout(
     fields={
         "headings": Field([Match("h1", nth=0)]),
         "titles": Field([Match("h1", nth=0)]),
-        "jsonld_blocks": Field([Match("script", having=("type", "application/ld+json"))], source_text),
+        "jsonld_blocks": Field([Match("script", having=("type", "application/ld+json"))], Page.source_text),
         "price_panels": Field([Match("div", "panel-body", nth=0), Match("span", nth=0)]),
-        "og_titles": Field([Match("meta", having=("property", "og:title"), nth=0)], attribute("content")),
-        "leaves": Field([Match("*")], leaf_text),
+        "og_titles": Field(
+            [Match("meta", having=("property", "og:title"), nth=0)], partial(Page.attribute, name="content")
+        ),
+        "leaves": Field([Match("*")], Page.leaf_text),
         "locations": Field([Match("span", "sc-16573058-17", nth=0)]),
         "pair_values": Field([*_BOX_A, Match("span", nth=0)]),
         "pair_labels": Field([*_BOX_A, Match("span", nth=1)]),

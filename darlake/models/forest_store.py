@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from darlake.errors import MissingInputError, TooFewRowsError
 from darlake.models.preparation import STEPS, Preparation, prepare
-from darlake.models.regressors import TREES_PER_MEMBER, PriceModel, TrainingSet, fit_forest, mean_vote
+from darlake.models.regressors import TREES_PER_MEMBER, PriceModel, fit_forest, mean_vote
 from darlake.operators.evaluation import SAMPLED_PREDICTIONS, regression_metrics
 from darlake.operators.features import SEED, FeatureState, derive_features
+from darlake.operators.joins import lookup_join
 from darlake.operators.ordering import rank_report, sample_rows
 from darlake.schema import TABLES, Schema
 from darlake.session import concurrently, local_frame, materialize, stage
@@ -87,12 +88,17 @@ def learning_curve(votes: DataFrame, earlier_members: int, epochs: int) -> DataF
 
 
 class ForestStore:
-    """Trains, saves and reloads the forest under ``root``."""
+    """Trains, saves and reloads the forest under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str, epochs: int = EPOCHS) -> None:
+    Every run that trains makes the forest larger and slower to apply. With ``voting_runs``, only the
+    trees of that many latest runs are loaded and vote, which bounds the forest of an endless stream.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, epochs: int = EPOCHS, voting_runs: int | None = None) -> None:
         self._spark = spark
         self._root = root
         self._epochs = epochs
+        self._voters = slice(-voting_runs if voting_runs else None, None)
         self._log = CommitLog(spark, root)
         self.tracking_folder = f"{root}/tracking"
 
@@ -101,7 +107,8 @@ class ForestStore:
         runs = self._log.live()
         if not runs:
             raise MissingInputError(f"There is no trained model in {self._root}.")
-        return PriceEstimator(*concurrently(self._spark, partial(self._trees, runs), partial(self._state, runs)))
+        model, state = concurrently(self._spark, partial(self._trees, runs[self._voters]), partial(self._state, runs))
+        return PriceEstimator(model, state)
 
     def reports(self) -> DataFrame:
         """The ``TRAINING_REPORT`` of every finished run, trained or skipped."""
@@ -123,7 +130,9 @@ class ForestStore:
 
         rows = stage(engineered, self._folder(run, "input"))
         span = rows.agg(
-            F.min("batch_at").alias("first_batch"), F.max("batch_at").alias("last_batch"), F.count("*").alias("input_rows")
+            F.min("batch_at").alias("first_batch"),
+            F.max("batch_at").alias("last_batch"),
+            F.count("*").alias("input_rows"),
         )
         report = {
             "run_id": run,
@@ -149,14 +158,15 @@ class ForestStore:
         spark, run = self._spark, header["run_id"]
         state = self._state(earlier_runs) if earlier_runs else None
         preparation = prepare(rows, self._folder(run, "features"), state)
-        seen = read_folders(spark, {"url": "string"}, *(self._folder(earlier, "urls") for earlier in earlier_runs))
-        unseen = materialize(preparation.train.join(seen, "url", "left_anti")) if earlier_runs else preparation.train
+        unseen = preparation.train
+        if earlier_runs:
+            seen = read_folders(spark, {"url": "string"}, *(self._folder(earlier, "urls") for earlier in earlier_runs))
+            unseen = materialize(lookup_join(unseen, seen, ["url"], "left_anti"))
         if not (fitted_rows := unseen.count()):
             raise TooFewRowsError("Every listing has been trained on before.")
 
-        earlier = self._trees(earlier_runs)
-        training = TrainingSet.of(unseen, fitted_rows)
-        added = fit_forest(training, self._epochs * TREES_PER_MEMBER, seed=SEED + len(earlier.members))
+        earlier = self._trees([*earlier_runs, run][self._voters][:-1])
+        added = fit_forest(unseen, self._epochs * TREES_PER_MEMBER, seed=SEED + self._epochs * len(earlier_runs))
         grown = PriceModel([*earlier.members, *added.members])
         scores, *_ = concurrently(
             spark,

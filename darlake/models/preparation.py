@@ -17,6 +17,7 @@ from darlake.operators.features import (
     split_exactly,
     trainable,
 )
+from darlake.operators.outliers import fit_fences
 from darlake.operators.quality import FUNNEL_STEP, funnel_steps, surviving_counts
 from darlake.schema import Schema, ddl
 from darlake.session import concurrently
@@ -73,9 +74,15 @@ def prepare(engineered: DataFrame, folder: str, state: FeatureState | None = Non
         TooFewRowsError: Fewer than ``MIN_ROWS`` complete rows remain.
     """
     spark = engineered.sparkSession
-    applied = state or FeatureState.fit(engineered)
-    steps = funnel_steps(*surviving_counts(engineered, row_rules(applied.fences)))
-    rows = steps[-1]["rows_after"]
+    fences = state.fences if state else fit_fences(engineered)
+    applied, (total, left), split = concurrently(
+        spark,
+        lambda: state or FeatureState.fit(engineered, fences),
+        partial(surviving_counts, engineered, row_rules(fences)),
+        partial(split_exactly, engineered.where(trainable(fences))),
+    )
+    rows = min(left.values())
+    steps = funnel_steps(total, left | dict.fromkeys(("fill_gaps", "encode", "standardize", "split"), rows))
     if rows < MIN_ROWS:
         raise TooFewRowsError(f"Only {rows} usable listings remain; at least {MIN_ROWS} are needed.")
     if empty := [name for name in MEASURES if name not in applied.medians]:
@@ -83,12 +90,11 @@ def prepare(engineered: DataFrame, folder: str, state: FeatureState | None = Non
 
     test_rows = math.ceil(rows * TEST_SHARE)
     report = {"steps": steps, "features": list(FEATURES), "train_rows": rows - test_rows, "test_rows": test_rows}
-
-    def write_sets() -> None:
-        split = split_exactly(engineered.where(trainable(applied.fences)))
-        applied.transform(split).select(*PREPARED, *_READABLE).write.parquet(f"{folder}/sets", "overwrite", "split")
-
-    writes = [write_sets, partial(write_report, spark, report, _REPORT, f"{folder}/report")]
+    sets = applied.transform(split).select(*PREPARED, *_READABLE)
+    writes = [
+        partial(sets.write.parquet, f"{folder}/sets", "overwrite", partitionBy="split"),
+        partial(write_report, spark, report, _REPORT, f"{folder}/report"),
+    ]
     if state is None:
         writes.append(partial(applied.save, spark, f"{folder}/state"))
     concurrently(spark, *writes)

@@ -1,4 +1,4 @@
-"""The price models, each fitted by MLlib on a ``TrainingSet``."""
+"""The price models. Each ``fit_*`` takes stored, prepared rows and fits them with MLlib."""
 
 import math
 from collections.abc import Sequence
@@ -6,9 +6,16 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.ml import regression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor, RegressionModel
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    GBTRegressor,
+    LinearRegression,
+    LinearRegressionModel,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+    RegressionModel,
+)
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,41 +23,30 @@ from darlake.operators.features import MODEL_FEATURES, SEED
 from darlake.session import concurrently, materialize
 from darlake.sources import storage
 
+try:
+    from xgboost.spark import SparkXGBRegressor, SparkXGBRegressorModel
+except ImportError:
+    SparkXGBRegressor = SparkXGBRegressorModel = None
+
+_MODEL_CLASSES = {
+    kind.__name__: kind
+    for kind in (LinearRegressionModel, RandomForestRegressionModel, GBTRegressionModel, SparkXGBRegressorModel)
+    if kind
+}
+
 # A forest is fitted as small forests side by side. MLlib cannot add trees to a fitted forest, and
 # it slows down more than in proportion as one fit tracks the nodes of more trees.
 TREES_PER_MEMBER = 10
 FOREST_DEPTH = 10
-# Candidate thresholds per feature: enough to set the larger cities' codes apart.
-MAX_BINS = 128
+# There are enough candidate thresholds per feature to set the larger cities' codes apart.
+_TREE_SETTINGS = {"maxBins": 128, "weightCol": "weight"}
+
+_VANISHING_PENALTY = 1e-11
 
 # A training task gets at least the first number of rows, and at most about the second.
 _ROWS_PER_TASK = (50_000, 1_000_000)
 
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """Rows of ``ingest_seq``, ``features`` and ``label``, pinned in a repeatable order."""
-
-    rows: DataFrame
-
-    @classmethod
-    def of(cls, prepared: DataFrame, size: int) -> "TrainingSet":
-        """Assemble about ``size`` prepared rows.
-
-        Bootstrap samples follow the row order, so it is fixed by key and checkpointed: neither the
-        input's layout nor a lost executor changes the model.
-        """
-        fewest, most = _ROWS_PER_TASK
-        cores = prepared.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(size // fewest, cores), math.ceil(size / most), 1)
-        rows = _assemble(prepared).select("ingest_seq", "features", F.col("prix").alias("label"))
-        return cls(materialize(rows.repartition(tasks, "ingest_seq").sortWithinPartitions("ingest_seq")))
-
-    def where(self, condition: Column) -> "TrainingSet":
-        """The part of the set that meets a condition."""
-        return TrainingSet(self.rows.where(condition))
-
-
 @dataclass(frozen=True)
 class PriceModel:
     """MLlib models of equal weight, whose mean is the estimate. Only forests have several."""
@@ -61,7 +57,7 @@ class PriceModel:
     def load(cls, spark: SparkSession, *folders: str) -> "PriceModel":
         """One model of all the members that ``save`` wrote to these folders."""
         readers = [
-            partial(getattr(regression, name.partition("-")[2]).load, f"{folder}/{name}")
+            partial(_MODEL_CLASSES[name.partition("-")[2]].load, f"{folder}/{name}")
             for folder in folders
             for name in storage.list_names(spark, folder)
         ]
@@ -98,53 +94,85 @@ def mean_vote(votes: Column) -> Column:
     return F.aggregate(votes, F.lit(0.0), lambda total, vote: total + vote) / F.size(votes)
 
 
-def fit_linear(training: TrainingSet) -> PriceModel:
+def fit_linear(train: DataFrame) -> PriceModel:
     """Ordinary least squares.
 
     The amenity score is the sum of the flags, so the weights are not unique. A vanishing penalty
     picks the smallest ones and leaves the predictions as they are.
     """
-    return fit_ridge(training, penalty=0.0)
+    return fit_ridge(train, penalty=0.0)
 
 
-def fit_ridge(training: TrainingSet, penalty: float = 1.0) -> PriceModel:
+def fit_ridge(train: DataFrame, penalty: float = 1.0) -> PriceModel:
     """Minimise the sum of squared errors plus ``penalty`` times the sum of squared weights."""
-    size, deviation = training.rows.agg(F.count("*"), F.stddev_pop("label")).first()
+    size, deviation = train.agg(F.count("*"), F.stddev_pop("prix")).first()
     # MLlib averages the errors and divides the penalty by the label's deviation.
-    return _fit_least_squares(training, regParam=max(penalty / size, 1e-11) * deviation)
+    return _fit_least_squares(train, regParam=max(penalty / size, _VANISHING_PENALTY) * deviation)
 
 
-def fit_lasso(training: TrainingSet, penalty: float = 100.0) -> PriceModel:
+def fit_lasso(train: DataFrame, penalty: float = 100.0) -> PriceModel:
     """Minimise half the mean squared error plus ``penalty`` times the sum of absolute weights."""
-    return _fit_least_squares(training, regParam=penalty, elasticNetParam=1.0)
+    return _fit_least_squares(train, regParam=penalty, elasticNetParam=1.0)
+
 
+def fit_forest(train: DataFrame, trees: int = 200, depth: int = FOREST_DEPTH, seed: int = SEED) -> PriceModel:
+    """A random forest with every feature eligible at every split; members take successive seeds.
 
-def fit_forest(training: TrainingSet, trees: int = 200, depth: int = FOREST_DEPTH, seed: int = SEED) -> PriceModel:
-    """A random forest with every feature eligible at every split; members take successive seeds."""
+    Listings with equal features enter or miss a tree's bootstrap sample together.
+    """
     if trees % TREES_PER_MEMBER:
         raise ValueError(f"The number of trees must be a multiple of {TREES_PER_MEMBER}.")
+    points = _weighted_points(train)
 
     def fit_member(member_seed: int) -> RegressionModel:
         return RandomForestRegressor(
-            numTrees=TREES_PER_MEMBER, maxDepth=depth, maxBins=MAX_BINS, featureSubsetStrategy="all", seed=member_seed
-        ).fit(training.rows)
+            numTrees=TREES_PER_MEMBER, maxDepth=depth, featureSubsetStrategy="all", seed=member_seed, **_TREE_SETTINGS
+        ).fit(points)
 
     fits = (partial(fit_member, seed + index) for index in range(trees // TREES_PER_MEMBER))
-    return PriceModel(concurrently(training.rows.sparkSession, *fits))
+    return PriceModel(concurrently(train.sparkSession, *fits))
 
 
 def fit_boosted_trees(
-    training: TrainingSet, rounds: int = 200, depth: int = 4, rate: float = 0.1, seed: int = SEED
+    train: DataFrame, rounds: int = 200, depth: int = 4, rate: float = 0.1, seed: int = SEED
 ) -> PriceModel:
     """Gradient boosting on squared error."""
-    boosting = GBTRegressor(maxIter=rounds, maxDepth=depth, stepSize=rate, maxBins=MAX_BINS, seed=seed)
-    return PriceModel([boosting.fit(training.rows)])
+    boosting = GBTRegressor(maxIter=rounds, maxDepth=depth, stepSize=rate, seed=seed, **_TREE_SETTINGS)
+    return PriceModel([boosting.fit(_weighted_points(train))])
+
+
+def fit_regularized_boosting(
+    train: DataFrame, rounds: int = 200, depth: int = 4, rate: float = 0.1, seed: int = SEED
+) -> PriceModel:
+    """Regularised second-order boosting. This optional model needs the ``xgboost`` package."""
+    if SparkXGBRegressor is None:
+        raise ImportError("Regularised boosting needs the xgboost package on every node.")
+    points = _weighted_points(train)
+    workers = min(points.rdd.getNumPartitions(), train.sparkSession.sparkContext.defaultParallelism)
+    settings = {"n_estimators": rounds, "max_depth": depth, "learning_rate": rate, "random_state": seed}
+    return PriceModel([SparkXGBRegressor(weight_col="weight", num_workers=workers, **settings).fit(points)])
 
 
-def _fit_least_squares(training: TrainingSet, **penalty: float) -> PriceModel:
+def _fit_least_squares(train: DataFrame, **penalty: float) -> PriceModel:
     """One pass gathers the normal equations; any iterations then run on that small matrix."""
-    solver = LinearRegression(solver="normal", standardization=False, maxIter=10_000, tol=1e-12, **penalty)
-    return PriceModel([solver.fit(training.rows)])
+    settings = {"labelCol": "prix", "solver": "normal", "standardization": False, "maxIter": 10_000, "tol": 1e-12}
+    return PriceModel([LinearRegression(**settings, **penalty).fit(_assemble(train))])
+
+
+def _weighted_points(train: DataFrame) -> DataFrame:
+    """One row per distinct feature vector, with the mean price as ``label`` and the count as ``weight``.
+
+    Trees take hundreds of passes, and the features have few values each, so these points grow far
+    more slowly than the listings; every split removes the same squared error on both. Bootstrap
+    samples follow the row order, so it is fixed and checkpointed: neither the input's layout nor a
+    lost executor changes the model.
+    """
+    groups = train.groupBy(*MODEL_FEATURES).agg(F.avg("prix").alias("label"), F.count("*").alias("weight"))
+    points = materialize(groups)
+    size, (fewest, most) = points.count(), _ROWS_PER_TASK
+    tasks = max(min(size // fewest, train.sparkSession.sparkContext.defaultParallelism), math.ceil(size / most), 1)
+    pinned = points.repartition(tasks, *MODEL_FEATURES).sortWithinPartitions(*MODEL_FEATURES)
+    return materialize(_assemble(pinned).select("features", "label", "weight"))
 
 
 def _assemble(prepared: DataFrame) -> DataFrame:

@@ -8,22 +8,14 @@ from pyspark.sql import functions as F
 
 from darlake.functions.numbers import seeded_hash
 from darlake.models.preparation import Preparation
-from darlake.models.regressors import (
-    PriceModel,
-    TrainingSet,
-    fit_boosted_trees,
-    fit_forest,
-    fit_lasso,
-    fit_linear,
-    fit_ridge,
-)
+from darlake.models.regressors import PriceModel, fit_boosted_trees, fit_forest, fit_lasso, fit_linear, fit_ridge
 from darlake.operators.evaluation import regression_metrics
 from darlake.operators.features import SEED
 from darlake.operators.ordering import rank_report
 from darlake.schema import Schema
 from darlake.session import concurrently, local_frame
 
-Fit = Callable[[TrainingSet], PriceModel]
+Fit = Callable[[DataFrame], PriceModel]
 Models = Mapping[str, Fit]
 
 TREE_MODELS: Models = {"boosted": fit_boosted_trees, "forest": fit_forest}
@@ -44,11 +36,11 @@ def fold_of_row(folds: int = FOLDS, seed: int = SEED) -> Column:
     return (F.pmod(seeded_hash(F.col("ingest_seq"), seed, "fold"), folds) + 1).cast("int")
 
 
-def out_of_fold(train: DataFrame, training: TrainingSet, fit: Fit, folds: int = FOLDS) -> DataFrame:
+def out_of_fold(train: DataFrame, fit: Fit, folds: int = FOLDS) -> DataFrame:
     """Add each row's ``fold`` and, as ``prix_predit``, the estimate of a model fitted on the other folds."""
 
     def predict_fold(fold: int) -> DataFrame:
-        model = fit(training.where(fold_of_row(folds) != fold))
+        model = fit(train.where(fold_of_row(folds) != fold))
         return model.predict(train.withColumn("fold", fold_of_row(folds)).where(F.col("fold") == fold))
 
     parts = concurrently(train.sparkSession, *(partial(predict_fold, fold) for fold in range(1, folds + 1)))
@@ -91,14 +83,13 @@ def leaderboard(
     With ``folds=None`` the cross-validation, which is most of the work, is left out.
     """
     spark = preparation.rows.sparkSession
-    training = TrainingSet.of(preparation.train, preparation.train_rows)
 
     def hold_out(fit: Fit) -> tuple[PriceModel, dict]:
-        model = fit(training)
+        model = fit(preparation.train)
         return model, split_scores(model, preparation)
 
     def cross_validate(fit: Fit) -> dict:
-        return fold_scores(out_of_fold(preparation.train, training, fit, folds)).first().asDict() if folds else {}
+        return fold_scores(out_of_fold(preparation.train, fit, folds)).first().asDict() if folds else {}
 
     def assess(name: str, fit: Fit) -> tuple[PriceModel, dict]:
         (model, scores), validated = concurrently(spark, partial(hold_out, fit), partial(cross_validate, fit))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from darlake.functions.jsonld import parse_documents
 from darlake.layouts import LAYOUTS
 from darlake.operators.extraction import explode_links, extract_listings, with_ad_links
-from darlake.operators.joins import broadcast_if_small
+from darlake.operators.joins import is_small, lookup_join
 from darlake.operators.ordering import keep_first
 from darlake.schema import LISTING
 from darlake.session import materialize, spread
@@ -106,7 +106,8 @@ def summarize_rounds(walk: DataFrame) -> DataFrame:
 def taken_listings(walk: DataFrame) -> DataFrame:
     """One row per listing taken, with ``listing_no`` from 1 within its portal and round."""
     taken = walk.select("round_no", "page_num", "in_hand", F.posexplode("listings").alias("place", "listing"))
-    return taken.select("round_no", "page_num", (F.col("in_hand") + F.col("place") + 1).alias("listing_no"), "listing.*")
+    number = F.col("in_hand") + F.col("place") + 1
+    return taken.select("round_no", "page_num", number.alias("listing_no"), "listing.*")
 
 
 def taken_before(sizes: DataFrame, longest: int, quota: int, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -168,13 +169,19 @@ def _listings_per_page(pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
     """Each page's listings in link order, each from the latest fetch of its ad."""
     ad = ["source", "url"]
     links = explode_links(pages).withColumnRenamed("link", "url")
-    linked_ads = detail_pages.join(broadcast_if_small(links.select(*ad)), ad, "left_semi")
-    latest = materialize(keep_first(linked_ads, ad, [F.desc("fetched_at"), F.desc("page_id")]).select("page_id"))
-    fetches = spread(detail_pages).join(broadcast_if_small(latest), "page_id", "left_semi")
-    listings = extract_listings(fetches).select(*ad, F.struct(*LISTING).alias("listing"))
-    found = F.when(F.col("listing").isNotNull(), F.struct("link_no", "listing"))
+    few_links = is_small(links)
+    fetches = detail_pages.select(*ad, "fetched_at", "page_id")
+    linked = lookup_join(fetches, links.select(*ad).distinct(), ad, "left_semi", few_links)
+    latest = keep_first(linked, ad, [F.desc("fetched_at"), F.desc("page_id")]).select("page_id")
+    if few_links:
+        listings = extract_listings(spread(detail_pages).join(F.broadcast(latest), "page_id", "left_semi"))
+    else:
+        # Reading the unlinked pages too is cheaper than shuffling every page's HTML to filter them out.
+        listings = extract_listings(spread(detail_pages)).join(latest, "page_id", "left_semi")
+    listings = materialize(listings.select(*LISTING))
+    found = F.when(F.col("date_scraping").isNotNull(), F.struct("link_no", F.struct(*LISTING).alias("listing")))
     return (
-        links.join(listings, ad, "left")
+        lookup_join(links, listings, ad, "left")
         .groupBy("source", "page_num")
         .agg(F.sort_array(F.collect_list(found))["listing"].alias("listings"))
     )

@@ -1,14 +1,13 @@
 """The shape of numeric columns: summaries, histograms, box plots, correlations and trends."""
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from darlake.functions.statistics import pearson, sample_skewness
 from darlake.operators.aggregates import aggregate_with_medians, aggregate_with_total
-from darlake.operators.joins import broadcast_if_small
+from darlake.operators.joins import lookup_join
 from darlake.operators.quantiles import QUARTILES, column_quantiles, group_quantiles
 from darlake.session import local_frame, materialize
 
@@ -67,11 +66,7 @@ def histogram(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     # Multiplying first keeps a whole number that lies exactly on an edge in the upper bin.
     bin_no = F.least(F.floor((value - low) * bins / (high - low)) + 1, bins).cast("int")
-    counts = (
-        values.join(broadcast_if_small(ranges.select(*keys, low, high)), keys)
-        .groupBy(*keys, bin_no.alias("bin_no"))
-        .count()
-    )
+    counts = lookup_join(values, ranges.select(*keys, low, high), keys).groupBy(*keys, bin_no.alias("bin_no")).count()
 
     def edge(index: Column) -> Column:
         return F.when(index == bins, high).otherwise(low + (high - low) * index / bins)
@@ -96,7 +91,7 @@ def box_stats(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     value, reach = F.col("value"), WHISKER_REACH * (F.col("q3") - F.col("q1"))
     inside = value.between(F.col("q1") - reach, F.col("q3") + reach)
     return (
-        values.join(broadcast_if_small(quartiles), keys)
+        lookup_join(values, quartiles, keys)
         .groupBy(*quartiles.columns)
         .agg(
             F.min(F.when(inside, value)).alias("whisker_low"),
@@ -111,10 +106,13 @@ def correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     One pass computes the upper triangle; only one running sum per pair leaves each task.
     """
-    indexes = list(combinations_with_replacement(range(len(columns)), 2))
     cells = local_frame(
         frame.sparkSession,
-        ({"a": a, "b": b, "column_a": columns[x], "column_b": columns[y]} for a, b in indexes for x, y in {(a, b), (b, a)}),
+        (
+            {"a": min(row, column), "b": max(row, column), "column_a": name_a, "column_b": name_b}
+            for row, name_a in enumerate(columns)
+            for column, name_b in enumerate(columns)
+        ),
         {"a": "int", "b": "int", "column_a": "string", "column_b": "string"},
     )
     numbers = frame.select(F.array(*(F.col(name).cast("double") for name in columns)).alias("numbers"))

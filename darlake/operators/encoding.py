@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from darlake.operators.joins import broadcast_if_small
+from darlake.operators.joins import is_small, lookup_join
 from darlake.operators.ordering import with_position
 
 _CODES = "column_name string, label string, code int"
@@ -26,7 +26,7 @@ class CategoryEncoder:
 
     def __init__(self, codes: DataFrame, columns: Sequence[str]) -> None:
         self._codes = codes
-        self._lookup = broadcast_if_small(codes)
+        self._small = is_small(codes)
         self.sizes = dict.fromkeys(columns, 0) | dict(codes.groupBy("column_name").count().collect())
 
     @classmethod
@@ -50,13 +50,14 @@ class CategoryEncoder:
     def encode(self, frame: DataFrame) -> DataFrame:
         """Add ``<column>_enc`` for each column. An unknown value gets the first unused code."""
         for column, size in self.sizes.items():
-            frame = frame.join(self._codes_of(column), column, "left").fillna({f"{column}_enc": size})
+            coded = lookup_join(frame, self._codes_of(column), [column], "left", self._small)
+            frame = coded.fillna({f"{column}_enc": size})
         return frame
 
     def decode(self, coded: DataFrame) -> DataFrame:
         """Add the ``label`` for each row's ``column_name`` and ``code``; null for an unused code."""
-        return coded.join(self._lookup, ["column_name", "code"], "left")
+        return lookup_join(coded, self._codes, ["column_name", "code"], "left", self._small)
 
     def _codes_of(self, column: str) -> DataFrame:
-        own = self._lookup.where(F.col("column_name") == column)
+        own = self._codes.where(F.col("column_name") == column)
         return own.select(F.col("label").alias(column), F.col("code").alias(f"{column}_enc"))

@@ -18,7 +18,7 @@ from darlake.functions.numbers import plain_decimal
 from darlake.functions.text import empty_to_null, first_word, remove, strip
 from darlake.layouts import LAYOUTS, Layout
 from darlake.schema import PAGE_LISTING
-from darlake.sources.markup import Field, Match, attribute, link_target, select_fields
+from darlake.sources.markup import Field, Match, Page, select_fields
 
 Layouts = Sequence[Layout]
 
@@ -145,7 +145,10 @@ def extract_listings(pages: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
 
 def with_ad_links(result_pages: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
     """Replace ``html`` by ``links``: the page's distinct absolute ad links in order of appearance."""
-    anchors = {"hrefs": Field([Match("a")], attribute("href")), "targets": Field([Match("a")], link_target)}
+    anchors = {
+        "hrefs": Field([Match("a")], partial(Page.attribute, name="href")),
+        "targets": Field([Match("a")], Page.link_target),
+    }
     texts = select_fields(result_pages, {layout.source: anchors for layout in layouts}, list(anchors))
 
     def ad_link(href: Column, target: Column) -> Column:

@@ -132,9 +132,9 @@ class FeatureState:
     encoder: CategoryEncoder
 
     @classmethod
-    def fit(cls, engineered: DataFrame) -> "FeatureState":
-        """Fit the fences, then all else on the trainable rows. Pass a stored frame: it is read often."""
-        fences = fit_fences(engineered)
+    def fit(cls, engineered: DataFrame, fences: Sequence[Fence] | None = None) -> "FeatureState":
+        """Fit the fences unless given, then all else on the trainable rows. Pass a stored frame."""
+        fences = fences or fit_fences(engineered)
         kept = engineered.where(trainable(fences))
 
         def fit_measures() -> tuple[Statistics, Statistics, Statistics]:

@@ -1,22 +1,58 @@
-"""Broadcast hints behind a size check.
+"""Joins to lookup tables that neither broadcast blindly nor send a hot key to one task."""
 
-Joins to stored tables carry no hint: Spark broadcasts them when their files are small enough.
-It cannot size a computed frame in advance, which is what this module is for.
-"""
+from collections import Counter
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 64 * 1024 * 1024
+BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
+# Keys are found to be hot from about three rows in this many; each is spread over this many tasks.
+_PROBES = 1000
+_SALTS = 256
 
-def broadcast_if_small(frame: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Hint a broadcast only if the flat, already materialised frame measures at most ``limit`` bytes.
 
-    A larger frame is joined by shuffle, where adaptive execution splits the hot keys.
+def is_small(*frames: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
+    """Whether flat frames, together, may be broadcast. Measuring takes a pass, so pass stored ones."""
+
+    def row_bytes(frame: DataFrame) -> DataFrame:
+        texts = (F.zeroifnull(F.octet_length(name)) for name, kind in frame.dtypes if kind == "string")
+        return frame.select(sum(texts, F.lit(_BYTES_PER_FIELD * len(frame.columns)).cast("bigint")).alias("bytes"))
+
+    return not frames or (reduce(DataFrame.union, map(row_bytes, frames)).agg(F.sum("bytes")).first()[0] or 0) <= limit
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    small: bool | None = None,
+    salt_by: Sequence[str] = (),
+) -> DataFrame:
+    """An inner, left, semi or anti join of ``rows``, whose keys may be hot, to a table of unique keys.
+
+    A small lookup is broadcast; it is measured unless the caller already knows ``small``. Otherwise the
+    rows of hot keys are salted, and only their lookup rows are repeated. The salt is a hash of
+    ``salt_by``, or of the whole row, so a retried task places each row as before.
     """
-    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in frame.dtypes if kind == "string")
-    row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(frame.columns)).cast("bigint"))
-    size = frame.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(frame) if size <= limit else frame
+    keys = list(keys)
+    if is_small(lookup) if small is None else small:
+        return rows.join(F.broadcast(lookup), keys, how)
+    hot = [] if rows.isStreaming else _hot_hashes(rows, keys)
+    if not hot:
+        return rows.join(lookup, keys, how)
+    salts = F.when(F.hash(*keys).isin(hot), _SALTS).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*(salt_by or rows.columns)), salts))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
+    """The hashes that span several of the evenly spaced quantiles of all key hashes. Needs no shuffle."""
+    probes = [index / _PROBES for index in range(_PROBES + 1)]
+    found = rows.select(F.hash(*keys).alias("hash")).approxQuantile("hash", probes, 0.5 / _PROBES)
+    return [int(value) for value, times in Counter(found).items() if times > 2]

@@ -41,9 +41,8 @@ def market_summary(listings: DataFrame) -> DataFrame:
         prix_moy_par_m2=_mean_unit_price(),
         derniere_maj=F.max("date_scraping"),
     )
-    return summary.select(
-        "total_annonces", "nb_villes", "nb_sources", *_PRICE_FIGURES, "surface_moy_m2", "prix_moy_par_m2", "derniere_maj"
-    )
+    counts = ("total_annonces", "nb_villes", "nb_sources")
+    return summary.select(*counts, *_PRICE_FIGURES, "surface_moy_m2", "prix_moy_par_m2", "derniere_maj")
 
 
 def price_by_city(listings: DataFrame) -> DataFrame:

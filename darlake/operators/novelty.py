@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from darlake.operators.joins import lookup_join
+
 
 def enlarge_seen(seen: DataFrame, listings: DataFrame) -> DataFrame:
     """Every url once, with the batch that first brought it; ``first_batch`` is null if ``seen`` had it."""
@@ -12,6 +14,6 @@ def enlarge_seen(seen: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def first_sightings(listings: DataFrame, enlarged_seen: DataFrame) -> DataFrame:
-    """The listings that arrived in their url's first batch."""
-    debuts = enlarged_seen.select("url", F.col("first_batch").alias("batch_at"))
-    return listings.join(debuts, ["url", "batch_at"], "left_semi")
+    """The distinct listings that arrived in their url's first batch. Pass a stored ``enlarged_seen``."""
+    debuts = enlarged_seen.select("url", F.col("first_batch").alias("batch_at")).dropna()
+    return lookup_join(listings.distinct(), debuts, debuts.columns).select(*listings.columns)

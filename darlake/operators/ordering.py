@@ -26,12 +26,13 @@ def keep_first(frame: DataFrame, keys: Sequence[str], order: Order, rows: int =
 
 
 def with_position(frame: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
-    """Number the rows of a table of any size in ``order``, without gaps.
+    """Number the rows of a table of any size in ``order``, without gaps; an empty order saves the sort.
 
     Rows are range-partitioned and counted within their partition; only one count per partition is
     collected. The checkpoint pins the numbers, which a retry could otherwise assign differently.
     """
-    pinned = materialize(frame.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    ordered = frame.orderBy(*order) if order else frame
+    pinned = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(pinned.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)

@@ -66,7 +66,8 @@ def segment_profiles(clean: DataFrame) -> DataFrame:
         prix_m2_moy=F.avg("prix_m2"),
     )
     figures = ("prix_moyen", "prix_median", "surface_moy", "prix_m2_moy")
-    return profiles.select("axis", "label", "nb_annonces", *(round_half_even(F.col(name)).alias(name) for name in figures))
+    rounded = (round_half_even(F.col(name)).alias(name) for name in figures)
+    return profiles.select("axis", "label", "nb_annonces", *rounded)
 
 
 def amenity_profile(clean: DataFrame) -> DataFrame:
@@ -96,9 +97,8 @@ def batch_stats(clean: DataFrame) -> DataFrame:
         return counts.groupBy("batch_at").agg(F.sort_array(entries)["entry"].alias(name))
 
     per_portal = {f"nb_{portal}": F.count_if(F.col("source") == portal) for portal in PORTALS}
-    totals = aggregate_with_medians(
-        clean, ["batch_at"], {"prix_median": "prix"}, total_annonces=F.count("*"), **per_portal, prix_moyen=F.avg("prix")
-    )
+    figures = {"total_annonces": F.count("*"), **per_portal, "prix_moyen": F.avg("prix")}
+    totals = aggregate_with_medians(clean, ["batch_at"], {"prix_median": "prix"}, **figures)
     top_cities = keep_first(counted("ville"), ["batch_at"], [F.desc("nb"), "name"], TOP_CITIES_PER_BATCH)
     last_of_day = F.max("batch_at").over(Window.partitionBy(F.col("batch_at").cast("date")))
     return (

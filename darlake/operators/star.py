@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from darlake.functions.numbers import plain_decimal
 from darlake.functions.text import remove
 from darlake.operators.cleaning import null_gaps
-from darlake.operators.joins import broadcast_if_small
+from darlake.operators.joins import is_small, lookup_join
 from darlake.operators.ordering import with_position
 from darlake.schema import DEFAULT_TYPE, FACT, FLAGS, UNKNOWN, Schema
 from darlake.session import concurrently, materialize
@@ -65,9 +65,11 @@ class Star:
 
     def listings(self, only: Sequence[Dimension] | None = None) -> DataFrame:
         """The facts with their members under the listing's column names; null for an unmatched key."""
-        flat = self.facts
-        for dimension in self.dimensions if only is None else only:
-            flat = flat.join(_as_listing_columns(dimension, self.dimensions[dimension]), dimension.key, "left")
+        joined = {name: stored for name, stored in self.dimensions.items() if only is None or name in only}
+        flat, small = self.facts, is_small(*joined.values())
+        for dimension, stored in joined.items():
+            members = _as_listing_columns(dimension, stored)
+            flat = lookup_join(flat, members, [dimension.key], "left", small or None, salt_by=["id"])
         return flat
 
     def merged(self, changes: Changes) -> "Star":
@@ -103,10 +105,11 @@ def loadable(listings: DataFrame) -> DataFrame:
 
 def resolve_keys(listings: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add each dimension's id, null for an unknown member. A member stored twice multiplies no row."""
+    small = is_small(*dimensions.values())
     for dimension, stored in dimensions.items():
-        natural_key = list(dimension.listing_columns)
-        ids = _as_listing_columns(dimension, stored).groupBy(natural_key).agg(F.min(dimension.key).alias(dimension.key))
-        listings = listings.join(broadcast_if_small(ids), natural_key, "left")
+        members = _as_listing_columns(dimension, stored).groupBy(*dimension.listing_columns)
+        ids = members.agg(F.min(dimension.key).alias(dimension.key))
+        listings = lookup_join(listings, ids, dimension.listing_columns, "left", small or None)
     return listings
 
 
@@ -144,22 +147,20 @@ def plan_changes(star: Star, listings: DataFrame, order: Sequence[str] = ARRIVAL
     """Work out what loading the listings changes. Pass stored or materialised listings.
 
     Of the stored facts only ``url`` and ``id`` are read, and for a small batch they are not shuffled.
+    New ids lie above all stored ones, with gaps.
     """
     batch = loadable(listings)
 
     def match_urls() -> DataFrame:
-        sighted = materialize(one_fact_per_url(batch, order))
-        known = star.facts.select("url", "id").join(broadcast_if_small(sighted.select("url")), "url", "left_semi")
-        return sighted.join(materialize(known), "url", "left")
-
-    matched, members, next_id = concurrently(
-        listings.sparkSession,
-        match_urls,
-        partial(new_members, star.dimensions, batch),
-        partial(_next_id, star.facts, "id"),
-    )
+        urls, known = batch.select("url"), star.facts.select("url", "id")
+        if is_small(urls):
+            known = known.join(F.broadcast(urls), "url", "left_semi")
+        matched = one_fact_per_url(batch, order).join(known.hint("merge"), "url", "left")
+        return with_position(matched, (), "new_id", start=_next_id(star.facts, "id"))
+
+    matched, members = concurrently(listings.sparkSession, match_urls, partial(new_members, star.dimensions, batch))
     extended = {name: stored.unionByName(members[name]) for name, stored in star.dimensions.items()}
-    unseen = with_position(matched.where(F.col("id").isNull()), ["created_at", "url"], "id", start=next_id)
+    unseen = matched.where(F.col("id").isNull()).withColumn("id", F.col("new_id"))
     return Changes(
         members=members,
         facts=resolve_keys(unseen, extended).select(*LOADED_FACT),
@@ -170,6 +171,8 @@ def plan_changes(star: Star, listings: DataFrame, order: Sequence[str] = ARRIVAL
 def apply_updates(facts: DataFrame, updates: DataFrame) -> DataFrame:
     """Give each fact the price and surface of its latest sighting, in whatever order updates came."""
     latest = updates.groupBy("id").agg(F.max(F.struct(*_UPDATED)).alias("update"))
+    if is_small(updates):
+        latest = F.broadcast(latest)
     update = F.col("update")
     is_later = F.struct(*(update[name].alias(name) for name in _SIGHTING)) >= F.struct(*_SIGHTING)
     applies = update.isNotNull() & (F.col("updated_seq").isNull() | is_later)

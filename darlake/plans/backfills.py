@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darlake.models.forest_store import ForestStore
-from darlake.plans.inputs import engineered_rows, output_folder
+from darlake.plans.inputs import output_folder, train_in_full
 from darlake.schema import FILE_LISTING, PAGE_LISTING
 from darlake.sources.tables import read_folders, read_table
 from darlake.sources.warehouse import Warehouse, read_star, warehouse_path
 from darlake.streaming import jobs
 from darlake.streaming.landing import replay
 from darlake.streaming.production import ProductionJob
+from darlake.streaming.volume import DailyVolume
 
 # Every round that trains adds 100 trees, so these replays use fewer, larger deliveries.
 TRAINING_DELIVERIES = 2
@@ -65,24 +66,23 @@ def stream_retrain(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     raw = read_table(spark, data_dir, "raw_listings")
     replay(raw, "batch_at", f"{root}/replay", lambda feed: jobs.retrain_forest(spark, feed, store), TRAINING_DELIVERIES)
     rounds = store.reports().withColumn("round_no", F.col("run_id").cast("int"))
-    return rounds.select(
-        "round_no", "first_batch", "last_batch", "input_rows", "run_mode", "trained", "fitted_rows", "n_trees", "r2_score"
-    )
+    outcome = ("run_mode", "trained", "fitted_rows", "n_trees", "r2_score")
+    return rounds.select("round_no", "first_batch", "last_batch", "input_rows", *outcome)
 
 
 def stream_score(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and save the forest, then estimate a price for each raw listing as it arrives."""
     root = f"{output_folder(spark, out_dir)}/scored"
     store = ForestStore(spark, f"{root}/model")
-    store.train(engineered_rows(spark, data_dir), key="backfill")
-    estimator, raw = store.load(), read_table(spark, data_dir, "raw_listings")
-    replay(raw, "batch_at", f"{root}/replay", lambda feed: jobs.score_listings(spark, feed, estimator, f"{root}/scores"))
-    return read_folders(spark, jobs.SCORE, f"{root}/scores")
+    train_in_full(spark, data_dir, store, key="backfill")
+    estimator, raw, scores = store.load(), read_table(spark, data_dir, "raw_listings"), f"{root}/scores"
+    replay(raw, "batch_at", f"{root}/replay", lambda feed: jobs.score_listings(spark, feed, estimator, scores))
+    return read_folders(spark, jobs.SCORE, scores)
 
 
 def stream_daily_volume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep daily volume and mean price per portal current from the stream, late rows included."""
     root = f"{output_folder(spark, out_dir)}/daily_volume"
-    raw = read_table(spark, data_dir, "raw_listings")
-    replay(raw, "batch_at", f"{root}/replay", lambda feed: jobs.count_daily_volume(spark, feed, f"{root}/totals"))
-    return read_folders(spark, jobs.DAILY_TOTAL, f"{root}/totals")
+    volume, raw = DailyVolume(spark, root), read_table(spark, data_dir, "raw_listings")
+    replay(raw, "batch_at", f"{root}/replay", lambda feed: jobs.count_daily_volume(spark, feed, volume))
+    return volume.totals()

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from darlake.errors import TooFewRowsError
+from darlake.models.forest_store import ForestStore
 from darlake.models.preparation import Preparation, prepare
 from darlake.operators.cleaning import clean_listings
 from darlake.operators.features import engineer_features
@@ -32,6 +34,14 @@ def prepared_sets(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return prepare(stage(engineered_rows(spark, data_dir)), f"{output_folder(spark, out_dir)}/features")
 
 
+def train_in_full(spark: SparkSession, data_dir: str, store: ForestStore, key: str = "") -> int:
+    """Train the store's forest from scratch on all raw listings and return the run's id."""
+    report = store.train(engineered_rows(spark, data_dir), key=key)
+    if not report["trained"]:
+        raise TooFewRowsError(report["reason"])
+    return report["run_id"]
+
+
 def stored_listings(spark: SparkSession, data_dir: str, *dimensions: Dimension) -> DataFrame:
     """The stored facts joined to the named dimensions only."""
     return read_star(spark, data_dir, dimensions).listings()

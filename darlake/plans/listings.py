@@ -81,7 +81,7 @@ def unseen_listings(spark: SparkSession, data_dir: str, out_dir: str | None = No
     sightings = read_table(spark, data_dir, "raw_listings").select("ingest_seq", "batch_at", "url", "source")
     enlarged = novelty.enlarge_seen(read_table(spark, data_dir, "fact_annonces"), sightings)
     seen = stage(enlarged, f"{output_folder(spark, out_dir)}/seen_urls")
-    return novelty.first_sightings(sightings, seen).select(*sightings.columns).distinct()
+    return novelty.first_sightings(sightings, seen)
 
 
 def snapshot_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,7 @@ from darlake.functions.text import iso_date
 from darlake.operators import market, quality, star
 from darlake.operators.cleaning import CleaningRules, clean_listings
 from darlake.operators.extraction import extract_listings
-from darlake.operators.ordering import with_position
-from darlake.operators.star import PROPERTY_TYPE, SOURCE, Dimension, Star
+from darlake.operators.star import LOCATION, PROPERTY_TYPE, SOURCE, Dimension, Star
 from darlake.plans.inputs import clean_rows, output_folder
 from darlake.schema import FLAGS, LISTING
 from darlake.session import concurrently, materialize, spread, stage
@@ -33,11 +32,12 @@ def load_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def refreshed_market_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Show the market's headline figures before and after loading the raw listings."""
-    stages = {"before": read_star(spark, data_dir), "after": _load_raw_listings(spark, data_dir, out_dir)}
-    before, after = (
-        market.market_summary(state.listings()).select(F.lit(name).alias("stage"), "*") for name, state in stages.items()
-    )
-    return before.unionByName(after)
+
+    def summarize(name: str, state: Star) -> DataFrame:
+        return market.market_summary(state.listings([LOCATION, SOURCE])).select(F.lit(name).alias("stage"), "*")
+
+    before = summarize("before", read_star(spark, data_dir))
+    return before.unionByName(summarize("after", _load_raw_listings(spark, data_dir, out_dir)))
 
 
 def combine_and_load_all_types(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -58,7 +58,7 @@ def pages_to_city_prices(spark: SparkSession, data_dir: str, out_dir: str | None
     )
     warehouse = Warehouse(spark, warehouse_path(output_folder(spark, out_dir)))
     warehouse.load(materialize(clean_listings(materialize(raw))))
-    return market.price_by_city(warehouse.read().listings())
+    return market.price_by_city(warehouse.read().listings([LOCATION]))
 
 
 def stage_files_for_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +77,14 @@ def load_landing_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     files, before = read_table(spark, data_dir, "landing_files"), read_star(spark, data_dir)
     records = text_records(spread(files), dict.fromkeys([*LISTING, "quartier"])).dropna(subset=["url"])
     listings = star.coerce_text_records(records).withColumns(
-        {"batch_at": F.col("written_at"), "date_scraping": iso_date(F.col("date_scraping"))}
+        {
+            "batch_at": F.col("written_at"),
+            "ingest_seq": F.col("record_no"),
+            "date_scraping": iso_date(F.col("date_scraping")),
+        }
     )
     warehouse = Warehouse(spark, warehouse_path(output_folder(spark, out_dir)), before)
-    warehouse.load(with_position(listings, ["batch_at", "file_path", "record_no"], "ingest_seq"), star.DELIVERY_ORDER)
+    warehouse.load(materialize(listings), order=("batch_at", "file_path", "record_no"))
     return star.member_growth(before, warehouse.read(), SOURCE)
 
 

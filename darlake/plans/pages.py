@@ -1,6 +1,7 @@
 """Jobs over stored web pages: links, listings, single fields and collection rounds."""
 
 from collections.abc import Callable
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from darlake.schema import FLAGS, LISTING, PAGE_LISTING, TABLES
 from darlake.session import concurrently, materialize, spread
 from darlake.sources.commits import CommitLog, Extent
 from darlake.sources.csv_files import write_csv
-from darlake.sources.tables import read_folders, read_table, replacing_partitions
+from darlake.sources.tables import read_folders, read_table
 
 
 def harvest_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +86,10 @@ def _ad_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _extract_batch(spark: SparkSession, data_dir: str, layout: Layout, out_dir: str | None) -> DataFrame:
-    table = f"{output_folder(spark, out_dir)}/extracted"
-    replacing_partitions(extraction.extract_listings(_ad_pages(spark, data_dir), [layout]), "source").parquet(table)
-    return read_folders(spark, PAGE_LISTING, table).where(F.col("source") == layout.source)
+    """Each run writes a batch of its own, named by its start. No listings means no files."""
+    batch = f"{output_folder(spark, out_dir)}/extracted/batch={datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    extraction.extract_listings(_ad_pages(spark, data_dir), [layout]).write.parquet(batch, partitionBy="source")
+    return read_folders(spark, PAGE_LISTING, batch)
 
 
 def _collect(spark: SparkSession, data_dir: str, out_dir: str | None, walk_pages: Callable) -> DataFrame:
@@ -102,9 +104,10 @@ def _collect(spark: SparkSession, data_dir: str, out_dir: str | None, walk_pages
     pages = (read_table(spark, data_dir, name) for name in ("result_pages", "detail_pages"))
     walk = materialize(walk_pages(*pages, collection.start_pages(cursors)))
     folder = f"{root}/run-{run:06d}"
+    taken = collection.taken_listings(walk).select(*LISTING, F.col("source").alias("portal"))
     concurrently(
         spark,
-        partial(write_csv, collection.taken_listings(walk).select(*LISTING), f"{folder}/listings", "source"),
+        partial(write_csv, taken, f"{folder}/listings", "portal"),
         partial(collection.moved_cursors(cursors, walk).write.parquet, f"{folder}/cursors", "overwrite"),
     )
     log.commit(run, Extent.FULL)

@@ -3,20 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from darlake.errors import TooFewRowsError
 from darlake.models import regressors, selection
 from darlake.models.forest_store import ForestStore
-from darlake.models.regressors import TrainingSet
 from darlake.operators.features import MODEL_FEATURES
-from darlake.operators.joins import broadcast_if_small
+from darlake.operators.joins import lookup_join
 from darlake.operators.ordering import with_position
-from darlake.plans.inputs import clean_rows, engineered_rows, output_folder, prepared_sets
+from darlake.plans.inputs import clean_rows, engineered_rows, output_folder, prepared_sets, train_in_full
 from darlake.schema import ddl
 from darlake.session import materialize, spread, stage
 from darlake.sources.reports import write_report
 from darlake.sources.tables import read_table
 
-_RESULTS = {"best_model": "string", "features": "array<string>", "results": f"array<struct<{ddl(selection.LEADERBOARD)}>>"}
+_RESULTS = {
+    "best_model": "string",
+    "features": "array<string>",
+    "results": f"array<struct<{ddl(selection.LEADERBOARD)}>>",
+}
 
 
 def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +49,9 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate the ridge model in five folds, returning every out-of-fold estimate."""
     sets = prepared_sets(spark, data_dir)
-    predicted = selection.out_of_fold(sets.train, TrainingSet.of(sets.train, sets.train_rows), regressors.fit_ridge)
+    predicted = selection.out_of_fold(sets.train, regressors.fit_ridge)
     estimates = materialize(predicted.select("ingest_seq", "fold", "prix", "prix_predit"))
-    scored = estimates.join(broadcast_if_small(materialize(selection.fold_scores(estimates))), "fold")
+    scored = lookup_join(estimates, materialize(selection.fold_scores(estimates)), ["fold"])
     return scored.select(*estimates.columns, "fold_r2", "cv_r2_mean", "cv_r2_std")
 
 
@@ -75,10 +77,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_price_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train the production forest from scratch, save and log it, and return its learning curve."""
     store = ForestStore(spark, f"{output_folder(spark, out_dir)}/model")
-    report = store.train(engineered_rows(spark, data_dir))
-    if not report["trained"]:
-        raise TooFewRowsError(report["reason"])
-    run = store.reports().where(F.col("run_id") == report["run_id"])
+    run_id = train_in_full(spark, data_dir, store)
+    run = store.reports().where(F.col("run_id") == run_id)
     epochs = run.select("run_mode", "train_rows", "test_rows", F.inline("epoch_log"))
     return epochs.select("epoch", "n_trees", "run_mode", "train_rows", "test_rows", "accuracy", "loss", "mae")
 
@@ -104,12 +104,11 @@ def retrain_incremental(spark: SparkSession, data_dir: str, out_dir: str | None
 def score_new_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and save the forest, then estimate every clean listing, priced or not, with the reloaded copy."""
     store = ForestStore(spark, f"{output_folder(spark, out_dir)}/model")
-    store.train(engineered_rows(spark, data_dir))
+    train_in_full(spark, data_dir, store)
     scored = store.load().score(clean_rows(spark, data_dir))
     return scored.select("ingest_seq", "url", "prix", "known_city", "prix_predit")
 
 
 def _fit_and_predict(spark: SparkSession, data_dir: str, fit: selection.Fit) -> DataFrame:
     sets = prepared_sets(spark, data_dir)
-    model = fit(TrainingSet.of(sets.train, sets.train_rows))
-    return model.predict(spread(sets.rows)).select("ingest_seq", "split", "prix", "prix_predit")
+    return fit(sets.train).predict(spread(sets.rows)).select("ingest_seq", "split", "prix", "prix_predit")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from darlake.functions.numbers import plain_decimal
 from darlake.functions.text import iso_date
 from darlake.operators.cleaning import ABSENT_COLUMN_VALUES
-from darlake.operators.joins import broadcast_if_small
+from darlake.operators.joins import lookup_join
 from darlake.operators.ordering import keep_first
 from darlake.schema import FLAGS, LISTING, RAW_LISTING, Schema, ddl
 from darlake.session import local_frame, materialize
@@ -35,11 +35,14 @@ _LOSSLESS = {
 
 
 def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The files ``root/<source>/*.csv`` as a ``landing_files`` table. Zero-byte files are not listed."""
+    """The CSV files under ``root`` as a ``landing_files`` table. Zero-byte files are not listed.
+
+    A file's source is the name of its folder, such as ``portal_a`` or ``portal=portal_a``.
+    """
     files = spark.read.format("binaryFile").options(pathGlobFilter="*.csv", recursiveFileLookup=True).load(root)
     return files.select(
         F.col("path").alias("file_path"),
-        F.split_part("path", F.lit("/"), F.lit(-2)).alias("source"),
+        F.regexp_extract("path", "([^/=]*)/[^/]*$", 1).alias("source"),
         F.col("modificationTime").cast("timestamp_ntz").alias("written_at"),
         F.col("content").cast("string").alias("csv_text"),
     )
@@ -48,7 +51,7 @@ def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
 def newest_files(files: DataFrame) -> DataFrame:
     """Each source's most recently written file. File contents take no part in the shuffle."""
     newest = keep_first(files, ["source"], [F.desc("written_at"), F.desc("file_path")])
-    return files.join(broadcast_if_small(materialize(newest.select("file_path"))), "file_path", "left_semi")
+    return lookup_join(files, materialize(newest.select("file_path")), ["file_path"], "left_semi")
 
 
 def text_records(files: DataFrame, columns: Mapping[str, object]) -> DataFrame:
@@ -106,12 +109,13 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(ddl(schema)).options(mode="FAILFAST", **_LOSSLESS).csv(path).select(*schema)
 
 
-def write_raw_batches(listings: DataFrame, root: str, records_per_file: int = 500_000) -> None:
+def write_raw_batches(listings: DataFrame, root: str, records_per_file: int = 100_000) -> None:
     """Land raw listings as CSV under ``source=.../batch_at=...``, replacing only those batches.
 
-    Multi-line CSV cannot be split on reading, so a large batch is written as many files.
+    Multi-line CSV cannot be split on reading, so a large batch is written as many files, by many tasks.
     """
-    balanced = listings.select(*RAW_LISTING).hint("rebalance", "source", "batch_at")
+    stretches = listings.select(*RAW_LISTING, F.floor(F.col("ingest_seq") / records_per_file).alias("stretch"))
+    balanced = stretches.hint("rebalance", "source", "batch_at", "stretch").drop("stretch")
     writer = replacing_partitions(balanced, "source", "batch_at")
     writer.options(maxRecordsPerFile=records_per_file, **_LOSSLESS).csv(root)
 

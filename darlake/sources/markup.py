@@ -1,17 +1,18 @@
 """Picks the text of chosen elements out of stored HTML.
 
-Spark has no lenient HTML reader, so this one step runs in Python, in Arrow batches, on the standard
-library's parser. It only fetches text; every rule about what the text means is a Spark expression.
+Regular expressions in Spark SQL cannot pair nested tags, so this one step runs in Python, in Arrow
+batches. It only fetches text; every rule about what the text means is a Spark expression.
 """
 
 import re
 import sys
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from itertools import islice
 from urllib.parse import urljoin
-from xml.etree.ElementTree import Element, TreeBuilder
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -21,15 +22,98 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# HTML elements that have no content, whose content is not shown, and that end an open paragraph.
+# HTML elements that have no content, and those that end an open paragraph.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_HIDDEN = frozenset("script style title".split())
 _BLOCKS = frozenset("article aside div footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p section table ul".split())
 
-_ASCII_SPACE = re.compile(r"[ \t\n\r\f]+")
+# Splitting a page on this pattern takes half the time of html.parser, and is linear on broken markup.
+_MARKUP = re.compile(
+    r"""
+    < (?: !--.*?(?:-->|\Z) | [!?][^>]*+>?                                  # a comment or declaration, or
+        | ( ((?i:script|style|title))(?![^\s/>]) | /?[A-Za-z][^\s/>]*+ )   # a tag's name,
+          ( [^>=]*+ (?: =\s*+(?:"[^"]*+"|'[^']*+')?+ [^>=]*+ )*+ ) >?      # its attributes
+          (?(2) ( [^<]*+ (?: <(?!/(?i:\2)) [^<]*+ )*+ ) ) )                # and content that is not shown
+    """,
+    re.ASCII | re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)\s*+(?:=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
+_SPACE = re.compile(r"[ \t\n\r\f]{2,}|[\t\n\r\f]")
 # A lone surrogate never occurs in stored text, so it can hold the place of a line break.
 _BREAK = "\ud800"
-_SOURCE_TEXT = " source"
+
+
+class Page:
+    """A page cut at its tags. An element is the number of its start tag, and 0 is the whole page."""
+
+    def __init__(self, html: str, url: str) -> None:
+        parts = ["", "", "", "", *_MARKUP.split(html)]
+        self._url = url
+        self._attributes, self._hidden, self._text_after = parts[2::5], parts[3::5], parts[4::5]
+        self._ends = [len(self._text_after)] * len(self._text_after)
+        self._by_tag: dict[str, list[int]] = defaultdict(list)
+        self._parents: set[int] = set()
+        self._pair_tags(parts[0::5])
+
+    def inside(self, scope: int, tag: str) -> list[int]:
+        """The descendants that have a tag, or all of them for ``*``."""
+        elements = self._by_tag[tag]
+        return elements[bisect_left(elements, scope + 1) : bisect_left(elements, self._ends[scope])]
+
+    def shown_text(self, element: int) -> str:
+        """The text a visitor sees: white space collapsed, each ``br`` a line feed, ends trimmed."""
+        text = unescape("".join(self._text_after[element : self._ends[element]]))
+        return _SPACE.sub(" ", text).replace(_BREAK, "\n").strip()
+
+    def leaf_text(self, element: int) -> str | None:
+        """The shown text of an element that has no child elements."""
+        return None if element in self._parents else self.shown_text(element)
+
+    def source_text(self, element: int) -> str | None:
+        """The content of a script as written."""
+        return self._hidden[element]
+
+    def attribute(self, element: int, name: str) -> str | None:
+        """An attribute's value, with entities decoded."""
+        for key, *spellings in _ATTRIBUTE.findall(self._attributes[element]):
+            if key.lower() == name:
+                return unescape("".join(spellings))
+        return None
+
+    def link_target(self, element: int) -> str | None:
+        """The absolute address a link leads to."""
+        try:
+            return urljoin(self._url, (self.attribute(element, "href") or "").strip())
+        except ValueError:
+            return None
+
+    def has_class(self, element: int, word: str) -> bool:
+        """Whether the whole word is among the element's classes."""
+        return word in self._attributes[element] and word in (self.attribute(element, "class") or "").split()
+
+    def _pair_tags(self, tags: list[str | None]) -> None:
+        """Find where each element ends. An end tag also closes whatever was left open inside."""
+        stack, open_count = [("", 0)], defaultdict(int)
+        for number, tag in enumerate(tags):
+            if not tag:
+                continue
+            tag = tag.lower()
+            ended = tag[1:] if tag[0] == "/" else "p" if tag in _BLOCKS else None
+            closed = None
+            while closed != ended and open_count[ended]:
+                closed, element = stack.pop()
+                open_count[closed] -= 1
+                self._ends[element] = number
+            if tag[0] == "/":
+                continue
+            self._by_tag[tag].append(number)
+            self._by_tag["*"].append(number)
+            self._parents.add(stack[-1][1])
+            if tag in _VOID:
+                self._ends[number] = number
+                self._text_after[number - 1] += _BREAK if tag == "br" else ""
+            else:
+                stack.append((tag, number))
+                open_count[tag] += 1
 
 
 @dataclass(frozen=True)
@@ -45,66 +129,37 @@ class Match:
     having: tuple[str, str] | None = None
     nth: int | None = None
 
-    def search(self, scopes: list[Element | None]) -> list[Element | None]:
+    def search(self, page: Page, scopes: list[int | None]) -> list[int | None]:
+        """The matching elements inside the scopes, in page order."""
         if self.nth is None:
-            return list(dict.fromkeys(found for scope in scopes for found in self._inside(scope)))
-        return [next(islice(self._inside(scope), self.nth, None), None) for scope in scopes]
+            return list(dict.fromkeys(found for scope in scopes for found in self._inside(page, scope)))
+        return [next(islice(self._inside(page, scope), self.nth, None), None) for scope in scopes]
 
-    def _inside(self, scope: Element | None) -> Iterator[Element]:
-        for element in () if scope is None else scope.iter(self.tag):
-            if element is scope or (self.having and element.get(self.having[0]) != self.having[1]):
+    def _inside(self, page: Page, scope: int | None) -> Iterator[int]:
+        for element in () if scope is None else page.inside(scope, self.tag):
+            if self.css_class and not page.has_class(element, self.css_class):
                 continue
-            if self.css_class is None or self.css_class in (element.get("class") or "").split():
+            if not self.having or page.attribute(element, self.having[0]) == self.having[1]:
                 yield element
 
 
-Reader = Callable[[Element, str], str | None]
-
-
-def shown_text(element: Element, page_url: str) -> str:
-    """The text a visitor sees: white space collapsed, each ``br`` a line feed, ends trimmed."""
-    return _ASCII_SPACE.sub(" ", "".join(element.itertext())).replace(_BREAK, "\n").strip()
-
-
-def leaf_text(element: Element, page_url: str) -> str | None:
-    """The shown text of an element that has no child elements."""
-    return None if len(element) else shown_text(element, page_url)
-
-
-def source_text(element: Element, page_url: str) -> str:
-    """The content of a script as written."""
-    return element.get(_SOURCE_TEXT, "")
-
-
-def attribute(name: str) -> Reader:
-    """Reads one attribute, with entities decoded."""
-    return lambda element, page_url: element.get(name)
-
-
-def link_target(element: Element, page_url: str) -> str | None:
-    """The absolute address a link leads to."""
-    try:
-        return urljoin(page_url, (element.get("href") or "").strip())
-    except ValueError:
-        return None
-
-
 @dataclass(frozen=True)
 class Field:
     """A path of matches, each searched inside the results of the last, and what to read there."""
 
     path: Sequence[Match]
-    read: Reader = shown_text
+    read: Callable[[Page, int], str | None] = Page.shown_text
 
-    def values(self, document: Element, page_url: str) -> list[str | None]:
-        found: list[Element | None] = [document]
+    def values(self, page: Page) -> list[str | None]:
+        """What the page holds at the end of the path."""
+        found: list[int | None] = [0]
         for match in self.path:
-            found = match.search(found)
-        return [None if element is None else self.read(element, page_url) for element in found]
+            found = match.search(page, found)
+        return [None if element is None else self.read(page, element) for element in found]
 
 
 def select_fields(pages: DataFrame, fields: Mapping[str, Mapping[str, Field]], names: Sequence[str]) -> DataFrame:
-    """Replace ``html`` by one ``array<string>`` column per name, parsing each page once.
+    """Replace ``html`` by one ``array<string>`` column per name, reading each page once.
 
     ``fields`` maps a source to its fields; a field that a source lacks is an empty array. Pages of
     other sources are dropped. There is no shuffle, and streams work too.
@@ -116,54 +171,11 @@ def select_fields(pages: DataFrame, fields: Mapping[str, Mapping[str, Field]], n
         for batch in batches:
             found: dict[str, list] = {name: [] for name in names}
             for source, url, html in zip(batch["source"].to_pylist(), batch["url"].to_pylist(), batch["html"]):
-                document = _Document(html.as_py() or "").root
+                page = Page(html.as_py() or "", url)
                 for name in names:
                     field = fields[source].get(name)
-                    found[name].append(field.values(document, url) if field else [])
+                    found[name].append(field.values(page) if field else [])
             added = [pa.array(found[name], pa.list_(pa.string())) for name in names]
             yield pa.RecordBatch.from_arrays(batch.drop_columns("html").columns + added, schema.names)
 
     return pages.where(pages["source"].isin(*fields)).mapInArrow(read_batches, schema)
-
-
-class _Document(HTMLParser):
-    """Feeds parser events to an element tree, closing what sloppy markup leaves open."""
-
-    def __init__(self, html: str) -> None:
-        super().__init__()
-        self._tree = TreeBuilder()
-        self._open = [self._tree.start("#document", {})]
-        self.feed(html)
-        self.close()
-        self._close_from(0)
-        self.root = self._tree.close()
-
-    def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in _BLOCKS:
-            self.handle_endtag("p")
-        self._open.append(self._tree.start(tag, dict(reversed(attrs))))
-        if tag == "br":
-            self._tree.data(_BREAK)
-        if tag in _VOID:
-            self._close_from(len(self._open) - 1)
-
-    def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag == tag:
-                self._close_from(depth)
-                return
-
-    def handle_data(self, data: str) -> None:
-        current = self._open[-1]
-        if current.tag in _HIDDEN:
-            current.set(_SOURCE_TEXT, current.get(_SOURCE_TEXT, "") + data)
-        else:
-            self._tree.data(data)
-
-    def parse_marked_section(self, i: int, report: bool = True) -> int:
-        # Browsers read "<![...>" as a comment; the base class raises on keywords it does not know.
-        return self.parse_bogus_comment(i, report)
-
-    def _close_from(self, depth: int) -> None:
-        while len(self._open) > depth:
-            self._tree.end(self._open.pop().tag)

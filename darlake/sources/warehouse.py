@@ -60,6 +60,14 @@ def read_dimensions(spark: SparkSession, data_dir: str, dimensions: Sequence[Dim
     return {dimension: read_table(spark, data_dir, dimension.table) for dimension in dimensions}
 
 
+def register_views(star: Star) -> None:
+    """Make the star available to ``spark.sql``: its four tables, and the flat listings as ``annonces``."""
+    star.facts.createOrReplaceTempView(_FACTS)
+    for dimension, members in star.dimensions.items():
+        members.createOrReplaceTempView(dimension.table)
+    star.listings().createOrReplaceTempView("annonces")
+
+
 class Warehouse:
     """The star tables under ``root``. The first load creates them, from ``initial`` or from nothing."""
 

@@ -9,16 +9,15 @@ from darlake.models.forest_store import ForestStore, PriceEstimator
 from darlake.operators.cleaning import clean_listings, null_gaps
 from darlake.operators.extraction import extract_listings
 from darlake.operators.features import engineer_features
-from darlake.operators.market import daily_totals
 from darlake.operators.star import DELIVERY_ORDER
 from darlake.schema import FILE_LISTING, Schema
 from darlake.session import materialize
 from darlake.sources.csv_files import typed_records
 from darlake.sources.warehouse import Warehouse
 from darlake.streaming.landing import Feed
+from darlake.streaming.volume import DailyVolume
 
 SCORE: Schema = {"ingest_seq": "bigint", "url": "string", "prix_predit": "double"}
-DAILY_TOTAL: Schema = {"date_scraping": "date", "source": "string", "nb_annonces": "bigint", "prix_moyen": "double"}
 
 
 def ingest_files(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
@@ -59,15 +58,6 @@ def score_listings(spark: SparkSession, feed: Feed, estimator: PriceEstimator, t
     return feed.writer(estimator.score(listings).select(*SCORE)).start(table, "parquet")
 
 
-def count_daily_volume(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
-    """Keep a table of listings and mean price per day and portal, counting each ``ingest_seq`` once.
-
-    A row may be delivered again at any time, so there is no watermark and the state holds every id.
-    Run it with the RocksDB state store, as ``session.SETTINGS`` does, to keep that off the heap.
-    """
-
-    def publish(totals: DataFrame, round_id: int) -> None:
-        totals.write.parquet(table, "overwrite")
-
-    once = null_gaps(feed.read(spark, "raw_listings")).dropDuplicates(["ingest_seq"])
-    return feed.writer(daily_totals(once)).outputMode("complete").foreachBatch(publish).start()
+def count_daily_volume(spark: SparkSession, feed: Feed, volume: DailyVolume) -> StreamingQuery:
+    """Keep the daily totals current from arriving raw listings."""
+    return feed.each_round(feed.read(spark, "raw_listings"), volume.add)

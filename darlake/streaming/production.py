@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from darlake.models.forest_store import EPOCHS, ForestStore
+from darlake.models.forest_store import ForestStore
 from darlake.operators.cleaning import clean_listings
 from darlake.operators.features import engineer_features
 from darlake.operators.profiles import batch_stats
@@ -36,14 +36,15 @@ class ProductionJob:
     """Keeps everything under ``root`` current from a stream of raw listings.
 
     Every write of a round is keyed by the round or by its batches, so Spark may replay a round after
-    a failure and the outcome is the same. ``initial`` is the warehouse to start from.
+    a failure and the outcome is the same. ``initial`` is the warehouse to start from, and further
+    options go to the ``ForestStore``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, initial: Star | None = None, epochs: int = EPOCHS) -> None:
+    def __init__(self, spark: SparkSession, root: str, initial: Star | None = None, **forest_options) -> None:
         self._spark = spark
         self._root = root
         self.warehouse = Warehouse(spark, warehouse_path(root), initial)
-        self.forest = ForestStore(spark, f"{root}/model", epochs)
+        self.forest = ForestStore(spark, f"{root}/model", **forest_options)
 
     def start(self, feed: Feed) -> StreamingQuery:
         """Follow a feed of whole batches, from where its checkpoint left off."""

@@ -8,7 +8,8 @@ from darlake.schema import FLAGS
 from tests.support import listing
 
 NAN = float("nan")
-CITIES = ["Rabat"] * 6 + ["rabat", "Rabat ", "\xa0Fès", "Fe\u0300s", "el-jadida", "M'DIQ", "فاس", "🏡ville", " ", "", None]
+ODD_CITIES = ["rabat", "Rabat ", "\xa0Fès", "Fe\N{COMBINING GRAVE ACCENT}s", "el-jadida", "M'DIQ", "فاس", "🏡ville"]
+CITIES = ["Rabat"] * 6 + ODD_CITIES + [" ", "", None]
 TYPES = ["Villa", "VILLA", "villa ", "riad", "Local Commercial", "Studio", "Appartement", "", None]
 
 

@@ -1,8 +1,10 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from darlake.session import build_session
+from tests.support import CLUSTER_LIKE
 
 
 @pytest.fixture(scope="session")
@@ -22,15 +24,21 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Keep every shuffle partition and broadcast nothing unasked, as with tables that are really large."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
+    for name, value in CLUSTER_LIKE.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in CLUSTER_LIKE:
         spark.conf.unset(name)
 
 
+@pytest.fixture(scope="module")
+def background():
+    """Runs whole jobs side by side. On small tables a job mostly waits, so this saves minutes."""
+    pool = ThreadPoolExecutor(6)
+    yield pool
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

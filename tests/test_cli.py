@@ -6,6 +6,7 @@ import pytest
 
 from darlake.cli import JOBS, main
 from darlake.plans import dashboard_sql
+from darlake.plans.inputs_sql import STORED
 from darlake.session import scratch_folder, shared_folder
 from tests.support import assert_matches_sql
 
@@ -21,6 +22,12 @@ def test_a_result_can_be_saved(spark, tiny_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/bands"), tiny_dir, dashboard_sql.PRICE_BANDS)
 
 
+def test_the_warehouse_can_be_queried_in_sql(spark, tiny_dir, tmp_path):
+    query = "SELECT ville, source, count(*) AS nb, max(prix) AS top FROM {} GROUP BY ville, source"
+    main(["sql", query.format("annonces"), "--data", tiny_dir, "--result", f"{tmp_path}/answer"])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/answer"), tiny_dir, f"WITH {STORED} {query.format('stored')}")
+
+
 def test_imported_csv_files_feed_the_file_jobs(spark, tmp_path, capsys):
     (tmp_path / "raw" / "portal_b").mkdir(parents=True)
     (tmp_path / "raw" / "portal_b" / "batch.csv").write_text("titre,ville,surface_m2\nRiad,Essaouira,120\n")

@@ -57,7 +57,8 @@ def portal(spark, folder, ads_per_page, state='{"last_page": 1}'):
 def test_a_second_run_resumes_where_the_first_stopped(spark, data_dir, tmp_path):
     rounds = walked(data_dir, SAVED_STARTS)
     for index in range(2):
-        assert_same_rows(pages.collect_batch(spark, data_dir, str(tmp_path)).collect(), listings_of_round(rounds, index))
+        batch = pages.collect_batch(spark, data_dir, str(tmp_path))
+        assert_same_rows(batch.collect(), listings_of_round(rounds, index))
     written = read_csv(spark, f"{tmp_path}/collected/run-000001/listings", LISTING)
     first_batch = [[ad[name] for name in LISTING] for own in rounds.values() for ad in own[0]["taken"]]
     assert_same_rows(written.collect(), first_batch)

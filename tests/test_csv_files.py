@@ -50,7 +50,8 @@ def test_streamed_files_total_like_files_read_at_once(spark, data_dir, delivered
         typed = [typed_record(row) for _, row in rows]
         prices = [row["prix"] for row in typed if row["prix"] is not None]
         urls = {row["url"] for row in typed} - {None}
-        expected += [(file["file_path"], len(rows), len(prices), sum(prices) if prices else None, len(urls))] * bool(rows)
+        if rows:
+            expected.append((file["file_path"], len(rows), len(prices), sum(prices) if prices else None, len(urls)))
     assert_same_rows(backfills.stream_ingest_files(spark, data_dir).collect(), expected)
 
 

@@ -22,7 +22,8 @@ def ads(data_dir):
 
 def ad_pages(spark, *htmls, source="portal_a"):
     fetch = {"url": "https://portal.example/fr/villa-1.htm", "source": source, "fetched_at": datetime(2024, 6, 1, 23)}
-    return table(spark, "detail_pages", ({**fetch, "page_id": number, "html": html} for number, html in enumerate(htmls)))
+    rows = ({**fetch, "page_id": number, "html": html} for number, html in enumerate(htmls))
+    return table(spark, "detail_pages", rows)
 
 
 def extract(spark, *htmls, source="portal_a"):

@@ -82,7 +82,11 @@ def test_exactly_a_fifth_is_held_out_in_any_row_order(spark, size):
 
 @pytest.mark.parametrize(
     ("rows", "reason"),
-    [([], "Only 0"), (list(map(listing, range(9))), "Only 9"), ([listing(n, etage="RDC") for n in range(20)], "etage_num")],
+    [
+        ([], "Only 0"),
+        ([listing(seq) for seq in range(9)], "Only 9"),
+        ([listing(seq, etage="RDC") for seq in range(20)], "etage_num"),
+    ],
 )
 def test_too_few_complete_rows_is_a_clear_error(spark, tmp_path, rows, reason):
     with pytest.raises(TooFewRowsError, match=reason):
@@ -112,7 +116,8 @@ def test_holdout_statistics_come_from_training_rows_only(spark, data_dir):
 
 def test_the_review_audits_what_was_saved(spark, tiny_dir, tmp_path):
     everything, test, train = records(preparation.review_features(spark, tiny_dir, str(tmp_path)), "split")
-    sql = f"SELECT 'all', count(*), 14, 0, min(prix), max(prix), avg(prix) FROM ({preparation_sql.FEATURES_WITHOUT_SPLIT})"
+    figures = "'all', count(*), 14, 0, min(prix), max(prix), avg(prix)"
+    sql = f"SELECT {figures} FROM ({preparation_sql.FEATURES_WITHOUT_SPLIT})"
     assert_same_rows([everything], sql_rows(tiny_dir, sql))
     saved = Preparation.read(spark, f"{tmp_path}/features")
     assert (saved.train_rows, saved.test_rows) == (train["nb_rows"], test["nb_rows"])

@@ -10,7 +10,7 @@ from darlake.errors import MissingInputError
 from darlake.models import regressors, selection
 from darlake.models.forest_store import ForestStore
 from darlake.models.preparation import Preparation
-from darlake.models.regressors import PriceModel, TrainingSet
+from darlake.models.regressors import PriceModel
 from darlake.operators.features import MODEL_FEATURES
 from darlake.plans import tracking, training
 from darlake.plans.inputs import clean_rows, engineered_rows, prepared_sets
@@ -35,6 +35,14 @@ def matrix(sets):
     return indexed(sets.rows)
 
 
+@pytest.fixture(scope="module")
+def estimates_of(spark, data_dir, background):
+    """Gives the result of a fitting job; all of them are started at once."""
+    names = ("fit_boosted_trees", "fit_forest", "fit_linear", "fit_ridge", "fit_lasso", "cross_validate")
+    running = {name: background.submit(getattr(training, name), spark, data_dir) for name in names}
+    return lambda job: indexed(running[job.__name__].result())
+
+
 def indexed(frame):
     return frame.toPandas().set_index("ingest_seq").sort_index()
 
@@ -58,13 +66,14 @@ def least_squares_test_r2(matrix):
 
 
 @pytest.mark.parametrize(("job", "penalty"), [(training.fit_linear, 0.0), (training.fit_ridge, 1.0)])
-def test_least_squares_matches_the_closed_form(spark, data_dir, matrix, job, penalty):
-    result, train = indexed(job(spark, data_dir)), matrix[matrix.split == "train"]
+def test_least_squares_matches_the_closed_form(estimates_of, matrix, job, penalty):
+    result, train = estimates_of(job), matrix[matrix.split == "train"]
     assert result.split.equals(matrix.split)
-    assert np.abs(result.prix_predit - linear_estimates(train, matrix, penalty=penalty)).max() < 1e-7 * train.prix.mean()
+    exact = linear_estimates(train, matrix, penalty=penalty)
+    assert np.abs(result.prix_predit - exact).max() < 1e-7 * train.prix.mean()
 
 
-def test_lasso_matches_coordinate_descent(spark, data_dir, matrix):
+def test_lasso_matches_coordinate_descent(estimates_of, matrix):
     train = matrix[matrix.split == "train"]
 
     def descend(gram, moments):
@@ -74,34 +83,27 @@ def test_lasso_matches_coordinate_descent(spark, data_dir, matrix):
             weights[index] = np.sign(pull) * max(abs(pull) - 100 * len(train), 0) / gram[index, index]
         return weights
 
-    estimates = indexed(training.fit_lasso(spark, data_dir)).prix_predit
+    estimates = estimates_of(training.fit_lasso).prix_predit
     assert np.abs(estimates - linear_estimates(train, matrix, descend)).max() < 1e-4 * train.prix.mean()
 
 
 @pytest.mark.parametrize(("fit", "penalty"), [(regressors.fit_linear, 0.0), (regressors.fit_ridge, 1.0)])
 def test_least_squares_survives_constant_features(sets, fit, penalty):
     rows = sets.train.where("source_enc = 1 AND piscine = 0")
-    scored = indexed(fit(TrainingSet.of(rows, rows.count())).predict(rows))
-    assert np.abs(scored.prix_predit - linear_estimates(scored, scored, penalty=penalty)).max() < 1e-6 * scored.prix.mean()
-
-
-@pytest.mark.parametrize("job", [training.fit_forest, training.fit_boosted_trees])
-def test_tree_models_hold_up_on_the_test_set(spark, data_dir, matrix, job):
-    result = indexed(job(spark, data_dir))
-    test = result[result.split == "test"]
-    assert result.index.equals(matrix.index) and np.isfinite(result.prix_predit).all()
-    assert r2(test.prix, test.prix_predit) > least_squares_test_r2(matrix) - 0.05
+    scored = indexed(fit(rows).predict(rows))
+    exact = linear_estimates(scored, scored, penalty=penalty)
+    assert np.abs(scored.prix_predit - exact).max() < 1e-6 * scored.prix.mean()
 
 
 def test_a_forest_does_not_depend_on_the_layout_of_its_input(sets):
     def estimates(rows):
-        return column(QUICK_TREES["forest"](TrainingSet.of(rows, sets.train_rows)).predict(sets.test), "prix_predit")
+        return column(QUICK_TREES["forest"](rows).predict(sets.test), "prix_predit")
 
     assert estimates(sets.train) == estimates(sets.train.repartition(5))
 
 
-def test_each_fold_is_predicted_by_the_other_four(spark, data_dir, matrix):
-    result, train = indexed(training.cross_validate(spark, data_dir)), matrix[matrix.split == "train"]
+def test_each_fold_is_predicted_by_the_other_four(estimates_of, matrix):
+    result, train = estimates_of(training.cross_validate), matrix[matrix.split == "train"]
     assert result.index.equals(train.index)
     scores = []
     for fold in range(1, 6):
@@ -119,11 +121,13 @@ def test_ranking_rounds_first_breaks_ties_by_name_and_flags_overfitting(spark):
     scores = {"b": (0.9, 0.70004), "a": (0.9001, 0.69996), "c": (0.8, 0.8), "d": (1.0, None)}
     rows = ({"modele": name, "r2_train": train, "r2_test": test} for name, (train, test) in scores.items())
     ranked = records(selection.rank_models(local_frame(spark, rows, selection.LEADERBOARD)), "rank_no")
-    assert [(row["modele"], row["overfit"]) for row in ranked] == [("c", False), ("a", True), ("b", False), ("d", False)]
+    assert [row["modele"] for row in ranked] == ["c", "a", "b", "d"]
+    assert [row["modele"] for row in ranked if row["overfit"]] == ["a"]
 
 
 def test_the_leaderboard_saves_its_winner_and_reports_all(spark, data_dir, sets, matrix, tmp_path):
-    ranking = records(training.model_leaderboard(spark, data_dir, str(tmp_path), {**selection.MODELS, **QUICK_TREES}), "rank_no")
+    models = {**selection.MODELS, **QUICK_TREES}
+    ranking = records(training.model_leaderboard(spark, data_dir, str(tmp_path), models), "rank_no")
     by_name = {row["modele"]: row for row in ranking}
     assert by_name["linear"]["r2_test"] == round(least_squares_test_r2(matrix), 4)
     assert len(by_name) == 5 and all(0.5 < row["cv_r2_mean"] < 1 and row["mae"] <= row["rmse"] for row in ranking)
@@ -172,7 +176,8 @@ def test_incremental_runs_add_trees_for_unseen_urls_only(spark, data_dir, tmp_pa
         ("INCRÉMENTAL", False, 200),
     ]
     assert runs[0]["input_rows"] + runs[1]["input_rows"] == engineered_rows(spark, data_dir).count()
-    assert min(runs[0]["r2_score"], runs[1]["r2_score"]) > 0.5 and (runs[2]["fitted_rows"], runs[2]["r2_score"]) == (0, None)
+    assert min(runs[0]["r2_score"], runs[1]["r2_score"]) > 0.5
+    assert (runs[2]["fitted_rows"], runs[2]["r2_score"]) == (0, None)
 
     first, second = (Preparation.read(spark, f"{tmp_path}/model/runs/run-00000{run}/features") for run in (1, 2))
     seen = set(column(first.train, "url"))
@@ -183,3 +188,11 @@ def test_incremental_runs_add_trees_for_unseen_urls_only(spark, data_dir, tmp_pa
 def test_an_empty_store_cannot_score(spark, tmp_path):
     with pytest.raises(MissingInputError, match="no trained model"):
         ForestStore(spark, str(tmp_path)).load()
+
+
+@pytest.mark.parametrize("job", [training.fit_forest, training.fit_boosted_trees])
+def test_tree_models_hold_up_on_the_test_set(estimates_of, matrix, job):
+    result = estimates_of(job)
+    test = result[result.split == "test"]
+    assert result.index.equals(matrix.index) and np.isfinite(result.prix_predit).all()
+    assert r2(test.prix, test.prix_predit) > least_squares_test_r2(matrix) - 0.05

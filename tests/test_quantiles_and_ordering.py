@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from darlake.operators.aggregates import aggregate_with_medians, aggregate_with_total
-from darlake.operators.joins import broadcast_if_small
+from darlake.operators.joins import is_small, lookup_join
 from darlake.operators.ordering import keep_first, preview, sample_rows, with_position
 from darlake.operators.quantiles import column_quantiles, group_quantiles, order_statistics
 from darlake.session import local_frame
@@ -32,7 +32,8 @@ def samples() -> dict[str | None, list[float]]:
 
 @pytest.fixture(scope="module")
 def values(spark):
-    rows = [{"name": name, "value": value} for name, own in {**samples(), "empty": []}.items() for value in [*own, None]]
+    groups = {**samples(), "empty": []}
+    rows = [{"name": name, "value": value} for name, own in groups.items() for value in [*own, None]]
     return local_frame(spark, rows, {"name": "string", "value": "double"})
 
 
@@ -103,7 +104,24 @@ def test_a_sample_is_even_and_ignores_row_order(spark):
     assert len(set(drawn)) == 500 and 200 < sum(number < 10_000 for number in drawn) < 300
 
 
-def test_only_a_frame_measured_as_small_is_broadcast(spark, as_on_a_cluster):
-    big, side = spark.range(1000), spark.range(10).withColumn("text", F.lit("x" * 100))
-    assert "Broadcast" in executed_plan(big.join(broadcast_if_small(side, limit=2_000), "id"))
-    assert "Broadcast" not in executed_plan(big.join(broadcast_if_small(side, limit=1_000), "id"))
+def test_a_frame_is_measured_by_its_text(spark):
+    frame = spark.range(10).withColumn("text", F.lit("é" * 50))
+    assert is_small(frame, limit=2_000) and not is_small(frame, limit=1_000)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, as_on_a_cluster, how):
+    number = F.col("id")
+    key = F.when(number % 4 == 0, 2).when(number % 4 == 1, 3).when(number % 8 > 2, number)
+    rows = spark.range(4_000).withColumn("key", key)
+    lookup = spark.range(0, 4_000, 2).select(number.alias("key"), -number)
+    salted = lookup_join(rows, lookup, ["key"], how, small=False)
+    assert_same_rows(salted.collect(), rows.join(lookup, "key", how).collect())
+    assert "Broadcast" not in executed_plan(salted)
+    assert "Broadcast" in executed_plan(lookup_join(rows, lookup, ["key"], how))
+
+
+def test_a_key_with_half_of_the_rows_is_spread_over_the_tasks(spark, as_on_a_cluster):
+    rows = spark.range(40_000).withColumn("key", F.col("id") * (F.col("id") % 2))
+    joined = lookup_join(rows, spark.range(40_000).toDF("key"), ["key"], small=False)
+    assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 8_000

@@ -1,6 +1,5 @@
 """Reports on degenerate input, sketches against their error bounds, and what jobs publish."""
 
-import json
 import math
 from decimal import Decimal
 
@@ -46,8 +45,8 @@ def test_a_value_on_an_edge_is_in_the_upper_bin_and_a_constant_is_widened(spark)
 
 
 def test_correlations_drop_gaps_pair_by_pair_and_are_null_for_constants(spark):
-    big = 1e12
-    frame = numbers(spark, x=[big + 1, big + 2, big + 3, None], y=[6.0, 4.0, 2.0, 9.0], z=[0.1, 0.1, 0.1, 7.0], e=[None] * 4)
+    huge = [1e12 + 1, 1e12 + 2, 1e12 + 3, None]
+    frame = numbers(spark, x=huge, y=[6.0, 4.0, 2.0, 9.0], z=[0.1, 0.1, 0.1, 7.0], e=[None] * 4)
     found = {row[0] + row[1]: row[2:] for row in distributions.correlations(frame, frame.columns).collect()}
     assert len(found) == 16 and found["xy"] == found["yx"] == (3, pytest.approx(-1))
     assert (found["xz"], found["zz"], found["ex"], found["ee"]) == ((3, None), (4, 1), (0, None), (0, None))
@@ -61,7 +60,8 @@ def test_describing_columns_of_one_value_and_of_none(spark):
 def test_a_trend_needs_three_rows_and_something_to_vary(spark):
     groups = {"few": [(1, 1), (2, 2)], "upright": [(1, 1), (1, 2), (1, 3)], "flat": [(1, 5), (2, 5), (3, 5)]}
     rows = [{"kind": kind, "x": x, "y": y} for kind, points in groups.items() for x, y in points]
-    lines = distributions.trend_lines(local_frame(spark, rows, {"kind": "string", "x": "double", "y": "double"}), "x", "y", "kind")
+    frame = local_frame(spark, rows, {"kind": "string", "x": "double", "y": "double"})
+    lines = distributions.trend_lines(frame, "x", "y", "kind")
     assert_same_rows(
         lines.where("kind <> 'all'").collect(),
         [("few", 2, *[None] * 4), ("upright", 3, *[None] * 4), ("flat", 3, 0.0, 5.0, None, None)],
@@ -76,18 +76,21 @@ def test_skewness_is_bias_corrected(spark, prices, skew):
 
 def test_regression_metrics_by_hand(spark):
     scored = numbers(spark, prix_reel=[100.0, 200.0, 300.0], prix_predit=[110.0, 190.0, 330.0])
-    assert tuple(evaluation.regression_metrics(scored, []).first()) == pytest.approx((3, 0.945, 16.667, 19.149, 8.333), abs=1e-3)
+    metrics = evaluation.regression_metrics(scored, []).first()
+    assert tuple(metrics) == pytest.approx((3, 0.945, 16.667, 19.149, 8.333), abs=1e-3)
 
 
 def test_dashboard_rounds_halves_up_and_puts_a_cut_in_the_upper_band(spark):
-    facts = table(spark, "fact_annonces", ({"prix": Decimal(price), "surface_m2": Decimal(8)} for price in (100_001, 5e5, 5e6)))
+    rows = ({"prix": Decimal(price), "surface_m2": Decimal(8)} for price in (100_001, 500_000, 5_000_000))
+    facts = table(spark, "fact_annonces", rows)
     measures = market.dashboard_measures(facts.where("prix < 200000"), table(spark, "model_metrics", []))
     assert tuple(measures.first()) == (None, 1, 12_500.13, 0, None)
     assert column(market.price_bands(facts), "tranche_prix", "rank_no") == ["< 500k MAD", "500k - 1M MAD", "> 5M MAD"]
 
 
 def test_sketched_city_quartiles_are_within_one_percent_of_their_rank(spark, data_dir):
-    sql = f"WITH {STORED} SELECT ville, list(prix::DOUBLE) FROM stored WHERE prix NOT NULL AND ville NOT NULL GROUP BY 1"
+    priced = "FROM stored WHERE prix NOT NULL AND ville NOT NULL"
+    sql = f"WITH {STORED} SELECT ville, list(prix::DOUBLE) {priced} GROUP BY ville"
     prices, rows = dict(sql_rows(data_dir, sql)), dashboard.approx_city_prices(spark, data_dir).collect()
     assert_same_rows([row[:3] for row in rows], [(city, len(own), sum(own) / len(own)) for city, own in prices.items()])
     for row in rows:
@@ -97,7 +100,8 @@ def test_sketched_city_quartiles_are_within_one_percent_of_their_rank(spark, dat
 
 def test_the_sketched_raw_profile_is_close_to_the_exact_one(spark, data_dir):
     figures = "count(*), count(DISTINCT url), count(DISTINCT ville), list(prix) FILTER (prix NOT NULL)"
-    exact = {row[0]: row[1:] for row in sql_rows(data_dir, f"WITH {RAW} SELECT source, {figures} FROM raw GROUP BY ROLLUP (1)")}
+    sql = f"WITH {RAW} SELECT source, {figures} FROM raw GROUP BY ROLLUP (source)"
+    exact = {row[0]: row[1:] for row in sql_rows(data_dir, sql)}
     profile = listings.approx_raw_profile(spark, data_dir).collect()
     assert {(row.is_total, row.source) for row in profile} == {(source is None, source) for source in exact}
     for row in profile:
@@ -152,7 +156,8 @@ def test_exploring_nothing_is_a_clear_error(spark, tmp_path):
 
 
 def test_appending_to_a_database_keeps_its_earlier_rows(spark, tiny_dir):
-    rows = table(spark, "model_epochs", stored_records(tiny_dir, "model_epochs")).where(~F.isnan(F.col("accuracy") + F.col("loss")))
+    logged = table(spark, "model_epochs", stored_records(tiny_dir, "model_epochs"))
+    rows = logged.where(~F.isnan("accuracy") & ~F.isnan("loss"))
     with embedded_database(spark) as database:
         for _ in range(2):
             database.append(rows, "model_epochs")

@@ -13,6 +13,7 @@ from darlake.sources.tables import read_table
 from darlake.streaming import jobs
 from darlake.streaming.landing import Feed, replay
 from darlake.streaming.production import ProductionJob
+from darlake.streaming.volume import DailyVolume
 from tests.brute_force import AdPage
 from tests.support import (
     BATCH_1,
@@ -41,7 +42,7 @@ def deliver(spark, feed, rows):
 
 
 def homes(sequence, batch):
-    return [listing(seq, batch_at=batch, surface_m2=50.0 + seq, prix=1e4 * (50 + seq)) for seq in sequence]
+    return [listing(seq, batch_at=batch, surface_m2=50.0 + seq % 30, prix=1e4 * (50 + seq % 30)) for seq in sequence]
 
 
 def test_streamed_pages_give_the_listings_of_both_layouts(spark, data_dir):
@@ -50,11 +51,12 @@ def test_streamed_pages_give_the_listings_of_both_layouts(spark, data_dir):
 
 
 def test_daily_volume_counts_late_rows_and_ignores_redelivered_ones(spark, feed, tmp_path):
+    volume = DailyVolume(spark, str(tmp_path / "volume"))
     late = listing(3, date_scraping=date(2020, 1, 1), prix=float("nan"))
-    for rows in ([listing(1, prix=100.0)] * 2, [listing(1, prix=100.0), listing(2, prix=101.0), late]):
+    for rows in ([listing(1, prix=100.0)] * 2, [listing(1, prix=100.0), listing(2, prix=101.0), late], []):
         deliver(spark, feed, rows)
-        jobs.count_daily_volume(spark, feed, str(tmp_path / "totals")).awaitTermination()
-    totals = spark.read.parquet(str(tmp_path / "totals")).collect()
+        jobs.count_daily_volume(spark, feed, volume).awaitTermination()
+    totals = volume.totals().collect()
     assert_same_rows(totals, [(date(2020, 1, 1), "portal_a", 1, None), (date(2024, 6, 1), "portal_a", 2, 101.0)])
 
 
@@ -88,6 +90,19 @@ def test_rounds_with_too_little_or_nothing_new_are_skipped_and_the_stream_goes_o
     ]
 
 
+def test_only_the_latest_runs_vote_when_the_forest_is_bounded(spark, feed, tmp_path):
+    store = ForestStore(spark, str(tmp_path / "model"), epochs=1, voting_runs=2)
+    for first in (0, 30, 60):
+        deliver(spark, feed, homes(range(first, first + 30), BATCH_1))
+        jobs.retrain_forest(spark, feed, store).awaitTermination()
+    assert [(run["trained"], run["n_trees"]) for run in records(store.reports(), "run_id")] == [
+        (True, 10),
+        (True, 20),
+        (True, 20),
+    ]
+    assert len(store.load().model.members) == 2
+
+
 def test_retraining_rounds_cover_every_batch_once(spark, tiny_dir):
     first, second = records(backfills.stream_retrain(spark, tiny_dir), "round_no")
     batches = sorted({row["batch_at"] for row in stored_records(tiny_dir, "raw_listings")})

@@ -101,7 +101,8 @@ def test_new_members_get_unused_higher_ids_and_a_second_run_adds_none(spark, tin
 
 
 def test_a_member_stored_twice_multiplies_no_listing(spark):
-    twice = table(spark, "dim_localisation", ({"id_loc": key, "ville": "Rabat", "quartier": "Inconnu"} for key in (7, 3)))
+    member = {"ville": "Rabat", "quartier": "Inconnu"}
+    twice = table(spark, "dim_localisation", [{"id_loc": 7, **member}, {"id_loc": 3, **member}])
     rows = star.loadable(table(spark, "raw_listings", [listing(1), listing(2, ville="rabat")]))
     assert column(star.resolve_keys(rows, {LOCATION: twice}), "id_loc") == [3, None]
 
@@ -137,7 +138,8 @@ def test_csv_files_load_with_districts_and_display_prices(spark, tiny_dir, tmp_p
     texts = {BATCH_2: "a,portal_a,1 200 000 DH,Fès,\n", BATCH_1: "a,agence,5,Rabat,Agdal\n,agence,7,Rabat,\nb,agence\n"}
     files = [{"file_path": str(at), "written_at": at, "csv_text": header + text} for at, text in texts.items()]
     names = ("fact_annonces", "dim_localisation", "dim_type_bien", "dim_source")
-    folder = write_tables(spark, tmp_path / "in", landing_files=files, **{n: stored_records(tiny_dir, n) for n in names})
+    stored = {name: stored_records(tiny_dir, name) for name in names}
+    folder = write_tables(spark, tmp_path / "in", landing_files=files, **stored)
     report = loading.load_landing_files(spark, folder, str(tmp_path))
     assert_same_rows(report.where("inserted > 0").collect(), [("agence", True, 2, 2, 1_200_000.0)])
     loaded = records(read_star(spark, str(tmp_path)).listings().where("url IN ('a', 'b')"), "url")
