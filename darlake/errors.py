@@ -2,7 +2,7 @@
 
 
 class MissingInputError(FileNotFoundError):
-    """A job needs a snapshot or a saved model that has not been written yet."""
+    """A job needs a table, a snapshot or a saved model that has not been written yet."""
 
 
 class TooFewRowsError(ValueError):

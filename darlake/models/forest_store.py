@@ -32,6 +32,7 @@ logger = logging.getLogger(__name__)
 
 # Each epoch adds one member forest.
 EPOCHS = 10
+TREES_PER_RUN = EPOCHS * TREES_PER_MEMBER
 
 MODEL_NAME = "forest"
 FULL_RUN = "COMPLET"

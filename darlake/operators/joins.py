@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
 # Keys are found to be hot from about three rows in this many; each is spread over this many tasks.
@@ -15,14 +14,21 @@ _PROBES = 1000
 _SALTS = 256
 
 
-def is_small(*frames: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
-    """Whether flat frames, together, may be broadcast. Measuring takes a pass, so pass stored ones."""
+def is_small(*frames: DataFrame) -> bool:
+    """Whether flat frames, together, measure at most ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark can only guess the size of a computed frame. Measuring takes a pass, so pass stored ones.
+    """
+    if not frames:
+        return True
 
     def row_bytes(frame: DataFrame) -> DataFrame:
         texts = (F.zeroifnull(F.octet_length(name)) for name, kind in frame.dtypes if kind == "string")
         return frame.select(sum(texts, F.lit(_BYTES_PER_FIELD * len(frame.columns)).cast("bigint")).alias("bytes"))
 
-    return not frames or (reduce(DataFrame.union, map(row_bytes, frames)).agg(F.sum("bytes")).first()[0] or 0) <= limit
+    limit = frames[0].sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    sizes = reduce(DataFrame.union, map(row_bytes, frames))
+    return limit > 0 and (sizes.agg(F.sum("bytes")).first()[0] or 0) <= limit
 
 
 def lookup_join(
@@ -53,6 +59,6 @@ def lookup_join(
 
 def _hot_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
     """The hashes that span several of the evenly spaced quantiles of all key hashes. Needs no shuffle."""
-    probes = [index / _PROBES for index in range(_PROBES + 1)]
-    found = rows.select(F.hash(*keys).alias("hash")).approxQuantile("hash", probes, 0.5 / _PROBES)
-    return [int(value) for value, times in Counter(found).items() if times > 2]
+    probes = F.expr(f"array{tuple(index / _PROBES for index in range(_PROBES + 1))}")
+    found = rows.agg(F.percentile_approx(F.hash(*keys), probes, 2 * _PROBES)).first()[0]
+    return [value for value, times in Counter(found).items() if times > 2]

@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# Values share a bucket only if they differ by less than about one part in this many.
+# Values share a bucket only if they differ by less than about one part in this many. Bucket counts
+# that are collected start from the coarser scale, which keeps them to a few thousand.
 _RESOLUTION = 4096
+_COARSE_RESOLUTION = 256
 
 
 def group_quantiles(frame: DataFrame, column: str, probabilities: Mapping[str, float], by: Sequence[str]) -> DataFrame:
@@ -43,7 +45,7 @@ def group_quantiles(frame: DataFrame, column: str, probabilities: Mapping[str, f
         frame.dropna(subset=[column])
         .groupBy(*by, F.col(column).alias("_value"))
         .agg(F.count("*").alias("_weight"))
-        .select(F.struct(*by).alias("_group"), _bucket(value).alias("_bucket"), value, weight)
+        .select(F.struct(*by).alias("_group"), _bucket(value, _RESOLUTION).alias("_bucket"), value, weight)
     )
     in_group = Window.partitionBy("_group").orderBy("_bucket")
     whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -100,7 +102,7 @@ def order_statistics(
 
     Each pass counts the values per bucket, so only counts are shuffled and collected. A place is
     settled once it is at either end of its bucket or the bucket holds one value; otherwise the next
-    pass cuts that bucket into thousands of parts. Billions of distinct values take three passes.
+    pass cuts that bucket into thousands of parts. A billion distinct values take about three passes.
     """
     found: dict[str, tuple[int, dict[int, float]]] = {}
     open_ranges: dict[_Range, set[int]] = {_Range(column): set() for column in columns}
@@ -133,14 +135,14 @@ class _Range:
     def bucket(self) -> Column:
         value = F.col(self.column)
         if self.bounds is None:
-            return F.when(~F.isnan(value), _bucket(value))
+            return F.when(~F.isnan(value), _bucket(value, _COARSE_RESOLUTION))
         low, high = self.bounds
         return F.when(value.between(low, high), F.floor((value - low) / (high - low) * _RESOLUTION))
 
 
-def _bucket(value: Column) -> Column:
+def _bucket(value: Column, resolution: int) -> Column:
     """A number that never falls as the value rises, on a logarithmic scale either side of zero."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value.cast("double"))) * _RESOLUTION)
+    return F.floor(F.signum(value) * F.log1p(F.abs(value.cast("double"))) * resolution)
 
 
 def _count_buckets(frame: DataFrame, ranges: Sequence[_Range]) -> dict[_Range, list[tuple[float, float, int]]]:

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darlake.models import regressors, selection
-from darlake.models.forest_store import ForestStore
+from darlake.models.forest_store import TREES_PER_RUN, ForestStore
+from darlake.operators.evaluation import regression_metrics
 from darlake.operators.features import MODEL_FEATURES
 from darlake.operators.joins import lookup_join
 from darlake.operators.ordering import with_position
 from darlake.plans.inputs import clean_rows, engineered_rows, output_folder, prepared_sets, train_in_full
+from darlake.plans.preparation import holdout_features
 from darlake.schema import ddl
 from darlake.session import materialize, spread, stage
 from darlake.sources.reports import write_report
@@ -55,6 +57,17 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*estimates.columns, "fold_r2", "cv_r2_mean", "cv_r2_std")
 
 
+def holdout_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the forest on ads it has never seen, with statistics fitted on training rows only.
+
+    An ad returns in many batches, so a split by row puts copies on both sides and flatters a forest.
+    Here the split is by url. Rows beyond the fences are reported apart, where ``kept`` is false.
+    """
+    rows = stage(holdout_features(spark, data_dir))
+    model = regressors.fit_forest(rows.where(F.col("kept") & (F.col("split") == "train")), trees=TREES_PER_RUN)
+    return regression_metrics(model.predict(spread(rows)), ["split", "kept"], actual="prix")
+
+
 def model_leaderboard(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, models: selection.Models = selection.MODELS
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from darlake.errors import MissingInputError
 from darlake.schema import TABLES, Schema, ddl
 from darlake.session import local_frame
 from darlake.sources import storage
@@ -14,7 +15,10 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the tables in ``schema.TABLES``."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    if not storage.exists(spark, path):
+        raise MissingInputError(f"The table {path} does not exist.")
+    return spark.read.schema(ddl(TABLES[name])).parquet(path)
 
 
 def read_folders(spark: SparkSession, schema: Schema, *folders: str) -> DataFrame:

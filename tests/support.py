@@ -12,7 +12,7 @@ from darlake.schema import FLAGS, TABLES
 from darlake.session import local_frame
 from darlake.sources.tables import table_path
 
-# Keep every shuffle partition and broadcast nothing unasked, as with tables that are really large.
+# Keep every shuffle partition and broadcast nothing, as with tables that are really large.
 CLUSTER_LIKE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 BATCH_1 = datetime(2024, 6, 1, 8, 0)

@@ -36,10 +36,14 @@ def test_imported_csv_files_feed_the_file_jobs(spark, tmp_path, capsys):
     assert "Essaouira" in capsys.readouterr().out
 
 
-def test_training_without_a_snapshot_exits_with_a_message(spark, tmp_path, capsys):
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [(["train", "--out"], "no clean snapshot"), (["run", "price_bands", "--data"], "fact_annonces.parquet does not")],
+)
+def test_missing_input_exits_with_a_message(spark, tmp_path, capsys, command, message):
     with pytest.raises(SystemExit, match="1"):
-        main(["train", "--out", str(tmp_path)])
-    assert "no clean snapshot" in capsys.readouterr().err
+        main([*command, str(tmp_path)])
+    assert message in capsys.readouterr().err
 
 
 def test_scratch_space_lies_in_the_configured_shared_folder(spark):

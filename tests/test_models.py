@@ -185,6 +185,12 @@ def test_incremental_runs_add_trees_for_unseen_urls_only(spark, data_dir, tmp_pa
     assert [path.parts[-3] for path in tmp_path.glob("model/runs/*/features/state")] == ["run-000001"]
 
 
+def test_the_forest_holds_up_on_ads_it_has_never_seen(spark, data_dir):
+    scores = {(row.split, row.kept): row for row in training.holdout_forest_scores(spark, data_dir).collect()}
+    assert sum(row.nb_rows for row in scores.values()) == engineered_rows(spark, data_dir).count()
+    assert 0.6 < scores["test", True].r2_score < scores["train", True].r2_score
+
+
 def test_an_empty_store_cannot_score(spark, tmp_path):
     with pytest.raises(MissingInputError, match="no trained model"):
         ForestStore(spark, str(tmp_path)).load()

@@ -104,9 +104,12 @@ def test_a_sample_is_even_and_ignores_row_order(spark):
     assert len(set(drawn)) == 500 and 200 < sum(number < 10_000 for number in drawn) < 300
 
 
-def test_a_frame_is_measured_by_its_text(spark):
-    frame = spark.range(10).withColumn("text", F.lit("é" * 50))
-    assert is_small(frame, limit=2_000) and not is_small(frame, limit=1_000)
+def test_only_a_lookup_that_measures_within_the_threshold_is_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    short, long = (session.range(10).withColumn("text", F.lit("é" * length)) for length in (50, 100))
+    assert is_small(short) and not is_small(long) and not is_small(short, short)
+    assert "Broadcast" in executed_plan(lookup_join(session.range(1_000), short, ["id"]))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -115,13 +118,12 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, as_on_a_cluster, how
     key = F.when(number % 4 == 0, 2).when(number % 4 == 1, 3).when(number % 8 > 2, number)
     rows = spark.range(4_000).withColumn("key", key)
     lookup = spark.range(0, 4_000, 2).select(number.alias("key"), -number)
-    salted = lookup_join(rows, lookup, ["key"], how, small=False)
+    salted = lookup_join(rows, lookup, ["key"], how)
     assert_same_rows(salted.collect(), rows.join(lookup, "key", how).collect())
     assert "Broadcast" not in executed_plan(salted)
-    assert "Broadcast" in executed_plan(lookup_join(rows, lookup, ["key"], how))
 
 
 def test_a_key_with_half_of_the_rows_is_spread_over_the_tasks(spark, as_on_a_cluster):
     rows = spark.range(40_000).withColumn("key", F.col("id") * (F.col("id") % 2))
-    joined = lookup_join(rows, spark.range(40_000).toDF("key"), ["key"], small=False)
+    joined = lookup_join(rows, spark.range(40_000).toDF("key"), ["key"])
     assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 8_000
