@@ -19,11 +19,6 @@ def plain_decimal(text: Column, signed: bool = False) -> Column:
     return F.regexp_extract(text, rf"\A{sign}(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z", 0).try_cast("double")
 
 
-def null_or_between(number: Column, low: float, high: float) -> Column:
-    """True when the number is missing or within the bounds, inclusive."""
-    return number.isNull() | number.between(low, high)
-
-
 def percent(part: Column, whole: Column) -> Column:
     """``100 * part / whole``, null when the whole is 0."""
     return F.try_divide(part * 100.0, whole)

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from darlake.functions.listing import amenity_score, canonical_type, rounded_unit_price
-from darlake.functions.numbers import nan_to_null, null_or_between
+from darlake.functions.numbers import nan_to_null
+from darlake.functions.predicates import null_or_between, passes_all
 from darlake.functions.text import empty_to_null
 from darlake.operators.ordering import keep_first
 from darlake.schema import FLAGS, LISTING
@@ -86,7 +87,7 @@ def clean_listings(
 
     Copies are removed before the filters, so an implausible first copy takes later ones with it.
     """
-    plausible = reduce(lambda rows, rule: rows.where(rule), rules.filters().values(), first_copies(raw, batch, order))
+    plausible = first_copies(raw, batch, order).where(passes_all(rules.filters()))
     return plausible.withColumns(
         {
             "type_bien": rules.standard_type(F.col("type_bien")),

@@ -5,12 +5,15 @@ quota is full; the rest of that page is skipped, and the next round starts on th
 Nothing is reached beyond a page that is missing or has no links.
 """
 
-from collections.abc import Mapping
+import operator
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from darlake.functions.jsonld import parse_documents
+from darlake.functions.predicates import has
 from darlake.layouts import LAYOUTS
 from darlake.operators.extraction import explode_links, extract_listings, with_ad_links
 from darlake.operators.joins import is_small, lookup_join
@@ -53,7 +56,8 @@ def walk_to_end(
     """
     pages, ends = _reachable_pages(result_pages, starts)
     offered = materialize(_listings_per_page(pages, detail_pages))
-    position = F.col("page_num") - _page_of_source(starts)
+    start = F.coalesce(*(F.when(F.col("source") == source, page) for source, page in starts.items()), F.lit(0))
+    position = F.col("page_num") - start
     sizes = offered.select("source", position.alias("position"), F.size("listings").alias("offered"))
     longest = max((ends[source] - starts[source] for source in ends), default=0)
     before = taken_before(sizes, longest, quota)
@@ -79,10 +83,10 @@ def walk_one_round(
 
     Only pages near the cursors are parsed. The horizon widens until no round is cut short by it.
     """
-    ahead = F.col("page_num") - _page_of_source(starts)
     horizon = quota
     while True:
-        near = walk_to_end(result_pages.where(ahead < horizon), detail_pages, starts, quota)
+        in_sight = _pages_where(operator.lt, {source: page + horizon for source, page in starts.items()})
+        near = walk_to_end(result_pages.where(in_sight), detail_pages, starts, quota)
         walk = materialize(near.where(F.col("round_no") == 1))
         rounds = summarize_rounds(walk)
         at_horizon = F.col("next_page") - F.col("first_page") == horizon
@@ -139,30 +143,32 @@ def taken_before(sizes: DataFrame, longest: int, quota: int, block_size: int = B
             lambda so_far, step: F.array_append(so_far, advance(F.element_at(so_far, -1), step)),
         )
         pairs = F.arrays_zip(F.col("steps.position").alias("position"), totals.alias("taken_before"))
-        return entered.select("source", F.inline(pairs)).where(F.col("position").isNotNull())
+        return entered.select("source", F.inline(pairs)).where(has("position"))
 
     page_gains = F.transform(fills, lambda fill: F.least(F.col("offered"), quota - fill))
     return prefix(sizes.select("source", "position", page_gains.alias("gains")), longest)
 
 
-def _page_of_source(pages: PageBySource) -> Column:
-    choices = (F.when(F.col("source") == source, page) for source, page in pages.items())
-    return F.coalesce(*choices, F.lit(None).cast("bigint"))
+def _pages_where(compare: Callable[[Column, int], Column], bounds: PageBySource) -> Column:
+    """Compare each page with its own portal's bound, in a form that a Parquet scan can skip by."""
+    tests = ((F.col("source") == source) & compare(F.col("page_num"), bound) for source, bound in bounds.items())
+    return reduce(operator.or_, tests, F.lit(False))
 
 
 def _reachable_pages(result_pages: DataFrame, starts: PageBySource) -> tuple[DataFrame, dict[str, int]]:
     """The unbroken run of linked pages from each cursor on, and the page that ends each run."""
-    page, start = F.col("page_num"), _page_of_source(starts)
-    newest_first = [F.desc("fetched_at"), F.desc("fetch_id")]
-    latest = keep_first(result_pages.where(page >= start), ["source", "page_num"], newest_first)
+    ahead = result_pages.where(_pages_where(operator.ge, starts))
+    latest = keep_first(ahead, ["source", "page_num"], [F.desc("fetched_at"), F.desc("fetch_id")])
     parsed = materialize(with_ad_links(latest.select("source", "page_num", "url", "html")).drop("url"))
     linked = parsed.where(F.size("links") > 0)
 
-    numbers = linked.select("source", "page_num")
-    gaps = numbers.withColumn("page_num", page + 1).join(numbers, ["source", "page_num"], "left_anti")
-    started = gaps.join(numbers.where(page == start), "source", "left_semi")
-    ends = dict(started.groupBy("source").agg(F.min(page)).collect())
-    return linked.where(page < _page_of_source(ends)), ends
+    # Each linked page names itself and the next page; a page that is only ever "next" ends a run.
+    page = F.col("page_num")
+    named = linked.select("source", F.posexplode(F.array(page, page + 1)).alias("is_next", "page_num"))
+    marked = named.groupBy("source", page).agg(F.min("is_next").alias("is_next"))
+    runs = marked.groupBy("source").agg(F.min(page), F.min(F.when(F.col("is_next") == 1, page))).collect()
+    ends = {source: end for source, first, end in runs if first == starts[source]}
+    return linked.where(_pages_where(operator.lt, ends)), ends
 
 
 def _listings_per_page(pages: DataFrame, detail_pages: DataFrame) -> DataFrame:

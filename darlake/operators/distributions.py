@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from darlake.functions.predicates import has
 from darlake.functions.statistics import pearson, sample_skewness
 from darlake.operators.aggregates import aggregate_with_medians, aggregate_with_total
 from darlake.operators.joins import lookup_join
@@ -86,7 +87,7 @@ def histogram(series: DataFrame, keys: Sequence[str]) -> DataFrame:
 def box_stats(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Quartiles, whiskers and the number of outliers of ``value`` per non-null key."""
     keys = list(keys)
-    values = series.dropna(subset=[*keys, "value"])
+    values = series.where(has(*keys, "value"))
     quartiles = materialize(group_quantiles(values, "value", QUARTILES, keys))
     value, reach = F.col("value"), WHISKER_REACH * (F.col("q3") - F.col("q1"))
     inside = value.between(F.col("q1") - reach, F.col("q3") + reach)
@@ -132,7 +133,7 @@ def correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 def trend_lines(frame: DataFrame, x: str, y: str, by: str) -> DataFrame:
     """The least-squares line of ``y`` on ``x`` per group and for ``'all'``, given three rows or more."""
     fitted = aggregate_with_total(
-        frame.select(by, x, y).dropna(subset=[x, y]),
+        frame.select(by, x, y).where(has(x, y)),
         by,
         slope=F.regr_slope(y, x),
         intercept=F.regr_intercept(y, x),

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from darlake.functions.predicates import has
 from darlake.operators.joins import is_small, lookup_join
 from darlake.operators.ordering import with_position
 
@@ -17,7 +18,7 @@ _CODES = "column_name string, label string, code int"
 
 def count_categories(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``count`` of each non-null ``label`` of each ``column_name``, in one pass."""
-    labels = frame.unpivot([], list(columns), "column_name", "label").dropna(subset=["label"])
+    labels = frame.unpivot([], list(columns), "column_name", "label").where(has("label"))
     return labels.groupBy("column_name", "label").count()
 
 

@@ -15,6 +15,7 @@ from darlake.functions import jsonld
 from darlake.functions.arrays import first_present, first_value_per_key
 from darlake.functions.listing import flags_from_keywords, parse_surface, type_from_keywords
 from darlake.functions.numbers import plain_decimal
+from darlake.functions.predicates import has
 from darlake.functions.text import empty_to_null, first_word, remove, strip
 from darlake.layouts import LAYOUTS, Layout
 from darlake.schema import PAGE_LISTING
@@ -165,7 +166,7 @@ def explode_links(linked_pages: DataFrame) -> DataFrame:
     """One row per page and ``link``, numbered from 1 as ``link_no``."""
     # An inner explode would make Spark compute the links a second time to test for emptiness.
     links = linked_pages.select("*", F.posexplode_outer("links").alias("link_no", "link")).drop("links")
-    return links.where(F.col("link").isNotNull()).withColumn("link_no", F.col("link_no") + 1)
+    return links.where(has("link")).withColumn("link_no", F.col("link_no") + 1)
 
 
 def _by_layout(layouts: Layouts, expression: Callable[[Layout], Column]) -> Column:

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from darlake.functions.listing import amenity_score
 from darlake.functions.numbers import seeded_hash
+from darlake.functions.predicates import has, passes_all
 from darlake.functions.text import first_number, strip, title_case
 from darlake.operators.encoding import CategoryEncoder, count_categories
 from darlake.operators.outliers import Fence, fence_rules, fit_fences
-from darlake.operators.quality import passes_all
 from darlake.operators.quantiles import column_medians, order_statistics
 from darlake.schema import FLAGS, Schema
 from darlake.session import concurrently
@@ -64,7 +64,7 @@ def derive_features(listings: DataFrame) -> DataFrame:
 def engineer_features(clean: DataFrame) -> DataFrame:
     """The derived features of the clean listings that have a price, without their free text."""
     numbers = ("prix", "surface_m2", "prix_m2", *FLAGS, "score_equipements", *COUNTS)
-    priced = clean.where(F.col("prix").isNotNull())
+    priced = clean.where(has("prix"))
     return derive_features(priced).select("ingest_seq", "batch_at", "url", *CATEGORIES, *numbers)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from darlake.functions.listing import amenity_score, unit_price
 from darlake.functions.numbers import nan_to_null, round_half_up
+from darlake.functions.predicates import has
 from darlake.operators.aggregates import aggregate_with_medians, aggregate_with_total
 from darlake.operators.ordering import rank_report, with_position
 from darlake.operators.quantiles import QUARTILES
@@ -48,7 +49,7 @@ def market_summary(listings: DataFrame) -> DataFrame:
 def price_by_city(listings: DataFrame) -> DataFrame:
     """What priced listings cost in each city, dearest first."""
     cities = _with_median_price(
-        listings.dropna(subset=["prix", "ville"]),
+        listings.where(has("prix", "ville")),
         ["ville"],
         nb_annonces=F.count("*"),
         **_price_range(),
@@ -63,7 +64,7 @@ def price_by_city(listings: DataFrame) -> DataFrame:
 
 def approx_city_prices(listings: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Price quartiles per city in one pass, each within ``1 / accuracy`` of its true rank."""
-    cities = _as_doubles(listings.dropna(subset=["prix", "ville"])).groupBy("ville")
+    cities = _as_doubles(listings.where(has("prix", "ville"))).groupBy("ville")
     sketched = cities.agg(
         F.count("*").alias("nb_annonces"),
         F.avg("prix").alias("prix_moyen"),
@@ -75,7 +76,7 @@ def approx_city_prices(listings: DataFrame, accuracy: int = 1000) -> DataFrame:
 
 def price_by_type(listings: DataFrame) -> DataFrame:
     """Prices, surfaces and amenity counts of priced listings per property type, commonest first."""
-    types = _as_doubles(listings.dropna(subset=["prix", "type_bien"])).groupBy("type_bien")
+    types = _as_doubles(listings.where(has("prix", "type_bien"))).groupBy("type_bien")
     report = types.agg(
         F.count("*").alias("nb_annonces"),
         _mean_price().alias("prix_moyen"),
@@ -121,7 +122,7 @@ def amenity_rates(listings: DataFrame) -> DataFrame:
 
 def parking_premium(listings: DataFrame) -> DataFrame:
     """Mean price with and without parking. Unknown parking is a second row without."""
-    groups = _as_doubles(listings.dropna(subset=["prix"])).groupBy("parking")
+    groups = _as_doubles(listings.where(has("prix"))).groupBy("parking")
     label = F.when(F.col("parking") == 1, "Avec parking").otherwise("Sans parking")
     totals = groups.agg(F.count("*").alias("nb"), _mean_price().alias("prix_moyen"))
     return totals.select(label.alias("statut"), "nb", "prix_moyen")
@@ -130,7 +131,7 @@ def parking_premium(listings: DataFrame) -> DataFrame:
 def price_bands(listings: DataFrame) -> DataFrame:
     """Priced listings per band, cheapest first. Empty bands are left out."""
     band = F.coalesce(*(F.when(F.col("prix") < end, name) for name, end in PRICE_BANDS.items()))
-    bands = _as_doubles(listings.dropna(subset=["prix"])).groupBy(band.alias("tranche_prix"))
+    bands = _as_doubles(listings.where(has("prix"))).groupBy(band.alias("tranche_prix"))
     report = bands.agg(
         F.count("*").alias("nb_annonces"), _mean_price().alias("prix_moy_tranche"), F.min("prix").alias("lowest")
     )

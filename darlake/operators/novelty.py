@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from darlake.functions.predicates import has
 from darlake.operators.joins import lookup_join
 
 
@@ -15,5 +16,5 @@ def enlarge_seen(seen: DataFrame, listings: DataFrame) -> DataFrame:
 
 def first_sightings(listings: DataFrame, enlarged_seen: DataFrame) -> DataFrame:
     """The distinct listings that arrived in their url's first batch. Pass a stored ``enlarged_seen``."""
-    debuts = enlarged_seen.select("url", F.col("first_batch").alias("batch_at")).dropna()
+    debuts = enlarged_seen.select("url", F.col("first_batch").alias("batch_at")).where(has("batch_at"))
     return lookup_join(listings.distinct(), debuts, debuts.columns).select(*listings.columns)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from darlake.functions.numbers import null_or_between
+from darlake.functions.predicates import null_or_between
 from darlake.operators.quality import funnel_steps, surviving_counts
 from darlake.operators.quantiles import column_quantiles
 from darlake.schema import Schema

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from darlake.functions.numbers import percent, round_half_even
+from darlake.functions.predicates import has
 from darlake.operators.aggregates import aggregate_with_medians, aggregate_with_total
 from darlake.operators.cleaning import null_gaps
 from darlake.operators.ordering import keep_first, rank_report
@@ -47,7 +48,7 @@ def value_shares(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 def top_values(frame: DataFrame, column: str, count: int) -> DataFrame:
     """The most frequent values of a column; equal counts go by the value."""
     order = [F.desc("nb_annonces"), column]
-    counts = frame.dropna(subset=[column]).groupBy(column).agg(F.count("*").alias("nb_annonces"))
+    counts = frame.where(has(column)).groupBy(column).agg(F.count("*").alias("nb_annonces"))
     return rank_report(counts.orderBy(*order).limit(count), order).select("rank_no", column, "nb_annonces")
 
 
@@ -57,7 +58,7 @@ def segment_profiles(clean: DataFrame) -> DataFrame:
         ["id_annonce", "prix", "surface_m2", "prix_m2"], ["source", "type_bien", "ville"], "axis", "label"
     )
     profiles = aggregate_with_medians(
-        segments.dropna(subset=["label"]),
+        segments.where(has("label")),
         ["axis", "label"],
         {"prix_median": "prix"},
         nb_annonces=F.count("id_annonce"),
@@ -82,7 +83,7 @@ def amenity_profile(clean: DataFrame) -> DataFrame:
 
 def price_by_score(clean: DataFrame) -> DataFrame:
     """The mean price for each number of amenities."""
-    scores = clean.dropna(subset=["prix", "score_equipements"]).groupBy("score_equipements")
+    scores = clean.where(has("prix", "score_equipements")).groupBy("score_equipements")
     return scores.agg(F.count("*").alias("nb_annonces"), round_half_even(F.avg("prix")).alias("prix_moyen"))
 
 
@@ -115,7 +116,7 @@ def extraction_yield(raw: DataFrame) -> DataFrame:
         null_gaps(raw)
         .withColumn("total", F.lit("total"))
         .unpivot(["source", "prix"], ["total", "type_bien", "ville"], "axis", "label")
-        .dropna(subset=["label"])
+        .where(has("label"))
     )
     keys = ["source", "axis", "label"]
     report = aggregate_with_medians(

@@ -1,6 +1,5 @@
 """Data-quality checks. They report what is wrong and never drop a row or stop a run."""
 
-import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -8,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from darlake.functions.numbers import nan_to_null, percent, round_half_even
+from darlake.functions.predicates import has
 from darlake.operators.cleaning import null_gaps
 from darlake.operators.ordering import rank_report
 from darlake.operators.star import Star
@@ -103,11 +103,6 @@ def audit_constraints(star: Star, awaiting_load: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, audits)
 
 
-def passes_all(rules: Mapping[str, Column]) -> Column:
-    """True for a row that satisfies every rule."""
-    return reduce(operator.and_, rules.values())
-
-
 def surviving_counts(frame: DataFrame, rules: Mapping[str, Column]) -> tuple[int, dict[str, int]]:
     """The frame's rows, and how many are left after each rule in turn, counted in one pass."""
     passed, counts = F.lit(True), []
@@ -135,8 +130,7 @@ def funnel_steps(total: int, left: Mapping[str, int]) -> list[dict]:
 
 def _audit_table(name: str, table: DataFrame, extra: Mapping[tuple[str, str], Column]) -> DataFrame:
     def repeats(columns: list[str]) -> Column:
-        complete = reduce(operator.and_, (F.col(column).isNotNull() for column in columns))
-        return F.count_if(complete) - F.count_distinct(*columns)
+        return F.count_if(has(*columns)) - F.count_distinct(*columns)
 
     limits = {column: limit for column, limit in MAX_LENGTH.items() if column in table.columns}
     checks = {

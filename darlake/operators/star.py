@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from darlake.functions.numbers import plain_decimal
+from darlake.functions.predicates import has
 from darlake.functions.text import remove
 from darlake.operators.cleaning import null_gaps
 from darlake.operators.joins import is_small, lookup_join
@@ -113,15 +114,19 @@ def resolve_keys(listings: DataFrame, dimensions: Dimensions) -> DataFrame:
     return listings
 
 
-def new_members(dimensions: Dimensions, listings: DataFrame) -> dict[Dimension, DataFrame]:
-    """The members that loadable listings bring and each dimension lacks, numbered above its ids."""
+def new_members(dimensions: Dimensions, listings: DataFrame, in_use: Mapping[str, int] | None = None) -> Dimensions:
+    """The members that loadable listings bring and each dimension lacks, numbered above its ids.
+
+    ``in_use`` gives the highest value of each key elsewhere, so that no new member adopts an orphan fact.
+    """
     columns = [column for dimension in dimensions for column in dimension.listing_columns]
     offered = materialize(listings.select(*columns).distinct())
 
     def additions(dimension: Dimension, stored: DataFrame) -> DataFrame:
         members = offered.select(*dimension.listing_columns).toDF(*dimension.members).distinct()
         unseen = members.join(stored, list(dimension.members), "left_anti")
-        numbered = with_position(unseen, dimension.members, dimension.key, start=_next_id(stored, dimension.key))
+        highest = max(_highest(stored, dimension.key)[dimension.key], (in_use or {}).get(dimension.key, 0))
+        numbered = with_position(unseen, dimension.members, dimension.key, start=highest + 1)
         return numbered.select(dimension.key, *dimension.members)
 
     added = concurrently(listings.sparkSession, *(partial(additions, *entry) for entry in dimensions.items()))
@@ -150,21 +155,24 @@ def plan_changes(star: Star, listings: DataFrame, order: Sequence[str] = ARRIVAL
     New ids lie above all stored ones, with gaps.
     """
     batch = loadable(listings)
+    in_use = _highest(star.facts, "id", *(dimension.key for dimension in star.dimensions))
 
     def match_urls() -> DataFrame:
         urls, known = batch.select("url"), star.facts.select("url", "id")
         if is_small(urls):
             known = known.join(F.broadcast(urls), "url", "left_semi")
+        # The reduced batch is already partitioned and sorted by url, which a merge join reuses.
         matched = one_fact_per_url(batch, order).join(known.hint("merge"), "url", "left")
-        return with_position(matched, (), "new_id", start=_next_id(star.facts, "id"))
+        return with_position(matched, (), "new_id", start=in_use["id"] + 1)
 
-    matched, members = concurrently(listings.sparkSession, match_urls, partial(new_members, star.dimensions, batch))
+    find_members = partial(new_members, star.dimensions, batch, in_use)
+    matched, members = concurrently(listings.sparkSession, match_urls, find_members)
     extended = {name: stored.unionByName(members[name]) for name, stored in star.dimensions.items()}
     unseen = matched.where(F.col("id").isNull()).withColumn("id", F.col("new_id"))
     return Changes(
         members=members,
         facts=resolve_keys(unseen, extended).select(*LOADED_FACT),
-        updates=matched.where(F.col("id").isNotNull()).select(*FACT_UPDATE),
+        updates=matched.where(has("id")).select(*FACT_UPDATE),
     )
 
 
@@ -184,7 +192,7 @@ def member_growth(before: Star, after: Star, dimension: Dimension) -> DataFrame:
     """Per member after a load: whether it is new, its facts, how many of them are new, and their mean price."""
 
     def is_new(key: str, stored: DataFrame) -> Column:
-        return F.col(key) >= _next_id(stored, key)
+        return F.col(key) > _highest(stored, key)[key]
 
     totals = after.facts.groupBy(dimension.key).agg(
         F.count("*").alias("nb_annonces"),
@@ -200,5 +208,5 @@ def _as_listing_columns(dimension: Dimension, stored: DataFrame) -> DataFrame:
     return stored.select(dimension.key, *dimension.members).toDF(dimension.key, *dimension.listing_columns)
 
 
-def _next_id(table: DataFrame, key: str) -> int:
-    return (table.agg(F.max(key)).first()[0] or 0) + 1
+def _highest(table: DataFrame, *keys: str) -> dict[str, int]:
+    return table.agg(*(F.zeroifnull(F.max(key)).alias(key) for key in keys)).first().asDict()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darlake.functions.listing import capitalized_type
+from darlake.functions.predicates import has
 from darlake.functions.text import iso_date
 from darlake.operators import market, quality, star
 from darlake.operators.cleaning import CleaningRules, clean_listings
@@ -75,7 +76,7 @@ def load_landing_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     Files count as having arrived when they were written. A record without a url cannot be loaded.
     """
     files, before = read_table(spark, data_dir, "landing_files"), read_star(spark, data_dir)
-    records = text_records(spread(files), dict.fromkeys([*LISTING, "quartier"])).dropna(subset=["url"])
+    records = text_records(spread(files), dict.fromkeys([*LISTING, "quartier"])).where(has("url"))
     listings = star.coerce_text_records(records).withColumns(
         {
             "batch_at": F.col("written_at"),

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from darlake.functions.predicates import has
 from darlake.layouts import LAYOUT_A, LAYOUT_B, Layout
 from darlake.operators import collection, extraction
 from darlake.plans.inputs import output_folder
@@ -56,7 +57,7 @@ def page_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each ad page's feature boxes and chips into rows of label and value."""
     texts = extraction.page_texts(_ad_pages(spark, data_dir), extraction.ATTRIBUTE_TEXTS)
     pairs = extraction.with_attributes(texts).select("page_id", F.explode_outer("attributes").alias("label", "value"))
-    return pairs.where(F.col("label").isNotNull())
+    return pairs.where(has("label"))
 
 
 def page_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

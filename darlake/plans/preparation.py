@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darlake.functions.listing import rounded_unit_price, unit_price
+from darlake.functions.predicates import has, passes_all
 from darlake.models.preparation import PREPARED, Preparation, audit_sets
 from darlake.operators import distributions, features, outliers, quality
 from darlake.operators.cleaning import CleaningRules, first_copies
@@ -63,7 +64,7 @@ def row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "raw_listings")
     unique = stage(first_copies(raw).select("ville", "prix", "surface_m2", rounded_unit_price().alias("prix_m2")))
     cleaning = {**CleaningRules().filters(), "no_price": F.col("prix").isNotNull()}
-    fences = outliers.fit_fences(unique.where(quality.passes_all(cleaning)))
+    fences = outliers.fit_fences(unique.where(passes_all(cleaning)))
     unique_rows, left = quality.surviving_counts(unique, {**cleaning, **features.row_rules(fences)})
     steps = quality.funnel_steps(raw.count(), {"duplicates": unique_rows, **left})
     return local_frame(spark, steps, quality.FUNNEL_STEP)
@@ -108,7 +109,7 @@ def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the priced stored listings' missing numbers with medians and missing categories with modes."""
     measures = ("surface_m2", "prix_m2")
-    priced = stored_numbers(spark, data_dir, *DIMENSIONS).dropna(subset=["prix"]).withColumn("prix_m2", unit_price())
+    priced = stored_numbers(spark, data_dir, *DIMENSIONS).where(has("prix")).withColumn("prix_m2", unit_price())
     medians, modes = concurrently(
         spark, partial(column_medians, priced, measures), partial(features.fit_modes, priced, CATEGORIES)
     )
@@ -125,7 +126,7 @@ def category_codes(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     codes = encoder.encode(listings).select(*(F.col(f"{name}_enc").alias(name) for name in CATEGORIES))
     counts = count_categories(codes, CATEGORIES).toDF("column_name", "code", "nb_annonces")
     decoded = CategoryEncoder.load(spark, path, CATEGORIES).decode(counts)
-    return decoded.dropna(subset=["label"]).select("column_name", "code", "label", "nb_annonces")
+    return decoded.where(has("label")).select("column_name", "code", "label", "nb_annonces")
 
 
 def _clean_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,10 +135,10 @@ def _clean_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _trainable(measures: DataFrame) -> DataFrame:
     """The rows that preparation keeps, found without encoding or splitting them."""
-    priced = measures.where(F.col("prix").isNotNull())
+    priced = measures.where(has("prix"))
     return priced.where(features.trainable(outliers.fit_fences(priced)))
 
 
 def _fence_stored_listings(spark: SparkSession, data_dir: str, quartiles: outliers.Quartiles) -> DataFrame:
-    priced = stored_numbers(spark, data_dir).dropna(subset=["prix"]).withColumn("prix_m2", rounded_unit_price())
+    priced = stored_numbers(spark, data_dir).where(has("prix")).withColumn("prix_m2", rounded_unit_price())
     return outliers.fence_report(priced, outliers.fit_fences(priced, quartiles=quartiles))

@@ -63,9 +63,8 @@ def text_records(files: DataFrame, columns: Mapping[str, object]) -> DataFrame:
     text = F.regexp_replace("csv_text", "\\A\ufeff", "")
     split = files.withColumn("lines", F.regexp_extract_all(text, F.lit(_RECORD), 0))
     headed = split.withColumn("header", _fields(F.get("lines", 0)))
-    located = headed.withColumn(
-        "places", F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name).cast("int") - 1)
-    )
+    places = F.array(*(F.array_position("header", name) - 1 for name in columns))
+    located = headed.withColumn("places", places.cast("array<int>"))
     records = located.select("*", F.posexplode_outer("lines").alias("record_no", "line"))
 
     def field(index: int, absent: object) -> Column:

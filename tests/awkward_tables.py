@@ -54,9 +54,10 @@ def facts(draw: random.Random) -> list[dict]:
             "surface_m2": draw.choice([None, Decimal(0), Decimal(8), Decimal(draw.randrange(2_000, 30_000)) / 100]),
             "date_scraping": draw.choice([None, *(date(2024, 5, day) for day in (1, 12, 13, 20))]),
             **{flag: draw.choice([0, 1, 1, None]) for flag in FLAGS[:3]},
-            "id_loc": draw.choice([1, 1, 1, 2, 5, 7, 99, None]),
-            "id_type": draw.choice([1, 4, 99, None]),
-            "id_source": draw.choice([1, 2, 99, None]),
+            # The last key of each list is an orphan that a new member must not adopt.
+            "id_loc": draw.choice([None, 1, 1, 1, 2, 5, 7, 9]),
+            "id_type": draw.choice([None, 1, 4, 5]),
+            "id_source": draw.choice([None, 1, 2, 3]),
             "created_at": datetime(2024, 1, 1),
             "updated_at": draw.choice([datetime(2024, 2, 1), datetime(2030, 1, 1)]),
         }
