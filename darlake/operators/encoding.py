@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darlake.functions.predicates import has
-from darlake.operators.joins import is_small, lookup_join
+from darlake.operators.joins import is_small, lookup_join, lookup_joins
 from darlake.operators.ordering import with_position
 
 _CODES = "column_name string, label string, code int"
@@ -50,10 +50,9 @@ class CategoryEncoder:
 
     def encode(self, frame: DataFrame) -> DataFrame:
         """Add ``<column>_enc`` for each column. An unknown value gets the first unused code."""
-        for column, size in self.sizes.items():
-            coded = lookup_join(frame, self._codes_of(column), [column], "left", self._small)
-            frame = coded.fillna({f"{column}_enc": size})
-        return frame
+        codes = {(column,): self._codes_of(column) for column in self.sizes}
+        unknown = {f"{column}_enc": size for column, size in self.sizes.items()}
+        return lookup_joins(frame, codes, "left", self._small).fillna(unknown)
 
     def decode(self, coded: DataFrame) -> DataFrame:
         """Add the ``label`` for each row's ``column_name`` and ``code``; null for an unused code."""

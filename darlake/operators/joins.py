@@ -1,15 +1,18 @@
 """Joins to lookup tables that neither broadcast blindly nor send a hot key to one task."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+Keys = tuple[str, ...]
+Lookups = Mapping[Keys, DataFrame]
+
 _BYTES_PER_FIELD = 16
 
-# Keys are found to be hot from about three rows in this many; each is spread over this many tasks.
+# A key is hot from about three rows in every _PROBES, and is then cut into _SALTS parts.
 _PROBES = 1000
 _SALTS = 256
 
@@ -32,33 +35,41 @@ def is_small(*frames: DataFrame) -> bool:
 
 
 def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    small: bool | None = None,
-    salt_by: Sequence[str] = (),
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", known_small: bool = False
+) -> DataFrame:
+    """``lookup_joins`` with a single table."""
+    return lookup_joins(rows, {tuple(keys): lookup}, how, known_small)
+
+
+def lookup_joins(
+    rows: DataFrame, lookups: Lookups, how: str, known_small: bool = False, salt_by: Sequence[str] = ()
 ) -> DataFrame:
-    """An inner, left, semi or anti join of ``rows``, whose keys may be hot, to a table of unique keys.
+    """Inner, left, semi or anti joins of ``rows``, whose keys may be hot, to tables of unique keys.
 
-    A small lookup is broadcast; it is measured unless the caller already knows ``small``. Otherwise the
-    rows of hot keys are salted, and only their lookup rows are repeated. The salt is a hash of
-    ``salt_by``, or of the whole row, so a retried task places each row as before.
+    A table that measures as small is broadcast; pass ``known_small`` if ``is_small`` has already said
+    so. For any other, the rows of hot keys are salted and only their lookup rows are repeated. The salt
+    is a hash of ``salt_by``, or of the whole row, so a retried task places each row as before.
     """
-    keys = list(keys)
-    if is_small(lookup) if small is None else small:
-        return rows.join(F.broadcast(lookup), keys, how)
-    hot = [] if rows.isStreaming else _hot_hashes(rows, keys)
-    if not hot:
-        return rows.join(lookup, keys, how)
-    salts = F.when(F.hash(*keys).isin(hot), _SALTS).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*(salt_by or rows.columns)), salts))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
-
-
-def _hot_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
-    """The hashes that span several of the evenly spaced quantiles of all key hashes. Needs no shuffle."""
+    large = []
+    if not known_small and not is_small(*lookups.values()):
+        large = [keys for keys, lookup in lookups.items() if len(lookups) == 1 or not is_small(lookup)]
+    hot = _hot_hashes(rows, large) if large and not rows.isStreaming else {}
+    row_hash = F.hash(*(salt_by or rows.columns))
+    for keys, lookup in lookups.items():
+        if hot.get(keys):
+            salts = F.when(F.hash(*keys).isin(hot[keys]), _SALTS).otherwise(1)
+            repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+            rows = rows.withColumn("_salt", F.pmod(row_hash, salts)).join(repeated, [*keys, "_salt"], how).drop("_salt")
+        else:
+            rows = rows.join(lookup if keys in large else F.broadcast(lookup), list(keys), how)
+    return rows
+
+
+def _hot_hashes(rows: DataFrame, key_lists: Sequence[Keys]) -> dict[Keys, list[int]]:
+    """The hashes that span several evenly spaced quantiles of all hashes of a key. One pass, no shuffle."""
     probes = F.expr(f"array{tuple(index / _PROBES for index in range(_PROBES + 1))}")
-    found = rows.agg(F.percentile_approx(F.hash(*keys), probes, 2 * _PROBES)).first()[0]
-    return [value for value, times in Counter(found).items() if times > 2]
+    found = rows.agg(*(F.percentile_approx(F.hash(*keys), probes, 2 * _PROBES) for keys in key_lists)).first()
+    return {
+        keys: [value for value, times in Counter(quantiles).items() if times > 2]
+        for keys, quantiles in zip(key_lists, found)
+    }

@@ -89,17 +89,15 @@ def missing_profile(frame: DataFrame) -> DataFrame:
 
 
 def audit_constraints(star: Star, awaiting_load: DataFrame) -> DataFrame:
-    """Violations of each warehouse rule in the stored tables and in raw listings, in one pass per table."""
-    facts, orphans = star.facts, {}
+    """The violations of each warehouse rule, in the stored tables and in raw listings."""
+    audits = [_audit_table("fact_annonces", star.facts), _audit_table("raw_listings", awaiting_load)]
     for dimension, stored in star.dimensions.items():
-        ids = stored.select(F.col(dimension.key).alias(dimension.table)).distinct()
-        facts = facts.join(ids, F.col(dimension.key) == F.col(dimension.table), "left")
-        orphans["reference", dimension.key] = F.count(dimension.key) - F.count(dimension.table)
-    audits = [
-        _audit_table("fact_annonces", facts, orphans),
-        *(_audit_table(dimension.table, stored, {}) for dimension, stored in star.dimensions.items()),
-        _audit_table("raw_listings", awaiting_load, {}),
-    ]
+        in_use = star.facts.where(has(dimension.key)).groupBy(dimension.key).count()
+        orphans = in_use.join(stored, dimension.key, "left_anti")
+        audits += [
+            _audit_table(dimension.table, stored),
+            _violations("fact_annonces", orphans, {("reference", dimension.key): F.zeroifnull(F.sum("count"))}),
+        ]
     return reduce(DataFrame.unionByName, audits)
 
 
@@ -128,7 +126,7 @@ def funnel_steps(total: int, left: Mapping[str, int]) -> list[dict]:
     ]
 
 
-def _audit_table(name: str, table: DataFrame, extra: Mapping[tuple[str, str], Column]) -> DataFrame:
+def _audit_table(name: str, table: DataFrame) -> DataFrame:
     def repeats(columns: list[str]) -> Column:
         return F.count_if(has(*columns)) - F.count_distinct(*columns)
 
@@ -137,8 +135,12 @@ def _audit_table(name: str, table: DataFrame, extra: Mapping[tuple[str, str], Co
         **{("not_null", column): F.count_if(F.col(column).isNull()) for column in NOT_NULL.get(name, ())},
         **{("unique", key): repeats(key.split(",")) for key in UNIQUE[name]},
         **{("length", column): F.count_if(F.length(column) > limit) for column, limit in limits.items()},
-        **extra,
     }
+    return _violations(name, table, checks)
+
+
+def _violations(name: str, table: DataFrame, checks: Mapping[tuple[str, str], Column]) -> DataFrame:
+    """One row per rule and column, from one aggregation of the table."""
     results = (
         F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), violations.alias("violations"))
         for (rule, column), violations in checks.items()

@@ -11,7 +11,7 @@ from darlake.functions.numbers import plain_decimal
 from darlake.functions.predicates import has
 from darlake.functions.text import remove
 from darlake.operators.cleaning import null_gaps
-from darlake.operators.joins import is_small, lookup_join
+from darlake.operators.joins import is_small, lookup_joins
 from darlake.operators.ordering import with_position
 from darlake.schema import DEFAULT_TYPE, FACT, FLAGS, UNKNOWN, Schema
 from darlake.session import concurrently, materialize
@@ -66,12 +66,12 @@ class Star:
 
     def listings(self, only: Sequence[Dimension] | None = None) -> DataFrame:
         """The facts with their members under the listing's column names; null for an unmatched key."""
-        joined = {name: stored for name, stored in self.dimensions.items() if only is None or name in only}
-        flat, small = self.facts, is_small(*joined.values())
-        for dimension, stored in joined.items():
-            members = _as_listing_columns(dimension, stored)
-            flat = lookup_join(flat, members, [dimension.key], "left", small or None, salt_by=["id"])
-        return flat
+        members = {
+            (dimension.key,): _as_listing_columns(dimension, stored)
+            for dimension, stored in self.dimensions.items()
+            if only is None or dimension in only
+        }
+        return lookup_joins(self.facts, members, "left", salt_by=["id"])
 
     def merged(self, changes: Changes) -> "Star":
         """The star after a load."""
@@ -106,12 +106,12 @@ def loadable(listings: DataFrame) -> DataFrame:
 
 def resolve_keys(listings: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add each dimension's id, null for an unknown member. A member stored twice multiplies no row."""
-    small = is_small(*dimensions.values())
-    for dimension, stored in dimensions.items():
-        members = _as_listing_columns(dimension, stored).groupBy(*dimension.listing_columns)
-        ids = members.agg(F.min(dimension.key).alias(dimension.key))
-        listings = lookup_join(listings, ids, dimension.listing_columns, "left", small or None)
-    return listings
+
+    def ids(dimension: Dimension) -> DataFrame:
+        members = _as_listing_columns(dimension, dimensions[dimension]).groupBy(*dimension.listing_columns)
+        return members.agg(F.min(dimension.key).alias(dimension.key))
+
+    return lookup_joins(listings, {dimension.listing_columns: ids(dimension) for dimension in dimensions}, "left")
 
 
 def new_members(dimensions: Dimensions, listings: DataFrame, in_use: Mapping[str, int] | None = None) -> Dimensions:

@@ -120,7 +120,8 @@ def impute_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and save category codes for the stored listings, count each code and decode it again."""
-    listings, path = stored_listings(spark, data_dir, *DIMENSIONS), f"{output_folder(spark, out_dir)}/codes"
+    listings = stored_listings(spark, data_dir, *DIMENSIONS).select("id", *CATEGORIES)
+    path = f"{output_folder(spark, out_dir)}/codes"
     encoder = CategoryEncoder.fit(listings, CATEGORIES)
     encoder.save(path)
     codes = encoder.encode(listings).select(*(F.col(f"{name}_enc").alias(name) for name in CATEGORIES))

@@ -16,6 +16,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     column,
+    executed_plan,
     listing,
     records,
     sql_rows,
@@ -88,6 +89,11 @@ def test_dashboard_rounds_halves_up_and_puts_a_cut_in_the_upper_band(spark):
     assert column(market.price_bands(facts), "tranche_prix", "rank_no") == ["< 500k MAD", "500k - 1M MAD", "> 5M MAD"]
 
 
+def test_a_report_reads_only_its_columns_and_pushes_its_filter_to_the_scan(spark, tiny_dir):
+    plan = executed_plan(dashboard.parking_premium(spark, tiny_dir))
+    assert "PushedFilters: [IsNotNull(prix)]" in plan and "ReadSchema: struct<prix:decimal(18,2),parking:int>" in plan
+
+
 def test_sketched_city_quartiles_are_within_one_percent_of_their_rank(spark, data_dir):
     priced = "FROM stored WHERE prix NOT NULL AND ville NOT NULL"
     sql = f"WITH {STORED} SELECT ville, list(prix::DOUBLE) {priced} GROUP BY ville"
