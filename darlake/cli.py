@@ -63,14 +63,14 @@ def _import_csv(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train the forest on the newest clean snapshot."""
-    store = ForestStore(spark, f"{options.out}/model")
+    store = _forest(spark, options)
     store.train(engineer_features(latest_snapshot(spark, f"{options.out}/snapshots")), options.incremental)
     _deliver(store.reports().drop("steps", "epoch_log").orderBy("run_id", ascending=False), options)
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Estimate a price for each listing of the newest clean snapshot with the saved forest."""
-    scored = ForestStore(spark, f"{options.out}/model").load().score(latest_snapshot(spark, f"{options.out}/snapshots"))
+    scored = _forest(spark, options).load().score(latest_snapshot(spark, f"{options.out}/snapshots"))
     _deliver(scored.select("url", "ville", "prix", "known_city", "prix_predit"), options)
 
 
@@ -82,6 +82,10 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     job.start(feed).awaitTermination()
 
 
+def _forest(spark: SparkSession, options: argparse.Namespace) -> ForestStore:
+    return ForestStore(spark, f"{options.out}/model", voting_runs=options.voting_runs)
+
+
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.result:
         result.write.parquet(options.result)
@@ -132,5 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--data", help="folder of star tables to start the warehouse from")
     watch.add_argument("--every", default=INTERVAL, help="time between rounds (default: %(default)s)")
     watch.add_argument("--once", action="store_true", help="process what has landed, then stop")
-    watch.add_argument("--voting-runs", type=int, help="use only the trees of this many latest training runs")
+
+    for uses_forest in (train, score, watch):
+        uses_forest.add_argument("--voting-runs", type=int, help="use only the trees of this many latest runs")
     return parser

@@ -23,12 +23,16 @@ class Extent(StrEnum):
 
 @dataclass(frozen=True)
 class Commit:
+    """One complete step. The key is empty unless the writer may be asked to repeat the step."""
+
     number: int
     extent: Extent
     key: str
 
 
 class CommitLog:
+    """The markers under ``root/_commits``."""
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
         self._folder = f"{root}/_commits"

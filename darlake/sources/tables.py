@@ -18,7 +18,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     path = table_path(folder, name)
     if not storage.exists(spark, path):
         raise MissingInputError(f"The table {path} does not exist.")
-    return spark.read.schema(ddl(TABLES[name])).parquet(path)
+    return spark.read.schema(ddl(TABLES[name])).parquet(path).select(*TABLES[name])
 
 
 def read_folders(spark: SparkSession, schema: Schema, *folders: str) -> DataFrame:

@@ -25,7 +25,6 @@ from darlake.operators.star import (
 )
 from darlake.schema import TABLES, Schema
 from darlake.session import concurrently
-from darlake.sources import storage
 from darlake.sources.commits import CommitLog, Extent
 from darlake.sources.tables import read_folders, read_table
 
@@ -46,7 +45,7 @@ def read_star(spark: SparkSession, data_dir: str, dimensions: Sequence[Dimension
 
     Name only the dimensions needed: each one is a join.
     """
-    if storage.exists(spark, warehouse_path(data_dir)):
+    if _holds_warehouse(spark, data_dir):
         loaded = Warehouse(spark, warehouse_path(data_dir)).read()
         return Star(loaded.facts, {dimension: loaded.dimensions[dimension] for dimension in dimensions})
     facts = read_table(spark, data_dir, _FACTS).withColumn("updated_seq", F.lit(None).cast("bigint"))
@@ -55,7 +54,7 @@ def read_star(spark: SparkSession, data_dir: str, dimensions: Sequence[Dimension
 
 def read_dimensions(spark: SparkSession, data_dir: str, dimensions: Sequence[Dimension] = DIMENSIONS) -> Dimensions:
     """The dimensions of ``read_star``; plain tables need no facts beside them."""
-    if storage.exists(spark, warehouse_path(data_dir)):
+    if _holds_warehouse(spark, data_dir):
         return read_star(spark, data_dir, dimensions).dimensions
     return {dimension: read_table(spark, data_dir, dimension.table) for dimension in dimensions}
 
@@ -118,3 +117,8 @@ class Warehouse:
 
     def _folder(self, table: str, load: int) -> str:
         return f"{self._root}/{table}/load-{load:06d}"
+
+
+def _holds_warehouse(spark: SparkSession, folder: str) -> bool:
+    """Whether a load has completed there. What a failed first load left behind does not count."""
+    return bool(CommitLog(spark, warehouse_path(folder)).live())

@@ -31,6 +31,10 @@ def load(spark, warehouse, *rows, **options):
     return warehouse.load(table(spark, "raw_listings", rows), **options)
 
 
+def stop(*arguments):
+    raise OSError("stopped")
+
+
 def contents(warehouse):
     return records(warehouse.read().listings(), "url")
 
@@ -60,9 +64,6 @@ def test_repeats_late_copies_and_empty_batches_change_nothing(spark, tmp_path):
 
 
 def test_a_load_that_stops_before_its_commit_is_invisible_and_can_be_retried(spark, tmp_path, monkeypatch):
-    def stop(*arguments):
-        raise OSError("stopped")
-
     warehouse = Warehouse(spark, str(tmp_path))
     load(spark, warehouse, listing(1))
     with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
@@ -74,6 +75,16 @@ def test_a_load_that_stops_before_its_commit_is_invisible_and_can_be_retried(spa
     assert spark.read.parquet(str(tmp_path / "fact_annonces" / "load-000002")).count() == 1
 
 
+def test_a_failed_first_load_beside_the_plain_tables_does_not_hide_them(spark, tmp_path, monkeypatch):
+    stored = {**listing(1, prix=None, surface_m2=None), "id": 7}
+    dimensions = {dimension.table: [] for dimension in star.DIMENSIONS}
+    folder = write_tables(spark, tmp_path, raw_listings=[listing(2)], fact_annonces=[stored], **dimensions)
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(CommitLog, "commit", stop)
+        loading.load_star_schema(spark, folder, out_dir=folder)
+    assert column(loading.load_star_schema(spark, folder, out_dir=folder), "id", order="url") == [7, 8]
+
+
 def test_loading_keeps_stored_ids_breaks_no_key_and_can_be_repeated(spark, tiny_dir, tmp_path, as_on_a_cluster):
     first = loading.load_star_schema(spark, tiny_dir, str(tmp_path)).collect()
     assert_same_rows(loading.load_star_schema(spark, tiny_dir, str(tmp_path)).collect(), first)
