@@ -21,10 +21,10 @@ from tokenizers import Tokenizer
 from darlake.llm.arrays import bounds_of, ranges
 from darlake.llm.batches import binary_array, by_bytes, text_bytes
 
-TEXT_BATCH_BYTES = 2 << 20
+TEXT_BATCH_BYTES = 8 << 20
 
 _ENCODING_BYTES = 256 << 10
-_REMEMBERED_BYTES = 8 << 20
+_REMEMBERED_BYTES = 12 << 20
 _FRAGMENTS_PER_STRING = 128
 _SPACE, _NEWLINE = b" \n"
 
