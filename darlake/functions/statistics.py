@@ -4,12 +4,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def varies(value: Column) -> Column:
+    """Whether there are two different values. A variance cannot tell: merging partitions leaves it above 0."""
+    return F.coalesce(F.min(value) < F.max(value), F.lit(False))
+
+
 def pearson(x: Column, y: Column) -> Column:
     """Correlation over the rows that have both values; null if either is constant there."""
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    both_vary = varies(F.when(y.isNotNull(), x)) & varies(F.when(x.isNotNull(), y))
+    return F.when(both_vary, F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))))
 
 
 def sample_skewness(value: Column) -> Column:
     """Bias-corrected skewness: 0 for a constant and null below three values."""
     n = F.count(value).cast("double")
-    return F.when(n >= 3, F.coalesce(F.skewness(value), F.lit(0.0)) * F.sqrt(n * (n - 1)) / (n - 2))
+    return F.when(n >= 3, F.zeroifnull(F.when(varies(value), F.skewness(value))) * F.sqrt(n * (n - 1)) / (n - 2))

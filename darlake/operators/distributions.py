@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from darlake.functions.predicates import has
-from darlake.functions.statistics import pearson, sample_skewness
+from darlake.functions.statistics import pearson, sample_skewness, varies
 from darlake.operators.aggregates import aggregate_with_medians, aggregate_with_total
 from darlake.operators.joins import lookup_join
 from darlake.operators.quantiles import QUARTILES, column_quantiles, group_quantiles
@@ -47,6 +47,22 @@ def as_series(frame: DataFrame, bins: Mapping[str, int]) -> DataFrame:
     return frame.select(F.inline(F.array(*series)))
 
 
+def series_figures(value: Column) -> list[Column]:
+    """The aggregates ``low`` and ``high``, between which a histogram lies, ``series_mean`` and ``series_std``."""
+    margin = F.when(varies(value), 0.0).otherwise(0.5)
+    return [
+        (F.min(value) - margin).alias("low"),
+        (F.max(value) + margin).alias("high"),
+        F.avg(value).alias("series_mean"),
+        F.stddev_samp(value).alias("series_std"),
+    ]
+
+
+def bin_number(value: Column, low: Column, high: Column, bins: Column) -> Column:
+    """A value's bin, from 1. Multiplying first keeps a whole number exactly on an edge in the upper bin."""
+    return F.least(F.floor((value - low) * bins / (high - low)) + 1, bins).cast("int")
+
+
 def histogram(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Equal-width bins over each series of ``value``, as many as its ``bins``, empty ones included.
 
@@ -56,17 +72,8 @@ def histogram(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     keys = list(keys)
     value, low, high, bins = F.col("value"), F.col("low"), F.col("high"), F.col("bins")
     values = series.where(value.isNotNull())
-    margin = F.when(F.min(value) == F.max(value), 0.5).otherwise(0.0)
-    ranges = materialize(
-        values.groupBy(*keys, "bins").agg(
-            (F.min(value) - margin).alias("low"),
-            (F.max(value) + margin).alias("high"),
-            F.avg(value).alias("series_mean"),
-            F.stddev_samp(value).alias("series_std"),
-        )
-    )
-    # Multiplying first keeps a whole number that lies exactly on an edge in the upper bin.
-    bin_no = F.least(F.floor((value - low) * bins / (high - low)) + 1, bins).cast("int")
+    ranges = materialize(values.groupBy(*keys, "bins").agg(*series_figures(value)))
+    bin_no = bin_number(value, low, high, bins)
     counts = lookup_join(values, ranges.select(*keys, low, high), keys).groupBy(*keys, bin_no.alias("bin_no")).count()
 
     def edge(index: Column) -> Column:
@@ -135,8 +142,8 @@ def trend_lines(frame: DataFrame, x: str, y: str, by: str) -> DataFrame:
     fitted = aggregate_with_total(
         frame.select(by, x, y).where(has(x, y)),
         by,
-        slope=F.regr_slope(y, x),
-        intercept=F.regr_intercept(y, x),
+        slope=F.when(varies(F.col(x)), F.when(varies(F.col(y)), F.regr_slope(y, x)).otherwise(0.0)),
+        intercept=F.when(varies(F.col(x)), F.regr_intercept(y, x)),
         correlation=pearson(F.col(x), F.col(y)),
     )
     enough = F.col("nb_annonces") >= 3

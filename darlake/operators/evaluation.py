@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from darlake.functions.numbers import nan_to_null, percent, round_half_even
-from darlake.operators.distributions import histogram
+from darlake.functions.statistics import varies
+from darlake.operators.distributions import bin_number, histogram, series_figures
 from darlake.operators.ordering import keep_first, with_position
 from darlake.schema import Schema
 
@@ -39,7 +40,7 @@ def regression_metrics(scored: DataFrame, by: Sequence[str], actual: str = "prix
     squared_error = F.avg(error * error)
     return scored.groupBy(*by).agg(
         F.count("*").alias("nb_rows"),
-        (1 - F.try_divide(squared_error, F.var_pop(actual))).alias("r2_score"),
+        F.when(varies(F.col(actual)), 1 - F.try_divide(squared_error, F.var_pop(actual))).alias("r2_score"),
         F.avg(F.abs(error)).alias("mae"),
         F.sqrt(squared_error).alias("rmse"),
         F.avg(percent(F.abs(error), F.abs(actual))).alias("mape"),
@@ -53,11 +54,20 @@ def prediction_errors(predictions: DataFrame) -> DataFrame:
         "run_id",
         "prix_reel",
         F.rint("prix_predit").alias("prix_predit"),
-        F.rint(residual()).alias("erreur"),
-        round_half_even(percent(residual(), F.col("prix_reel")), 1).alias("erreur_pct"),
+        *(error.alias(name) for name, error in _rounded_errors("prix_reel").items()),
     )
 
 
+def with_residuals(scored: DataFrame, tested: Column) -> DataFrame:
+    """Add to the ``tested`` rows of a stored frame their errors, and their place among all their residuals."""
+    error = residual("prix")
+    figures = scored.where(tested).agg(*series_figures(error)).first()
+    low, high, mean, deviation = (F.lit(figure).cast("double") for figure in figures)
+    bin_no = bin_number(error, low, high, F.lit(RESIDUAL_BINS))
+    added = _rounded_errors("prix") | {"bin_no": bin_no, "residual_mean": mean, "residual_std": deviation}
+    return scored.withColumns({name: F.when(tested, value) for name, value in added.items()})
+
+
 def residual_summary(scored: DataFrame, by: str) -> DataFrame:
     """A histogram of each group's residuals, with their mean (the bias) and sample deviation."""
     series = scored.select(by, residual().alias("value"), F.lit(RESIDUAL_BINS).alias("bins"))
@@ -119,3 +129,8 @@ def log_totals(model_metrics: DataFrame, model_epochs: DataFrame, predictions: D
     runs = model_metrics.select("run_id", "modele", nan_to_null(F.col("r2_score")).alias("r2_score"))
     totals = runs.join(epochs, "run_id", "full").join(predicted, "run_id", "full")
     return totals.fillna(0, ["epoch_rows", "prediction_rows", "nb_villes"])
+
+
+def _rounded_errors(actual: str) -> dict[str, Column]:
+    error = residual(actual)
+    return {"erreur": F.rint(error), "erreur_pct": round_half_even(percent(error, F.col(actual)), 1)}

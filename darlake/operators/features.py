@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from darlake.functions.listing import amenity_score
 from darlake.functions.numbers import seeded_hash
 from darlake.functions.predicates import has, passes_all
+from darlake.functions.statistics import varies
 from darlake.functions.text import first_number, strip, title_case
 from darlake.operators.encoding import CategoryEncoder, count_categories
 from darlake.operators.outliers import Fence, fence_rules, fit_fences
@@ -75,8 +76,12 @@ def fit_modes(frame: DataFrame, columns: Sequence[str]) -> dict[str, str]:
 
 
 def fit_scales(frame: DataFrame, columns: Sequence[str]) -> tuple[Statistics, Statistics]:
-    """The mean and the population deviation of each column."""
-    both = (F.struct(*(moment(name).alias(name) for name in columns)) for moment in (F.avg, F.stddev_pop))
+    """The mean and the population deviation of each column, which is exactly 0 for a constant."""
+
+    def deviation(name: str) -> Column:
+        return F.stddev_pop(name) * varies(F.col(name)).cast("int")
+
+    both = (F.struct(*(moment(name).alias(name) for name in columns)) for moment in (F.avg, deviation))
     means, deviations = frame.agg(*both).first()
     return means.asDict(), deviations.asDict()
 

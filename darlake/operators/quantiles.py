@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -148,6 +149,9 @@ def _bucket(value: Column, resolution: int) -> Column:
 def _count_buckets(frame: DataFrame, ranges: Sequence[_Range]) -> dict[_Range, list[tuple[float, float, int]]]:
     """The smallest value, largest value and size of each range's buckets, in order, from one pass."""
     cells = (F.struct(span.bucket().alias("bucket"), F.col(span.column).alias("value")) for span in ranges)
+    if all(span.bounds for span in ranges):
+        # As a plain filter, the bounds let later passes skip row groups and explode few rows.
+        frame = frame.where(reduce(or_, (F.col(span.column).between(*span.bounds) for span in ranges)))
     counted = (
         frame.select(F.posexplode(F.array(*cells)).alias("range", "cell"))
         .where(F.col("cell.bucket").isNotNull())
