@@ -4,7 +4,7 @@ Blocks are read as variants because portals give them any shape: one item or a l
 numbers or as display text, and sometimes broken JSON, which is skipped.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from darlake.functions.arrays import first_present, take_while
@@ -14,6 +14,11 @@ from darlake.functions.text import empty_to_null
 PRICE_PATHS = ("$.offers.price", "$.offers.lowPrice", "$.price")
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of a repeated key win. Spark rejects such JSON by default, and only a setting changes that."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_documents(texts: Column) -> Column:
     """The variants of those texts that hold exactly one valid JSON value.
 

@@ -64,7 +64,7 @@ LAYOUT_A = Layout(
         "og_titles": Field(
             [Match("meta", having=("property", "og:title"), nth=0)], partial(Page.attribute, name="content")
         ),
-        "leaves": Field([Match("*")], Page.leaf_text),
+        "leaves": Field([Match("*")], Page.leaf_text, containing="DH"),
         "locations": Field([Match("span", "sc-16573058-17", nth=0)]),
         "pair_values": Field([*_BOX_A, Match("span", nth=0)]),
         "pair_labels": Field([*_BOX_A, Match("span", nth=1)]),

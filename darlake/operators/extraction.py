@@ -37,6 +37,7 @@ KEYWORD_TEXTS = ("titles", "descriptions", *ATTRIBUTE_TEXTS)
 
 def page_texts(pages: DataFrame, names: Sequence[str], layouts: Layouts = LAYOUTS) -> DataFrame:
     """The named texts of every page that has one of the layouts."""
+    jsonld.allow_repeated_keys(pages.sparkSession)
     return select_fields(pages, {layout.source: layout.fields for layout in layouts}, list(dict.fromkeys(names)))
 
 

@@ -11,6 +11,8 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from html import unescape
+from html.entities import html5
+from html.parser import HTMLParser
 from itertools import islice
 from urllib.parse import urljoin
 
@@ -26,57 +28,58 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _BLOCKS = frozenset("article aside div footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p section table ul".split())
 
-# Splitting a page on this pattern takes half the time of html.parser, and is linear on broken markup.
-_MARKUP = re.compile(
-    r"""
-    < (?: !--.*?(?:-->|\Z) | [!?][^>]*+>?                                  # a comment or declaration, or
-        | ( ((?i:script|style|title))(?![^\s/>]) | /?[A-Za-z][^\s/>]*+ )   # a tag's name,
-          ( [^>=]*+ (?: =\s*+(?:"[^"]*+"|'[^']*+')?+ [^>=]*+ )*+ ) >?      # its attributes
-          (?(2) ( [^<]*+ (?: <(?!/(?i:\2)) [^<]*+ )*+ ) ) )                # and content that is not shown
-    """,
-    re.ASCII | re.DOTALL | re.VERBOSE,
-)
-_ATTRIBUTE = re.compile(r"""([^\s/=]++)\s*+(?:=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
+# Elements whose text is not shown, and those that can stand in a page's head without opening its body.
+_HIDDEN = frozenset("script style title".split())
+_HEAD = _HIDDEN | frozenset("html head base link meta noscript template".split())
+
 _SPACE = re.compile(r"[ \t\n\r\f]{2,}|[\t\n\r\f]")
-# A lone surrogate never occurs in stored text, so it can hold the place of a line break.
-_BREAK = "\ud800"
+_REFERENCE = re.compile(r"&(#?[A-Za-z0-9]+[;=]?)")
+# Lone surrogates never occur in stored text, so they can hold the place of a line break and an ampersand.
+_BREAK, _AMPERSAND = "\ud800", "\ud801"
+
 
+class Page(HTMLParser):
+    """A parsed page. Elements are numbered in page order, and 0 is the whole page.
 
-class Page:
-    """A page cut at its tags. An element is the number of its start tag, and 0 is the whole page."""
+    Ampersands are hidden from the parser, since some versions of it decode attributes by the rules for
+    text and so turn ``&region=`` in a link into a symbol. Only what is read gets decoded.
+    """
 
     def __init__(self, html: str, url: str) -> None:
-        parts = ["", "", "", "", *_MARKUP.split(html)]
-        self._url = url
-        self._attributes, self._hidden, self._text_after = parts[2::5], parts[3::5], parts[4::5]
-        self._ends = [len(self._text_after)] * len(self._text_after)
+        super().__init__()
+        self._url, self._in_body = url, False
+        self._shown: list[str] = []
+        self._elements = [_Element("", [], 0)]
+        self._open, self._open_count = [self._elements[0]], defaultdict(int)
         self._by_tag: dict[str, list[int]] = defaultdict(list)
-        self._parents: set[int] = set()
-        self._pair_tags(parts[0::5])
+        self.feed(html.replace("&", _AMPERSAND))
+        self.close()
 
     def inside(self, scope: int, tag: str) -> list[int]:
-        """The descendants that have a tag, or all of them for ``*``."""
+        """The descendants that have a tag or, for ``*``, all that are in the page's body."""
         elements = self._by_tag[tag]
-        return elements[bisect_left(elements, scope + 1) : bisect_left(elements, self._ends[scope])]
+        return elements[bisect_left(elements, scope + 1) : bisect_left(elements, self._elements[scope].end)]
 
     def shown_text(self, element: int) -> str:
         """The text a visitor sees: white space collapsed, each ``br`` a line feed, ends trimmed."""
-        text = unescape("".join(self._text_after[element : self._ends[element]]))
+        found = self._elements[element]
+        text = unescape("".join(self._shown[found.text_start : found.text_end]).replace(_AMPERSAND, "&"))
         return _SPACE.sub(" ", text).replace(_BREAK, "\n").strip()
 
     def leaf_text(self, element: int) -> str | None:
         """The shown text of an element that has no child elements."""
-        return None if element in self._parents else self.shown_text(element)
+        childless = min(self._elements[element].end, len(self._elements)) == element + 1
+        return self.shown_text(element) if childless else None
 
     def source_text(self, element: int) -> str | None:
         """The content of a script as written."""
-        return self._hidden[element]
+        return self._elements[element].hidden.replace(_AMPERSAND, "&")
 
     def attribute(self, element: int, name: str) -> str | None:
-        """An attribute's value, with entities decoded."""
-        for key, *spellings in _ATTRIBUTE.findall(self._attributes[element]):
-            if key.lower() == name:
-                return unescape("".join(spellings))
+        """An attribute's value, with entities decoded as a browser would."""
+        for key, value in self._elements[element].attributes:
+            if key == name:
+                return _REFERENCE.sub(_decode_in_attribute, (value or "").replace(_AMPERSAND, "&"))
         return None
 
     def link_target(self, element: int) -> str | None:
@@ -88,32 +91,58 @@ class Page:
 
     def has_class(self, element: int, word: str) -> bool:
         """Whether the whole word is among the element's classes."""
-        return word in self._attributes[element] and word in (self.attribute(element, "class") or "").split()
+        return word in (self.attribute(element, "class") or "").split()
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in _BLOCKS:
+            self.handle_endtag("p")
+        if tag == "br":
+            self._shown.append(_BREAK)
+        # The body tag may be left out: the body starts with the first element that cannot be in the head.
+        self._in_body = self._in_body or (tag not in _HEAD and self._open[-1].tag in ("", "html", "head"))
+        if self._in_body and tag != "body":
+            self._by_tag["*"].append(len(self._elements))
+        self._by_tag[tag].append(len(self._elements))
+        self._elements.append(_Element(tag, attrs, len(self._shown)))
+        self._open.append(self._elements[-1])
+        self._open_count[tag] += 1
+        if tag in _VOID:
+            self.handle_endtag(tag)
+
+    def handle_endtag(self, tag: str) -> None:
+        """An end tag also closes whatever was left open inside."""
+        closed = None
+        while closed != tag and self._open_count[tag]:
+            element = self._open.pop()
+            element.end, element.text_end, closed = len(self._elements), len(self._shown), element.tag
+            self._open_count[closed] -= 1
+
+    def handle_data(self, data: str) -> None:
+        if self._open[-1].tag in _HIDDEN:
+            self._open[-1].hidden += data
+        else:
+            self._shown.append(data)
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers take ``<![...>`` for a comment, where the inherited method may raise."""
+        return self.parse_bogus_comment(i, report)
+
+
+@dataclass
+class _Element:
+    """Its descendants are numbered below ``end``. One that is never closed reaches to the end of the page."""
 
-    def _pair_tags(self, tags: list[str | None]) -> None:
-        """Find where each element ends. An end tag also closes whatever was left open inside."""
-        stack, open_count = [("", 0)], defaultdict(int)
-        for number, tag in enumerate(tags):
-            if not tag:
-                continue
-            tag = tag.lower()
-            ended = tag[1:] if tag[0] == "/" else "p" if tag in _BLOCKS else None
-            closed = None
-            while closed != ended and open_count[ended]:
-                closed, element = stack.pop()
-                open_count[closed] -= 1
-                self._ends[element] = number
-            if tag[0] == "/":
-                continue
-            self._by_tag[tag].append(number)
-            self._by_tag["*"].append(number)
-            self._parents.add(stack[-1][1])
-            if tag in _VOID:
-                self._ends[number] = number
-                self._text_after[number - 1] += _BREAK if tag == "br" else ""
-            else:
-                stack.append((tag, number))
-                open_count[tag] += 1
+    tag: str
+    attributes: list[tuple[str, str | None]]
+    text_start: int
+    text_end: int = sys.maxsize
+    end: int = sys.maxsize
+    hidden: str = ""
+
+
+def _decode_in_attribute(reference: re.Match) -> str:
+    """A name without its semicolon stays as it is before ``=``, a letter or a digit."""
+    return unescape(reference[0]) if reference[1].startswith("#") or reference[1] in html5 else reference[0]
 
 
 @dataclass(frozen=True)
@@ -145,17 +174,22 @@ class Match:
 
 @dataclass(frozen=True)
 class Field:
-    """A path of matches, each searched inside the results of the last, and what to read there."""
+    """A path of matches, each searched inside the results of the last, and what to read there.
+
+    With ``containing``, only the values that hold this text are handed to Spark.
+    """
 
     path: Sequence[Match]
     read: Callable[[Page, int], str | None] = Page.shown_text
+    containing: str = ""
 
     def values(self, page: Page) -> list[str | None]:
         """What the page holds at the end of the path."""
         found: list[int | None] = [0]
         for match in self.path:
             found = match.search(page, found)
-        return [None if element is None else self.read(page, element) for element in found]
+        values = [None if element is None else self.read(page, element) for element in found]
+        return [value for value in values if self.containing in (value or "")]
 
 
 def select_fields(pages: DataFrame, fields: Mapping[str, Mapping[str, Field]], names: Sequence[str]) -> DataFrame:

@@ -190,6 +190,26 @@ def test_sloppy_and_hostile_markup_is_read_without_failing(spark):
     ]
 
 
+def test_the_last_of_a_repeated_json_key_wins_on_a_plain_session(spark):
+    block = '{"name":"a","name":"b","offers":{"price":5,"price":900000},"address":{"addressLocality":"Rabat"}}'
+    (row,) = extract(spark.newSession(), jsonld(block))
+    assert (row["prix"], row["ville"]) == (900_000, "Rabat")
+
+
+def test_loose_prices_come_from_all_of_the_body_and_nothing_else(spark):
+    body = "<h1>Villa</h1><p>900 000 DH</p></body>"
+    head = "<head><noscript>50 000 DH</noscript></head>"
+    rows = extract(spark, f"<body><svg><title/></svg>{body}", f"{head}<body>{body}")
+    assert [(row["titre"], row["prix"]) for row in rows] == [("Villa", 900_000)] * 2
+
+
+def test_query_parameters_that_look_like_entities_are_kept(spark):
+    html = '<a href="/fr/appartement_1?a=1&region=3&currency=MAD&copy=2&amp;q=&eacute;&#38;x">'
+    fetch = {"url": "https://www.portal-a.example/", "html": html, "source": "portal_a"}
+    (page,) = extraction.with_ad_links(table(spark, "result_pages", [fetch])).collect()
+    assert page.links == ["https://www.portal-a.example/fr/appartement_1?a=1&region=3&currency=MAD&copy=2&q=é&x"]
+
+
 def test_extraction_parses_each_page_once_and_does_not_shuffle(spark):
     plan = executed_plan(extraction.extract_listings(ad_pages(spark, "<h1>T</h1>")))
     assert plan.count("MapInArrow") == 1 and "Exchange" not in plan
