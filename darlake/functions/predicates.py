@@ -1,12 +1,20 @@
 """Row predicates in the forms that Spark pushes down to a Parquet scan."""
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+PUSHED_VALUES = 500
+
+
+def among(column: Column, values: Sequence) -> Column:
+    """``isin`` for up to ``PUSHED_VALUES`` values, in lists short enough for Parquet to test each value."""
+    lists = (column.isin(*values[first : first + 10]) for first in range(0, len(values), 10))
+    return reduce(operator.or_, lists, F.lit(False))
+
 
 def has(*columns: str) -> Column:
     """True when none of the columns is null. ``dropna`` means the same but is not pushed down."""

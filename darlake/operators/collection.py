@@ -12,8 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from darlake.functions.jsonld import parse_documents
-from darlake.functions.predicates import has
+from darlake.functions.jsonld import allow_repeated_keys, parse_documents
+from darlake.functions.predicates import PUSHED_VALUES, among, has
 from darlake.layouts import LAYOUTS
 from darlake.operators.extraction import explode_links, extract_listings, with_ad_links
 from darlake.operators.joins import is_small, lookup_join
@@ -33,6 +33,7 @@ PageBySource = Mapping[str, int]
 
 def start_pages(cursors: DataFrame) -> dict[str, int]:
     """The page each known portal resumes at: its saved integer, or the first page if that is corrupt."""
+    allow_repeated_keys(cursors.sparkSession)
     saved = F.try_variant_get(F.get(parse_documents(F.array("state_json")), 0), "$.last_page", "variant")
     page = F.when(F.schema_of_variant(saved) == "BIGINT", saved.cast("bigint")).otherwise(FIRST_PAGE)
     known = cursors.where(F.col("source").isin(*(layout.source for layout in LAYOUTS)))
@@ -95,6 +96,12 @@ def walk_one_round(
         horizon *= 16
 
 
+def pages_with_ids(detail_pages: DataFrame, page_ids: list[int]) -> DataFrame:
+    """A few pages, chosen by a filter that reaches the scan, so the HTML of the others is skipped."""
+    page_id = F.col("page_id")
+    return detail_pages.where(among(page_id, page_ids) if len(page_ids) <= PUSHED_VALUES else page_id.isin(page_ids))
+
+
 def summarize_rounds(walk: DataFrame) -> DataFrame:
     """One row per portal and round: its pages, its new cursor and what it took and left."""
     priced = F.size(F.filter("listings", lambda listing: listing["prix"].isNotNull()))
@@ -180,7 +187,7 @@ def _listings_per_page(pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
     linked = lookup_join(fetches, links.select(*ad).distinct(), ad, "left_semi", few_links)
     latest = keep_first(linked, ad, [F.desc("fetched_at"), F.desc("page_id")]).select("page_id")
     if few_links:
-        listings = extract_listings(spread(detail_pages).join(F.broadcast(latest), "page_id", "left_semi"))
+        listings = extract_listings(spread(pages_with_ids(detail_pages, [page_id for (page_id,) in latest.collect()])))
     else:
         # Reading the unlinked pages too is cheaper than shuffling every page's HTML to filter them out.
         listings = extract_listings(spread(detail_pages)).join(latest, "page_id", "left_semi")

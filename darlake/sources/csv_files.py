@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darlake.functions.numbers import plain_decimal
+from darlake.functions.predicates import PUSHED_VALUES, among
 from darlake.functions.text import iso_date
 from darlake.operators.cleaning import ABSENT_COLUMN_VALUES
 from darlake.operators.joins import lookup_join
@@ -49,9 +50,16 @@ def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
 
 
 def newest_files(files: DataFrame) -> DataFrame:
-    """Each source's most recently written file. File contents take no part in the shuffle."""
+    """Each source's most recently written file.
+
+    The paths are chosen without reading any content. There is one per source, so they normally become
+    a filter that reaches the scan; only with very many sources is it a join.
+    """
     newest = keep_first(files, ["source"], [F.desc("written_at"), F.desc("file_path")])
-    return lookup_join(files, materialize(newest.select("file_path")), ["file_path"], "left_semi")
+    paths = materialize(newest.select("file_path"))
+    if paths.count() > PUSHED_VALUES:
+        return lookup_join(files, paths, ["file_path"], "left_semi")
+    return files.where(among(F.col("file_path"), [path for (path,) in paths.collect()]))
 
 
 def text_records(files: DataFrame, columns: Mapping[str, object]) -> DataFrame:
