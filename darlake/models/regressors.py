@@ -43,8 +43,8 @@ _TREE_SETTINGS = {"maxBins": 128, "weightCol": "weight"}
 
 _VANISHING_PENALTY = 1e-11
 
-# A training task gets at least the first number of rows, and at most about the second.
-_ROWS_PER_TASK = (50_000, 1_000_000)
+# MLlib seeds its draws by partition, so the partitions follow from the data alone, never from the cores.
+_ROWS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -91,7 +91,12 @@ class PriceModel:
 
 def mean_vote(votes: Column) -> Column:
     """The mean of an array of estimates."""
-    return F.aggregate(votes, F.lit(0.0), lambda total, vote: total + vote) / F.size(votes)
+    return add_votes(F.lit(0.0), votes) / F.size(votes)
+
+
+def add_votes(total: Column, votes: Column) -> Column:
+    """A running sum of estimates, continued in order."""
+    return F.aggregate(votes, total, lambda so_far, vote: so_far + vote)
 
 
 def fit_linear(train: DataFrame) -> PriceModel:
@@ -118,11 +123,11 @@ def fit_lasso(train: DataFrame, penalty: float = 100.0) -> PriceModel:
 def fit_forest(train: DataFrame, trees: int = 200, depth: int = FOREST_DEPTH, seed: int = SEED) -> PriceModel:
     """A random forest with every feature eligible at every split; members take successive seeds.
 
-    Listings with equal features enter or miss a tree's bootstrap sample together.
+    Each listing is drawn into each tree's bootstrap sample on its own.
     """
     if trees % TREES_PER_MEMBER:
         raise ValueError(f"The number of trees must be a multiple of {TREES_PER_MEMBER}.")
-    points = _weighted_points(train)
+    points = _pinned(train.withColumns({"label": F.col("prix"), "weight": F.lit(1.0)}), ["ingest_seq"])
 
     def fit_member(member_seed: int) -> RegressionModel:
         return RandomForestRegressor(
@@ -162,17 +167,18 @@ def _fit_least_squares(train: DataFrame, **penalty: float) -> PriceModel:
 def _weighted_points(train: DataFrame) -> DataFrame:
     """One row per distinct feature vector, with the mean price as ``label`` and the count as ``weight``.
 
-    Trees take hundreds of passes, and the features have few values each, so these points grow far
-    more slowly than the listings; every split removes the same squared error on both. Bootstrap
-    samples follow the row order, so it is fixed and checkpointed: neither the input's layout nor a
-    lost executor changes the model.
+    Boosting takes hundreds of passes and draws no samples, and every split removes the same squared
+    error on these points as on the far more numerous listings.
     """
     groups = train.groupBy(*MODEL_FEATURES).agg(F.avg("prix").alias("label"), F.count("*").alias("weight"))
-    points = materialize(groups)
-    size, (fewest, most) = points.count(), _ROWS_PER_TASK
-    tasks = max(min(size // fewest, train.sparkSession.sparkContext.defaultParallelism), math.ceil(size / most), 1)
-    pinned = points.repartition(tasks, *MODEL_FEATURES).sortWithinPartitions(*MODEL_FEATURES)
-    return materialize(_assemble(pinned).select("features", "label", "weight"))
+    return _pinned(materialize(groups), MODEL_FEATURES)
+
+
+def _pinned(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Stored points in a fixed, checkpointed order: neither their layout nor a lost executor changes a model."""
+    tasks = max(1, math.ceil(points.count() / _ROWS_PER_TASK))
+    ordered = points.repartition(tasks, *keys).sortWithinPartitions(*keys, *MODEL_FEATURES, "label")
+    return materialize(_assemble(ordered).select("features", "label", "weight"))
 
 
 def _assemble(prepared: DataFrame) -> DataFrame:
