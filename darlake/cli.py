@@ -4,21 +4,27 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from darlake.errors import MissingInputError, TooFewRowsError
-from darlake.models.forest_store import ForestStore
+from darlake.models.forest_store import DEPTH, ForestStore
+from darlake.models.selection import load_winner
 from darlake.operators.features import engineer_features
+from darlake.operators.joins import lookup_join
 from darlake.plans import backfills, dashboard, exploration, listings, loading, pages, preparation, tracking, training
+from darlake.plans.inputs import load_snapshot
 from darlake.session import build_session
 from darlake.sources.csv_files import read_landing_folder
 from darlake.sources.snapshots import latest_snapshot
-from darlake.sources.tables import table_path
-from darlake.sources.warehouse import read_star, register_views
+from darlake.sources.tables import read_folders, table_path
+from darlake.sources.warehouse import Warehouse, read_star, register_views, warehouse_path
 from darlake.streaming.landing import INTERVAL, Feed
 from darlake.streaming.production import ProductionJob
 
+_SECONDS_BETWEEN_COMPACTIONS = 24 * 60 * 60
+
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
     for module in (pages, listings, loading, dashboard, exploration, preparation, training, tracking, backfills)
@@ -57,33 +63,50 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _import_csv(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Create the landing_files table from CSV files, one sub-folder per portal."""
-    read_landing_folder(spark, options.files).write.parquet(table_path(options.data, "landing_files"))
+    """Add CSV files, one sub-folder per portal, to the landing_files table; known paths are skipped."""
+    table = table_path(options.data, "landing_files")
+    known = read_folders(spark, {"file_path": "string"}, table)
+    unseen = lookup_join(read_landing_folder(spark, options.files), known, ["file_path"], "left_anti")
+    unseen.write.parquet(table, "append")
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train the forest on the newest clean snapshot."""
-    store = _forest(spark, options)
+    store = ForestStore(spark, f"{options.out}/model", depth=options.depth)
     store.train(engineer_features(latest_snapshot(spark, f"{options.out}/snapshots")), options.incremental)
     _deliver(store.reports().drop("steps", "epoch_log").orderBy("run_id", ascending=False), options)
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Estimate a price for each listing of the newest clean snapshot with the saved forest."""
-    scored = _forest(spark, options).load().score(latest_snapshot(spark, f"{options.out}/snapshots"))
+    """Estimate a price for each listing of the newest clean snapshot with a saved model."""
+    if options.best:
+        _, estimator = load_winner(spark, f"{options.out}/leaderboard")
+    else:
+        estimator = ForestStore(spark, f"{options.out}/model").load()
+    scored = estimator.score(latest_snapshot(spark, f"{options.out}/snapshots"))
     _deliver(scored.select("url", "ville", "prix", "known_city", "prix_predit"), options)
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Follow a landing folder of raw listings with the production job."""
     initial = read_star(spark, options.data) if options.data else None
-    job = ProductionJob(spark, options.out, initial, voting_runs=options.voting_runs)
+    job = ProductionJob(spark, options.out, initial, depth=options.depth)
     feed = Feed(options.landing, f"{options.out}/checkpoint", None if options.once else options.every)
-    job.start(feed).awaitTermination()
+    query = job.start(feed)
+    while not query.awaitTermination(_SECONDS_BETWEEN_COMPACTIONS):
+        job.warehouse.compact()
+
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Upsert a clean snapshot that is already written."""
+    warehouse = Warehouse(spark, warehouse_path(options.out), read_star(spark, options.data) if options.data else None)
+    report = load_snapshot(spark, f"{options.out}/snapshots", warehouse, options.batch)
+    print(f"Loaded {report['rows_loaded']} listings; the warehouse holds {report['total_facts']} facts.")
 
-def _forest(spark: SparkSession, options: argparse.Namespace) -> ForestStore:
-    return ForestStore(spark, f"{options.out}/model", voting_runs=options.voting_runs)
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fold recent loads into the warehouse's blocks, which keeps reading it fast."""
+    Warehouse(spark, warehouse_path(options.out)).compact()
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -129,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
 
     score = command("score", _score, returns_rows=True)
     score.add_argument("--out", required=True, help="folder that holds the snapshots and the model")
+    score.add_argument("--best", action="store_true", help="use the leaderboard's winner instead of the forest")
 
     watch = command("watch", _watch)
     watch.add_argument("--landing", required=True, help="folder in which deliveries of raw listings appear")
@@ -137,6 +161,13 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--every", default=INTERVAL, help="time between rounds (default: %(default)s)")
     watch.add_argument("--once", action="store_true", help="process what has landed, then stop")
 
-    for uses_forest in (train, score, watch):
-        uses_forest.add_argument("--voting-runs", type=int, help="use only the trees of this many latest runs")
+    for trains in (train, watch):
+        trains.add_argument("--depth", type=int, default=DEPTH, help="depth of new trees (default: %(default)s)")
+
+    load = command("load", _load)
+    load.add_argument("--out", required=True, help="folder that holds the snapshots and the warehouse")
+    load.add_argument("--data", help="folder of star tables to start the warehouse from")
+    load.add_argument("--batch", type=datetime.fromisoformat, help="time of the snapshot (default: the newest)")
+
+    command("compact", _compact).add_argument("--out", required=True, help="folder that holds the warehouse")
     return parser

@@ -6,7 +6,7 @@ it trained on and its report. ``tracking`` holds the log tables. Saved trees are
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from darlake.errors import MissingInputError, TooFewRowsError
 from darlake.models.preparation import STEPS, Preparation, prepare
-from darlake.models.regressors import TREES_PER_MEMBER, PriceModel, fit_forest, mean_vote
+from darlake.models.regressors import TREES_PER_MEMBER, PriceModel, add_votes, fit_forest
 from darlake.operators.evaluation import SAMPLED_PREDICTIONS, regression_metrics
 from darlake.operators.features import SEED, FeatureState, derive_features
-from darlake.operators.joins import lookup_join
+from darlake.operators.joins import is_small, lookup_join
 from darlake.operators.ordering import rank_report, sample_rows
 from darlake.schema import TABLES, Schema
 from darlake.session import concurrently, local_frame, materialize, stage
@@ -33,6 +33,9 @@ logger = logging.getLogger(__name__)
 # Each epoch adds one member forest.
 EPOCHS = 10
 TREES_PER_RUN = EPOCHS * TREES_PER_MEMBER
+DEPTH = 12
+# So many runs' trees are in memory at once, however large the forest has grown.
+RUNS_PER_PASS = 2
 
 MODEL_NAME = "forest"
 FULL_RUN = "COMPLET"
@@ -55,15 +58,38 @@ TRAINING_REPORT: Schema = {
 }
 
 
+@dataclass(frozen=True)
+class SavedForest:
+    """A forest of any size, as the folders of its runs. Every tree votes, but few are loaded at a time."""
+
+    folders: Sequence[str]
+
+    def tally(self, prepared: DataFrame) -> tuple[DataFrame, int]:
+        """Add ``vote_sum`` to a table, and count the members. A checkpoint lets go of each pass's trees."""
+        tallied, members = prepared.withColumn("vote_sum", F.lit(0.0)), 0
+        for first in range(0, len(self.folders), RUNS_PER_PASS):
+            tallied = materialize(tallied) if first else tallied
+            model = PriceModel.load(prepared.sparkSession, *self.folders[first : first + RUNS_PER_PASS])
+            total = add_votes(F.col("vote_sum"), F.col("votes"))
+            tallied = model.with_votes(tallied).withColumn("vote_sum", total).drop("votes")
+            members += len(model.members)
+        return tallied, members
+
+    def predict(self, prepared: DataFrame) -> DataFrame:
+        """Add the mean of all trees as ``prix_predit``."""
+        tallied, members = self.tally(prepared)
+        return tallied.withColumn("prix_predit", F.col("vote_sum") / members).drop("vote_sum")
+
+
 @dataclass(frozen=True)
 class PriceEstimator:
     """A model with the feature state it was trained under."""
 
-    model: PriceModel
+    model: PriceModel | SavedForest
     state: FeatureState
 
     def score(self, listings: DataFrame) -> DataFrame:
-        """Estimate ``prix_predit`` for every listing of a table or stream, whatever its gaps.
+        """Estimate ``prix_predit`` for every listing, whatever its gaps.
 
         ``known_city`` says whether the model was trained on the listing's city.
         """
@@ -74,10 +100,13 @@ class PriceEstimator:
 
 
 def learning_curve(votes: DataFrame, earlier_members: int, epochs: int) -> DataFrame:
-    """Test R² (``accuracy``), RMSE (``loss``) and MAE after each epoch, from one scoring pass."""
+    """Test R² (``accuracy``), RMSE (``loss``) and MAE after each epoch, from one scoring pass.
+
+    Rows have the earlier members' ``vote_sum``, and in ``votes`` the estimate of each new one.
+    """
     members = F.col("epoch") + earlier_members
     estimates = votes.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs)))).withColumn(
-        "prix_predit", mean_vote(F.slice("votes", 1, members))
+        "prix_predit", add_votes(F.col("vote_sum"), F.slice("votes", 1, "epoch")) / members
     )
     return regression_metrics(estimates, ["epoch"], actual="prix").select(
         "epoch",
@@ -89,31 +118,26 @@ def learning_curve(votes: DataFrame, earlier_members: int, epochs: int) -> DataF
 
 
 class ForestStore:
-    """Trains, saves and reloads the forest under ``root``.
-
-    Every run that trains makes the forest larger and slower to apply. With ``voting_runs``, only the
-    trees of that many latest runs are loaded and vote, which bounds the forest of an endless stream.
-    """
+    """Trains, saves and reloads the forest under ``root``. New trees are at most ``depth`` deep."""
 
-    def __init__(self, spark: SparkSession, root: str, epochs: int = EPOCHS, voting_runs: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str, epochs: int = EPOCHS, depth: int = DEPTH) -> None:
         self._spark = spark
         self._root = root
         self._epochs = epochs
-        self._voters = slice(-voting_runs if voting_runs else None, None)
+        self._depth = depth
         self._log = CommitLog(spark, root)
         self.tracking_folder = f"{root}/tracking"
 
     def load(self) -> PriceEstimator:
         """The current forest, with the feature state of its last full run."""
-        runs = self._log.live()
+        runs = self._log.read().live()
         if not runs:
             raise MissingInputError(f"There is no trained model in {self._root}.")
-        model, state = concurrently(self._spark, partial(self._trees, runs[self._voters]), partial(self._state, runs))
-        return PriceEstimator(model, state)
+        return PriceEstimator(self._trees(runs), self._state(runs))
 
     def reports(self) -> DataFrame:
         """The ``TRAINING_REPORT`` of every finished run, trained or skipped."""
-        folders = [self._folder(run, "report") for run in range(1, self._log.next_number())]
+        folders = [self._folder(run, "report") for run in range(1, self._log.read().next_number())]
         return read_reports(self._spark, folders, TRAINING_REPORT)
 
     def train(self, engineered: DataFrame, incremental: bool = False, key: str = "") -> dict:
@@ -123,10 +147,11 @@ class ForestStore:
         urls not trained on before; without a saved forest it trains in full. A run with too few
         rows or no new url is reported as skipped. Repeating a ``key`` does nothing.
         """
-        if (run := self._log.number_of(key)) is not None:
+        history = self._log.read()
+        if (run := history.number_of(key)) is not None:
             return read_report(self._spark, self._folder(run, "report"), TRAINING_REPORT)
-        started, run = time.monotonic(), self._log.next_number()
-        earlier_runs = self._log.live() if incremental else []
+        started, run = time.monotonic(), history.next_number()
+        earlier_runs = history.live() if incremental else []
         ensure_tracking_tables(self._spark, self.tracking_folder)
 
         rows = stage(engineered, self._folder(run, "input"))
@@ -147,7 +172,7 @@ class ForestStore:
         except TooFewRowsError as reason:
             logger.warning("Training run %d is skipped. %s", run, reason)
             report |= {"status": "SKIPPED", "trained": False, "reason": str(reason)}
-            report |= {"fitted_rows": 0, "n_trees": self._saved_trees()}
+            report |= {"fitted_rows": 0, "n_trees": self._saved_trees(history.live())}
             extent = Extent.NOTHING
         report["duration_s"] = time.monotonic() - started
         write_report(self._spark, report, TRAINING_REPORT, self._folder(run, "report"))
@@ -162,27 +187,29 @@ class ForestStore:
         unseen = preparation.train
         if earlier_runs:
             seen = read_folders(spark, {"url": "string"}, *(self._folder(earlier, "urls") for earlier in earlier_runs))
+            if is_small(offered := unseen.select("url")):
+                seen = materialize(seen.join(F.broadcast(offered), "url", "left_semi"))
             unseen = materialize(lookup_join(unseen, seen, ["url"], "left_anti"))
         if not (fitted_rows := unseen.count()):
             raise TooFewRowsError("Every listing has been trained on before.")
 
-        earlier = self._trees([*earlier_runs, run][self._voters][:-1])
-        added = fit_forest(unseen, self._epochs * TREES_PER_MEMBER, seed=SEED + self._epochs * len(earlier_runs))
-        grown = PriceModel([*earlier.members, *added.members])
+        earlier, seed = self._trees(earlier_runs), SEED + self._epochs * len(earlier_runs)
+        added = fit_forest(unseen, self._epochs * TREES_PER_MEMBER, self._depth, seed)
         scores, *_ = concurrently(
             spark,
-            partial(self._evaluate, grown, preparation, {**header, "lignes_entrainement": fitted_rows}),
+            partial(self._evaluate, earlier, added, preparation, {**header, "lignes_entrainement": fitted_rows}),
             partial(added.save, spark, self._folder(run, "trees")),
             partial(unseen.select("url").distinct().write.parquet, self._folder(run, "urls"), "overwrite"),
         )
         sizes = {"train_rows": preparation.train_rows, "test_rows": preparation.test_rows, "fitted_rows": fitted_rows}
         return {"steps": preparation.steps, **sizes, **scores}
 
-    def _evaluate(self, grown: PriceModel, preparation: Preparation, header: dict) -> dict:
+    def _evaluate(self, earlier: SavedForest, added: PriceModel, preparation: Preparation, header: dict) -> dict:
         """Score the test set, append to the three tracking tables and return the scores."""
         run = header["run_id"]
-        votes = materialize(grown.with_votes(preparation.test))
-        curve = learning_curve(votes, len(grown.members) - self._epochs, self._epochs)
+        tallied, earlier_members = earlier.tally(preparation.test)
+        votes = materialize(added.with_votes(tallied))
+        curve = learning_curve(votes, earlier_members, self._epochs)
         epochs = [row.asDict() for row in sorted(curve.collect())]
         last = epochs[-1]
         scores = {"n_trees": last["n_trees"], "r2_score": last["accuracy"], "rmse": last["loss"], "mae": last["mae"]}
@@ -198,7 +225,7 @@ class ForestStore:
                 "predicted_at": F.lit(header["run_at"].isoformat()),
                 "surface_m2": F.col("square_metres"),
                 "prix_reel": F.col("prix"),
-                "prix_predit": mean_vote(F.col("votes")),
+                "prix_predit": add_votes(F.col("vote_sum"), F.col("votes")) / (earlier_members + self._epochs),
             }
         )
         concurrently(
@@ -209,14 +236,13 @@ class ForestStore:
         )
         return {**scores, "epoch_log": epochs}
 
-    def _trees(self, runs: list[int]) -> PriceModel:
-        return PriceModel.load(self._spark, *(self._folder(run, "trees") for run in runs))
+    def _trees(self, runs: list[int]) -> SavedForest:
+        return SavedForest([self._folder(run, "trees") for run in runs])
 
     def _state(self, runs: list[int]) -> FeatureState:
         return FeatureState.load(self._spark, self._folder(runs[0], "features/state"))
 
-    def _saved_trees(self) -> int:
-        runs = self._log.live()
+    def _saved_trees(self, runs: list[int]) -> int:
         return read_report(self._spark, self._folder(runs[-1], "report"), TRAINING_REPORT)["n_trees"] if runs else 0
 
     def _folder(self, run: int, part: str) -> str:

@@ -3,17 +3,21 @@
 from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from darlake.errors import MissingInputError
 from darlake.functions.numbers import seeded_hash
+from darlake.models.forest_store import PriceEstimator
 from darlake.models.preparation import Preparation
 from darlake.models.regressors import PriceModel, fit_boosted_trees, fit_forest, fit_lasso, fit_linear, fit_ridge
 from darlake.operators.evaluation import regression_metrics
-from darlake.operators.features import SEED
+from darlake.operators.features import MODEL_FEATURES, SEED, FeatureState
 from darlake.operators.ordering import rank_report
-from darlake.schema import Schema
+from darlake.schema import Schema, ddl
 from darlake.session import concurrently, local_frame
+from darlake.sources import storage
+from darlake.sources.reports import read_report, write_report
 
 Fit = Callable[[DataFrame], PriceModel]
 Models = Mapping[str, Fit]
@@ -29,6 +33,7 @@ TOP_FEATURES = 5
 # The decimal places of each score on the leaderboard.
 _PLACES = {"r2_train": 4, "r2_test": 4, "mae": 0, "rmse": 0, "mape": 1, "cv_r2_mean": 4, "cv_r2_std": 4}
 LEADERBOARD: Schema = {"modele": "string", "rank_no": "int", **dict.fromkeys(_PLACES, "double"), "overfit": "boolean"}
+_RESULTS = {"best_model": "string", "features": "array<string>", "results": f"array<struct<{ddl(LEADERBOARD)}>>"}
 
 
 def fold_of_row(folds: int = FOLDS, seed: int = SEED) -> Column:
@@ -99,6 +104,25 @@ def leaderboard(
     return rank_models(local_frame(spark, scores, LEADERBOARD)), dict(zip(models, fitted))
 
 
+def save_winner(ranking: DataFrame, fitted: Mapping[str, PriceModel], state: FeatureState, folder: str) -> None:
+    """Save the first model of a leaderboard with its feature state, and last a JSON report that names it."""
+    spark = ranking.sparkSession
+    results = [row.asDict() for row in ranking.orderBy("rank_no").collect()]
+    best = results[0]["modele"]
+    fitted[best].save(spark, f"{folder}/{best}")
+    state.save(spark, f"{folder}/state")
+    report = {"best_model": best, "features": MODEL_FEATURES, "results": results}
+    write_report(spark, report, _RESULTS, f"{folder}/report")
+
+
+def load_winner(spark: SparkSession, folder: str) -> tuple[str, PriceEstimator]:
+    """The name and the estimator that ``save_winner`` wrote."""
+    if not storage.exists(spark, f"{folder}/report"):
+        raise MissingInputError(f"There is no leaderboard in {folder}.")
+    best = read_report(spark, f"{folder}/report", _RESULTS)["best_model"]
+    return best, PriceEstimator(PriceModel.load(spark, f"{folder}/{best}"), FeatureState.load(spark, f"{folder}/state"))
+
+
 def feature_importance(preparation: Preparation, models: Models = TREE_MODELS) -> DataFrame:
     """The features, ranked by their importance in whichever tree model scores best on the test set."""
     ranking, fitted = leaderboard(preparation, models, folds=None)

@@ -19,13 +19,15 @@ from darlake.session import concurrently, materialize
 # A larger surface (m²) is a typing error: the value is dropped and the listing kept.
 MAX_SURFACE = 50_000
 
-# The order in which listings count as having arrived: once combined, and as delivered.
+# The order in which listings count as having arrived: once combined, and as delivered. Any order has
+# this shape: the batch, then text columns, then the number of the row.
 ARRIVAL_ORDER = ("batch_at", "source", "ingest_seq")
 DELIVERY_ORDER = ("batch_at", "ingest_seq")
 
-# ``updated_seq`` is the ``ingest_seq`` of the sighting that set the price; null for imported facts.
-LOADED_FACT: Schema = {**FACT, "updated_seq": "bigint"}
-_SIGHTING = ("updated_at", "updated_seq")
+# With ``updated_at``, the whole order key of the sighting that set the price; null for imported facts.
+SIGHTING_KEY: Schema = {"updated_via": "string", "updated_seq": "bigint"}
+LOADED_FACT: Schema = {**FACT, **SIGHTING_KEY}
+_SIGHTING = ("updated_at", *SIGHTING_KEY)
 _UPDATED = (*_SIGHTING, "prix", "surface_m2")
 FACT_UPDATE: Schema = {name: LOADED_FACT[name] for name in ("id", *_UPDATED)}
 
@@ -47,6 +49,9 @@ DIMENSIONS = (LOCATION, PROPERTY_TYPE, SOURCE)
 
 Dimensions = Mapping[Dimension, DataFrame]
 
+# The id columns of a fact.
+FACT_KEYS = ("id", *(dimension.key for dimension in DIMENSIONS))
+
 
 @dataclass(frozen=True)
 class Changes:
@@ -140,7 +145,8 @@ def one_fact_per_url(listings: DataFrame, order: Sequence[str] = ARRIVAL_ORDER)
     first = F.struct(*described, *members, F.col("batch_at").alias("created_at"))
     last = F.struct(
         F.col("batch_at").alias("updated_at"),
-        F.col("ingest_seq").alias("updated_seq"),
+        F.concat_ws("\0", *order[1:-1]).alias("updated_via"),
+        F.col(order[-1]).cast("bigint").alias("updated_seq"),
         *(F.col(name).try_cast(FACT[name]).alias(name) for name in ("prix", "surface_m2")),
     )
     arrival = F.struct(*order)
@@ -148,26 +154,26 @@ def one_fact_per_url(listings: DataFrame, order: Sequence[str] = ARRIVAL_ORDER)
     return urls.select("url", "first.*", "last.*")
 
 
-def plan_changes(star: Star, listings: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> Changes:
+def plan_changes(
+    dimensions: Dimensions, known: DataFrame, in_use: Mapping[str, int], listings: DataFrame, order: Sequence[str]
+) -> Changes:
     """Work out what loading the listings changes. Pass stored or materialised listings.
 
-    Of the stored facts only ``url`` and ``id`` are read, and for a small batch they are not shuffled.
-    New ids lie above all stored ones, with gaps.
+    The facts themselves are not needed: ``known`` has their (url, id), which a small batch does not
+    shuffle, and ``in_use`` the highest of each of their ``FACT_KEYS``. New ids lie above, with gaps.
     """
     batch = loadable(listings)
-    in_use = _highest(star.facts, "id", *(dimension.key for dimension in star.dimensions))
+    if is_small(urls := batch.select("url")):
+        known = known.join(F.broadcast(urls), "url", "left_semi")
 
     def match_urls() -> DataFrame:
-        urls, known = batch.select("url"), star.facts.select("url", "id")
-        if is_small(urls):
-            known = known.join(F.broadcast(urls), "url", "left_semi")
         # The reduced batch is already partitioned and sorted by url, which a merge join reuses.
         matched = one_fact_per_url(batch, order).join(known.hint("merge"), "url", "left")
         return with_position(matched, (), "new_id", start=in_use["id"] + 1)
 
-    find_members = partial(new_members, star.dimensions, batch, in_use)
+    find_members = partial(new_members, dimensions, batch, in_use)
     matched, members = concurrently(listings.sparkSession, match_urls, find_members)
-    extended = {name: stored.unionByName(members[name]) for name, stored in star.dimensions.items()}
+    extended = {name: stored.unionByName(members[name]) for name, stored in dimensions.items()}
     unseen = matched.where(F.col("id").isNull()).withColumn("id", F.col("new_id"))
     return Changes(
         members=members,

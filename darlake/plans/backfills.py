@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darlake.models.forest_store import ForestStore
+from darlake.operators import collection
+from darlake.operators.profiles import batch_stats
 from darlake.plans.inputs import output_folder, train_in_full
-from darlake.schema import FILE_LISTING, PAGE_LISTING
+from darlake.schema import FILE_LISTING, PAGE_LISTING, PORTALS
+from darlake.sources.snapshots import read_snapshots
 from darlake.sources.tables import read_folders, read_table
 from darlake.sources.warehouse import Warehouse, read_star, warehouse_path
 from darlake.streaming import jobs
-from darlake.streaming.landing import replay
+from darlake.streaming.collector import Collector
+from darlake.streaming.landing import Feed, replay
 from darlake.streaming.production import ProductionJob
 from darlake.streaming.volume import DailyVolume
 
@@ -25,6 +29,28 @@ def scheduled_run(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return job.run_log()
 
 
+def collect_to_warehouse(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, one_round: bool = False, **forest_options
+) -> DataFrame:
+    """Collect from stored pages, hand each round to the production job, and report on every round so far.
+
+    A run takes all rounds that are left, or only the next. It resumes from the saved cursors, and also
+    finishes whatever an interrupted run collected.
+    """
+    root = output_folder(spark, out_dir)
+    collector, feed = Collector(spark, f"{root}/collected"), Feed(f"{root}/landing", f"{root}/checkpoint", None)
+    collector.collect(data_dir, collection.walk_one_round if one_round else collection.walk_to_end)
+    collector.land(feed.landing)
+    job = ProductionJob(spark, root, read_star(spark, data_dir), **forest_options)
+    job.start(feed).awaitTermination()
+
+    cursors = {portal: portal.replace("portal", "next_page") for portal in PORTALS}
+    rounds = collector.rounds().groupBy("round_no", "batch_at").pivot("source", list(PORTALS)).max("next_page")
+    prices = batch_stats(read_snapshots(spark, f"{root}/snapshots")).select("batch_at", "prix_moyen", "prix_median")
+    report = rounds.withColumnsRenamed(cursors).join(job.run_log(), "batch_at").join(prices, "batch_at", "left")
+    return report.drop("batch_at")
+
+
 def stream_ingest_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest raw CSV files as they land, each exactly once, and total the records of each file."""
     root = f"{output_folder(spark, out_dir)}/ingested"

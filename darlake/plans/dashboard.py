@@ -8,6 +8,7 @@ from darlake.operators import market
 from darlake.operators.star import DIMENSIONS, LOCATION, PROPERTY_TYPE, SOURCE
 from darlake.plans.inputs import clean_rows, output_folder, stored_listings
 from darlake.session import concurrently, local_frame, materialize, stage
+from darlake.sources.commits import Editions
 from darlake.sources.tables import read_table, table_path
 from darlake.sources.warehouse import read_star
 
@@ -99,14 +100,17 @@ def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the eight reports and both views as tables and session views, and list their sizes.
 
-    The warehouse's files are listed once, so all ten describe the same state.
+    The warehouse's files are listed once, so all ten describe the same state. They go to a new edition,
+    which ``Editions.current`` names only once all are written.
     """
-    star, root = read_star(spark, data_dir), f"{output_folder(spark, out_dir)}/dashboard"
+    star, editions = read_star(spark, data_dir), Editions(spark, f"{output_folder(spark, out_dir)}/dashboard")
 
-    def publish(report, dimensions) -> dict:
-        published = stage(report(star.listings(dimensions)), table_path(root, report.__name__))
-        published.createOrReplaceTempView(report.__name__)
-        return {"dataset": report.__name__, "nb_rows": published.count(), "nb_columns": len(published.columns)}
+    def write(folder: str, report, dimensions) -> tuple[DataFrame, dict]:
+        table = stage(report(star.listings(dimensions)), table_path(folder, report.__name__))
+        return table, {"dataset": report.__name__, "nb_rows": table.count(), "nb_columns": len(table.columns)}
 
-    sizes = concurrently(spark, *(partial(publish, *dataset) for dataset in DATASETS.items()))
+    with editions.publishing() as folder:
+        tables, sizes = zip(*concurrently(spark, *(partial(write, folder, *dataset) for dataset in DATASETS.items())))
+    for table, size in zip(tables, sizes):
+        table.createOrReplaceTempView(size["dataset"])
     return local_frame(spark, sizes, {"dataset": "string", "nb_rows": "bigint", "nb_columns": "int"})

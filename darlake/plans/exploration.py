@@ -12,8 +12,8 @@ from darlake.operators.star import PROPERTY_TYPE, SOURCE
 from darlake.plans.inputs import clean_rows, output_folder, stored_numbers
 from darlake.schema import DERIVED, FLAGS, LISTING
 from darlake.session import concurrently, materialize, stage
-from darlake.sources.snapshots import latest_snapshot, write_snapshots
-from darlake.sources.tables import table_path
+from darlake.sources.snapshots import latest_snapshot, refresh_snapshots
+from darlake.sources.tables import read_table, table_path
 
 NUMERIC_COLUMNS = ("prix", "surface_m2", *FLAGS, *DERIVED)
 HISTOGRAM_BINS = {"prix": 30, "surface_m2": 25, "prix_m2": 25}
@@ -45,7 +45,7 @@ def explore_market(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def latest_snapshot_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the clean snapshots up to date and return the headline figures of the newest one."""
     root = f"{output_folder(spark, out_dir)}/snapshots"
-    write_snapshots(clean_rows(spark, data_dir), root)
+    refresh_snapshots(read_table(spark, data_dir, "raw_listings"), root)
     return profiles.headline_figures(latest_snapshot(spark, root))
 
 

@@ -22,7 +22,7 @@ FROM clean"""
 
 EXPLORE_MARKET = f"WITH {CLEAN} {_HEADLINE_FIGURES}"
 
-LATEST_SNAPSHOT_SUMMARY = f"{EXPLORE_MARKET} WHERE batch_at = (SELECT max(batch_at) FROM clean)"
+LATEST_SNAPSHOT_SUMMARY = f"{EXPLORE_MARKET} WHERE batch_at = (SELECT max(batch_at) FROM raw_listings)"
 
 VALUE_SHARES = f"""
 WITH {CLEAN}

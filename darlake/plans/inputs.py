@@ -1,17 +1,23 @@
 """The starting points that several jobs share."""
 
+import logging
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from darlake.errors import TooFewRowsError
+from darlake.errors import MissingInputError, TooFewRowsError
 from darlake.models.forest_store import ForestStore
 from darlake.models.preparation import Preparation, prepare
 from darlake.operators.cleaning import clean_listings
 from darlake.operators.features import engineer_features
 from darlake.operators.star import Dimension
 from darlake.session import scratch_folder, stage
+from darlake.sources.snapshots import latest_snapshot
 from darlake.sources.tables import read_table
-from darlake.sources.warehouse import read_star
+from darlake.sources.warehouse import Warehouse, read_star
+
+logger = logging.getLogger(__name__)
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -42,6 +48,26 @@ def train_in_full(spark: SparkSession, data_dir: str, store: ForestStore, key: s
     return report["run_id"]
 
 
+def load_snapshot(spark: SparkSession, root: str, warehouse: Warehouse, batch: datetime | None = None) -> dict:
+    """Upsert a written snapshot, that of ``batch`` or else the newest; give ``rows_loaded`` and ``total_facts``.
+
+    If there is none, or it is empty, this warns and changes nothing.
+    """
+    try:
+        snapshot = latest_snapshot(spark, root, batch)
+        rows = snapshot.count()
+    except MissingInputError:
+        rows = 0
+    if rows:
+        before, inserted = warehouse.insertions(warehouse.load(snapshot))
+        total = before + inserted.count()
+    else:
+        logger.warning("Nothing is loaded: the snapshot in %s is missing or empty.", root)
+        total = warehouse.read().facts.count()
+    logger.info("Loaded %d listings; the warehouse holds %d facts.", rows, total)
+    return {"rows_loaded": rows, "total_facts": total}
+
+
 def stored_listings(spark: SparkSession, data_dir: str, *dimensions: Dimension) -> DataFrame:
     """The stored facts joined to the named dimensions only."""
     return read_star(spark, data_dir, dimensions).listings()

@@ -53,7 +53,7 @@ def approx_raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def combine_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge both portals' raw listings into one clean, ordered snapshot per batch."""
     root = f"{output_folder(spark, out_dir)}/snapshots"
-    write_snapshots(clean_rows(spark, data_dir), root)
+    write_snapshots(read_table(spark, data_dir, "raw_listings"), materialize(clean_rows(spark, data_dir)), root)
     return read_snapshots(spark, root)
 
 

@@ -12,23 +12,27 @@ from darlake.operators import market, quality, star
 from darlake.operators.cleaning import CleaningRules, clean_listings
 from darlake.operators.extraction import extract_listings
 from darlake.operators.star import LOCATION, PROPERTY_TYPE, SOURCE, Dimension, Star
-from darlake.plans.inputs import clean_rows, output_folder
+from darlake.plans.inputs import clean_rows, load_snapshot, output_folder
 from darlake.schema import FLAGS, LISTING
 from darlake.session import concurrently, materialize, spread, stage
 from darlake.sources.csv_files import text_records
-from darlake.sources.snapshots import write_snapshots
+from darlake.sources.snapshots import refresh_snapshots, write_snapshots
 from darlake.sources.tables import read_table
 from darlake.sources.warehouse import Warehouse, read_dimensions, read_star, warehouse_path
 
 
 def load_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the raw listings, upsert them into the stored warehouse and return the written facts."""
-    listings = _load_raw_listings(spark, data_dir, out_dir).listings().withColumnRenamed("source", "site_source")
-    described = ("id_annonce", "titre", "prix", "surface_m2", "nb_chambres", "nb_salles_bain", "etage", *FLAGS)
-    members = ("ville", "quartier", "type_bien", "site_source")
-    return listings.select(
-        "url", "id", *described, "description", "date_scraping", *members, "created_at", "updated_at"
-    )
+    return _flat_facts(_load_raw_listings(spark, data_dir, out_dir))
+
+
+def load_latest_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the clean snapshots up to date, upsert only the newest one and return the written facts."""
+    root = output_folder(spark, out_dir)
+    refresh_snapshots(read_table(spark, data_dir, "raw_listings"), f"{root}/snapshots")
+    warehouse = Warehouse(spark, warehouse_path(root), read_star(spark, data_dir))
+    load_snapshot(spark, f"{root}/snapshots", warehouse)
+    return _flat_facts(warehouse.read())
 
 
 def refreshed_market_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -45,9 +49,10 @@ def combine_and_load_all_types(spark: SparkSession, data_dir: str, out_dir: str
     """Clean and load in one go, keeping rare property types, and report on each type afterwards."""
     root, before = output_folder(spark, out_dir), read_star(spark, data_dir)
     rules = CleaningRules(standard_type=capitalized_type)
-    clean = materialize(clean_listings(read_table(spark, data_dir, "raw_listings"), rules))
+    raw = read_table(spark, data_dir, "raw_listings")
+    clean = materialize(clean_listings(raw, rules))
     warehouse = Warehouse(spark, warehouse_path(root), before)
-    concurrently(spark, partial(warehouse.load, clean), partial(write_snapshots, clean, f"{root}/snapshots"))
+    concurrently(spark, partial(warehouse.load, clean), partial(write_snapshots, raw, clean, f"{root}/snapshots"))
     return star.member_growth(before, warehouse.read(), PROPERTY_TYPE)
 
 
@@ -113,6 +118,15 @@ def audit_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_constraints(read_star(spark, data_dir), read_table(spark, data_dir, "raw_listings"))
 
 
+def _flat_facts(loaded: Star) -> DataFrame:
+    listings = loaded.listings().withColumnRenamed("source", "site_source")
+    described = ("id_annonce", "titre", "prix", "surface_m2", "nb_chambres", "nb_salles_bain", "etage", *FLAGS)
+    members = ("ville", "quartier", "type_bien", "site_source")
+    return listings.select(
+        "url", "id", *described, "description", "date_scraping", *members, "created_at", "updated_at"
+    )
+
+
 def _load_raw_listings(spark: SparkSession, data_dir: str, out_dir: str | None) -> Star:
     warehouse = Warehouse(spark, warehouse_path(output_folder(spark, out_dir)), read_star(spark, data_dir))
     warehouse.load(materialize(clean_rows(spark, data_dir)))

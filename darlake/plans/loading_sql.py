@@ -31,6 +31,11 @@ loaded AS (
 
 LOADED_FACTS_WITHOUT_IDS = f"WITH {CLEAN}, {STORED}, {loaded('clean')} FROM loaded"
 
+FACTS_AFTER_NEWEST_BATCH_WITHOUT_IDS = f"""
+WITH {CLEAN}, {STORED}, newest AS (FROM clean WHERE batch_at = (SELECT max(batch_at) FROM raw_listings)),
+{loaded("newest")} FROM loaded
+"""
+
 REFRESHED_MARKET_SUMMARY = f"""
 WITH {CLEAN}, {STORED}, {loaded("clean")}
 SELECT 'before' AS stage, * FROM ({summary_of("stored")})

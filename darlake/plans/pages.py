@@ -1,8 +1,7 @@
 """Jobs over stored web pages: links, listings, single fields and collection rounds."""
 
 from collections.abc import Callable
-from datetime import UTC, datetime
-from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +10,10 @@ from darlake.functions.predicates import has
 from darlake.layouts import LAYOUT_A, LAYOUT_B, Layout
 from darlake.operators import collection, extraction
 from darlake.plans.inputs import output_folder
-from darlake.schema import FLAGS, LISTING, PAGE_LISTING, TABLES
-from darlake.session import concurrently, materialize, spread
-from darlake.sources.commits import CommitLog, Extent
-from darlake.sources.csv_files import write_csv
+from darlake.schema import FLAGS, PAGE_LISTING
+from darlake.session import spread
 from darlake.sources.tables import read_folders, read_table
+from darlake.streaming.collector import Collector
 
 
 def harvest_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,14 +22,14 @@ def harvest_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.explode_links(pages).select("fetch_id", "link_no", "link", "source", "page_num")
 
 
-def extract_listings_a(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def extract_listings_a(spark: SparkSession, data_dir: str, out_dir: str | None = None, key: str = "") -> DataFrame:
     """Turn portal A's stored ad pages into raw listings and write them as that portal's batch."""
-    return _extract_batch(spark, data_dir, LAYOUT_A, out_dir)
+    return _extract_batch(spark, data_dir, LAYOUT_A, out_dir, key)
 
 
-def extract_listings_b(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def extract_listings_b(spark: SparkSession, data_dir: str, out_dir: str | None = None, key: str = "") -> DataFrame:
     """Turn portal B's stored ad pages into raw listings and write them as that portal's batch."""
-    return _extract_batch(spark, data_dir, LAYOUT_B, out_dir)
+    return _extract_batch(spark, data_dir, LAYOUT_B, out_dir, key)
 
 
 def jsonld_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,30 +84,16 @@ def _ad_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "detail_pages"))
 
 
-def _extract_batch(spark: SparkSession, data_dir: str, layout: Layout, out_dir: str | None) -> DataFrame:
-    """Each run writes a batch of its own, named by its start. No listings means no files."""
-    batch = f"{output_folder(spark, out_dir)}/extracted/batch={datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-    extraction.extract_listings(_ad_pages(spark, data_dir), [layout]).write.parquet(batch, partitionBy="source")
+def _extract_batch(spark: SparkSession, data_dir: str, layout: Layout, out_dir: str | None, key: str) -> DataFrame:
+    """Write one batch. Without a ``key`` it is named after its pages' ids, so a retry replaces it."""
+    if not key:
+        ids = read_table(spark, data_dir, "detail_pages").where(F.col("source") == layout.source)
+        key = "-".join(map(str, ids.agg(F.min("page_id"), F.max("page_id"), F.count("*")).first()))
+    batch = f"{output_folder(spark, out_dir)}/extracted/batch={layout.source}-{quote(key, safe='')}"
+    listings = extraction.extract_listings(_ad_pages(spark, data_dir), [layout])
+    listings.write.parquet(batch, "overwrite", partitionBy="source")
     return read_folders(spark, PAGE_LISTING, batch)
 
 
 def _collect(spark: SparkSession, data_dir: str, out_dir: str | None, walk_pages: Callable) -> DataFrame:
-    """Walk from the latest cursors; the listings and the moved cursors are committed together."""
-    root = f"{output_folder(spark, out_dir)}/collected"
-    log = CommitLog(spark, root)
-    run = log.next_number()
-    if run == 1:
-        cursors = read_table(spark, data_dir, "crawl_cursors")
-    else:
-        cursors = read_folders(spark, TABLES["crawl_cursors"], f"{root}/run-{run - 1:06d}/cursors")
-    pages = (read_table(spark, data_dir, name) for name in ("result_pages", "detail_pages"))
-    walk = materialize(walk_pages(*pages, collection.start_pages(cursors)))
-    folder = f"{root}/run-{run:06d}"
-    taken = collection.taken_listings(walk).select(*LISTING, F.col("source").alias("portal"))
-    concurrently(
-        spark,
-        partial(write_csv, taken, f"{folder}/listings", "portal"),
-        partial(collection.moved_cursors(cursors, walk).write.parquet, f"{folder}/cursors", "overwrite"),
-    )
-    log.commit(run, Extent.FULL)
-    return walk
+    return Collector(spark, f"{output_folder(spark, out_dir)}/collected").collect(data_dir, walk_pages)

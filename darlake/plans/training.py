@@ -4,24 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darlake.models import regressors, selection
-from darlake.models.forest_store import TREES_PER_RUN, ForestStore
-from darlake.operators.evaluation import regression_metrics
-from darlake.operators.features import MODEL_FEATURES
+from darlake.models.forest_store import DEPTH, TREES_PER_RUN, ForestStore
+from darlake.models.preparation import Preparation
+from darlake.operators.evaluation import regression_metrics, residual_summary, with_residuals
+from darlake.operators.features import FeatureState
 from darlake.operators.joins import lookup_join
 from darlake.operators.ordering import with_position
 from darlake.plans.inputs import clean_rows, engineered_rows, output_folder, prepared_sets, train_in_full
 from darlake.plans.preparation import holdout_features
-from darlake.schema import ddl
 from darlake.session import materialize, spread, stage
-from darlake.sources.reports import write_report
 from darlake.sources.tables import read_table
 
-_RESULTS = {
-    "best_model": "string",
-    "features": "array<string>",
-    "results": f"array<struct<{ddl(selection.LEADERBOARD)}>>",
-}
-
 
 def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit ordinary least squares on the train set and estimate every prepared listing."""
@@ -64,7 +57,7 @@ def holdout_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     Here the split is by url. Rows beyond the fences are reported apart, where ``kept`` is false.
     """
     rows = stage(holdout_features(spark, data_dir))
-    model = regressors.fit_forest(rows.where(F.col("kept") & (F.col("split") == "train")), trees=TREES_PER_RUN)
+    model = regressors.fit_forest(rows.where(F.col("kept") & (F.col("split") == "train")), TREES_PER_RUN, DEPTH)
     return regression_metrics(model.predict(spread(rows)), ["split", "kept"], actual="prix")
 
 
@@ -72,16 +65,29 @@ def model_leaderboard(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, models: selection.Models = selection.MODELS
 ) -> DataFrame:
     """Train and cross-validate five models, rank them, and save the best beside a JSON report."""
-    root = output_folder(spark, out_dir)
-    ranking, fitted = selection.leaderboard(prepared_sets(spark, data_dir, root), models)
-    results = [row.asDict() for row in ranking.orderBy("rank_no").collect()]
-    best = results[0]["modele"]
-    fitted[best].save(spark, f"{root}/leaderboard/{best}")
-    report = {"best_model": best, "features": MODEL_FEATURES, "results": results}
-    write_report(spark, report, _RESULTS, f"{root}/leaderboard/report")
+    ranking, _ = _rank_and_save(spark, data_dir, output_folder(spark, out_dir), models, selection.FOLDS)
     return ranking
 
 
+def score_with_best_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, models: selection.Models = selection.MODELS
+) -> DataFrame:
+    """Price every clean listing with the reloaded winner of the five models, and show its errors on the test set.
+
+    The histogram of the test residuals is written beside the model, as ``residuals``.
+    """
+    root = output_folder(spark, out_dir)
+    _, sets = _rank_and_save(spark, data_dir, root, models, folds=None)
+    name, estimator = selection.load_winner(spark, f"{root}/leaderboard")
+    estimates = estimator.score(clean_rows(spark, data_dir)).select("ingest_seq", "url", "prix", "prix_predit")
+    placed = estimates.join(sets.rows.select("ingest_seq", "split"), "ingest_seq", "left")
+    winner = F.lit(name).alias("modele")
+    scored = materialize(placed.select("ingest_seq", "url", winner, "split", "prix", "prix_predit"))
+    tested = F.col("split") == "test"
+    stage(residual_summary(scored.where(tested), "modele"), f"{root}/leaderboard/residuals")
+    return with_residuals(scored, tested)
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features that drive price in the better of the two tree models."""
     return selection.feature_importance(prepared_sets(spark, data_dir))
@@ -122,6 +128,15 @@ def score_new_listings(spark: SparkSession, data_dir: str, out_dir: str | None =
     return scored.select("ingest_seq", "url", "prix", "known_city", "prix_predit")
 
 
+def _rank_and_save(
+    spark: SparkSession, data_dir: str, root: str, models: selection.Models, folds: int | None
+) -> tuple[DataFrame, Preparation]:
+    sets = prepared_sets(spark, data_dir, root)
+    ranking, fitted = selection.leaderboard(sets, models, folds)
+    selection.save_winner(ranking, fitted, FeatureState.load(spark, f"{root}/features/state"), f"{root}/leaderboard")
+    return ranking, sets
+
+
 def _fit_and_predict(spark: SparkSession, data_dir: str, fit: selection.Fit) -> DataFrame:
     sets = prepared_sets(spark, data_dir)
     return fit(sets.train).predict(spread(sets.rows)).select("ingest_seq", "split", "prix", "prix_predit")

@@ -5,11 +5,14 @@ follow only marked steps, so they never see half a step, and a retry reuses the
 There is one writer per log at a time.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import StrEnum
 
 from pyspark.sql import SparkSession
 
+from darlake.errors import MissingInputError
 from darlake.sources import storage
 
 
@@ -30,37 +33,67 @@ class Commit:
     key: str
 
 
-class CommitLog:
-    """The markers under ``root/_commits``."""
+@dataclass(frozen=True)
+class History:
+    """The steps that were complete when the log was read, in order."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self._spark = spark
-        self._folder = f"{root}/_commits"
+    commits: tuple[Commit, ...]
 
     def next_number(self) -> int:
         """The number of the step to write next, from 1."""
-        return max((commit.number for commit in self._commits()), default=0) + 1
+        return self.commits[-1].number + 1 if self.commits else 1
 
     def number_of(self, key: str) -> int | None:
         """The step already committed under an idempotency key, which makes a replay a no-op."""
-        return next((commit.number for commit in self._commits() if key and commit.key == key), None)
+        return next((commit.number for commit in reversed(self.commits) if key and commit.key == key), None)
 
-    def live(self, up_to: int | None = None) -> list[int]:
+    def live(self) -> list[int]:
         """The steps that make up the state: the latest full one and the changes after it."""
         steps: list[int] = []
-        for commit in self._commits():
-            if up_to is not None and commit.number > up_to:
-                break
-            if commit.extent is Extent.FULL:
-                steps = [commit.number]
-            elif commit.extent is Extent.CHANGES:
+        for commit in reversed(self.commits):
+            if commit.extent is not Extent.NOTHING:
                 steps.append(commit.number)
-        return steps
+            if commit.extent is Extent.FULL:
+                break
+        return steps[::-1]
+
+
+class CommitLog:
+    """The markers under ``root/_commits``."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._spark = spark
+        self._folder = f"{root}/_commits"
+
+    def read(self) -> History:
+        """List the markers, once."""
+        names = (name.split("_", 2) for name in storage.list_names(self._spark, self._folder))
+        return History(tuple(Commit(int(number), Extent(extent), key) for number, extent, key in names))
 
     def commit(self, number: int, extent: Extent, key: str = "") -> None:
         """Mark a step as complete."""
         storage.create_marker(self._spark, f"{self._folder}/{number:010d}_{extent}_{key}")
 
-    def _commits(self) -> list[Commit]:
-        names = (name.split("_", 2) for name in storage.list_names(self._spark, self._folder))
-        return [Commit(int(number), Extent(extent), key) for number, extent, key in names]
+
+class Editions:
+    """Successive versions of a folder of tables. Readers see one whole version, never a mix."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._root = root
+        self._log = CommitLog(spark, root)
+
+    def current(self) -> str:
+        """The folder of the latest complete edition."""
+        if not (complete := self._log.read().live()):
+            raise MissingInputError(f"Nothing has been published in {self._root}.")
+        return self._folder(complete[-1])
+
+    @contextmanager
+    def publishing(self) -> Iterator[str]:
+        """A folder to fill. It becomes current if the block ends without an error."""
+        number = self._log.read().next_number()
+        yield self._folder(number)
+        self._log.commit(number, Extent.FULL)
+
+    def _folder(self, number: int) -> str:
+        return f"{self._root}/edition-{number:06d}"

@@ -1,26 +1,50 @@
 """Clean snapshots: a Parquet table with one partition per batch."""
 
+from collections.abc import Sequence
+from datetime import datetime
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darlake.errors import MissingInputError
-from darlake.operators.cleaning import snapshot_order
-from darlake.schema import CLEAN_LISTING
+from darlake.operators.cleaning import clean_listings, snapshot_order
+from darlake.schema import CLEAN_LISTING, RAW_LISTING
+from darlake.session import local_frame, materialize
 from darlake.sources import storage
 from darlake.sources.tables import read_folders, replacing_partitions
 
 _PARTITION = "batch_at="
 
 
-def write_snapshots(clean: DataFrame, root: str) -> None:
-    """Write each batch in snapshot order, replacing that batch's snapshot and no other.
+def write_snapshots(raw: DataFrame, clean: DataFrame, root: str) -> None:
+    """Replace the snapshot of every batch in ``raw``, and no other, by its rows in ``clean``, even if none.
 
-    The sort ends in the unique ``ingest_seq``, so a large batch or city spreads over many tasks.
+    Pass ``clean`` materialised. The sort ends in the unique ``ingest_seq``, so a large batch or city
+    spreads over many tasks.
     """
     ordered = clean.select(*CLEAN_LISTING).orderBy("batch_at", *snapshot_order(), "ingest_seq")
     replacing_partitions(ordered, "batch_at").parquet(root)
+    emptied = _batches(raw).join(_batches(clean), "batch_at", "left_anti")
+    nothing = local_frame(raw.sparkSession, [], CLEAN_LISTING).drop("batch_at")
+    for (batch,) in emptied.collect():
+        nothing.write.parquet(_partition(root, batch), "overwrite")
+
+
+def refresh_snapshots(raw: DataFrame, root: str) -> None:
+    """Clean and write only the batches whose snapshot is missing or was made from other raw rows.
+
+    A snapshot's folder holds a marker named after the checksum of its raw rows, which goes with the
+    folder whenever anything replaces it.
+    """
+    spark = raw.sparkSession
+    checksums = raw.dropna(subset="batch_at").groupBy("batch_at").agg(F.sum(_row_hash().cast("decimal(38,0)")))
+    markers = {batch: f"{_partition(root, batch)}/_from_{checksum}" for batch, checksum in checksums.collect()}
+    if stale := [batch for batch, marker in markers.items() if not storage.exists(spark, marker)]:
+        changed = raw.where(_in_batches(stale))
+        write_snapshots(changed, materialize(clean_listings(changed)), root)
+        for batch in stale:
+            storage.create_marker(spark, markers[batch])
 
 
 def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -28,10 +52,34 @@ def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return read_folders(spark, CLEAN_LISTING, root)
 
 
-def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The clean listings of the newest batch; no other partition is read."""
-    batches = [name for name in storage.list_names(spark, root) if name.startswith(_PARTITION)]
+def latest_snapshot(spark: SparkSession, root: str, preferred: datetime | None = None) -> DataFrame:
+    """The clean listings of the ``preferred`` batch if it is there, else of the newest. No other is read."""
+    names = (name for name in storage.list_names(spark, root) if name.startswith(_PARTITION) and name[-1].isdigit())
+    batches = [datetime.fromisoformat(unquote(name.removeprefix(_PARTITION))) for name in names]
     if not batches:
         raise MissingInputError(f"There is no clean snapshot in {root}.")
-    newest = F.lit(unquote(batches[-1].removeprefix(_PARTITION))).cast("timestamp_ntz")
-    return read_snapshots(spark, root).where(F.col("batch_at") == newest)
+    chosen = preferred if preferred in batches else max(batches)
+    return read_folders(spark, CLEAN_LISTING, _partition(root, chosen)).withColumn("batch_at", _literal(chosen))
+
+
+def _batches(listings: DataFrame) -> DataFrame:
+    return listings.select("batch_at").dropna().distinct()
+
+
+def _row_hash() -> Column:
+    """Spark's hash skips nulls, so their places are hashed too."""
+    return F.xxhash64(*RAW_LISTING, *map(F.isnull, RAW_LISTING))
+
+
+def _literal(batch: datetime) -> Column:
+    return F.lit(batch.isoformat()).cast("timestamp_ntz")
+
+
+def _in_batches(batches: Sequence[datetime]) -> Column:
+    return F.col("batch_at").isin(*map(_literal, batches))
+
+
+def _partition(root: str, batch: datetime) -> str:
+    """The folder that Spark gives a batch: colons are escaped, and a fraction has no trailing zeros."""
+    time = batch.isoformat(" ", "microseconds").rstrip("0").rstrip(".")
+    return f"{root}/{_PARTITION}{time.replace(':', '%3A')}"

@@ -14,7 +14,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    if not len(paths):
+        return []
+    # As the one text "{path,path}", the names cross from the JVM in one call instead of three each.
+    listed = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    return sorted(f",{listed}".split(f",{paths[0].toString().rpartition('/')[0]}/")[1:])
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

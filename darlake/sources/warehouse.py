@@ -1,22 +1,27 @@
 """The star schema on plain Parquet, which cannot update rows in place.
 
-Rewriting the fact table for every batch would cost as much as the table. So a load normally writes
-only its new facts, new members and price updates, and readers join the updates in. Every so often a
-load writes the merged tables in full instead, which keeps that join small. Superseded loads are
-never deleted here, so running readers are safe; expire them with the storage's lifecycle rules.
+Rewriting the fact table for every batch would cost as much as the table. So a load writes
+only its new facts, new members and price updates, and readers join the updates in. It reads no facts
+either: counts and highest ids are kept with each step, and urls are looked up in a narrow index that
+is sorted by their hash. ``compact``, a job of its own, folds the changes into the blocks of ids that
+they touch. Superseded files are never deleted here, so running readers are safe.
 """
 
+import threading
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from darlake.functions.predicates import PUSHED_VALUES, among
 from darlake.operators.star import (
     ARRIVAL_ORDER,
     DIMENSIONS,
+    FACT_KEYS,
     FACT_UPDATE,
     LOADED_FACT,
+    SIGHTING_KEY,
     Dimension,
     Dimensions,
     Star,
@@ -24,15 +29,26 @@ from darlake.operators.star import (
     plan_changes,
 )
 from darlake.schema import TABLES, Schema
-from darlake.session import concurrently
+from darlake.session import concurrently, stage
+from darlake.sources import storage
 from darlake.sources.commits import CommitLog, Extent
+from darlake.sources.reports import read_report, write_report
 from darlake.sources.tables import read_folders, read_table
 
-# One full rewrite a day at a load every 15 minutes.
-LOADS_PER_REWRITE = 96
+IDS_PER_BLOCK = 10_000_000
 
 _FACTS = "fact_annonces"
 _UPDATES = "fact_updates"
+_URLS = "fact_urls"
+_MANIFESTS = "manifests"
+
+_URL_ENTRY: Schema = {"url_hash": "bigint", "url": "string", "id": "bigint"}
+# The state after a step: the number of facts, their highest ids, and the folders of facts and of urls.
+# ``ids_before`` and ``facts_before`` are the highest id and the count that the step started from.
+_MANIFEST: Schema = {
+    **dict.fromkeys(("facts", *FACT_KEYS, "facts_before", "ids_before"), "bigint"),
+    **dict.fromkeys(("blocks", "url_folders"), "array<string>"),
+}
 
 
 def warehouse_path(folder: str) -> str:
@@ -48,7 +64,8 @@ def read_star(spark: SparkSession, data_dir: str, dimensions: Sequence[Dimension
     if _holds_warehouse(spark, data_dir):
         loaded = Warehouse(spark, warehouse_path(data_dir)).read()
         return Star(loaded.facts, {dimension: loaded.dimensions[dimension] for dimension in dimensions})
-    facts = read_table(spark, data_dir, _FACTS).withColumn("updated_seq", F.lit(None).cast("bigint"))
+    unknown = {name: F.lit(None).cast(kind) for name, kind in SIGHTING_KEY.items()}
+    facts = read_table(spark, data_dir, _FACTS).withColumns(unknown)
     return Star(facts, read_dimensions(spark, data_dir, dimensions))
 
 
@@ -71,27 +88,19 @@ class Warehouse:
     """The star tables under ``root``. The first load creates them, from ``initial`` or from nothing."""
 
     def __init__(
-        self, spark: SparkSession, root: str, initial: Star | None = None, loads_per_rewrite: int = LOADS_PER_REWRITE
+        self, spark: SparkSession, root: str, initial: Star | None = None, ids_per_block: int = IDS_PER_BLOCK
     ) -> None:
         self._spark = spark
         self._root = root
         self._initial = initial
-        self._loads_per_rewrite = loads_per_rewrite
+        self._block = F.zeroifnull(F.floor(F.col("id") / ids_per_block)).alias("block")
         self._log = CommitLog(spark, root)
+        self._writing = threading.Lock()
 
-    def read(self, up_to: int | None = None) -> Star:
-        """The star after the latest complete load, or after load number ``up_to``."""
-        loads = self._log.live(up_to)
-        if not loads and self._initial is not None:
-            return self._initial
-
-        def table(name: str, schema: Schema) -> DataFrame:
-            return read_folders(self._spark, schema, *(self._folder(name, load) for load in loads))
-
-        facts = table(_FACTS, LOADED_FACT)
-        if len(loads) > 1:
-            facts = apply_updates(facts, table(_UPDATES, FACT_UPDATE))
-        return Star(facts, {dimension: table(dimension.table, TABLES[dimension.table]) for dimension in DIMENSIONS})
+    def read(self) -> Star:
+        """The star after the latest complete step."""
+        steps = self._log.read().live()
+        return self._star(steps, self._manifest(steps[-1])["blocks"] if steps else [])
 
     def load(self, listings: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, key: str = "") -> int:
         """Upsert listings by url and return the load's number.
@@ -99,26 +108,126 @@ class Warehouse:
         A new url is inserted; a known one gets only its price, surface and update time replaced.
         The load becomes visible at once or not at all, and repeating a ``key`` does nothing.
         """
-        if (number := self._log.number_of(key)) is not None:
+        with self._writing:
+            history = self._log.read()
+            if (number := history.number_of(key)) is not None:
+                return number
+            number, steps = history.next_number(), history.live()
+            manifest = self._append(number, steps, listings, order) if steps else self._create(number, listings, order)
+            self._commit(number, manifest, Extent.CHANGES if steps else Extent.FULL, key)
             return number
-        number, star = self._log.next_number(), self.read()
-        changes = plan_changes(star, listings, order)
-        if 0 < len(self._log.live()) < self._loads_per_rewrite:
-            extent, dimensions = Extent.CHANGES, changes.members
-            tables = {_FACTS: changes.facts, _UPDATES: changes.updates}
-        else:
-            merged = star.merged(changes)
-            extent, dimensions, tables = Extent.FULL, merged.dimensions, {_FACTS: merged.facts}
-        tables |= {dimension.table: members for dimension, members in dimensions.items()}
-        writes = (partial(rows.write.parquet, self._folder(name, number), "overwrite") for name, rows in tables.items())
+
+    def insertions(self, load: int) -> tuple[int, DataFrame]:
+        """How many facts there were before a load, and the facts that it inserted."""
+        manifest = self._manifest(load)
+        written = self._table(LOADED_FACT, [_folder(_FACTS, load)])
+        return manifest["facts_before"], written.where(F.col("id") > manifest["ids_before"])
+
+    def compact(self) -> None:
+        """Fold the loads since the last compaction into their blocks, leaving all other blocks as they are."""
+        with self._writing:
+            history = self._log.read()
+            number, steps = history.next_number(), history.live()
+            if len(steps) < 2:
+                return
+            manifest, loads = self._manifest(steps[-1]), steps[1:]
+            ids = self._table({"id": "bigint"}, [_folder(name, load) for name in (_FACTS, _UPDATES) for load in loads])
+            touched = tuple(f"/block={block}" for (block,) in ids.select(self._block).distinct().collect())
+            star = self._star(steps, [block for block in manifest["blocks"] if block.endswith(touched)])
+            untouched = [block for block in manifest["blocks"] if not block.endswith(touched)]
+            urls = self._write_urls(self._table(_URL_ENTRY, manifest["url_folders"][-len(loads) :]), number)
+            manifest["blocks"] = untouched + self._write_blocks(star, number)
+            manifest["url_folders"][-len(loads) :] = [urls]
+            self._commit(number, manifest, Extent.FULL)
+
+    def _create(self, number: int, listings: DataFrame, order: Sequence[str]) -> dict:
+        star = self._star([], [])
+        before = _totals(star.facts)
+        changes = plan_changes(star.dimensions, star.facts.select("url", "id"), before, listings, order)
+        blocks = self._write_blocks(star.merged(changes), number)
+        facts = self._table(LOADED_FACT, blocks)
+        urls, after = concurrently(self._spark, partial(self._write_urls, facts, number), partial(_totals, facts))
+        return after | _starting_from(before) | {"blocks": blocks, "url_folders": [urls]}
+
+    def _append(self, number: int, steps: list[int], listings: DataFrame, order: Sequence[str]) -> dict:
+        before = self._manifest(steps[-1])
+        known = _entries_near(self._table(_URL_ENTRY, before["url_folders"]), listings)
+        changes = plan_changes(self._dimensions(steps), known, before, listings, order)
+        facts, *_ = concurrently(
+            self._spark,
+            partial(stage, changes.facts, self._path(_FACTS, number)),
+            partial(stage, changes.updates, self._path(_UPDATES, number)),
+            partial(self._write_dimensions, changes.members, number),
+        )
+        urls, added = concurrently(self._spark, partial(self._write_urls, facts, number), partial(_totals, facts))
+        after = {"facts": before["facts"] + added["facts"], **{key: max(before[key], added[key]) for key in FACT_KEYS}}
+        return before | after | _starting_from(before) | {"url_folders": [*before["url_folders"], urls]}
+
+    def _star(self, steps: list[int], blocks: list[str]) -> Star:
+        """These blocks, with the changes of the loads that follow the first step."""
+        if not steps and self._initial is not None:
+            return self._initial
+        loads = steps[1:]
+        facts = self._table(LOADED_FACT, blocks + [_folder(_FACTS, load) for load in loads])
+        if loads:
+            facts = apply_updates(facts, self._table(FACT_UPDATE, [_folder(_UPDATES, load) for load in loads]))
+        return Star(facts, self._dimensions(steps))
+
+    def _dimensions(self, steps: list[int]) -> Dimensions:
+        return {one: self._table(TABLES[one.table], [_folder(one.table, step) for step in steps]) for one in DIMENSIONS}
+
+    def _write_blocks(self, star: Star, step: int) -> list[str]:
+        path = self._path(_FACTS, step)
+        concurrently(
+            self._spark,
+            partial(star.facts.select("*", self._block).write.parquet, path, "overwrite", partitionBy="block"),
+            partial(self._write_dimensions, star.dimensions, step),
+        )
+        names = storage.list_names(self._spark, path)
+        return [f"{_folder(_FACTS, step)}/{name}" for name in names if name.startswith("block=")]
+
+    def _write_dimensions(self, dimensions: Dimensions, step: int) -> None:
+        writes = (partial(stage, members, self._path(one.table, step)) for one, members in dimensions.items())
         concurrently(self._spark, *writes)
-        self._log.commit(number, extent, key)
-        return number
 
-    def _folder(self, table: str, load: int) -> str:
-        return f"{self._root}/{table}/load-{load:06d}"
+    def _write_urls(self, facts: DataFrame, step: int) -> str:
+        stage(facts.select(F.xxhash64("url").alias("url_hash"), "url", "id").sort("url_hash"), self._path(_URLS, step))
+        return _folder(_URLS, step)
+
+    def _commit(self, step: int, manifest: dict, extent: Extent, key: str = "") -> None:
+        write_report(self._spark, manifest, _MANIFEST, self._path(_MANIFESTS, step))
+        self._log.commit(step, extent, key)
+
+    def _manifest(self, step: int) -> dict:
+        return read_report(self._spark, self._path(_MANIFESTS, step), _MANIFEST)
+
+    def _table(self, schema: Schema, folders: list[str]) -> DataFrame:
+        return read_folders(self._spark, schema, *(f"{self._root}/{folder}" for folder in folders))
+
+    def _path(self, table: str, step: int) -> str:
+        return f"{self._root}/{_folder(table, step)}"
+
+
+def _folder(table: str, step: int) -> str:
+    return f"{table}/load-{step:06d}"
+
+
+def _totals(facts: DataFrame) -> dict[str, int]:
+    highest = (F.zeroifnull(F.max(key)).alias(key) for key in FACT_KEYS)
+    return facts.agg(F.count("*").alias("facts"), *highest).first().asDict()
+
+
+def _starting_from(totals: dict) -> dict[str, int]:
+    return {"facts_before": totals["facts"], "ids_before": totals["id"]}
+
+
+def _entries_near(index: DataFrame, listings: DataFrame) -> DataFrame:
+    """(url, id) of at least the listings' urls. For a few, only index pages that may hold them are read."""
+    hashes = [value for (value,) in listings.select(F.xxhash64("url")).take(PUSHED_VALUES + 1)]
+    near = index.where(among(F.col("url_hash"), hashes)) if len(hashes) <= PUSHED_VALUES else index
+    return near.select("url", "id")
 
 
 def _holds_warehouse(spark: SparkSession, folder: str) -> bool:
     """Whether a load has completed there. What a failed first load left behind does not count."""
-    return bool(CommitLog(spark, warehouse_path(folder)).live())
+    return bool(CommitLog(spark, warehouse_path(folder)).read().live())

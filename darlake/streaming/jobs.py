@@ -51,11 +51,15 @@ def retrain_forest(spark: SparkSession, feed: Feed, store: ForestStore) -> Strea
 
 
 def score_listings(spark: SparkSession, feed: Feed, estimator: PriceEstimator, table: str) -> StreamingQuery:
-    """Append an estimated price for every arriving raw listing to a Parquet table."""
-    listings = null_gaps(feed.read(spark, "raw_listings")).withColumns(
-        {"type_bien": canonical_type(F.col("type_bien")), "prix_m2": rounded_unit_price()}
-    )
-    return feed.writer(estimator.score(listings).select(*SCORE)).start(table, "parquet")
+    """Add an estimated price for every arriving raw listing to a Parquet table, a partition per round."""
+
+    def score(rows: DataFrame, key: str) -> None:
+        listings = null_gaps(rows).withColumns(
+            {"type_bien": canonical_type(F.col("type_bien")), "prix_m2": rounded_unit_price()}
+        )
+        estimator.score(listings).select(*SCORE).write.parquet(f"{table}/round={key}", "overwrite")
+
+    return feed.each_round(feed.read(spark, "raw_listings"), score)
 
 
 def count_daily_volume(spark: SparkSession, feed: Feed, volume: DailyVolume) -> StreamingQuery:

@@ -63,7 +63,7 @@ class ProductionJob:
             self._spark,
             partial(self._load, deliveries, clean, key),
             partial(self.forest.train, engineer_features(clean), incremental=True, key=key),
-            partial(write_snapshots, clean, f"{self._root}/snapshots"),
+            partial(write_snapshots, raw, clean, f"{self._root}/snapshots"),
             partial(write_daily_reports, batch_stats(clean), f"{self._root}/daily_stats"),
         )
 
@@ -81,9 +81,7 @@ class ProductionJob:
 
     def _load(self, deliveries: DataFrame, clean: DataFrame, key: str) -> None:
         """Upsert the clean listings and log what each batch did to the warehouse."""
-        load = self.warehouse.load(clean, key=key)
-        facts_before, last_id = self.warehouse.read(load - 1).facts.agg(F.count("*"), F.max("id")).first()
-        new_facts = self.warehouse.read(load).facts.where(F.col("id") > (last_id or 0))
+        facts_before, new_facts = self.warehouse.insertions(self.warehouse.load(clean, key=key))
         inserts = new_facts.groupBy(F.col("created_at").alias("batch_at")).agg(F.count("*").alias("inserted"))
         cleaned = clean.groupBy("batch_at").agg(F.count("*").alias("clean_rows"), F.count_distinct("url").alias("urls"))
         batches = deliveries.join(cleaned, "batch_at", "left").join(inserts, "batch_at", "left").fillna(0)

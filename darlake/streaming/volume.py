@@ -31,9 +31,10 @@ class DailyVolume:
 
     def add(self, raw: DataFrame, key: str = "") -> None:
         """Add the rows not counted yet to the written totals. Repeating a ``key`` does nothing."""
-        if self._log.number_of(key) is not None:
+        history = self._log.read()
+        if history.number_of(key) is not None:
             return
-        number, rounds = self._log.next_number(), self._log.live()
+        number, rounds = history.next_number(), history.live()
         lowest, highest = raw.agg(F.min("ingest_seq"), F.max("ingest_seq")).first()
         counted = self._read("counted", _COUNTED, rounds).where(F.col("ingest_seq").between(lowest, highest))
         uncounted = null_gaps(raw.select(*_COUNTED)).distinct().join(counted, "ingest_seq", "left_anti")
@@ -50,7 +51,7 @@ class DailyVolume:
     def totals(self) -> DataFrame:
         """The listings and their mean price per day and portal, after the latest complete round."""
         mean_price = round_half_up(F.try_divide("prix_total", "avec_prix"))
-        sums = self._read("totals", _TOTALS, self._log.live()[-1:])
+        sums = self._read("totals", _TOTALS, self._log.read().live()[-1:])
         return sums.select(*_DAY, "nb_annonces", mean_price.alias("prix_moyen"))
 
     def _read(self, table: str, schema: Schema, rounds: list[int]) -> DataFrame:

@@ -10,7 +10,7 @@ from darlake.operators.cleaning import CleaningRules, clean_listings, union_sour
 from darlake.operators.profiles import batch_stats
 from darlake.operators.quality import validate_batches
 from darlake.sources.reports import write_daily_reports
-from darlake.sources.snapshots import latest_snapshot, read_snapshots, write_snapshots
+from darlake.sources.snapshots import latest_snapshot, read_snapshots, refresh_snapshots, write_snapshots
 from tests.support import BATCH_2, BATCH_3, assert_same_rows, column, executed_plan, listing, records, sql_rows, table
 
 
@@ -18,6 +18,10 @@ def clean(spark, *rows, **options):
     return clean_listings(table(spark, "raw_listings", rows), **options)
 
 
+def combine(spark, root, *rows):
+    write_snapshots(table(spark, "raw_listings", rows), clean(spark, *rows), root)
+
+
 def test_an_implausible_first_copy_takes_a_good_later_one_with_it(spark):
     rows = [listing(1, titre="T", source="portal_b"), listing(2, titre="T", prix=20_000.0)]
     assert clean(spark, *rows).isEmpty()
@@ -73,7 +77,7 @@ def test_a_source_without_a_surface_column_loses_its_rows(spark):
 
 def test_snapshots_are_ordered_and_replaced_batch_by_batch(spark, tmp_path, as_on_a_cluster):
     root = str(tmp_path)
-    write_snapshots(clean(spark, listing(1), listing(2, batch_at=BATCH_2)), root)
+    combine(spark, root, listing(1), listing(2, batch_at=BATCH_2))
     rerun = [
         listing(3, source="portal_b", ville="Agadir"),
         listing(4, prix=None),
@@ -81,7 +85,7 @@ def test_snapshots_are_ordered_and_replaced_batch_by_batch(spark, tmp_path, as_o
         listing(6, prix=60_000.0),
         listing(7, ville="Fès"),
     ]
-    write_snapshots(clean(spark, *rerun), root)
+    combine(spark, root, *rerun)
     assert column(read_snapshots(spark, root), "ingest_seq") == [2, 3, 4, 5, 6, 7]
     assert column(latest_snapshot(spark, root), "ingest_seq") == [2]
     files = f"read_parquet('{root}/*/*.parquet', filename = true, file_row_number = true, hive_partitioning = false)"
@@ -89,6 +93,26 @@ def test_snapshots_are_ordered_and_replaced_batch_by_batch(spark, tmp_path, as_o
     assert [seq for (seq,) in stored] == [7, 6, 5, 4, 3, 2]
 
 
+def test_a_batch_rerun_without_survivors_leaves_no_old_rows(spark, tmp_path):
+    root, batch = str(tmp_path), BATCH_2.replace(microsecond=120_000)
+    combine(spark, root, listing(1), listing(2, batch_at=batch), listing(3, batch_at=BATCH_3))
+    combine(spark, root, listing(2, batch_at=batch, prix=5.0), listing(3, batch_at=BATCH_3, prix=5.0))
+    assert column(read_snapshots(spark, root), "ingest_seq") == [1]
+    assert latest_snapshot(spark, root).isEmpty()
+
+
+def test_refreshing_rewrites_only_the_batches_that_changed(spark, tmp_path):
+    def files_after(*rows):
+        refresh_snapshots(table(spark, "raw_listings", rows), str(tmp_path))
+        return sorted(tmp_path.glob("*/*.parquet"))
+
+    older, newer = files_after(listing(1), listing(2, batch_at=BATCH_2))
+    assert files_after(listing(1), listing(2, batch_at=BATCH_2)) == [older, newer]
+    same, rewritten = files_after(listing(1), listing(2, batch_at=BATCH_2, prix=1e6))
+    assert same == older and rewritten != newer
+    assert column(latest_snapshot(spark, str(tmp_path)), "prix") == [1e6]
+
+
 def test_a_missing_snapshot_is_a_clear_error(spark, tmp_path):
     with pytest.raises(MissingInputError, match="no clean snapshot"):
         latest_snapshot(spark, str(tmp_path / "nothing"))

@@ -8,7 +8,9 @@ from darlake.cli import JOBS, main
 from darlake.plans import dashboard_sql
 from darlake.plans.inputs_sql import STORED
 from darlake.session import scratch_folder, shared_folder
-from tests.support import assert_matches_sql
+from darlake.sources.csv_files import newest_files
+from darlake.sources.tables import read_table
+from tests.support import assert_matches_sql, column, executed_plan, listing, table
 
 
 def test_every_job_is_listed_with_what_it_does(capsys):
@@ -31,11 +33,34 @@ def test_the_warehouse_can_be_queried_in_sql(spark, tiny_dir, tmp_path):
 def test_imported_csv_files_feed_the_file_jobs(spark, tmp_path, capsys):
     (tmp_path / "raw" / "portal_b").mkdir(parents=True)
     (tmp_path / "raw" / "portal_b" / "batch.csv").write_text("titre,ville,surface_m2\nRiad,Essaouira,120\n")
-    main(["import-csv", "--files", f"{tmp_path}/raw", "--data", f"{tmp_path}/tables"])
+    for _ in range(2):
+        main(["import-csv", "--files", f"{tmp_path}/raw", "--data", f"{tmp_path}/tables"])
+    files = read_table(spark, f"{tmp_path}/tables", "landing_files")
+    assert files.count() == 1 and "EqualTo(file_path," in executed_plan(newest_files(files))
     main(["run", "combine_latest_files", "--data", f"{tmp_path}/tables", "--out", f"{tmp_path}/out"])
     assert "Essaouira" in capsys.readouterr().out
 
 
+def test_watching_training_scoring_loading_and_compacting(spark, tmp_path, capsys):
+    homes = [listing(seq, surface_m2=50.0 + seq, prix=1e4 * (50 + seq)) for seq in range(30)]
+    table(spark, "raw_listings", homes).write.parquet(f"{tmp_path}/landing/first")
+    out = ["--out", f"{tmp_path}/lake"]
+    main(["load", *out])
+    main(["watch", "--landing", f"{tmp_path}/landing", "--once", "--depth", "1", *out])
+    main(["train", "--depth", "2", "--result", f"{tmp_path}/runs", *out])
+    main(["score", "--result", f"{tmp_path}/scores", *out])
+    main(["load", "--batch", "2001-01-01", *out])
+    main(["compact", *out])
+
+    assert column(spark.read.parquet(f"{tmp_path}/runs"), "n_trees", order="run_id") == [100, 100]
+    scores = spark.read.parquet(f"{tmp_path}/scores").collect()
+    assert len(scores) == 30 and all(abs(row.prix_predit / row.prix - 1) < 0.2 for row in scores)
+    assert capsys.readouterr().out.splitlines() == [
+        "Loaded 0 listings; the warehouse holds 0 facts.",
+        "Loaded 30 listings; the warehouse holds 30 facts.",
+    ]
+
+
 @pytest.mark.parametrize(
     ("command", "message"),
     [(["train", "--out"], "no clean snapshot"), (["run", "price_bands", "--data"], "fact_annonces.parquet does not")],

@@ -6,14 +6,17 @@ from datetime import datetime
 import pytest
 
 from darlake.operators import collection
-from darlake.plans import pages
+from darlake.plans import backfills, backfills_sql, pages
 from darlake.schema import LISTING
 from darlake.session import local_frame
 from darlake.sources.csv_files import read_csv
+from darlake.sources.tables import read_table
+from darlake.streaming.collector import Collector
 from tests.brute_force import collection_rounds
-from tests.support import assert_same_rows, stored_records, table, write_tables
+from tests.support import assert_same_rows, executed_plan, sql_rows, stored_records, table, write_tables
 
 SITE = "https://www.portal-a.example"
+STAR_TABLES = ("fact_annonces", "dim_localisation", "dim_type_bien", "dim_source")
 SAVED_STARTS = {"portal_a": 2, "portal_b": 1}
 
 
@@ -79,6 +82,44 @@ def test_a_round_crosses_any_number_of_barren_pages_and_stops_at_a_gap(spark, tm
     assert_same_rows(pages.collect_batch(spark, folder).collect(), listings_of_round(rounds, 0))
 
 
+def test_the_ids_of_the_wanted_pages_reach_the_scan(spark, data_dir):
+    wanted = collection.pages_with_ids(read_table(spark, data_dir, "detail_pages"), [3, 5])
+    assert "PushedFilters: [In(page_id, [3,5])]" in executed_plan(wanted)
+
+
+def test_collected_rounds_reach_the_warehouse_once_however_runs_are_cut(spark, tiny_dir, tmp_path):
+    star = {name: stored_records(tiny_dir, name) for name in STAR_TABLES}
+    results, details = (stored_records(tiny_dir, name) for name in ("result_pages", "detail_pages"))
+    first = max((row for row in results if row["page_num"] == 1), key=lambda row: len(row["html"] or ""))
+    source = first["source"]
+    # The same result page nine times makes several rounds, and the later ones only update.
+    results = [first | {"fetch_id": page, "page_num": page} for page in range(1, 10)]
+    stored = {"result_pages": results, "detail_pages": details, "crawl_cursors": [{"source": source}]}
+    rounds = collection_rounds(source, 1, results, details)
+    raw = [
+        ad | {"ingest_seq": seq, "batch_at": datetime(2024, 7, number)}
+        for number, one in enumerate(rounds, start=1)
+        for seq, ad in enumerate(one["taken"])
+    ]
+    folder, out = write_tables(spark, tmp_path / "in", raw_listings=raw, **stored, **star), str(tmp_path / "out")
+
+    def run(**options):
+        return sorted(backfills.collect_to_warehouse(spark, folder, out, epochs=1, depth=2, **options).collect())
+
+    after_one = run(one_round=True)
+    Collector(spark, f"{out}/collected").collect(folder, collection.walk_to_end)
+    report = run()
+    assert len(report) > 2 and report[:1] == after_one and run() == report
+    assert [row[source.replace("portal", "next_page")] for row in report] == [one["next_page"] for one in rounds]
+    assert [row[3:10] for row in report] == [row[1:] for row in sorted(sql_rows(folder, backfills_sql.SCHEDULED_RUN))]
+
+
+def test_a_round_that_takes_no_listing_is_still_reported(spark, tmp_path):
+    folder = portal(spark, tmp_path, {1: 0})
+    write_tables(spark, tmp_path, **dict.fromkeys(STAR_TABLES, []))
+    assert backfills.collect_to_warehouse(spark, folder).collect() == [(1, 2, None, 0, 0, 2, 0, 0, 0, 0, None, None)]
+
+
 def test_nothing_is_collected_when_the_cursor_points_at_a_missing_page(spark, tmp_path):
     assert pages.collect_until_end(spark, portal(spark, tmp_path, {1: 3, 3: 3}, '{"last_page": 2}')).isEmpty()
 

@@ -8,7 +8,7 @@ import pytest
 
 from darlake.errors import MissingInputError
 from darlake.models import regressors, selection
-from darlake.models.forest_store import ForestStore
+from darlake.models.forest_store import RUNS_PER_PASS, ForestStore, SavedForest
 from darlake.models.preparation import Preparation
 from darlake.models.regressors import PriceModel
 from darlake.operators.features import MODEL_FEATURES
@@ -102,6 +102,52 @@ def test_a_forest_does_not_depend_on_the_layout_of_its_input(sets):
     assert estimates(sets.train) == estimates(sets.train.repartition(5))
 
 
+def test_a_forest_does_not_depend_on_the_number_of_cores(spark, sets, monkeypatch):
+    def estimates(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        return column(QUICK_TREES["forest"](sets.train).predict(sets.test), "prix_predit")
+
+    monkeypatch.setattr(regressors, "_ROWS_PER_TASK", 1000)
+    assert estimates(1) == estimates(64)
+
+
+def test_a_forest_learns_the_price_of_many_identical_listings(spark):
+    schema = {"ingest_seq": "bigint", "prix": "double", **dict.fromkeys(MODEL_FEATURES, "double")}
+    surfaces = [60.0, 90.0, 120.0, 150.0] * 500
+    blank = dict.fromkeys(MODEL_FEATURES, 0.0)
+    rows = [blank | {"ingest_seq": seq, "surface_m2": size, "prix": 1e4 * size} for seq, size in enumerate(surfaces)]
+    homes = local_frame(spark, rows, schema)
+    assert column(regressors.fit_forest(homes, trees=10).predict(homes), "prix_predit") == [row["prix"] for row in rows]
+
+
+def test_a_forest_of_twenty_runs_votes_in_full_with_few_runs_loaded(spark, sets, tmp_path, monkeypatch):
+    folders, estimates = [f"{tmp_path}/{run}" for run in range(3)], []
+    for seed, folder in enumerate(folders):
+        model = regressors.fit_forest(sets.train, trees=10, depth=2, seed=seed)
+        model.save(spark, folder)
+        estimates.append(column(model.predict(sets.test), "prix_predit"))
+    loaded, load = [], PriceModel.load
+    monkeypatch.setattr(PriceModel, "load", lambda session, *runs: loaded.append(len(runs)) or load(session, *runs))
+    scored = SavedForest((folders * 7)[:20]).predict(sets.test)
+    assert column(scored, "prix_predit") == pytest.approx(np.average(estimates, axis=0, weights=[7, 7, 6]))
+    assert (max(loaded), sum(loaded)) == (RUNS_PER_PASS, 20)
+
+
+def test_the_reloaded_winner_scores_as_it_was_fitted_and_shows_its_errors(spark, data_dir, matrix, tmp_path):
+    models = {"ridge": regressors.fit_ridge, "stumps": partial(regressors.fit_forest, trees=10, depth=1)}
+    scored = indexed(training.score_with_best_model(spark, data_dir, str(tmp_path), models))
+    assert list(scored.index) == column(clean_rows(spark, data_dir), "ingest_seq") and set(scored.modele) == {"ridge"}
+    exact = linear_estimates(matrix[matrix.split == "train"], matrix, penalty=1.0)
+    assert scored.prix_predit.notna().all() and np.abs(scored.prix_predit[matrix.index] - exact).max() < 1
+
+    test = scored[scored.split == "test"]
+    residuals = test.prix - test.prix_predit
+    assert test.erreur.equals(residuals.round()) and scored.bin_no.count() == (matrix.split == "test").sum()
+    assert (*set(test.residual_mean), *set(test.residual_std)) == pytest.approx((residuals.mean(), residuals.std()))
+    written = column(spark.read.parquet(f"{tmp_path}/leaderboard/residuals"), "nb_values", order="bin_no")
+    assert written == list(np.histogram(residuals, 15)[0]) == list(np.bincount(test.bin_no.astype(int))[1:])
+
+
 def test_each_fold_is_predicted_by_the_other_four(estimates_of, matrix):
     result, train = estimates_of(training.cross_validate), matrix[matrix.split == "train"]
     assert result.index.equals(train.index)

@@ -11,6 +11,7 @@ from darlake.operators import distributions, evaluation, market
 from darlake.plans import dashboard, dashboard_sql, exploration, exploration_sql, listings, preparation, tracking
 from darlake.plans.inputs_sql import RAW, STORED
 from darlake.session import local_frame
+from darlake.sources.commits import Editions
 from darlake.sources.database import embedded_database
 from tests.support import (
     assert_matches_sql,
@@ -141,8 +142,11 @@ def test_publishing_again_replaces_each_dataset(spark, tiny_dir, tmp_path):
     dashboard.publish_dashboard(spark, tiny_dir, str(tmp_path))
     sizes = dashboard.publish_dashboard(spark, tiny_dir, str(tmp_path)).collect()
     assert len(sizes) == 10
+    editions = Editions(spark, f"{tmp_path}/dashboard")
+    with pytest.raises(OSError), editions.publishing():
+        raise OSError("stopped halfway")
     for name, rows, columns in sizes:
-        published = spark.read.parquet(f"{tmp_path}/dashboard/{name}.parquet")
+        published = spark.read.parquet(f"{editions.current()}/{name}.parquet")
         assert_matches_sql(published, tiny_dir, getattr(dashboard_sql, name.upper()))
         assert (rows, columns) == (spark.table(name).count(), len(published.columns))
 

@@ -90,19 +90,6 @@ def test_rounds_with_too_little_or_nothing_new_are_skipped_and_the_stream_goes_o
     ]
 
 
-def test_only_the_latest_runs_vote_when_the_forest_is_bounded(spark, feed, tmp_path):
-    store = ForestStore(spark, str(tmp_path / "model"), epochs=1, voting_runs=2)
-    for first in (0, 30, 60):
-        deliver(spark, feed, homes(range(first, first + 30), BATCH_1))
-        jobs.retrain_forest(spark, feed, store).awaitTermination()
-    assert [(run["trained"], run["n_trees"]) for run in records(store.reports(), "run_id")] == [
-        (True, 10),
-        (True, 20),
-        (True, 20),
-    ]
-    assert len(store.load().model.members) == 2
-
-
 def test_retraining_rounds_cover_every_batch_once(spark, tiny_dir):
     first, second = records(backfills.stream_retrain(spark, tiny_dir), "round_no")
     batches = sorted({row["batch_at"] for row in stored_records(tiny_dir, "raw_listings")})

@@ -39,21 +39,23 @@ def contents(warehouse):
     return records(warehouse.read().listings(), "url")
 
 
-@pytest.mark.parametrize("loads_per_rewrite", [1, 10])
-def test_a_known_url_gets_only_its_price_surface_and_time_replaced(spark, tmp_path, loads_per_rewrite):
-    warehouse = Warehouse(spark, str(tmp_path), loads_per_rewrite=loads_per_rewrite)
+@pytest.mark.parametrize("compacted", [True, False])
+def test_a_known_url_gets_only_its_price_surface_and_time_replaced(spark, tmp_path, compacted):
+    warehouse = Warehouse(spark, str(tmp_path))
     load(spark, warehouse, listing(2, url="a", prix=2e5), listing(1, url="a", parking=None), listing(3, url="b"))
     first, untouched = contents(warehouse)
     assert (first["titre"], first["parking"], first["prix"], first["created_at"]) == ("Annonce 1", 0, 200_000, BATCH_1)
 
     load(spark, warehouse, listing(4, url="a", batch_at=BATCH_2, prix=None, surface_m2=91.255, ville="Fès"))
+    if compacted:
+        warehouse.compact()
     changed = {"prix": None, "surface_m2": Decimal("91.26"), "updated_at": BATCH_2, "updated_seq": 4}
     assert contents(warehouse) == [first | changed, untouched]
     assert column(warehouse.read().dimensions[LOCATION], "ville", order="id_loc") == ["Rabat", "Fès"]
 
 
 def test_repeats_late_copies_and_empty_batches_change_nothing(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path), loads_per_rewrite=2)
+    warehouse = Warehouse(spark, str(tmp_path))
     old, new = listing(1, url="a"), listing(2, url="a", batch_at=BATCH_3, prix=1e6)
     assert load(spark, warehouse, old, new, key="round-0") == 1
     expected = contents(warehouse)
@@ -61,6 +63,38 @@ def test_repeats_late_copies_and_empty_batches_change_nothing(spark, tmp_path):
     for rows in ([old], [old, new], []):
         load(spark, warehouse, *rows)
         assert contents(warehouse) == expected
+    warehouse.compact()
+    assert contents(warehouse) == expected
+
+
+def test_a_batch_loaded_in_parts_ends_with_the_price_of_its_last_source(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    first, last = listing(9, url="a", prix=1e5), listing(2, url="a", source="portal_b", prix=2e5)
+    for rows in ([first], [first, last], [first]):
+        load(spark, warehouse, *rows)
+    assert [row["prix"] for row in contents(warehouse)] == [200_000]
+
+
+def test_a_small_load_reads_no_facts_and_lists_the_log_once(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path))
+    load(spark, warehouse, listing(1), listing(2))
+    for path in tmp_path.glob("fact_annonces/**/*.parquet"):
+        path.write_text("Corrupted for the test: any read of the facts now fails.")
+    listings_of_log, read = [], CommitLog.read
+    monkeypatch.setattr(CommitLog, "read", lambda log: listings_of_log.append(log) or read(log))
+    facts_before, inserted = warehouse.insertions(load(spark, warehouse, listing(2), listing(3)))
+    assert (facts_before, column(inserted, "titre", order="id"), len(listings_of_log)) == (2, ["Annonce 3"], 1)
+
+
+def test_compaction_rewrites_only_the_touched_blocks(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), ids_per_block=2)
+    load(spark, warehouse, *map(listing, range(1, 7)))
+    load(spark, warehouse, listing(4, batch_at=BATCH_2, prix=1e6))
+    warehouse.compact()
+    assert len(list(tmp_path.glob("fact_annonces/load-000001/block=*"))) == 4
+    assert len(list(tmp_path.glob("fact_annonces/load-000003/block=*"))) == 1
+    load(spark, warehouse, listing(1, batch_at=BATCH_3, prix=2e6))
+    assert [row["prix"] for row in contents(warehouse)] == [2e6, 9e5, 9e5, 1e6, 9e5, 9e5]
 
 
 def test_a_load_that_stops_before_its_commit_is_invisible_and_can_be_retried(spark, tmp_path, monkeypatch):
