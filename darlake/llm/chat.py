@@ -93,7 +93,8 @@ def expand_conversations(
     long = conversations.where(F.size("ends") > _EXAMPLES_PER_LOT).withColumn("first", firsts)
     lots = short.union(long.repartition("conv_id", "first"))
 
-    examples = lots.select("*", F.posexplode(F.slice("ends", F.col("first") + 1, _EXAMPLES_PER_LOT)).alias("nth", "end"))
+    own_ends = F.slice("ends", F.col("first") + 1, _EXAMPLES_PER_LOT)
+    examples = lots.select("*", F.posexplode(own_ends).alias("nth", "end"))
     number, final_turn = F.col("first") + F.col("nth"), F.col("rendered")[F.col("end")]
     reply_header = template.opening + ASSISTANT + template.separator
     reply_length = F.length(final_turn) - len(reply_header + template.closing)

@@ -47,9 +47,7 @@ class SearchRules:
     seed: int = 0
 
 
-def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int, rules: SearchRules = SearchRules()
-) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, rules: SearchRules = SearchRules()) -> DataFrame:
     """For each query, its ``k`` nearest vectors found: query_id, rank (from 1), vec_id and score.
 
     Both inputs have (vec_id, embedding). The score is the exact inner product in double precision, ties
@@ -123,7 +121,8 @@ class _Router:
 
     def calibrate(self, trials: np.ndarray, true_leaves: list[list[int]], recall: float, n_queries: int) -> None:
         """Widen the visits until the trial queries reach the recall by two standard errors."""
-        turns = [np.argsort(list(self._tree.best_bins(query)))[true] for query, true in zip(trials, true_leaves) if true]
+        walks = (list(self._tree.best_bins(query)) for query in trials)
+        turns = [np.argsort(walk)[leaves] for walk, leaves in zip(walks, true_leaves) if leaves]
         while turns and self.visits < self._tree.leaves:
             reached = np.array([np.mean(turn < self.visits) for turn in turns])
             if reached.mean() - 2 * reached.std() / np.sqrt(len(turns)) >= recall:
@@ -211,9 +210,9 @@ class _Shelf:
             exact += query_component[askers] * component[rows]
         order = np.lexsort((self._ids[rows], -exact, askers))
         order = order[ranges(0, np.diff(run_bounds(askers))) < k]
-        askers, rows = askers[order], rows[order]
+        askers, rows, exact = askers[order], rows[order], exact[order]
         return pa.record_batch(
-            {"query_id": query_ids[askers], "vec_id": self._ids[rows], "leaf": self._leaves[rows], "score": exact[order]}
+            {"query_id": query_ids[askers], "vec_id": self._ids[rows], "leaf": self._leaves[rows], "score": exact}
         )
 
 

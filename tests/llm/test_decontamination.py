@@ -61,7 +61,7 @@ def test_the_search_finds_every_occurrence(unit, cuts):
     data = np.frombuffer(text, np.uint8)
     found = [pair for batch in PatternSet(data, starts, ends).search(data) for pair in zip(*batch)]
     patterns = list(enumerate(text[start:end] for start, end in zip(starts, ends)))
-    assert sorted(found) == [(at, n) for at in range(len(text)) for n, wanted in patterns if text.startswith(wanted, at)]
+    assert sorted(found) == [(at, n) for at in range(len(text)) for n, part in patterns if text.startswith(part, at)]
 
 
 @pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 300])

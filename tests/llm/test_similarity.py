@@ -23,7 +23,9 @@ def word_shingles(text):
 
 
 def are_copies(one, other):
-    return (word_shingles(one) & word_shingles(other)).total() / (word_shingles(one) | word_shingles(other)).total() >= 0.8
+    one, other = word_shingles(one), word_shingles(other)
+    shared = sum(min(one[shingle], other[shingle]) for shingle in one.keys() & other.keys())
+    return shared / (one.total() + other.total() - shared) >= 0.8
 
 
 @cache
