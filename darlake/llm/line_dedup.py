@@ -1,6 +1,8 @@
 """Removes lines that repeat, exactly or nearly, anywhere in a corpus: menus, footers, notices."""
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from darlake.llm.batches import text_bytes
 from darlake.llm.corpus import digest, keyed
 from darlake.llm.similarity import Measure, similar_texts
 
-_EMPTY = np.iinfo(np.uint64).max
+_EMPTY = np.uint64(2**64 - 1)
 
 
 @dataclass(frozen=True)
@@ -52,17 +54,16 @@ def dedup_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     """``docs`` with the texts that ``dedup_lines`` leaves, less the rows that it leaves nothing of."""
     untouched = F.size("removed_lines") == 0
-    left = _with_kept_lines(docs, rules).where(F.col("firsts").isNotNull() | _is_blank(F.col("row.text")))
+    left = _with_kept_lines(docs, rules).where(F.col("firsts").isNotNull() | untouched)
     text = F.when(untouched, F.col("row.text")).otherwise(F.col("text"))
     return left.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def _content(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\r\n"))
-
-
-def _is_blank(text: Column) -> Column:
-    return text.isNull() | (_content(text) == "")
+    """A line without the blanks around it. Only ``trim`` is cheap: ``btrim`` walks the whole line."""
+    trimmed = F.trim(line)
+    padded = reduce(or_, (trimmed.startswith(blank) | trimmed.endswith(blank) for blank in "\t\r"))
+    return F.when(padded, F.btrim(line, F.lit(" \t\r"))).otherwise(trimmed)
 
 
 def _with_kept_lines(docs: DataFrame, rules: LineRules) -> DataFrame:
@@ -80,7 +81,7 @@ def _with_kept_lines(docs: DataFrame, rules: LineRules) -> DataFrame:
     winners = components.agg(F.min("place").alias("place")).select("place.*")
     firsts = winners.groupBy(F.struct("doc_id", "variant").alias("key")).agg(F.collect_list("line").alias("firsts"))
 
-    blanks = F.array_compact(F.transform("lines", lambda line, number: F.when(_is_blank(line), number)))
+    blanks = F.array_compact(F.transform("lines", lambda line, number: F.when(_content(line) == "", number)))
     return (
         rows.join(firsts, "key", "left")
         .withColumn("lines", split)
@@ -110,7 +111,6 @@ class _LineHasher:
     def sign(self, lines: pa.Array) -> np.ndarray:
         """A signature per line."""
         hashes, bounds = self.shingle(lines)
-        hashes = mix(hashes)
         cells = ((hashes >> 32) * self._size >> 32).view(np.int64)
         cells += np.repeat(np.arange(len(lines)) * self._size, np.diff(bounds))
         minima = np.full(len(lines) * self._size, _EMPTY)

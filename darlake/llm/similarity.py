@@ -8,14 +8,13 @@ linear time. Whatever is then outside the block's largest class meets all the re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from darlake.llm.arrays import bounds_of, count_distinct, run_bounds
+from darlake.llm.arrays import bounds_of, count_distinct, owners, run_bounds
 from darlake.llm.banding import Signer, candidate_blocks
 from darlake.llm.batches import rebatch, whole_groups
 from darlake.llm.components import find_roots, spanning_links
@@ -30,7 +29,9 @@ _STRAY_TILE_WEIGHT = 4 * _TILE_WEIGHT
 # Beyond this many tiles of strays in a block, counting shingles is cheaper than comparing texts.
 _STRAY_TILES_UNSCREENED = 8
 _MATRIX_CELLS = 1 << 22
-_BATCH_BYTES = 256 << 10
+_BATCH_BYTES = 128 << 10
+# A sort key holds a batch's tile, 39 bits of an element's hash, and the row.
+_TILE_SHIFT, _ROW_BITS = 52, 13
 
 
 @dataclass(frozen=True)
@@ -131,27 +132,33 @@ def _verify(tiled: DataFrame, measure: Measure) -> DataFrame:
 
 
 def _link_tiles(measure: Measure, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Verify a batch of tiles with one sort, by tile, element and text. Most tiles are a single pair."""
     for batch in whole_groups(rebatch(batches, "text", _BATCH_BYTES), "tile"):
-        rows, elements, _ = count_distinct(*measure.shingle(batch["text"]))
-        sizes = np.bincount(rows)
-        bounds = bounds_of(sizes).tolist()
-        tagged = elements << 16 | rows.view(np.uint64)
-        pairs = []
-        for start, stop in pairwise(run_bounds(batch["tile"].to_numpy()).tolist()):
-            shared = _overlaps(tagged[bounds[start] : bounds[stop]] - start, stop - start)
-            union = sizes[start:stop, None] + sizes[start:stop] - shared
-            pairs.append(np.add(np.nonzero(shared / union >= measure.threshold), start))
+        hashes, bounds = measure.shingle(batch["text"])
+        tiles = run_bounds(batch["tile"].to_numpy())
+        tags = owners(np.diff(tiles)) << _TILE_SHIFT | np.arange(len(batch))
+        keys = (hashes >> (64 - _TILE_SHIFT + _ROW_BITS) << _ROW_BITS).view(np.int64) | np.repeat(tags, np.diff(bounds))
+        keys.sort()
+        keys = keys[run_bounds(keys)[:-1]]
+        rows, extents = keys & (2**_ROW_BITS - 1), np.searchsorted(keys, np.arange(len(tiles)) << _TILE_SHIFT)
+        follows = np.zeros(len(keys) + 1, bool)
+        follows[1:-1] = keys[1:] ^ keys[:-1] < 2**_ROW_BITS
+
+        common = np.diff(bounds_of(follows)[extents])
+        alike = tiles[:-1][(np.diff(tiles) == 2) & (common / (np.diff(extents) - common) >= measure.threshold)]
+        pairs, sizes = [np.array((alike, alike + 1))], np.bincount(rows)
+        for tile in np.flatnonzero(np.diff(tiles) > 2):
+            (first, last), (start, stop) = tiles[tile : tile + 2], extents[tile : tile + 2]
+            shared = _overlaps(rows[start:stop] - first, follows[start : stop + 1], last - first)
+            union = sizes[first:last, None] + sizes[first:last] - shared
+            pairs.append(np.add(np.nonzero(shared / union >= measure.threshold), first))
         yield spanning_links(batch["node"], *np.concatenate(pairs, axis=1))
 
 
-def _overlaps(tagged: np.ndarray, texts: int) -> np.ndarray:
-    """How many elements any two texts share, given each element with its text's number in the low 16 bits."""
-    tagged.sort()
-    elements = tagged >> 16
-    follows = np.zeros(len(tagged) + 1, bool)
-    follows[1:-1] = elements[1:] == elements[:-1]
+def _overlaps(rows: np.ndarray, follows: np.ndarray, texts: int) -> np.ndarray:
+    """How many elements any two texts share. ``follows`` marks the entries that repeat the element before."""
     shared = follows[1:] | follows[:-1]
-    rows, columns = tagged[shared].view(np.int64) & 0xFFFF, np.cumsum(~follows[:-1][shared])
+    rows, columns = rows[shared], np.cumsum(~follows[:-1][shared])
     overlaps, start = np.zeros((texts, texts)), 0
     while start < len(rows):
         stop = columns.searchsorted(columns[start] + _MATRIX_CELLS // texts)
