@@ -68,9 +68,9 @@ def with_residuals(scored: DataFrame, tested: Column) -> DataFrame:
     return scored.withColumns({name: F.when(tested, value) for name, value in added.items()})
 
 
-def residual_summary(scored: DataFrame, by: str) -> DataFrame:
+def residual_summary(scored: DataFrame, by: str, actual: str = "prix_reel") -> DataFrame:
     """A histogram of each group's residuals, with their mean (the bias) and sample deviation."""
-    series = scored.select(by, residual().alias("value"), F.lit(RESIDUAL_BINS).alias("bins"))
+    series = scored.select(by, residual(actual).alias("value"), F.lit(RESIDUAL_BINS).alias("bins"))
     return histogram(series, [by]).withColumnsRenamed({"series_mean": "residual_mean", "series_std": "residual_std"})
 
 

@@ -84,7 +84,7 @@ def score_with_best_model(
     winner = F.lit(name).alias("modele")
     scored = materialize(placed.select("ingest_seq", "url", winner, "split", "prix", "prix_predit"))
     tested = F.col("split") == "test"
-    stage(residual_summary(scored.where(tested), "modele"), f"{root}/leaderboard/residuals")
+    stage(residual_summary(scored.where(tested), "modele", actual="prix"), f"{root}/leaderboard/residuals")
     return with_residuals(scored, tested)
 
 
