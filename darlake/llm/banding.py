@@ -1,6 +1,6 @@
 """The banded join of locality-sensitive hashing: which texts agree on a whole band of their signatures.
 
-Nearly all band keys are unique, so they cross the shuffle packed, at 12 bytes each, and only those
+Nearly all band keys are unique, so they cross the shuffle packed, at 16 bytes each, and only those
 that collide ever become rows.
 """
 
@@ -20,42 +20,59 @@ from darlake.operators.joins import lookup_join
 # Maps texts to a matrix of unsigned integers, with a row per text.
 Signer = Callable[[pa.Array], np.ndarray]
 
+# Two independent hashes, 96 bits in all, stand for a text here.
+NAME = ("handle", "check")
 # A bucket is a slot in its high half and a key in its low half. Entries of one slot share a packet.
-_ENTRY = np.dtype([("key", "<u4"), ("handle", "<i8")])
+_ENTRY = np.dtype([("key", "<u4"), ("check", "<i4"), ("handle", "<i8")])
 _SLOTS_PER_PARTITION = 16
 _ENTRIES_PER_FLUSH = 1 << 20
 _SIGNING_BYTES = 128 << 10
 _CROWD = 8
 
 
+def named(texts: DataFrame) -> DataFrame:
+    """Add the ``NAME`` columns of each ``text``."""
+    return texts.withColumns({"handle": F.xxhash64("text"), "check": F.hash("text")})
+
+
 def candidate_blocks(texts: DataFrame, sign: Signer, bands: int) -> DataFrame:
-    """(handle, blocks) for those of ``texts`` (handle, text) that share a bucket with another text.
+    """``NAME`` and ``blocks`` for those of the ``named`` texts that share a bucket with another text.
 
     Any two texts of a bucket have a block in common. A block is the union of all buckets with the same
     smallest handle, so near copies that meet in twenty bands are still verified once.
     """
     slots = _SLOTS_PER_PARTITION * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packets = texts.mapInArrow(partial(_sign, sign, bands, slots), "route bigint, slot bigint, entries binary")
+    signing = partial(_sign, sign, bands, slots)
+    packets = texts.select(*NAME, "text").mapInArrow(signing, "route bigint, slot bigint, entries binary")
     routed = packets.repartition("route").sortWithinPartitions("route")
-    members = settle(routed.mapInArrow(_collisions, "bucket bigint, handle bigint"))
+    members = settle(routed.mapInArrow(_collisions, "bucket bigint, handle bigint, check int"))
     leaders = settle(members.groupBy("bucket").agg(F.min("handle").alias("block")))
-    placed = lookup_join(members, leaders, ["bucket"]).select("handle", "block").distinct()
-    return placed.groupBy("handle").agg(F.collect_list("block").alias("blocks"))
+    placed = lookup_join(members, leaders, ["bucket"]).select(*NAME, "block").distinct()
+    return placed.groupBy(*NAME).agg(F.collect_list("block").alias("blocks"))
 
 
 def _sign(sign: Signer, bands: int, slots: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    buckets, handles, held = [], [], 0
+    buckets, entries, held = [], [], 0
     for batch in batches:
-        distinct = batch.take(np.unique(batch["handle"].to_numpy(), return_index=True)[1])
+        distinct = batch.take(np.unique(_names(batch), return_index=True)[1])
+        names = _names(distinct)
         for part in by_bytes(distinct["text"], _SIGNING_BYTES):
             buckets.append(_buckets(sign(distinct["text"][part]), bands, slots))
-            handles.append(np.repeat(distinct["handle"][part].to_numpy(), bands))
+            entries.append(np.repeat(names[part], bands))
             held += len(buckets[-1])
             if held >= _ENTRIES_PER_FLUSH:
-                yield from _dispatch(np.concatenate(buckets), np.concatenate(handles), slots)
-                buckets, handles, held = [], [], 0
+                yield from _dispatch(np.concatenate(buckets), np.concatenate(entries), slots)
+                buckets, entries, held = [], [], 0
     if held:
-        yield from _dispatch(np.concatenate(buckets), np.concatenate(handles), slots)
+        yield from _dispatch(np.concatenate(buckets), np.concatenate(entries), slots)
+
+
+def _names(batch: pa.RecordBatch) -> np.ndarray:
+    """Entries without keys, as plain bytes, which NumPy moves faster than records."""
+    entries = np.zeros(len(batch), _ENTRY)
+    for column in NAME:
+        entries[column] = batch[column].to_numpy()
+    return entries.view(f"S{_ENTRY.itemsize}")
 
 
 def _buckets(signatures: np.ndarray, bands: int, slots: int) -> np.ndarray:
@@ -65,25 +82,24 @@ def _buckets(signatures: np.ndarray, bands: int, slots: int) -> np.ndarray:
     return (hashes.ravel() % np.uint64(slots << 32)).view(np.int64)
 
 
-def _dispatch(buckets: np.ndarray, handles: np.ndarray, slots: int) -> Iterator[pa.RecordBatch]:
+def _dispatch(buckets: np.ndarray, names: np.ndarray, slots: int) -> Iterator[pa.RecordBatch]:
     """Route entries to their slots.
 
     A bucket that is crowded already here sends only one entry there, to meet those of other tasks. All
     of its entries take a detour, which differs by sender, and collide with each other at the end of it.
     """
     order = np.argsort(buckets)
-    buckets, handles = buckets[order], handles[order]
+    buckets, names = buckets[order], names.take(order)
+    names.view(_ENTRY)["key"] = buckets
     runs = run_bounds(buckets)
     crowded = np.repeat(np.diff(runs) >= _CROWD, np.diff(runs))
     direct = ~crowded
     direct[runs[:-1]] = True
-    for chosen, detour in ((direct, 0), (crowded, int(handles.min()) % slots)):
-        entries = np.empty(np.count_nonzero(chosen), _ENTRY)
-        entries["key"], entries["handle"] = buckets[chosen], handles[chosen]
+    for chosen, detour in ((direct, 0), (crowded, int(names.view(_ENTRY)["handle"].min()) % slots)):
         entry_slots = buckets[chosen] >> 32
         bounds = run_bounds(entry_slots)
         slot = entry_slots[bounds[:-1]]
-        packed = binary_array(entries.view(np.uint8), bounds * _ENTRY.itemsize)
+        packed = binary_array(names[chosen].view(np.uint8), bounds * _ENTRY.itemsize)
         yield pa.record_batch({"route": (slot + detour) % slots, "slot": slot, "entries": packed})
 
 
@@ -98,5 +114,5 @@ def _collisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = run_bounds(buckets)
         mixed = np.minimum.reduceat(handles, runs[:-1]) != np.maximum.reduceat(handles, runs[:-1])
         shared = np.repeat(mixed, np.diff(runs))
-        found = pa.table({"bucket": buckets[shared], "handle": handles[shared]})
+        found = pa.table({"bucket": buckets[shared], **{column: entries[column][order[shared]] for column in NAME}})
         yield from found.group_by(found.column_names, use_threads=False).aggregate([]).to_batches()

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from darlake.llm.arrays import GOLDEN, bounds_of, mix, shingles
 from darlake.llm.batches import text_bytes
-from darlake.llm.corpus import digest, keyed
-from darlake.llm.similarity import Measure, similar_texts
+from darlake.llm.corpus import keyed
+from darlake.llm.similarity import Measure, distinct_texts, similar_texts
+from darlake.operators.ordering import keep_first
 
+_PLACE = ("doc_id", "variant", "line")
 _EMPTY = np.uint64(2**64 - 1)
 
 
@@ -70,16 +72,17 @@ def _with_kept_lines(docs: DataFrame, rules: LineRules) -> DataFrame:
     rows = keyed(docs)
     split = F.split("text", "\n")
     contents = F.transform(split, _content)
-    lines = rows.select("key", F.posexplode_outer(contents).alias("line", "text")).where(F.col("text") != "")
+    lines = rows.select("key.*", F.posexplode_outer(contents).alias("line", "text")).where(F.col("text") != "")
     hasher = _LineHasher(rules)
-    roots = similar_texts(lines, Measure(hasher.shingle, hasher.sign, rules.bands, rules.threshold))
+    measure = Measure(hasher.shingle, hasher.sign, rules.bands, rules.threshold)
+    distinct = distinct_texts(lines, measure, _PLACE)
 
     # Naming the line that stays, not those that go, keeps every key below unique: no join meets a hot line.
-    place = F.struct("key.doc_id", "key.variant", "line")
-    distinct = lines.groupBy(digest(F.col("text")).alias("node")).agg(F.min(place).alias("place"))
-    components = distinct.join(roots, "node", "left").groupBy(F.coalesce("root", "node"))
-    winners = components.agg(F.min("place").alias("place")).select("place.*")
-    firsts = winners.groupBy(F.struct("doc_id", "variant").alias("key")).agg(F.collect_list("line").alias("firsts"))
+    alike = distinct.where(F.col("node").isNotNull()).join(similar_texts(distinct, measure), "node", "left")
+    leading = keep_first(alike.withColumn("root", F.coalesce("root", "node")), ["root"], _PLACE)
+    winners = distinct.where(F.col("node").isNull()).select(*_PLACE).union(leading.select(*_PLACE))
+    by_document = winners.select(F.struct("doc_id", "variant").alias("key"), "line").repartition("key")
+    firsts = by_document.groupBy("key").agg(F.collect_list("line").alias("firsts"))
 
     blanks = F.array_compact(F.transform("lines", lambda line, number: F.when(_content(line) == "", number)))
     return (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from darlake.llm.arrays import GOLDEN, count_distinct, mix, ranges, shingles
 from darlake.llm.corpus import digest, keyed, settle
 from darlake.llm.dart_minhash import dart_signatures
-from darlake.llm.similarity import Measure, similar_texts
+from darlake.llm.similarity import Measure, distinct_texts, similar_texts
 from darlake.llm.words import Words
 from darlake.operators.joins import lookup_join
 from darlake.operators.ordering import keep_first
@@ -74,6 +74,7 @@ def drop_copies(docs: DataFrame, rules: CopyRules = CopyRules()) -> DataFrame:
 def _members(docs: DataFrame, rules: CopyRules) -> DataFrame:
     """(doc_id, node, root) for each row: the digests of its text and of its class."""
     rows = keyed(docs)
-    roots = similar_texts(rows, Measure(rules.numbered_shingles, rules.sign, rules.bands, rules.threshold))
+    measure = Measure(rules.numbered_shingles, rules.sign, rules.bands, rules.threshold)
+    roots = similar_texts(distinct_texts(rows, measure), measure)
     named = settle(rows.select("doc_id", digest(F.col("text")).alias("node")))
     return settle(lookup_join(named, roots, ["node"], "left").withColumn("root", F.coalesce("root", "node")))

@@ -5,7 +5,7 @@ A block that outgrows a tile is first cut into overlapping tiles, which joins a
 linear time. Whatever is then outside the block's largest class meets all the rest, so no link is lost.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from darlake.llm.arrays import bounds_of, count_distinct, owners, run_bounds
-from darlake.llm.banding import Signer, candidate_blocks
+from darlake.llm.banding import NAME, Signer, candidate_blocks, named
 from darlake.llm.batches import rebatch, whole_groups
 from darlake.llm.components import find_roots, spanning_links
 from darlake.llm.corpus import digest, settle
 from darlake.operators.joins import lookup_join
+from darlake.operators.ordering import keep_first
 
 # A text weighs this much beyond its bytes, which also bounds the number of texts in a tile.
 _TEXT_WEIGHT = 1 << 10
@@ -44,21 +45,26 @@ class Measure:
     threshold: float
 
 
-def similar_texts(texts: DataFrame, measure: Measure) -> DataFrame:
-    """Group a ``text`` column without nulls into the connected components of its similar pairs.
+def distinct_texts(texts: DataFrame, measure: Measure, order: Sequence[str] = ()) -> DataFrame:
+    """One stored row per distinct ``text``, with the ``order`` columns of its first occurrence.
 
-    The result maps ``node`` to ``root``, both ``corpus.digest`` of texts. A text that it does not
-    list is its own root. Exact copies are one node, and are merged before they are shuffled.
+    A text that banding proposes for verification keeps its ``text``, and has ``blocks`` and a ``node``,
+    its ``corpus.digest``; for all others these are null. Exact copies are merged before the shuffle.
     """
-    # A short handle only finds candidates. If two texts share one, both are verified.
-    handled = texts.select(F.xxhash64("text").alias("handle"), "text")
-    blocks = candidate_blocks(handled, measure.sign, measure.bands)
-    distinct = handled.groupBy("handle").agg(F.collect_set("text").alias("texts"))
-    fetched = distinct.join(blocks, "handle").select("blocks", F.explode("texts").alias("text"))
-    weight = F.octet_length("text") + _TEXT_WEIGHT
-    candidates = settle(fetched.withColumns({"node": digest(F.col("text")), "weight": weight}))
-    members = candidates.select(F.explode("blocks").alias("block"), "node", "weight", "text")
+    texts = named(texts.select(*order, "text"))
+    blocks = candidate_blocks(texts, measure.sign, measure.bands)
+    firsts = keep_first(texts, NAME, order or NAME).join(blocks, list(NAME), "left")
+    wanted = {"text": F.col("text"), "node": digest(F.col("text")), "weight": F.octet_length("text") + _TEXT_WEIGHT}
+    proposed = (F.when(F.col("blocks").isNotNull(), value).alias(name) for name, value in wanted.items())
+    return settle(firsts.select(*order, "blocks", *proposed))
 
+
+def similar_texts(distinct: DataFrame, measure: Measure) -> DataFrame:
+    """Group ``distinct_texts`` into the connected components of their similar pairs.
+
+    The result maps ``node`` to ``root``. A text that it does not list is its own root.
+    """
+    members = distinct.select(F.explode("blocks").alias("block"), "node", "weight", "text")
     totals = members.groupBy("block").agg(F.sum("weight").alias("total"))
     large = settle(totals.where(F.col("total") > _TILE_WEIGHT))
     parts = F.coalesce(F.ceil(F.col("total") * 2 / _TILE_WEIGHT), F.lit(1))

@@ -53,7 +53,8 @@ def test_one_huge_bucket_loses_no_link(spark, monkeypatch):
     unlike = [f"{prose(1, 30)} {prose(seed, 40)}" for seed in range(100, 250)]
     texts = unlike + [edited(text, 7, 1) for text in unlike[:25]] + [edited(prose(2, 150), n, 1) for n in range(60)]
     measure = similarity.Measure(CopyRules().numbered_shingles, lambda rows: np.zeros((len(rows), 1), "u8"), 1, 0.8)
-    roots = dict(similarity.similar_texts(documents(spark, enumerate(texts)), measure).collect())
+    distinct = similarity.distinct_texts(documents(spark, enumerate(texts)), measure)
+    roots = dict(similarity.similar_texts(distinct, measure).collect())
     names = {text: md5(text.encode()).digest() for text in texts}
     for text, group in components(texts, are_copies).items():
         assert roots.get(names[text], names[text]) == min(names[member] for member in group)
