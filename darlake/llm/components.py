@@ -22,19 +22,15 @@ def find_roots(links: DataFrame) -> DataFrame:
     """
     while True:
         forest = settle(links.groupBy("node").agg(F.collect_set("parent").alias("parents")))
-        edges = forest.select("node", (F.size("parents") > 1).alias("forked"), F.explode("parents").alias("parent"))
+        edges = forest.select("node", F.explode("parents").alias("parent"))
         above = forest.select(F.col("node").alias("parent"), F.array_min("parents").alias("grandparent"))
-        compressed = settle(
-            lookup_join(edges, above, ["parent"], "left").select(
-                "node",
-                F.coalesce("grandparent", "parent").alias("parent"),
-                (F.col("forked") | F.col("grandparent").isNotNull()).alias("unsettled"),
-            )
+        inner_nodes = edges.select("parent").distinct().join(above, "parent", "left_semi")
+        if forest.where(F.size("parents") > 1).isEmpty() and inner_nodes.isEmpty():
+            return edges.withColumnRenamed("parent", "root")
+        compressed = lookup_join(edges, above, ["parent"], "left").select(
+            F.xxhash64("node").alias("home"), "node", F.coalesce("grandparent", "parent").alias("parent")
         )
-        if compressed.where("unsettled").isEmpty():
-            return compressed.select("node", F.col("parent").alias("root"))
-        by_node = compressed.select(F.xxhash64("node").alias("home"), "node", "parent")
-        links = by_node.repartition("home").sortWithinPartitions("home").mapInArrow(_unite, links.schema)
+        links = compressed.repartition("home").sortWithinPartitions("home").mapInArrow(_unite, links.schema)
 
 
 def spanning_links(nodes: pa.Array, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
