@@ -1,8 +1,8 @@
 """Exact, batched tokenization with public vocabulary files.
 
-Texts are cut at safe boundaries: before a space or line feed that follows a visible character. No token
-crosses such a cut, so a text's tokens are those of its fragments. Most fragments are common words, and a
-task encodes each of them only once.
+Texts are cut at safe boundaries: before a space or line feed that follows a visible character, and before
+a full stop or comma that follows a letter. No token crosses such a cut, so a text's tokens are those of its
+fragments. Most fragments are common words, and a task encodes each of them only once.
 """
 
 import json
@@ -26,7 +26,7 @@ TEXT_BATCH_BYTES = 8 << 20
 _ENCODING_BYTES = 256 << 10
 _REMEMBERED_BYTES = 12 << 20
 _FRAGMENTS_PER_STRING = 128
-_SPACE, _NEWLINE = b" \n"
+_SPACE, _NEWLINE, _FULL_STOP, _COMMA = b" \n.,"
 
 # For every two bytes, whether white space can end with them. SentencePiece reads U+2581 as a space.
 _ENDS_BLANK = np.zeros((256, 256), bool)
@@ -34,7 +34,7 @@ _ENDS_BLANK[:, : _SPACE + 1] = True
 for _blank in ("\u2581", *filter(str.isspace, map(chr, range(0x80, 0x3001)))):
     _ENDS_BLANK[tuple(_blank.encode()[-2:])] = True
 
-_PROBE = "One of the  two\n\nIt's a 12 345.\n é e\u0301 Σ ΑΣ 日本 語, \t tab \r\n( in the end ) \u00a0 x!\n y \n"
+_PROBE = "One, e.g. of the  two.\n\nIt's a 12 345.\n é e\u0301 Σ ΑΣ 日本 語, \t tab \r\n( in the end ) \u00a0 x!\n y \n"
 
 
 @dataclass(frozen=True)
@@ -54,9 +54,14 @@ class Vocabulary:
 
 
 def safe_cuts(data: np.ndarray) -> np.ndarray:
-    """The positions in UTF-8 text of the spaces and line feeds that follow a visible character."""
-    blanks = np.flatnonzero((data[1:] == _SPACE) | (data[1:] == _NEWLINE)) + 1
-    return blanks[~_ENDS_BLANK[data[blanks - 2], data[blanks - 1]]]
+    """The safe boundaries in UTF-8 text."""
+    rest = data[1:]
+    marks = np.flatnonzero((rest == _SPACE) | (rest == _NEWLINE) | (rest == _FULL_STOP) | (rest == _COMMA)) + 1
+    before = data[marks - 1]
+    after_letter = (before >= ord("a")) & (before <= ord("z"))
+    doubtful = np.flatnonzero(~after_letter)
+    unsafe = (data[marks[doubtful]] > _SPACE) | _ENDS_BLANK[data[marks[doubtful] - 2], before[doubtful]]
+    return np.delete(marks, doubtful[unsafe])
 
 
 class Encoder:
@@ -70,7 +75,7 @@ class Encoder:
         self._model = (_JsonModel if vocabulary.is_json else _PieceModel)(vocabulary.content)
         self._forget()
         self._cutting = True
-        probe = pa.array([_PROBE])
+        probe = pa.array([" ".join([_PROBE, *self._model.added_tokens, _PROBE])])
         self._cutting = np.array_equal(self.encode(probe)[0], self._model.encode_texts(probe)[0])
         self._forget()
 
@@ -116,6 +121,7 @@ class _JsonModel:
         self._tokenizer = Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self.added_tokens = [added.content for added in self._tokenizer.get_added_tokens_decoder().values()]
         self._token_bytes = self._measure_tokens() if self._is_plain_byte_level() else None
 
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -160,6 +166,7 @@ class _PieceModel:
     """
 
     prefix = " "
+    added_tokens = ()
 
     def __init__(self, content: bytes) -> None:
         self._processor = SentencePieceProcessor(model_proto=content)

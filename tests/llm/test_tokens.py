@@ -21,7 +21,7 @@ from darlake.llm.tokens import Encoder, Vocabulary
 from tests.llm.corpora import documents, odd_documents, prose
 
 VOCABULARIES = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
-AWKWARD = [*" \n\t\r\x00\x1c\x85\xa0\u2003\u3000\u0301▁Σİ日😀àa1.'", "  ", "\n\n", "'s", "the", "<|endoftext|>", "</s>"]
+AWKWARD = [*" \n\t\r\x00\x1c\x85\xa0\u2003\u3000\u0301▁Σİ日😀àa1.,'", "  ", "\n\n", "'s", "the", "<|endoftext|>", "</s>"]
 
 
 @cache
