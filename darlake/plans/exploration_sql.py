@@ -17,7 +17,8 @@ SELECT count(*) AS total_annonces, count(DISTINCT ville) AS nb_villes, count(DIS
        avg(prix) AS prix_moyen, median(prix) AS prix_median, min(prix) AS prix_min, max(prix) AS prix_max,
        avg(surface_m2) AS surface_moy, median(surface_m2) AS surface_median,
        avg(prix_m2) AS prix_m2_moy, median(prix_m2) AS prix_m2_median,
-       100 * count(prix) / nullif(count(*), 0) AS pct_prix, 100 * count(surface_m2) / nullif(count(*), 0) AS pct_surface
+       100 * count(prix) / nullif(count(*), 0) AS pct_prix,
+       100 * count(surface_m2) / nullif(count(*), 0) AS pct_surface
 FROM clean"""
 
 EXPLORE_MARKET = f"WITH {CLEAN} {_HEADLINE_FIGURES}"
