@@ -1,4 +1,4 @@
-"""The customary notices of common licences, by SPDX identifier. A licence may have several wordings."""
+"""The customary notices and titles of common licences, by SPDX identifier. A licence may have several wordings."""
 
 # A bare reservation of rights. It often stands beside an open licence, which then prevails.
 RESERVED = "LicenseRef-All-Rights-Reserved"
@@ -20,6 +20,31 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
+# The headings of the full texts. They name the version, which the bodies of related licences barely tell apart.
+_TITLES = {
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+    "EPL-1.0": "Eclipse Public License - v 1.0",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "GPL-1.0": "GNU General Public License Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "PSF-2.0": "Python Software Foundation License Version 2",
+    **{
+        f"CC-{code}-4.0": f"Creative Commons {name} 4.0 International Public License"
+        for code, name in _CREATIVE_COMMONS.items()
+    },
+}
+
 _BSD_CONDITIONS = """
     Redistribution and use in source and binary forms, with or without modification, are permitted provided
     that the following conditions are met: Redistributions of source code must retain the above copyright
@@ -33,8 +58,14 @@ _BSD_DISCLAIMER = """
     This software is provided by the copyright holders and contributors "as is" and any express or implied
     warranties, including, but not limited to, the implied warranties of merchantability and fitness for a
     particular purpose are disclaimed."""
+_BSD_LIABILITY = """
+    In no event shall the copyright holder or contributors be liable for any direct, indirect, incidental,
+    special, exemplary, or consequential damages (including, but not limited to, procurement of substitute
+    goods or services; loss of use, data, or profits; or business interruption) however caused and on any
+    theory of liability, whether in contract, strict liability, or tort (including negligence or otherwise)
+    arising in any way out of the use of this software, even if advised of the possibility of such damage."""
 
-TEMPLATES: dict[str, tuple[str, ...]] = {
+_NOTICES = {
     "MIT": (
         "Released under the MIT License.",
         "This project is licensed under the terms of the MIT license.",
@@ -56,8 +87,14 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         conditions of any kind, either express or implied. See the License for the specific language governing
         permissions and limitations under the License.""",
     ),
-    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.", _BSD_CONDITIONS + _BSD_DISCLAIMER),
-    "BSD-3-Clause": ("Licensed under the BSD 3-Clause License.", _BSD_CONDITIONS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER),
+    **{
+        f"BSD-{clauses}-Clause": (
+            f"Licensed under the BSD {clauses}-Clause License.",
+            terms + _BSD_DISCLAIMER + _BSD_LIABILITY,
+            terms + _BSD_DISCLAIMER,
+        )
+        for clauses, terms in ((2, _BSD_CONDITIONS), (3, _BSD_CONDITIONS + _BSD_ENDORSEMENT))
+    },
     "ISC": (
         "Released under the ISC License.",
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
@@ -92,3 +129,7 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     },
     RESERVED: ("All rights reserved.", "Copyright (c) the owner. All rights reserved."),
 }
+
+TEMPLATES: dict[str, tuple[str, ...]] = _NOTICES | {
+    identifier: (title, *_NOTICES.get(identifier, ())) for identifier, title in _TITLES.items()
+}

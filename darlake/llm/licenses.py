@@ -17,8 +17,13 @@ UNRECOGNISED = "NOASSERTION"
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_]\w+)?(?:\.(?:txt|md|rst|lesser))?$"
 # A line with a cue may be a whole notice. One with legal words may be part of a longer one.
 _CUES = "licen[cs]e|copyright|rights reserved|public domain"
-_LEGAL_WORDS = f"{_CUES}|permi[st]|warrant|distribut|software|conditions|purpose|version|provided|copies|modif|endorse"
+_LEGAL_WORDS = (
+    f"{_CUES}|permi[st]|warrant|distribut|software|conditions|purpose|version|provided|copies|modif|endorse"
+    "|creative commons|cc0"
+)
 _SPDX_TAG = r"SPDX-License-Identifier:[ \t]*([\w.+()-]+(?: (?:AND|OR|WITH) [\w.+()-]+)*)"
+# A title is one paragraph, and a short licence up to eight.
+_PARAGRAPHS_PER_NOTICE = (1, 2, 4, 8)
 
 
 def scan_licenses(
@@ -27,10 +32,13 @@ def scan_licenses(
     """For each row of (doc_id, repo, path, text): its ids, ``license``, ``score``, ``origin`` and ``license_path``.
 
     A file's notices are each line that speaks of licences or rights and, as its header, all its lines
-    of legal wording together, wherever in the text they stand. A licence file (LICENSE, COPYING and the
-    like) is also taken whole. Notices are compared with the templates by the cosine of their TF-IDF
-    vectors of words and word pairs. Of those that score ``matches_from`` or more, the one with the most
-    matching wording wins. An SPDX tag outranks them all, and scores 1.
+    of legal wording together, wherever in the text they stand. Notices are compared with the templates
+    by the cosine of their TF-IDF vectors of words and word pairs. Of those that score ``matches_from``
+    or more, the one with the most matching wording wins. An SPDX tag outranks wording, and scores 1.
+
+    A licence file (LICENSE, COPYING and the like) is also taken whole, and in runs of paragraphs. The
+    earliest run that grants a licence prevails, because such a file goes on to cite other licences or
+    to append those of bundled code.
 
     A file with no match inherits from the licence file in its nearest directory that has one; ``origin``
     is own, inherited or none. An unrecognised licence file gives NOASSERTION, and hides those above it.
@@ -40,15 +48,12 @@ def scan_licenses(
     other columns are ignored.
     """
     described = settle(_describe(files))
-    notices = described.select("notice_set", F.explode("notices").alias("text"))
-    matches = _match(notices.select("text").distinct(), templates, matches_from)
-    named = notices.select("notice_set", digest(F.col("text")).alias("notice")).distinct()
-    best = lookup_join(named, settle(matches), ["notice"]).groupBy("notice_set").agg(F.max("match").alias("match"))
+    notices = settle(_notices(described))
+    best = _best_matches(notices, settle(_match(notices.select("text").distinct(), templates, matches_from)))
 
-    tagged = F.when(F.col("tag") != "", _ranked(F.col("tag"), F.lit(1.0), F.lit(float("inf"))))
     unknown = F.when(F.col("governs"), _ranked(F.lit(UNRECOGNISED), F.lit(0.0), F.lit(0.0)))
-    matched = lookup_join(described.drop("notices"), settle(best), ["notice_set"], "left")
-    scanned = settle(matched.withColumn("match", F.coalesce(tagged, "match", unknown)))
+    matched = lookup_join(described.drop("legal", "whole"), settle(best), ["notice_set"], "left")
+    scanned = settle(matched.withColumn("match", F.coalesce("match", unknown)))
 
     resolved = lookup_join(scanned, settle(_inherit(scanned)), ["folder"], "left")
     own, chosen = F.col("match").isNotNull(), F.coalesce("match", "above.match")
@@ -64,29 +69,56 @@ def scan_licenses(
 
 
 def _describe(files: DataFrame) -> DataFrame:
-    """All that later steps need of a file. Texts are read here once, and never shuffled."""
+    """All that later steps need of a file. Files with the same legal wording share a ``notice_set``."""
     text, path = whole_text(), F.coalesce("path", F.lit(""))
     steps = F.filter(F.split(F.regexp_replace(path, r"[^/]*\z", ""), "/"), lambda step: ~step.isin("", "."))
-    legal = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"(?i){_LEGAL_WORDS}"))
     read = files.select(
         "doc_id",
         "repo",
         "path",
         F.struct("repo", steps.alias("steps")).alias("folder"),
         path.rlike(_LICENSE_FILE).alias("governs"),
-        F.when(text.rlike(f"(?i){_CUES}"), legal).otherwise(F.array()).alias("legal"),
+        F.when(text.rlike(f"(?i){_CUES}"), _legal_parts(text, "\n")).otherwise(F.array()).alias("legal"),
         F.when(path.rlike(_LICENSE_FILE), text).alias("whole"),
     )
-    header = F.array_join("legal", "\n")
-    passages = F.array_union(F.filter("legal", lambda line: line.rlike(f"(?i){_CUES}")), F.array(header, "whole"))
+    return read.withColumn("notice_set", digest(F.to_json(F.struct("legal", "whole"))))
+
+
+def _legal_parts(text: Column, separator: str) -> Column:
+    return F.filter(F.split(text, separator), lambda part: part.rlike(f"(?i){_LEGAL_WORDS}"))
+
+
+def _notices(described: DataFrame) -> DataFrame:
+    """(notice_set, place, text). A run's place is that of its first paragraph; other notices come after all runs."""
+    wordings = described.where(F.col("governs") | (F.size("legal") > 0)).select("notice_set", "legal", "whole")
+    paragraphs = _legal_parts(F.coalesce("whole", F.lit("")), r"\n\s*\n")
+
+    def run_of(length: int) -> Column:
+        return F.array_join(F.slice("paragraphs", F.col("place") + 1, length), "\n")
+
+    lines = F.filter("legal", lambda line: line.rlike(f"(?i){_CUES}"))
+    others = F.concat(lines, F.array(F.array_join("legal", "\n"), "whole"))
+    runs = F.array(*map(run_of, _PARAGRAPHS_PER_NOTICE))
+    texts = F.when(F.col("place") < F.size("paragraphs"), runs).otherwise(others)
     return (
-        read.withColumn("notices", F.array_remove(F.array_compact(passages), ""))
-        .withColumn("tag", F.regexp_extract(header, _SPDX_TAG, 1))
-        .withColumn("notice_set", digest(F.to_json("notices")))
-        .drop("legal", "whole")
+        wordings.distinct()
+        .withColumn("paragraphs", paragraphs)
+        .withColumn("place", F.explode_outer(F.sequence(F.lit(0), F.size("paragraphs"))))
+        .select("notice_set", "place", F.explode_outer(F.array_distinct(texts)).alias("text"))
+        .where(F.col("text") != "")
     )
 
 
+def _best_matches(notices: DataFrame, matches: DataFrame) -> DataFrame:
+    """(notice_set, match): a grant before a reservation, then the earliest place, then the better match."""
+    tag = F.regexp_extract("text", _SPDX_TAG, 1)
+    named = notices.select("notice_set", "place", digest(F.col("text")).alias("notice"), tag.alias("tag"))
+    tagged = F.when(F.col("tag") != "", _ranked(F.col("tag"), F.lit(1.0), F.lit(float("inf"))))
+    found = lookup_join(named, matches, ["notice"], "left").withColumn("match", F.coalesce(tagged, "match"))
+    best = F.max(F.struct("match.grants", -F.col("place"), "match"))["match"]
+    return found.where(F.col("match").isNotNull()).groupBy("notice_set").agg(best.alias("match"))
+
+
 def _ranked(license_id: Column, score: Column, evidence: Column) -> Column:
     """A match that sorts above worse ones. Any grant outranks a bare reservation of rights."""
     grants = ~license_id.isin(RESERVED, UNRECOGNISED)

@@ -51,6 +51,28 @@ def test_own_notices_and_nearest_ancestors(spark, as_on_a_cluster):
     assert decided == Counter((*row[:2], *expected) for row, expected in TREE)
 
 
+def test_a_licence_file_is_named_after_its_first_licence_not_those_it_cites_or_bundles(spark):
+    def full_text(*paragraphs):
+        return "\n \n".join((*paragraphs, prose(3, 2000)))
+
+    citation = "You may combine this work with one that is licensed\nunder the GNU Affero General Public License."
+    bundled = f"Bundled code:\n\nSPDX-License-Identifier: Zlib\n\n{TEMPLATES['MIT'][-1]}"
+    terms = [f"{number}. These conditions apply: {prose(number, 40)}" for number in range(8)]
+    bsd = " ".join(TEMPLATES["BSD-3-Clause"][1].split()).replace(": ", ":\n\n").replace(". ", ".\n\n", 3)
+    texts = {
+        "GPL-3.0": full_text("GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007", citation),
+        "GPL-2.0": full_text("GNU GENERAL PUBLIC LICENSE\r\n  Version 2, June 1991\r", citation),
+        "LGPL-2.1": full_text("GNU LESSER GENERAL PUBLIC LICENSE\n  Version 2.1, February 1999", citation),
+        "Apache-2.0": full_text("Apache License\n  Version 2.0, January 2004", *terms, bundled),
+        "CC0-1.0": full_text("Creative Commons Legal Code", "CC0 1.0 Universal", *terms),
+        "BSD-3-Clause": full_text("Copyright Ada Example.\nAll rights reserved.", bsd, *["Copies."] * 3, bundled),
+        "MIT OR Zlib": full_text("Copyright Ada", "SPDX-License-Identifier: MIT OR Zlib", TEMPLATES["MIT"][-1]),
+    }
+    rows = [(1, name, *file) for name, text in texts.items() for file in (("COPYING", text), ("src/a.c", ""))]
+    found = scan_licenses(files(spark, rows)).collect()
+    assert sorted((row.repo, row.license) for row in found) == sorted([(name, name) for name in texts] * 2)
+
+
 def test_the_score_is_the_cosine_worked_out_by_hand(spark):
     templates = {"Red": ["red license"], "Blue": ["blue license"]}
     (row,) = scan_licenses(files(spark, [(1, "r", "f", "red license now")]), templates, matches_from=0.1).collect()
