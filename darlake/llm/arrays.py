@@ -10,6 +10,8 @@ import numpy as np
 # The increment and the multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST, _SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+# By size of hash: the factor that spreads a value, and the shift and multiplier of a doubling pass.
+_ROLLING = {64: (GOLDEN, 29, _FIRST), 32: (np.uint32(0x9E3779B9), 15, np.uint32(0x85EBCA6B))}
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -61,28 +63,29 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
     return np.ndarray((len(data) + 1,), "<u8", padded, strides=(1,))
 
 
-def rolling_hashes(values: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit hash of every ``width`` consecutive values, in about log2(width) passes."""
-    hashes, covered = values.astype(np.uint64), 1
-    hashes *= GOLDEN
+def rolling_hashes(values: np.ndarray, width: int, bits: int = 64) -> np.ndarray:
+    """A hash of 32 or 64 bits for every ``width`` consecutive values, in about log2(width) passes."""
+    spread, shift, multiplier = _ROLLING[bits]
+    hashes, covered = values.astype(spread.dtype), 1
+    hashes *= spread
     while covered < width:
         step = min(covered, width - covered)
-        left = hashes[:-step] >> 29
+        left = hashes[:-step] >> shift
         left ^= hashes[:-step]
-        left *= _FIRST
+        left *= multiplier
         left += hashes[step:]
         hashes, covered = left, covered + step
     return hashes
 
 
-def shingles(values: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def shingles(values: np.ndarray, bounds: np.ndarray, width: int, bits: int = 64) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each sequence's windows, and their bounds. A shorter sequence is one window."""
     lengths = np.diff(bounds)
     missing = np.maximum(width - lengths, 0)
     if missing.any():
         values = np.insert(values, np.repeat(bounds[1:], missing), 0)
         bounds = bounds_of(lengths + missing)
-    hashes = rolling_hashes(values, width)
+    hashes = rolling_hashes(values, width, bits)
     inside = np.ones(len(hashes), bool)
     inside[bounds[1:-1, None] - np.arange(1, width)] = False
     return hashes[inside], bounds - np.arange(len(bounds)) * (width - 1)

@@ -17,7 +17,7 @@ from darlake.llm.similarity import Measure, distinct_texts, similar_texts
 from darlake.operators.ordering import keep_first
 
 _PLACE = ("doc_id", "variant", "line")
-_EMPTY = np.uint64(2**64 - 1)
+_EMPTY = np.uint32(2**32 - 1)
 
 
 @dataclass(frozen=True)
@@ -106,16 +106,16 @@ class _LineHasher:
         draws = mix(np.arange(1, self._size**2 + 1, dtype=np.uint64) * GOLDEN)
         self._lenders = np.argsort(draws.reshape(self._size, self._size), axis=0)
 
-    def shingle(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def shingle(self, lines: pa.Array, bits: int = 64) -> tuple[np.ndarray, np.ndarray]:
         """The hashed character shingles of lines, and their bounds."""
         code_points = np.frombuffer(str(text_bytes(lines)[0], "utf-8").encode("utf-32-le"), np.uint32)
-        return shingles(code_points + 1, bounds_of(pc.utf8_length(lines).to_numpy()), self._width)
+        return shingles(code_points + 1, bounds_of(pc.utf8_length(lines).to_numpy()), self._width, bits)
 
     def sign(self, lines: pa.Array) -> np.ndarray:
-        """A signature per line."""
-        hashes, bounds = self.shingle(lines)
-        cells = ((hashes >> 32) * self._size >> 32).view(np.int64)
-        cells += np.repeat(np.arange(len(lines)) * self._size, np.diff(bounds))
+        """A signature per line. It only proposes pairs, so narrower hashes than those of verification will do."""
+        hashes, bounds = self.shingle(lines, bits=32)
+        cells = np.repeat(np.arange(len(lines)) * self._size, np.diff(bounds))
+        cells += (hashes >> 16) * self._size >> 16
         minima = np.full(len(lines) * self._size, _EMPTY)
         np.minimum.at(minima, cells, hashes)
 
