@@ -12,7 +12,7 @@ from darlake.functions.numbers import nan_to_null, round_half_up
 from darlake.functions.predicates import has
 from darlake.operators.aggregates import aggregate_with_medians, aggregate_with_total
 from darlake.operators.ordering import rank_report, with_position
-from darlake.operators.quantiles import QUARTILES
+from darlake.operators.quantiles import QUARTILES, column_medians
 from darlake.schema import FLAGS
 
 # Each price band and the price at which it ends, exclusive.
@@ -31,19 +31,33 @@ _PRICE_FIGURES = ("prix_moyen", "prix_median", "prix_min", "prix_max")
 
 def market_summary(listings: DataFrame) -> DataFrame:
     """The whole market in one row, over listings with a price above 0."""
-    summary = _with_median_price(
-        listings.where(F.col("prix") > 0),
-        [],
-        total_annonces=F.count("*"),
-        nb_villes=F.count_distinct("ville"),
-        nb_sources=F.count_distinct("source"),
-        **_price_range(),
-        surface_moy_m2=_mean_surface(),
-        prix_moy_par_m2=_mean_unit_price(),
-        derniere_maj=F.max("date_scraping"),
+    priced = _as_doubles(listings.where(F.col("prix") > 0)).withColumn("prix_m2", F.try_divide("prix", "surface_m2"))
+    averaged = ("prix", "surface_m2", "prix_m2")
+    # Each distinct count repeats its input, so they are taken over these few rows, not over the listings.
+    segments = priced.groupBy("ville", "source").agg(
+        *(F.sum(name).alias(f"sum_{name}") for name in averaged),
+        *(F.count(name).alias(f"nb_{name}") for name in averaged),
+        F.min("prix").alias("prix_min"),
+        F.max("prix").alias("prix_max"),
+        F.max("date_scraping").alias("date_scraping"),
+    )
+
+    def mean(name: str, places: int = 0) -> Column:
+        return round_half_up(F.try_divide(F.sum(f"sum_{name}"), F.sum(f"nb_{name}")), places)
+
+    median = F.lit(column_medians(priced, ["prix"]).get("prix")).cast("double")
+    return segments.agg(
+        F.zeroifnull(F.sum("nb_prix")).alias("total_annonces"),
+        F.count_distinct("ville").alias("nb_villes"),
+        F.count_distinct("source").alias("nb_sources"),
+        mean("prix").alias("prix_moyen"),
+        round_half_up(median).alias("prix_median"),
+        F.round(F.min("prix_min")).alias("prix_min"),
+        F.round(F.max("prix_max")).alias("prix_max"),
+        mean("surface_m2", 1).alias("surface_moy_m2"),
+        mean("prix_m2").alias("prix_moy_par_m2"),
+        F.max("date_scraping").alias("derniere_maj"),
     )
-    counts = ("total_annonces", "nb_villes", "nb_sources")
-    return summary.select(*counts, *_PRICE_FIGURES, "surface_moy_m2", "prix_moy_par_m2", "derniere_maj")
 
 
 def price_by_city(listings: DataFrame) -> DataFrame:
