@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from darlake.errors import MissingInputError
 from darlake.operators.cleaning import clean_listings, snapshot_order
 from darlake.schema import CLEAN_LISTING, RAW_LISTING
-from darlake.session import local_frame, materialize
+from darlake.session import concurrently, local_frame, materialize
 from darlake.sources import storage
 from darlake.sources.tables import read_folders, replacing_partitions
 
@@ -23,12 +24,12 @@ def write_snapshots(raw: DataFrame, clean: DataFrame, root: str) -> None:
     Pass ``clean`` materialised. The sort ends in the unique ``ingest_seq``, so a large batch or city
     spreads over many tasks.
     """
+    spark = raw.sparkSession
     ordered = clean.select(*CLEAN_LISTING).orderBy("batch_at", *snapshot_order(), "ingest_seq")
-    replacing_partitions(ordered, "batch_at").parquet(root)
-    emptied = _batches(raw).join(_batches(clean), "batch_at", "left_anti")
-    nothing = local_frame(raw.sparkSession, [], CLEAN_LISTING).drop("batch_at")
-    for (batch,) in emptied.collect():
-        nothing.write.parquet(_partition(root, batch), "overwrite")
+    write = partial(replacing_partitions(ordered, "batch_at").parquet, root)
+    _, delivered, surviving = concurrently(spark, write, partial(_batches, raw), partial(_batches, clean))
+    for batch in delivered - surviving:
+        local_frame(spark, [], CLEAN_LISTING).drop("batch_at").write.parquet(_partition(root, batch), "overwrite")
 
 
 def refresh_snapshots(raw: DataFrame, root: str) -> None:
@@ -62,8 +63,8 @@ def latest_snapshot(spark: SparkSession, root: str, preferred: datetime | None =
     return read_folders(spark, CLEAN_LISTING, _partition(root, chosen)).withColumn("batch_at", _literal(chosen))
 
 
-def _batches(listings: DataFrame) -> DataFrame:
-    return listings.select("batch_at").dropna().distinct()
+def _batches(listings: DataFrame) -> set[datetime]:
+    return {batch for (batch,) in listings.select("batch_at").dropna().distinct().collect()}
 
 
 def _row_hash() -> Column:
