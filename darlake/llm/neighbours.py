@@ -2,7 +2,7 @@
 
 Every vector is filed under a leaf of a k-means tree. The leaves, laid end to end, are cut into *shelves*
 of equal size, which is also what splits a hot leaf. A query walks the tree and is sent once to each
-shelf that holds leaves it wants.
+shelf that holds leaves it wants. Ties between copies of a vector are broken once, not for every query.
 """
 
 from collections.abc import Iterator
@@ -19,7 +19,7 @@ from darlake.llm.arrays import bounds_of, mix, owners, ranges, run_bounds
 from darlake.llm.batches import list_array, stream_groups
 from darlake.llm.corpus import settle
 from darlake.llm.kmeans_tree import KMeansTree
-from darlake.operators.ordering import rank_report, sample_rows
+from darlake.operators.ordering import keep_first, rank_report, sample_rows
 from darlake.session import local_frame
 
 RESULT = {"query_id": "bigint", "rank": "int", "vec_id": "bigint", "score": "double"}
@@ -68,7 +68,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, rules: Se
     tree = KMeansTree(points, rules.branching, max(4, rules.leaf_rows * len(points) // rows), rules.seed)
     leaf_of = F.arrow_udf(lambda embeddings: pa.array(tree.assign(_matrix(embeddings, width))), "int")
     index = settle(vectors.withColumn("leaf", leaf_of("embedding")))
-    counted = dict(index.groupBy("leaf").count().collect())
+    contenders = settle(_break_ties(index, k))
+    counted = dict(contenders.groupBy("leaf").count().collect())
     router = _Router(tree, np.array([counted.get(leaf, 0) for leaf in range(tree.leaves)]), k, width, rules.shelf_rows)
 
     trial_ids, trials = _sample(queries, rules.calibration_queries, width, rules.seed + 1)
@@ -77,7 +78,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, rules: Se
     router.calibrate(trials, [true_leaves.get(query, []) for query in trial_ids], rules.recall, n_queries)
 
     routed = f"task bigint, vec_id bigint, embedding {index.schema['embedding'].dataType.simpleString()}"
-    shelved = index.mapInArrow(router.shelve, f"{routed}, leaf int")
+    shelved = contenders.mapInArrow(router.shelve, f"{routed}, leaf int")
     probing = f"task bigint, vec_id bigint, embedding {queries.schema['embedding'].dataType.simpleString()}"
     probes = queries.mapInArrow(router.probe, f"{probing}, leaves array<int>")
     tasks = shelved.unionByName(probes, allowMissingColumns=True).repartition("task")
@@ -91,6 +92,15 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
 
 
+def _break_ties(index: DataFrame, k: int) -> DataFrame:
+    """The indexed rows that can be among a query's k nearest, which is exact for every query.
+
+    Copies score the same and rank by id, so a later copy always loses to k of the first k + 1, even if
+    one of those is the query. Without this, each copy that is a query would meet all the others.
+    """
+    return keep_first(index, ["leaf", "embedding"], ["vec_id"], rows=k + 1)
+
+
 def _sample(vectors: DataFrame, size: int, width: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     drawn = sample_rows(vectors, "vec_id", size, seed).toArrow()
     return drawn["vec_id"].to_numpy(), _matrix(drawn["embedding"].combine_chunks(), width)

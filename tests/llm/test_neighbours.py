@@ -50,6 +50,16 @@ def test_recall_with_uneven_norms_a_hot_vector_and_a_sampled_tree(spark, as_on_a
     assert recall(found, matrix, range(0, 3000, 20), 10) >= 0.9
 
 
+def test_every_copy_of_a_vector_finds_the_first_copies_other_than_itself(spark, as_on_a_cluster):
+    table = vectors(spark, [(number, [1.0, 0.0] if number % 3 else [0.0, 1.0]) for number in range(900)])
+    found = nearest_neighbours(table, table, 4).collect()
+    expected = []
+    for query in range(900):
+        copies = [other for other in range(900) if other != query and bool(other % 3) == bool(query % 3)]
+        expected += [(query, rank, other, 1.0) for rank, other in enumerate(copies[:4], 1)]
+    assert sorted(found) == expected
+
+
 def test_odd_vectors_ties_and_fewer_candidates_than_wanted(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     rows = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (3, [2.0, 0.0]), (2, [0.0, 1.0]), (2, [5.0, 5.0]), (4, [-1.0])]
