@@ -16,7 +16,7 @@ from darlake.operators.joins import lookup_join
 from darlake.plans import backfills, dashboard, exploration, listings, loading, pages, preparation, tracking, training
 from darlake.plans.inputs import load_snapshot
 from darlake.session import build_session
-from darlake.sources.csv_files import read_landing_folder
+from darlake.sources.csv_folders import read_landing_folder
 from darlake.sources.snapshots import latest_snapshot
 from darlake.sources.tables import read_folders, table_path
 from darlake.sources.warehouse import Warehouse, read_star, register_views, warehouse_path

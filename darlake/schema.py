@@ -66,6 +66,8 @@ TABLES: Mapping[str, Schema] = {
         "source": "string",
         "written_at": "timestamp_ntz",
         "csv_text": "string",
+        # Only a table that holds files in several parts needs this column.
+        "records_before": "bigint",
     },
     "detail_pages": {
         "page_id": "bigint",

@@ -21,7 +21,7 @@ NULL_TOKENS = ("", "N/A", "n/a", "NA", "NaN", "nan", "None", "NULL", "null")
 
 # RFC 4180 fields and records. The quantifiers are possessive, so matching is linear in the text.
 _FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 # Spark's defaults trim values and escape with a backslash, and both lose text.
 _LOSSLESS = {
@@ -35,22 +35,8 @@ _LOSSLESS = {
 }
 
 
-def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The CSV files under ``root`` as a ``landing_files`` table. Zero-byte files are not listed.
-
-    A file's source is the name of its folder, such as ``portal_a`` or ``portal=portal_a``.
-    """
-    files = spark.read.format("binaryFile").options(pathGlobFilter="*.csv", recursiveFileLookup=True).load(root)
-    return files.select(
-        F.col("path").alias("file_path"),
-        F.regexp_extract("path", "([^/=]*)/[^/]*$", 1).alias("source"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("written_at"),
-        F.col("content").cast("string").alias("csv_text"),
-    )
-
-
 def newest_files(files: DataFrame) -> DataFrame:
-    """Each source's most recently written file.
+    """Each source's most recently written file, with all its parts.
 
     The paths are chosen without reading any content. There is one per source, so they normally become
     a filter that reaches the scan; only with very many sources is it a join.
@@ -67,9 +53,10 @@ def text_records(files: DataFrame, columns: Mapping[str, object]) -> DataFrame:
 
     ``columns`` also gives the value of each column in files whose header lacks it. Rows carry
     ``file_path``, ``file_source``, ``written_at`` and ``record_no``, which counts from 1 within the file.
+    A part of a file counts on from its ``records_before``.
     """
     text = F.regexp_replace("csv_text", "\\A\ufeff", "")
-    split = files.withColumn("lines", F.regexp_extract_all(text, F.lit(_RECORD), 0))
+    split = files.withColumn("lines", F.regexp_extract_all(text, F.lit(RECORD), 0))
     headed = split.withColumn("header", _fields(F.get("lines", 0)))
     places = F.array(*(F.array_position("header", name) - 1 for name in columns))
     located = headed.withColumn("places", places.cast("array<int>"))
@@ -87,7 +74,7 @@ def text_records(files: DataFrame, columns: Mapping[str, object]) -> DataFrame:
             "file_path",
             F.col("source").alias("file_source"),
             "written_at",
-            F.col("record_no").cast("bigint"),
+            (F.zeroifnull("records_before") + F.col("record_no")).alias("record_no"),
             *(field(index, absent).alias(name) for index, (name, absent) in enumerate(columns.items())),
         )
     )

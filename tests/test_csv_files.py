@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from darlake.plans import backfills, listings, listings_sql, loading
 from darlake.schema import FLAGS, RAW_LISTING
 from darlake.sources import csv_files
+from darlake.sources.csv_folders import read_landing_folder
 from tests.brute_force import csv_records, decimal, typed_record
 from tests.support import (
     BATCH_1,
@@ -150,5 +151,5 @@ def test_a_folder_of_files_reads_like_the_landing_table(spark, tmp_path):
         path = tmp_path / "portal_a" / f"{name}.csv"
         path.write_text(f"titre\n{name}\n", encoding="utf-8-sig")
         os.utime(path, (written, written))
-    newest = csv_files.newest_files(csv_files.read_landing_folder(spark, str(tmp_path)))
+    newest = csv_files.newest_files(read_landing_folder(spark, str(tmp_path)))
     assert [(row.file_source, row.titre) for row in csv_files.typed_records(newest).collect()] == [("portal_a", "new")]
