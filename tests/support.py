@@ -66,8 +66,9 @@ def column(frame: DataFrame, name: str, order: str = "ingest_seq") -> list:
 
 
 def stored_records(data_dir: str, name: str) -> list[dict]:
-    """A stored table as dicts, read without Spark."""
-    return [dict(zip(TABLES[name], row)) for row in sql_rows(data_dir, f"FROM {name}", list(TABLES[name]))]
+    """A sample table as dicts, read without Spark. Its CSV files are whole, so it has no ``records_before``."""
+    names = [field for field in TABLES[name] if field != "records_before"]
+    return [dict(zip(names, row)) for row in sql_rows(data_dir, f"FROM {name}", names)]
 
 
 def sql_rows(data_dir: str, sql: str, columns: Sequence[str] | None = None) -> list[tuple]:
