@@ -1,8 +1,9 @@
 """Works out the licence of every file in a set of repositories, in Spark SQL alone."""
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darlake.llm.corpus import digest, settle, whole_text
@@ -16,7 +17,7 @@ UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_]\w+)?(?:\.(?:txt|md|rst|lesser))?$"
 # A line with a cue may be a whole notice. One with legal words may be part of a longer one.
-_CUES = "licen[cs]e|copyright|rights reserved|public domain"
+_CUES = r"licen[cs]e|copyright|rights\W+reserved|public\W+domain"
 _LEGAL_WORDS = (
     f"{_CUES}|permi[st]|warrant|distribut|software|conditions|purpose|version|provided|copies|modif|endorse"
     "|creative commons|cc0"
@@ -24,6 +25,7 @@ _LEGAL_WORDS = (
 _SPDX_TAG = r"SPDX-License-Identifier:[ \t]*([\w.+()-]+(?: (?:AND|OR|WITH) [\w.+()-]+)*)"
 # A title is one paragraph, and a short licence up to eight.
 _PARAGRAPHS_PER_NOTICE = (1, 2, 4, 8)
+_SENTENCE_BREAK = r"(?<=[.!?])\s"
 
 
 def scan_licenses(
@@ -31,10 +33,12 @@ def scan_licenses(
 ) -> DataFrame:
     """For each row of (doc_id, repo, path, text): its ids, ``license``, ``score``, ``origin`` and ``license_path``.
 
-    A file's notices are each line that speaks of licences or rights and, as its header, all its lines
-    of legal wording together, wherever in the text they stand. Notices are compared with the templates
-    by the cosine of their TF-IDF vectors of words and word pairs. Of those that score ``matches_from``
-    or more, the one with the most matching wording wins. An SPDX tag outranks wording, and scores 1.
+    A file's notices are each line that speaks of licences or rights, each sentence of such a line, the
+    passages of adjacent lines and sentences around it, and all its lines of legal wording together,
+    wherever in the text they stand. Notices are compared with the templates by the cosine of their
+    TF-IDF vectors of words and word pairs. Of those that score ``matches_from`` or more, the one with
+    the most matching wording, weighted by its score, wins: a whole header beats both a part of it and
+    itself with code attached. An SPDX tag outranks wording, and scores 1.
 
     A licence file (LICENSE, COPYING and the like) is also taken whole, and in runs of paragraphs. The
     earliest run that grants a licence prevails, because such a file goes on to cite other licences or
@@ -48,11 +52,11 @@ def scan_licenses(
     other columns are ignored.
     """
     described = settle(_describe(files))
-    notices = settle(_notices(described))
+    notices = settle(_notices(described, templates))
     best = _best_matches(notices, settle(_match(notices.select("text").distinct(), templates, matches_from)))
 
     unknown = F.when(F.col("governs"), _ranked(F.lit(UNRECOGNISED), F.lit(0.0), F.lit(0.0)))
-    matched = lookup_join(described.drop("legal", "whole"), settle(best), ["notice_set"], "left")
+    matched = lookup_join(described.drop("text"), settle(best), ["notice_set"], "left")
     scanned = settle(matched.withColumn("match", F.coalesce("match", unknown)))
 
     resolved = lookup_join(scanned, settle(_inherit(scanned)), ["folder"], "left")
@@ -69,7 +73,7 @@ def scan_licenses(
 
 
 def _describe(files: DataFrame) -> DataFrame:
-    """All that later steps need of a file. Files with the same legal wording share a ``notice_set``."""
+    """All that later steps need of a file, with its text if that may hold a notice. Copies share a ``notice_set``."""
     text, path = whole_text(), F.coalesce("path", F.lit(""))
     steps = F.filter(F.split(F.regexp_replace(path, r"[^/]*\z", ""), "/"), lambda step: ~step.isin("", "."))
     read = files.select(
@@ -78,34 +82,103 @@ def _describe(files: DataFrame) -> DataFrame:
         "path",
         F.struct("repo", steps.alias("steps")).alias("folder"),
         path.rlike(_LICENSE_FILE).alias("governs"),
-        F.when(text.rlike(f"(?i){_CUES}"), _legal_parts(text, "\n")).otherwise(F.array()).alias("legal"),
-        F.when(path.rlike(_LICENSE_FILE), text).alias("whole"),
+        F.when(path.rlike(_LICENSE_FILE) | _has_cue(text), text).alias("text"),
     )
-    return read.withColumn("notice_set", digest(F.to_json(F.struct("legal", "whole"))))
+    return read.withColumn("notice_set", digest(F.to_json(F.struct("governs", "text"))))
+
+
+def _has_cue(text: Column) -> Column:
+    return text.rlike(f"(?i){_CUES}")
 
 
 def _legal_parts(text: Column, separator: str) -> Column:
     return F.filter(F.split(text, separator), lambda part: part.rlike(f"(?i){_LEGAL_WORDS}"))
 
 
-def _notices(described: DataFrame) -> DataFrame:
+def _notices(described: DataFrame, templates: Mapping[str, Sequence[str]]) -> DataFrame:
     """(notice_set, place, text). A run's place is that of its first paragraph; other notices come after all runs."""
-    wordings = described.where(F.col("governs") | (F.size("legal") > 0)).select("notice_set", "legal", "whole")
-    paragraphs = _legal_parts(F.coalesce("whole", F.lit("")), r"\n\s*\n")
+    whole = F.when(F.col("governs"), F.col("text")).otherwise("")
+    texts = described.where(F.col("text").isNotNull()).select("notice_set", "governs", "text").distinct()
+    wordings = texts.withColumn("paragraphs", _legal_parts(whole, r"\n\s*\n"))
 
     def run_of(length: int) -> Column:
         return F.array_join(F.slice("paragraphs", F.col("place") + 1, length), "\n")
 
-    lines = F.filter("legal", lambda line: line.rlike(f"(?i){_CUES}"))
-    others = F.concat(lines, F.array(F.array_join("legal", "\n"), "whole"))
-    runs = F.array(*map(run_of, _PARAGRAPHS_PER_NOTICE))
-    texts = F.when(F.col("place") < F.size("paragraphs"), runs).otherwise(others)
+    runs = wordings.select("notice_set", "paragraphs", F.posexplode_outer("paragraphs").alias("place", "first")).select(
+        "notice_set", "place", F.explode(F.array_distinct(F.array(*map(run_of, _PARAGRAPHS_PER_NOTICE)))).alias("text")
+    )
+
+    last = wordings.withColumn("place", F.size("paragraphs"))
+    lines = F.filter("legal", _has_cue)
+    sentences = F.flatten(F.transform(lines, lambda line: F.split(line, _SENTENCE_BREAK)))
+    parts = F.array_distinct(F.concat(lines, sentences, F.array(F.array_join("legal", "\n"), whole)))
+    others = last.withColumn("legal", _legal_parts(F.col("text"), "\n")).select(
+        "notice_set", "place", F.explode_outer(parts).alias("text")
+    )
+    passages = _passages(last.select("notice_set", "place", "text"), templates)
+    return runs.unionByName(others).unionByName(passages).where(F.col("text") != "")
+
+
+def _passages(texts: DataFrame, templates: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Replace each ``text`` by its stretches of adjacent pieces that hold a cue, one per row.
+
+    Every piece that opens is paired with every one that closes, and all that lies between is kept. A passage
+    may have twice the words of the longest template, which leaves room for names, numbering and comment
+    markers. A longer one would be mostly other text, and the passages within it are scored anyway.
+    """
+    known = _known(texts.sparkSession, templates).select(_words(F.col("text")).alias("words")).collect()
+    reach = 2 * max([1, *(len(row.words) for row in known)])
+    known_pairs = sorted({" ".join(pair) for row in known for pair in pairwise(row.words)})
+    keys = [name for name in texts.columns if name != "text"]
+
+    def ahead_of(start: Column) -> Column:
+        stop = F.least(start + reach, F.size("pieces"))
+        return F.transform(F.sequence(start, stop - 1), lambda index: F.get("pieces", index))
+
+    def ending_at(piece: Column, index: Column) -> Column:
+        words = F.aggregate(F.slice("ahead.n_words", 1, index + 1), F.lit(0), lambda total, more: total + more)
+        return F.when(piece["closes"] & (words <= reach), F.array_join(F.slice("ahead.text", 1, index + 1), "\n"))
+
+    starts = F.array_compact(F.transform("pieces", lambda piece, index: F.when(piece["opens"], index)))
     return (
-        wordings.distinct()
-        .withColumn("paragraphs", paragraphs)
-        .withColumn("place", F.explode_outer(F.sequence(F.lit(0), F.size("paragraphs"))))
-        .select("notice_set", "place", F.explode_outer(F.array_distinct(texts)).alias("text"))
-        .where(F.col("text") != "")
+        _with_pieces(texts, known_pairs)
+        .select(*keys, F.explode_outer(F.transform(starts, ahead_of)).alias("ahead"))
+        .select(*keys, F.explode_outer(F.filter(F.transform("ahead", ending_at), _has_cue)).alias("text"))
+    )
+
+
+def _with_pieces(texts: DataFrame, known_pairs: Sequence[str]) -> DataFrame:
+    """Add ``pieces``: the text cut at line and sentence ends, each with whether it ``opens`` or ``closes`` a passage.
+
+    Either takes a cue or a word pair of some template. Where such a pair spans a line break in mid-sentence,
+    the wording is merely wrapped, and no passage ends or begins.
+    """
+
+    def is_known(pair: Column) -> Column:
+        return F.coalesce(pair.isin(*known_pairs), F.lit(False))
+
+    def read(part: Column) -> Column:
+        return F.struct(part.alias("text"), _words(part).alias("words"))
+
+    def wraps(part: Column, index: Column) -> Column:
+        across = F.concat(F.element_at(part["words"], -1), F.lit(" "), F.get("parts", index + 1)["words"][0])
+        return is_known(across) & ~part["text"].rlike(r"[.!?]\W*$")
+
+    def mark(part: Column, index: Column) -> Column:
+        before, after = F.coalesce(F.get("wraps", index - 1), F.lit(False)), F.get("wraps", index)
+        worded = before | after | _has_cue(part["text"]) | F.exists(_pairs(part["words"]), is_known)
+        return F.struct(
+            part["text"].alias("text"),
+            F.size(part["words"]).alias("n_words"),
+            (worded & ~before).alias("opens"),
+            (worded & ~after).alias("closes"),
+        )
+
+    parts = F.transform(F.split("text", rf"[\r\n]|{_SENTENCE_BREAK}"), read)
+    return (
+        texts.withColumn("parts", F.filter(parts, lambda part: F.size(part["words"]) > 0))
+        .withColumn("wraps", F.transform("parts", wraps))
+        .withColumn("pieces", F.transform("parts", mark))
     )
 
 
@@ -115,7 +188,8 @@ def _best_matches(notices: DataFrame, matches: DataFrame) -> DataFrame:
     named = notices.select("notice_set", "place", digest(F.col("text")).alias("notice"), tag.alias("tag"))
     tagged = F.when(F.col("tag") != "", _ranked(F.col("tag"), F.lit(1.0), F.lit(float("inf"))))
     found = lookup_join(named, matches, ["notice"], "left").withColumn("match", F.coalesce(tagged, "match"))
-    best = F.max(F.struct("match.grants", -F.col("place"), "match"))["match"]
+    fit = F.col("match.mass") * F.col("match.score")
+    best = F.max(F.struct("match.grants", -F.col("place"), fit, "match"))["match"]
     return found.where(F.col("match").isNotNull()).groupBy("notice_set").agg(best.alias("match"))
 
 
@@ -125,10 +199,23 @@ def _ranked(license_id: Column, score: Column, evidence: Column) -> Column:
     return F.struct(grants.alias("grants"), evidence.alias("mass"), score.alias("score"), license_id.alias("license"))
 
 
+def _known(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
+    wordings = [{"license": name, "text": text} for name, texts in templates.items() for text in texts]
+    return local_frame(spark, wordings, {"license": "string", "text": "string"})
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{N}+(?:\.\p{N}+)?|\p{L}+"), 0)
+
+
+def _pairs(words: Column) -> Column:
+    """Each word with the next one, and null for the last."""
+    return F.transform(words, lambda word, index: F.concat(word, F.lit(" "), F.get(words, index + 1)))
+
+
 def _term_weights(texts: DataFrame, *keys: str) -> DataFrame:
     """The sparse vector of each text: its words and word pairs, with damped counts in ``tf``."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{N}+(?:\.\p{N}+)?|\p{L}+"), 0)
-    pairs = F.transform("words", lambda word, index: F.concat(word, F.lit(" "), F.get("words", index + 1)))
+    words, pairs = _words(F.col("text")), _pairs(F.col("words"))
     terms = texts.withColumn("words", words).select(*keys, F.explode(F.concat("words", pairs)).alias("term"))
     return terms.dropna(subset="term").groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
@@ -139,8 +226,7 @@ def _match(notices: DataFrame, templates: Mapping[str, Sequence[str]], matches_f
     A term's weight falls with the number of licences that use it, so a file's result does not depend on
     the other files. Only tables made from the templates are broadcast.
     """
-    wordings = [{"license": name, "text": text} for name, texts in templates.items() for text in texts]
-    known = local_frame(notices.sparkSession, wordings, {"license": "string", "text": "string"})
+    known = _known(notices.sparkSession, templates)
     template_terms = _term_weights(known.distinct().withColumn("wording", F.xxhash64("text")), "license", "wording")
 
     def idf(licences: Column) -> Column:
@@ -153,7 +239,10 @@ def _match(notices: DataFrame, templates: Mapping[str, Sequence[str]], matches_f
     postings = weighted.join(F.broadcast(norms), ["license", "wording"]).groupBy("term", "idf")
     index = settle(postings.agg(F.collect_list(unit).alias("postings")))
 
-    terms = _term_weights(notices.withColumn("notice", digest(F.col("text"))), "notice")
+    # Terms take far more room than their text. With the texts dealt by notice, no term needs a shuffle.
+    tasks = int(notices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    named = notices.withColumn("notice", digest(F.col("text"))).repartition(tasks, "notice")
+    terms = _term_weights(named, "notice")
     weight = F.col("tf") * F.coalesce("idf", idf(F.lit(0)))
     vectors = terms.join(F.broadcast(index), "term", "left").withColumn("weight", weight)
     lengths = vectors.groupBy("notice").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))

@@ -73,6 +73,53 @@ def test_a_licence_file_is_named_after_its_first_licence_not_those_it_cites_or_b
     assert sorted((row.repo, row.license) for row in found) == sorted([(name, name) for name in texts] * 2)
 
 
+def own_licences(spark, texts, templates=TEMPLATES):
+    """The (license, score) of each text, as a file in a folder that has an unrecognised licence file."""
+    rows = [(-1, "r", "LICENSE", "Ask us first."), *((at, "r", f"{at}.py", text) for at, text in enumerate(texts))]
+    return [(row.license, row.score) for row in sorted(scan_licenses(files(spark, rows), templates).collect())[1:]]
+
+
+def comment_block(notice, width, marker="# "):
+    lines = textwrap.wrap(" ".join(notice.split()), width, break_long_words=False)
+    return "\n".join(marker + line for line in lines)
+
+
+BODY = "\n".join(f"check('{prose(number, 6)}', version={number})" for number in range(100))
+
+
+def test_a_wrapped_header_is_scored_as_a_block_wherever_it_stands(spark):
+    notices = [(name, TEMPLATES[name][-1]) for name in ("MIT", "ISC", "Apache-2.0", "GPL-2.0", "GPL-3.0", "Unlicense")]
+    notices += [(name, text) for name in ("BSD-2-Clause", "BSD-3-Clause", "CC-BY-NC-4.0") for text in TEMPLATES[name]]
+    cases = [
+        (name, text)
+        for name, notice in notices
+        for header in (comment_block(notice, 72), comment_block(notice, 30, " * "), comment_block(notice, 1, "// "))
+        for text in (f"{header}\n{BODY}", f"{BODY}\n{header}\n{BODY}".replace("\n", "\r\n"), f"{BODY}\n{header}")
+    ]
+    assert own_licences(spark, [text for _, text in cases]) == [(name, pytest.approx(1)) for name, _ in cases]
+
+
+def test_a_header_may_have_paragraphs_names_and_words_for_comment_markers(spark):
+    named = " ".join(TEMPLATES["BSD-3-Clause"][1].split()).replace("the copyright holder", "Ada Example Ltd")
+    clauses = (f"{number}. {clause}." for number, clause in enumerate(named.split(". ")))
+    paragraphs = ["Copyright 2020 Ada Example. All rights reserved.", *clauses]
+    headers = [f"\n{mark}\n".join(comment_block(part, 70, mark) for part in paragraphs) for mark in ("# ", "dnl ")]
+    found = own_licences(spark, [f"{header}\n{BODY}" for header in headers])
+    assert [name for name, _ in found] == ["BSD-3-Clause"] * 2
+
+
+def test_a_notice_is_found_among_the_sentences_of_a_long_line(spark):
+    notices = {"MIT": TEMPLATES["MIT"][0], "BSD-3-Clause": " ".join(TEMPLATES["BSD-3-Clause"][1].split())}
+    texts = [f"{prose(1, 900)}. {notice} {prose(2, 900)}." for notice in notices.values()]
+    assert own_licences(spark, texts) == [(name, pytest.approx(1)) for name in notices]
+
+
+def test_a_header_may_be_as_long_as_any_given_template(spark):
+    terms = f"{prose(501, 700)} license {prose(502, 700)}"
+    found = own_licences(spark, [f"{BODY}\n{comment_block(terms, 60)}\n{BODY}", f"license\n{BODY}"], {"Long": [terms]})
+    assert found == [("Long", pytest.approx(1)), ("NOASSERTION", 0)]
+
+
 def test_the_score_is_the_cosine_worked_out_by_hand(spark):
     templates = {"Red": ["red license"], "Blue": ["blue license"]}
     (row,) = scan_licenses(files(spark, [(1, "r", "f", "red license now")]), templates, matches_from=0.1).collect()
