@@ -1,15 +1,20 @@
 """Finds the passages of evaluation benchmarks in a corpus.
 
-The benchmark is cut into blocks of bounded size. Each block becomes Wu-Manber tables that travel to
-the tasks, so the corpus is scanned where it lies, once per block.
+The benchmark is cut into blocks of bounded size. A task turns each block into Wu-Manber tables in the
+shared folder. The scanning tasks load them, so the corpus is scanned where it lies, once per block.
 """
 
-from collections.abc import Iterator
+import uuid
 from functools import reduce
+from itertools import accumulate
+from pathlib import PurePosixPath
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow.parquet as pq
+from pyspark import SparkFiles, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from darlake.llm.arrays import owners, ranges
@@ -17,11 +22,16 @@ from darlake.llm.batches import list_array, text_function
 from darlake.llm.corpus import keyed, whole_text
 from darlake.llm.words import Words
 from darlake.llm.wu_manber import PatternSet
-from darlake.session import stage
+from darlake.session import local_frame, scratch_folder, stage
+from darlake.sources import storage
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 8 << 20
 
+# A block's tables are many times its size, so they are stored as rows of bounded length.
+_CHUNK_BYTES = 1 << 18
+_CHUNK = "chunk bigint, data binary"
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES
@@ -55,17 +65,16 @@ def drop_contaminated(
 def _hits(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int) -> DataFrame:
     rows = keyed(docs)
 
-    def scan(items: list[Row]) -> DataFrame:
-        windows = _Windows(items, window)
+    def scan(tables: _StoredWindows) -> DataFrame:
         returns = "n_words bigint, hit_words array<bigint>, item_ids array<string>"
-        search = text_function(lambda: windows.search, returns, batch_bytes=2 << 20)
+        search = text_function(lambda: tables.load().search, returns, batch_bytes=2 << 20)
         return rows.withColumn("found", search("text")).select("doc_id", "key", "row", "found.*")
 
-    blocks = _blocks(benchmark, block_bytes)
-    hits, earlier = scan(next(blocks)), []
-    for items in blocks:
+    first, *others = _build_tables(_blocks(benchmark, block_bytes), window)
+    hits, earlier = scan(first), []
+    for tables in others:
         earlier.append(stage(hits.select("key", "hit_words", "item_ids")).where(F.size("hit_words") > 0))
-        hits = scan(items)
+        hits = scan(tables)
     if not earlier:
         return hits
     lists = ("hit_words", "item_ids")
@@ -76,18 +85,37 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int)
     )
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
-    """At least one block of items. Each holds at most ``block_bytes``, or a single larger item."""
+def _blocks(benchmark: DataFrame, block_bytes: int) -> DataFrame:
+    """(block, id, text), with at least one block. Each holds under ``block_bytes`` besides its last item."""
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
-    size = F.octet_length(item_id) + F.octet_length(whole_text()) + 16
-    block, filled = [], 0
-    for item in benchmark.select(item_id.alias("id"), whole_text().alias("text"), size.alias("size")).toLocalIterator():
-        if block and filled + item.size > block_bytes:
-            yield block
-            block, filled = [], 0
-        block.append(item)
-        filled += item.size
-    yield block
+    items = benchmark.select(item_id.alias("id"), whole_text().alias("text"))
+    items = stage(items.withColumn("part", F.spark_partition_id()))
+    size = F.octet_length("id").cast("bigint") + F.octet_length("text") + 16
+    sizes = dict(items.groupBy("part").agg(F.sum(size)).collect())
+    if not sizes:
+        return local_frame(items.sparkSession, [{"block": 0}], {"block": "bigint", "id": "string", "text": "string"})
+    starts = accumulate((sizes.get(part, 0) for part in range(max(sizes))), initial=0)
+    so_far = Window.partitionBy("part").orderBy("id", "text").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offset = F.lit(list(starts))[F.col("part")] + F.sum(size).over(so_far) - size
+    return items.select(F.floor(offset / block_bytes).alias("block"), "id", "text")
+
+
+def _build_tables(items: DataFrame, window: int) -> list["_StoredWindows"]:
+    """Have tasks store the windows of each block in the shared folder."""
+
+    def build(block: pa.Table) -> pa.Table:
+        data = cloudpickle.dumps(_Windows(block, window))
+        chunks = [data[start : start + _CHUNK_BYTES] for start in range(0, len(data), _CHUNK_BYTES)]
+        return pa.table({"block": [block["block"][0]] * len(chunks), "chunk": range(len(chunks)), "data": chunks})
+
+    spark = items.sparkSession
+    folder = scratch_folder(spark)
+    built = items.groupBy("block").applyInArrow(build, f"block bigint, {_CHUNK}")
+    # Spark knows a folder that it fetches by its last name alone, which must therefore never recur.
+    named = built.withColumn("block", F.concat_ws("-", "block", F.lit(uuid.uuid4().hex)))
+    named.write.parquet(folder, partitionBy="block")
+    names = storage.list_names(spark, folder)
+    return [_StoredWindows(spark, f"{folder}/{name}") for name in names if name.startswith("block=")]
 
 
 def _runs(positions: Column) -> Column:
@@ -100,12 +128,12 @@ def _runs(positions: Column) -> Column:
 class _Windows:
     """The windows of some items. Each pattern includes the spaces around it, so only whole words match."""
 
-    def __init__(self, items: list[Row], window: int) -> None:
-        words = Words(pa.array([item.text for item in items], pa.string()))
+    def __init__(self, items: pa.Table, window: int) -> None:
+        words = Words(items["text"].combine_chunks())
         lengths = np.diff(words.bounds)
         widths = np.minimum(lengths, window)
         counts = np.where(lengths > 0, lengths - widths + 1, 0)
-        self._item_ids = pa.array([item.id for item in items], pa.string())
+        self._item_ids = items["id"].combine_chunks().cast(pa.string())
         self._items = owners(counts)
         self._widths = widths[self._items]
         first = ranges(words.bounds[:-1], counts)
@@ -130,3 +158,19 @@ class _Windows:
             "item_ids": list_array(self._item_ids.take(pair_items), np.searchsorted(pair_texts, range(len(texts) + 1))),
         }
         return pa.record_batch(columns).to_struct_array()
+
+
+class _StoredWindows:
+    """Where a block's windows lie. Tasks open a mounted folder themselves; Spark fetches any other for them."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        location = urlparse(spark.read.schema(_CHUNK).parquet(folder).inputFiles()[0])
+        self._path, self._mounted = PurePosixPath(unquote(location.path)).parent, location.scheme == "file"
+        if not self._mounted:
+            spark.sparkContext.addFile(location.geturl().rpartition("/")[0], recursive=True)
+
+    def load(self) -> _Windows:
+        """Read the windows, within a task."""
+        path = str(self._path) if self._mounted else SparkFiles.get(self._path.name)
+        chunks = pq.read_table(path, partitioning=None, use_threads=False).sort_by("chunk")["data"].to_pylist()
+        return cloudpickle.loads(b"".join(chunks))

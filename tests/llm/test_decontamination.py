@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from darlake.llm import jobs, jobs_sql
 from darlake.llm.decontamination import BLOCK_BYTES, drop_contaminated, find_contamination
@@ -73,6 +74,27 @@ def test_hits_match_brute_force_in_any_number_of_blocks(spark, block_bytes):
     assert (list(map(tuple, first.spans)), first.item_ids) == ([(7, 17), (24, 36)], ["10", "2"])
 
 
+def test_only_tasks_read_the_items_and_build_the_tables(spark, monkeypatch):
+    build = PatternSet.__init__
+
+    def build_in_a_task(*arguments):
+        if TaskContext.get() is None:
+            raise AssertionError("This belongs in a task.")
+        build(*arguments)
+
+    docs, items = documents(spark, ROWS[:6]), benchmark(spark, ITEMS).repartition(3)
+    monkeypatch.setattr(PatternSet, "__init__", build_in_a_task)
+    monkeypatch.setattr(type(items), "toLocalIterator", lambda _: pytest.fail("The items left the tasks."))
+    assert sorted(kept_documents(drop_contaminated(docs, items, block_bytes=300))) == ROWS[1:3]
+
+
+def test_a_shared_folder_that_only_spark_can_open(spark, tmp_path, monkeypatch):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tables.link./shared", tmp_path.as_uri())
+    monkeypatch.setattr("darlake.llm.decontamination.scratch_folder", lambda _: "viewfs://tables/shared/blocks")
+    kept = kept_documents(drop_contaminated(documents(spark, ROWS[:6]), benchmark(spark, ITEMS)))
+    assert sorted(kept) == ROWS[1:3] and (tmp_path / "blocks").exists()
+
+
 def test_the_filter_keeps_exactly_the_clean_rows(spark):
     kept = kept_documents(drop_contaminated(documents(spark, ROWS), benchmark(spark, ITEMS)))
     assert Counter(kept) == Counter(row for row in ROWS if row[0] not in (1, 4, 5, 6, 9010))
