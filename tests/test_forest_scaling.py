@@ -48,3 +48,18 @@ def test_forests_fitted_side_by_side_hold_few_copies_of_their_rows(spark, monkey
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
     concurrently(spark, *[partial(regressors.fit_forest, homes(spark, 2000), trees=40)] * 3)
     assert len(seen) == 12 and max(seen) <= 2
+
+
+def test_a_large_set_is_fitted_with_like_listings_together_whatever_its_layout(spark, points_of):
+    places = [MODEL_FEATURES.index(name) for name in ("type_bien_enc", "ville_enc", "surface_m2")]
+    partitions = points_of(homes(spark, 2500))
+    for part in partitions:
+        kinds = [[point.features[place] for place in places] for point in part]
+        assert kinds == sorted(kinds)
+    assert points_of(homes(spark, 2500).repartition(5)) == partitions
+
+
+def test_a_small_set_is_fitted_in_order_of_arrival(spark, points_of):
+    rows = homes(spark, 100)
+    (points,) = points_of(rows.repartition(5))
+    assert [point.label for point in points] == [row.prix for row in rows.collect()]
