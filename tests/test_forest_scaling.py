@@ -51,7 +51,7 @@ def test_forests_fitted_side_by_side_hold_few_copies_of_their_rows(spark, monkey
 
 
 def test_a_large_set_is_fitted_with_like_listings_together_whatever_its_layout(spark, points_of):
-    places = [MODEL_FEATURES.index(name) for name in ("type_bien_enc", "ville_enc", "surface_m2")]
+    places = [MODEL_FEATURES.index(name) for name in ("type_bien_enc", "surface_m2", "ville_enc")]
     partitions = points_of(homes(spark, 2500))
     for part in partitions:
         kinds = [[point.features[place] for place in places] for point in part]
@@ -63,3 +63,13 @@ def test_a_small_set_is_fitted_in_order_of_arrival(spark, points_of):
     rows = homes(spark, 100)
     (points,) = points_of(rows.repartition(5))
     assert [point.label for point in points] == [row.prix for row in rows.collect()]
+
+
+def test_a_forest_scores_like_listings_together_and_changes_no_estimate(spark):
+    rows = homes(spark, 300)
+    model = regressors.fit_forest(rows, trees=10, depth=3)
+    scored = model.predict(rows).collect()
+    kinds = [(row.type_bien_enc, row.surface_m2, row.ville_enc) for row in scored]
+    assert kinds == sorted(kinds)
+    direct = model.members[0].transform(regressors._assemble(rows)).select("ingest_seq", "prediction")
+    assert sorted((row.ingest_seq, row.prix_predit) for row in scored) == sorted(map(tuple, direct.collect()))
