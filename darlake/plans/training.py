@@ -80,7 +80,7 @@ def score_with_best_model(
     _, sets = _rank_and_save(spark, data_dir, root, models, folds=None)
     name, estimator = selection.load_winner(spark, f"{root}/leaderboard")
     estimates = estimator.score(clean_rows(spark, data_dir)).select("ingest_seq", "url", "prix", "prix_predit")
-    placed = estimates.join(sets.rows.select("ingest_seq", "split"), "ingest_seq", "left")
+    placed = materialize(estimates).join(sets.rows.select("ingest_seq", "split"), "ingest_seq", "left")
     winner = F.lit(name).alias("modele")
     scored = materialize(placed.select("ingest_seq", "url", winner, "split", "prix", "prix_predit"))
     tested = F.col("split") == "test"

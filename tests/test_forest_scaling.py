@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from darlake.models import regressors
 from darlake.operators.features import MODEL_FEATURES
+from darlake.plans import training
 from darlake.session import concurrently
+from tests.support import listing, write_tables
 
 
 def homes(spark, count):
@@ -27,6 +29,28 @@ def points_of(monkeypatch):
     return lambda rows: regressors.fit_forest(rows, trees=10).members[0]
 
 
+@pytest.fixture
+def listings_dir(spark, tmp_path):
+    rows = [listing(seq, surface_m2=60.0 + seq % 50, prix=600_000.0 + 9_000 * (seq % 50)) for seq in range(100)]
+    return write_tables(spark, tmp_path / "tables", raw_listings=rows)
+
+
+@pytest.fixture
+def sorted_passes(spark, monkeypatch):
+    """The columns of each checkpoint that holds its listings by rising surface, which here is by rising price."""
+    frame_class, found = type(spark.range(0)), []
+    checkpoint = frame_class.checkpoint
+
+    def record(frame):
+        stored = checkpoint(frame)
+        if "prix" in stored.columns and (prices := [row.prix for row in stored.collect()]) == sorted(prices):
+            found.append(stored.columns)
+        return stored
+
+    monkeypatch.setattr(frame_class, "checkpoint", record)
+    return found
+
+
 def test_a_forest_deals_every_listing_to_few_large_tasks(spark, points_of):
     rows = homes(spark, 2500)
     partitions = points_of(rows)
@@ -73,3 +97,9 @@ def test_a_forest_scores_like_listings_together_and_changes_no_estimate(spark):
     assert kinds == sorted(kinds)
     direct = model.members[0].transform(regressors._assemble(rows)).select("ingest_seq", "prediction")
     assert sorted((row.ingest_seq, row.prix_predit) for row in scored) == sorted(map(tuple, direct.collect()))
+
+
+def test_a_winning_forest_scores_sorted_listings_before_they_are_joined(spark, listings_dir, sorted_passes):
+    models = {"forest": partial(regressors.fit_forest, trees=10, depth=1)}
+    assert training.score_with_best_model(spark, listings_dir, models=models).count() == 100
+    assert any("prix_predit" in columns for columns in sorted_passes)
