@@ -208,7 +208,7 @@ class ForestStore:
         """Score the test set, append to the three tracking tables and return the scores."""
         run = header["run_id"]
         tallied, earlier_members = earlier.tally(preparation.test)
-        votes = materialize(added.with_votes(tallied))
+        votes = materialize(added.with_votes(materialize(tallied) if earlier_members else tallied))
         curve = learning_curve(votes, earlier_members, self._epochs)
         epochs = [row.asDict() for row in sorted(curve.collect())]
         last = epochs[-1]

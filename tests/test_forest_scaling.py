@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from darlake.models import regressors
+from darlake.models.forest_store import ForestStore
 from darlake.operators.features import MODEL_FEATURES
 from darlake.plans import training
+from darlake.plans.inputs import engineered_rows
 from darlake.session import concurrently
 from tests.support import listing, write_tables
 
@@ -31,7 +33,8 @@ def points_of(monkeypatch):
 
 @pytest.fixture
 def listings_dir(spark, tmp_path):
-    rows = [listing(seq, surface_m2=60.0 + seq % 50, prix=600_000.0 + 9_000 * (seq % 50)) for seq in range(100)]
+    surfaces = [60.0 + seq * 7 % 50 for seq in range(100)]
+    rows = [listing(seq, surface_m2=size, prix=1e4 * size) for seq, size in enumerate(surfaces)]
     return write_tables(spark, tmp_path / "tables", raw_listings=rows)
 
 
@@ -103,3 +106,11 @@ def test_a_winning_forest_scores_sorted_listings_before_they_are_joined(spark, l
     models = {"forest": partial(regressors.fit_forest, trees=10, depth=1)}
     assert training.score_with_best_model(spark, listings_dir, models=models).count() == 100
     assert any("prix_predit" in columns for columns in sorted_passes)
+
+
+def test_earlier_and_added_trees_both_score_sorted_listings(spark, listings_dir, sorted_passes, tmp_path):
+    store, rows = ForestStore(spark, f"{tmp_path}/model", epochs=1, depth=1), engineered_rows(spark, listings_dir)
+    store.train(rows.where("ingest_seq < 50"))
+    sorted_passes.clear()
+    assert store.train(rows.where("ingest_seq >= 50"), incremental=True)["n_trees"] == 20
+    assert [columns[-1] for columns in sorted_passes] == ["vote_sum", "votes"]
