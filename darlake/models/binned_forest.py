@@ -99,18 +99,10 @@ def grow_trees(
 
     A feature gets up to ``bins`` bins, 256 at most. Blocks are ranges of the features in ``likeness``.
     """
-    spark, block_count = train.sparkSession, math.ceil(train.count() / _ROWS_PER_BLOCK)
-    rows = train.select("ingest_seq", F.xxhash64("ingest_seq").alias("tiebreak"), "prix", *MODEL_FEATURES)
-    sample = sample_rows(rows, "ingest_seq", max(bins**2, block_count * _SAMPLED_PER_BLOCK), seed).toArrow()
-    thresholds = [_thresholds(values, bins) for values in _matrix([sample[name] for name in MODEL_FEATURES]).T]
-    order = [MODEL_FEATURES.index(name) for name in likeness]
-    _, keys = _binned(sample, thresholds, order)
-    borders = np.sort(keys)[np.arange(1, block_count) * len(keys) // block_count]
-    pieces = rows.drop("ingest_seq").mapInArrow(partial(_deal, thresholds, order, borders), _BLOCKS)
-    blocks = materialize(pieces.repartitionById(block_count, "block").mapInArrow(_gather, _BLOCKS))
-
+    spark = train.sparkSession
+    thresholds, blocks = binned_blocks(train, bins, seed, likeness)
     sizes = [len(candidates) + 1 for candidates in thresholds]
-    trees, first_open = [_new_leaves(0, [0.0]) for _ in range(count)], dict.fromkeys(range(count), 0)
+    trees, first_open = [new_leaves(0, [0.0]) for _ in range(count)], dict.fromkeys(range(count), 0)
     for _ in range(max(depth, 1)):
         growing = {number: (trees[number], first) for number, first in first_open.items() if first < len(trees[number])}
         if not growing:
@@ -123,10 +115,33 @@ def grow_trees(
             tree["price"][splits.node] = splits.price
             tree["feature"][made.node], tree["threshold"][made.node] = made.feature, made.bin
             tree["left"][made.node], tree["gain"][made.node] = len(tree) + 2 * np.arange(len(made)), made.gain
-            children = _new_leaves(len(tree), made[["below", "above"]].to_numpy().ravel())
+            children = new_leaves(len(tree), made[["below", "above"]].to_numpy().ravel())
             trees[number], first_open[number] = np.concatenate((tree, children)), len(tree)
+    return with_thresholds(trees, thresholds)
+
 
-    # While a tree grows, its thresholds are the numbers of bins.
+def binned_blocks(
+    train: DataFrame, bins: int, seed: int, likeness: Sequence[str]
+) -> tuple[list[np.ndarray], DataFrame]:
+    """Each feature's candidate thresholds, and all rows as stored blocks of ``_LISTING``, one to a partition."""
+    block_count = math.ceil(train.count() / _ROWS_PER_BLOCK)
+    rows = train.select("ingest_seq", F.xxhash64("ingest_seq").alias("tiebreak"), "prix", *MODEL_FEATURES)
+    sample = sample_rows(rows, "ingest_seq", max(bins**2, block_count * _SAMPLED_PER_BLOCK), seed).toArrow()
+    thresholds = [_thresholds(values, bins) for values in _matrix([sample[name] for name in MODEL_FEATURES]).T]
+    order = [MODEL_FEATURES.index(name) for name in likeness]
+    _, keys = _binned(sample, thresholds, order)
+    borders = np.sort(keys)[np.arange(1, block_count) * len(keys) // block_count]
+    pieces = rows.drop("ingest_seq").mapInArrow(partial(_deal, thresholds, order, borders), _BLOCKS)
+    return thresholds, materialize(pieces.repartitionById(block_count, "block").mapInArrow(_gather, _BLOCKS))
+
+
+def block_listings(stored: bytes) -> np.ndarray:
+    """The ``bins`` and ``price`` of a block's listings. Those with equal bins are neighbours."""
+    return np.frombuffer(stored, _LISTING)
+
+
+def with_thresholds(trees: list[np.ndarray], thresholds: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """Put the features' values in place of the numbers of bins, which a tree has as thresholds while it grows."""
     for tree in trees:
         for feature, candidates in enumerate(thresholds):
             own = (tree["feature"] == feature) & (tree["gain"] > 0)
@@ -181,7 +196,7 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"block": np.int32([pieces[0]["block"]]), "listings": [listings.tobytes()]})
 
 
-def _new_leaves(first: int, prices: Sequence[float]) -> np.ndarray:
+def new_leaves(first: int, prices: Sequence[float]) -> np.ndarray:
     leaves = np.zeros(len(prices), _NODE)
     leaves["threshold"], leaves["left"], leaves["price"] = np.inf, first + np.arange(len(prices)), prices
     return leaves
@@ -224,7 +239,7 @@ def _draws(seed: int, tree: int, block: int, rows: int) -> np.ndarray:
     return _POISSON.take(bits.view(np.uint16)[:rows]).astype(float)
 
 
-def _bundles(sizes: Sequence[int]) -> list[list[int]]:
+def feature_bundles(sizes: Sequence[int]) -> list[list[int]]:
     """The features in groups of at most ``_JOINT_BINS`` combinations, or on their own."""
     bundles: list[list[int]] = []
     for feature in np.argsort(sizes, kind="stable").tolist():
@@ -239,10 +254,10 @@ def _total(
 ) -> Iterator[pa.RecordBatch]:
     """Per block and tree, the draws and their summed prices in each non-empty bin of each open node."""
     for block, stored in (row.values() for batch in batches for row in batch.to_pylist()):
-        listings = np.frombuffer(stored, _LISTING)
+        listings = block_listings(stored)
         prices, kinds = listings["price"].copy(), _Kinds(listings["bins"])
         spans, starts = (kinds.highs.astype(int) - kinds.lows + 1).tolist(), np.cumsum([0, *sizes[:-1]]) + kinds.lows
-        bundles, bins = _bundles(spans), (kinds.values - kinds.lows).T
+        bundles, bins = feature_bundles(spans), (kinds.values - kinds.lows).T
         shapes = [[spans[feature] for feature in bundle] for bundle in bundles]
         codes = [np.ravel_multi_index(bins[bundle], shape) for bundle, shape in zip(bundles, shapes)]
         used = np.concatenate([starts[feature] + np.arange(spans[feature]) for bundle in bundles for feature in bundle])
@@ -296,22 +311,25 @@ def _split(sizes: Sequence[int], batches: Iterator[pa.RecordBatch]) -> Iterator[
             totals[0].ravel()[cells] += np.frombuffer(part["weights"], np.int32)
             totals[1].ravel()[cells] += np.frombuffer(part["sums"])
         nodes = np.flatnonzero(totals[0].any(1))
-        running = [np.cumsum(own, 2) for own in np.split(totals[:, nodes], starts[1:-1], 2)]
-        left, right = np.concatenate(running, 2), np.concatenate([own[:, :, -1:] - own for own in running], 2)
-        below, above = (sums / np.maximum(weights, 1) for weights, sums in (left, right))
-        differ = np.abs(below - above) > _ROUNDING * np.abs(below)
-        gains = left[0] * right[0] / (left[0] + right[0]) * (below - above) ** 2 * differ
-        cuts = gains.argmax(1)
-        best, features = (np.arange(len(nodes)), cuts), np.searchsorted(starts, cuts, "right") - 1
-        yield pa.record_batch(
-            {
-                "tree": np.full(len(nodes), tree),
-                "node": nodes + first,
-                "feature": features,
-                "bin": cuts - starts[features],
-                "gain": gains[best],
-                "price": below[:, -1],
-                "below": below[best],
-                "above": above[best],
-            }
-        )
+        splits = best_splits(sizes, totals[:, nodes])
+        yield pa.record_batch({"tree": np.full(len(nodes), tree), "node": nodes + first, **splits})
+
+
+def best_splits(sizes: Sequence[int], totals: np.ndarray) -> dict[str, np.ndarray]:
+    """Each node's mean and best split, from its weights and sums by measure, node and bin."""
+    starts = np.cumsum([0, *sizes])
+    running = [np.cumsum(own, 2) for own in np.split(totals, starts[1:-1], 2)]
+    left, right = np.concatenate(running, 2), np.concatenate([own[:, :, -1:] - own for own in running], 2)
+    below, above = (sums / np.maximum(weights, 1) for weights, sums in (left, right))
+    differ = np.abs(below - above) > _ROUNDING * np.abs(below)
+    gains = left[0] * right[0] / (left[0] + right[0]) * (below - above) ** 2 * differ
+    cuts = gains.argmax(1)
+    best, features = (np.arange(len(cuts)), cuts), np.searchsorted(starts, cuts, "right") - 1
+    return {
+        "feature": features,
+        "bin": cuts - starts[features],
+        "gain": gains[best],
+        "price": below[:, -1],
+        "below": below[best],
+        "above": above[best],
+    }
