@@ -34,6 +34,8 @@ _ROWS_PER_BLOCK = 100_000
 _SAMPLED_PER_BLOCK = 100
 # So many nodes of a tree are totalled together, however deep it is.
 _NODES_PER_GROUP = 512
+# So many groups of totals leave a task in one Arrow batch.
+_PARTS_PER_BATCH = 16
 # Features with few bins are totalled jointly, as long as they have at most this many combinations.
 _JOINT_BINS = 256
 # Means that differ by less than this share differ only by rounding.
@@ -236,7 +238,7 @@ class _Kinds:
 def _draws(seed: int, tree: int, block: int, rows: int) -> np.ndarray:
     """How often each listing of a block is in a tree's bootstrap sample."""
     bits = np.random.PCG64([seed % 2**64, tree, block]).random_raw(math.ceil(rows / 4))
-    return _POISSON.take(bits.view(np.uint16)[:rows]).astype(float)
+    return _POISSON.take(bits.view(np.uint16)[:rows])
 
 
 def feature_bundles(sizes: Sequence[int]) -> list[list[int]]:
@@ -252,29 +254,43 @@ def feature_bundles(sizes: Sequence[int]) -> list[list[int]]:
 def _total(
     growing: dict[int, tuple[np.ndarray, int]], sizes: Sequence[int], seed: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Per block and tree, the draws and their summed prices in each non-empty bin of each open node."""
+    """Per block and tree, the draws and their summed prices in each non-empty bin of each open node.
+
+    A count and its sum are the two parts of one complex number, so that a single pass adds up both.
+    """
     for block, stored in (row.values() for batch in batches for row in batch.to_pylist()):
         listings = block_listings(stored)
-        prices, kinds = listings["price"].copy(), _Kinds(listings["bins"])
+        once, kinds = 1 + 1j * listings["price"], _Kinds(listings["bins"])
         spans, starts = (kinds.highs.astype(int) - kinds.lows + 1).tolist(), np.cumsum([0, *sizes[:-1]]) + kinds.lows
         bundles, bins = feature_bundles(spans), (kinds.values - kinds.lows).T
         shapes = [[spans[feature] for feature in bundle] for bundle in bundles]
-        codes = [np.ravel_multi_index(bins[bundle], shape) for bundle, shape in zip(bundles, shapes)]
+        codes = [np.ravel_multi_index(bins[bundle], shape).astype(np.uint8) for bundle, shape in zip(bundles, shapes)]
         used = np.concatenate([starts[feature] + np.arange(spans[feature]) for bundle in bundles for feature in bundle])
+        by_listing, by_kind, parts = np.empty_like(once), np.empty(len(kinds.values), complex), []
         for number, (tree, first_open) in growing.items():
-            draws = _draws(seed, number, block, len(listings))
-            measures = [np.bincount(kinds.of_row, measure) for measure in (draws, draws * prices)]
-            drawn = np.flatnonzero(measures[0] > 0)
-            reached, totals = _histograms(kinds.leaves(tree, drawn), drawn, codes, shapes, measures)
+            by_kind.fill(0)
+            np.add.at(by_kind, kinds.of_row, np.multiply(once, _draws(seed, number, block, len(once)), by_listing))
+            drawn = np.flatnonzero(by_kind.real > 0)
+            reached, totals = _histograms(kinds.leaves(tree, drawn), drawn, codes, shapes, by_kind.take(drawn))
             for first in range(first_open, len(tree), _NODES_PER_GROUP):
                 low, high = np.searchsorted(reached, (first, first + _NODES_PER_GROUP))
                 if low < high:
-                    counts, sums = totals[:, :, low:high]
-                    filled = counts > 0
-                    cells = np.add.outer(used, (reached[low:high] - first) * sum(sizes))[filled]
-                    sent = (cells.astype(np.int32), counts[filled].astype(np.int32), sums[filled])
-                    columns = [*np.int32([[number], [first], [block]]), *([part.tobytes()] for part in sent)]
-                    yield pa.record_batch(columns, ["tree", "first_node", "block", "cells", "weights", "sums"])
+                    group = totals[:, low:high].ravel()
+                    filled = np.flatnonzero(group.real > 0)
+                    cells, found = np.add.outer(used, (reached[low:high] - first) * sum(sizes)), group.take(filled)
+                    sent = (cells.take(filled).astype(np.int32), found.real.astype(np.int32), found.imag.copy())
+                    parts.append((number, first, block, *(part.tobytes() for part in sent)))
+                if len(parts) == _PARTS_PER_BATCH:
+                    yield _as_totals(parts)
+                    parts = []
+        if parts:
+            yield _as_totals(parts)
+
+
+def _as_totals(parts: Sequence[tuple]) -> pa.RecordBatch:
+    *keys, cells, weights, sums = zip(*parts)
+    columns = [*np.int32(keys), *(pa.array(column, pa.binary()) for column in (cells, weights, sums))]
+    return pa.record_batch(columns, ["tree", "first_node", "block", "cells", "weights", "sums"])
 
 
 def _histograms(
@@ -282,22 +298,23 @@ def _histograms(
     drawn: np.ndarray,
     codes: Sequence[np.ndarray],
     shapes: Sequence[Sequence[int]],
-    measures: Sequence[np.ndarray],
+    measures: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The leaves that the drawn kinds reach, and their totals by measure, bin and reached leaf."""
-    is_reached = np.bincount(leaves) > 0
+    """The leaves that the drawn kinds reach, and the totals of their measures by bin and reached leaf."""
+    is_reached = np.zeros(leaves.max(initial=0) + 1, bool)
+    is_reached[leaves] = True
     reached, places = np.flatnonzero(is_reached), (np.cumsum(is_reached) - 1).take(leaves)
-    measures, totals = [measure.take(drawn) for measure in measures], [[] for _ in measures]
+    cells, totals = np.empty_like(places), []
     for code, shape in zip(codes, shapes):
-        cells = code.take(drawn)
-        cells *= len(reached)
+        np.multiply(code.take(drawn), np.intp(len(reached)), cells)
         cells += places
-        for total, measure in zip(totals, measures):
-            joint = np.bincount(cells, measure, math.prod(shape) * len(reached)).reshape(*shape, len(reached))
-            while joint.ndim > 1:
-                total.append(joint.sum(tuple(range(1, joint.ndim - 1))))
-                joint = joint.sum(0)
-    return reached, np.stack([np.concatenate(total) for total in totals])
+        joint = np.zeros((*shape, len(reached)), complex)
+        np.add.at(joint.ravel(), cells, measures)
+        while joint.ndim > 2:
+            totals.append(joint.sum(tuple(range(1, joint.ndim - 1))))
+            joint = joint.sum(0)
+        totals.append(joint)
+    return reached, np.concatenate(totals)
 
 
 def _split(sizes: Sequence[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

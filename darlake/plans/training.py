@@ -56,7 +56,7 @@ def holdout_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     An ad returns in many batches, so a split by row puts copies on both sides and flatters a forest.
     Here the split is by url. Rows beyond the fences are reported apart, where ``kept`` is false.
     """
-    rows = stage(holdout_features(spark, data_dir))
+    rows = stage(holdout_features(spark, data_dir).drop("url"))
     model = regressors.fit_forest(rows.where(F.col("kept") & (F.col("split") == "train")), TREES_PER_RUN, DEPTH)
     return regression_metrics(model.predict(spread(rows)), ["split", "kept"], actual="prix")
 

@@ -4,6 +4,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
@@ -117,3 +118,19 @@ def test_a_store_grows_and_scores_with_binned_forests(spark, tmp_path, monkeypat
     report = store.train(rows.where("ingest_seq >= 200"), incremental=True)
     assert [(epoch["n_trees"], epoch["loss"]) for epoch in report["epoch_log"]] == [(30, 0), (40, 0)]
     assert column(store.load().score(clean_rows(spark, tables)), "prix_predit") == [1e4 * size for size in surfaces]
+
+
+def test_the_totals_of_many_trees_share_a_batch_and_hold_every_draw():
+    listings, sizes = np.zeros(3, binned_forest._LISTING), [2] * len(MODEL_FEATURES)
+    listings["bins"][2], listings["price"] = 1, [1e5, 2e5, 7e5]
+    block = pa.record_batch({"block": [4], "listings": [listings.tobytes()]})
+    roots = {number: (binned_forest.new_leaves(0, [0.0]), 0) for number in range(100)}
+    batches = list(binned_forest._total(roots, sizes, 42, [block]))
+    assert len(batches) <= 7
+    found = {
+        part["tree"]: (np.frombuffer(part["weights"], np.int32).sum(), np.frombuffer(part["sums"]).sum())
+        for part in pa.Table.from_batches(batches).to_pylist()
+    }
+    draws = {number: binned_forest._draws(42, number, 4, 3).astype(int) * len(sizes) for number in roots}
+    assert found == {number: (own.sum(), own @ listings["price"]) for number, own in draws.items() if own.any()}
+    assert len(found) < len(roots)
