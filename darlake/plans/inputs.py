@@ -40,9 +40,14 @@ def prepared_sets(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return prepare(stage(engineered_rows(spark, data_dir)), f"{output_folder(spark, out_dir)}/features")
 
 
-def train_in_full(spark: SparkSession, data_dir: str, store: ForestStore, key: str = "") -> int:
-    """Train the store's forest from scratch on all raw listings and return the run's id."""
-    report = store.train(engineered_rows(spark, data_dir), key=key)
+def train_in_full(
+    spark: SparkSession, data_dir: str, store: ForestStore, key: str = "", clean: DataFrame | None = None
+) -> int:
+    """Train the store's forest from scratch on all raw listings and return the run's id.
+
+    Pass the ``clean_rows`` as ``clean`` if they are already stored.
+    """
+    report = store.train(engineer_features(clean_rows(spark, data_dir) if clean is None else clean), key=key)
     if not report["trained"]:
         raise TooFewRowsError(report["reason"])
     return report["run_id"]

@@ -123,8 +123,9 @@ def retrain_incremental(spark: SparkSession, data_dir: str, out_dir: str | None
 def score_new_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and save the forest, then estimate every clean listing, priced or not, with the reloaded copy."""
     store = ForestStore(spark, f"{output_folder(spark, out_dir)}/model")
-    train_in_full(spark, data_dir, store)
-    scored = store.load().score(clean_rows(spark, data_dir))
+    clean = stage(clean_rows(spark, data_dir).drop("id_annonce", "titre", "description", "date_scraping"))
+    train_in_full(spark, data_dir, store, clean=clean)
+    scored = store.load().score(spread(clean))
     return scored.select("ingest_seq", "url", "prix", "known_city", "prix_predit")
 
 
