@@ -18,7 +18,7 @@ from darlake.errors import MissingInputError, TooFewRowsError
 from darlake.models.preparation import STEPS, Preparation, prepare
 from darlake.models.regressors import TREES_PER_MEMBER, PriceModel, add_votes, fit_forest
 from darlake.operators.evaluation import SAMPLED_PREDICTIONS, regression_metrics
-from darlake.operators.features import SEED, FeatureState, derive_features
+from darlake.operators.features import MODEL_FEATURES, SEED, FeatureState, derive_features
 from darlake.operators.joins import is_small, lookup_join
 from darlake.operators.ordering import rank_report, sample_rows
 from darlake.schema import TABLES, Schema
@@ -37,6 +37,9 @@ DEPTH = 12
 # So many runs' trees are in memory at once, however large the forest has grown.
 RUNS_PER_PASS = 2
 
+# What a run needs of the rows that it fits.
+_FITTED = ("ingest_seq", "url", "prix", *MODEL_FEATURES)
+
 MODEL_NAME = "forest"
 FULL_RUN = "COMPLET"
 INCREMENTAL_RUN = "INCRÉMENTAL"
@@ -117,6 +120,12 @@ def learning_curve(votes: DataFrame, earlier_members: int, epochs: int) -> DataF
     )
 
 
+def _without_urls(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The rows whose url is not in ``seen``. Urls all start alike and are slow to sort, so their hash leads."""
+    rows, seen = (frame.withColumn("url_hash", F.xxhash64("url")) for frame in (rows, seen))
+    return lookup_join(rows, seen, ["url_hash", "url"], "left_anti").drop("url_hash")
+
+
 class ForestStore:
     """Trains, saves and reloads the forest under ``root``. New trees are at most ``depth`` deep."""
 
@@ -189,7 +198,7 @@ class ForestStore:
             seen = read_folders(spark, {"url": "string"}, *(self._folder(earlier, "urls") for earlier in earlier_runs))
             if is_small(offered := unseen.select("url")):
                 seen = materialize(seen.join(F.broadcast(offered), "url", "left_semi"))
-            unseen = materialize(lookup_join(unseen, seen, ["url"], "left_anti"))
+            unseen = stage(_without_urls(unseen.select(*_FITTED), seen), self._folder(run, "unseen"))
         if not (fitted_rows := unseen.count()):
             raise TooFewRowsError("Every listing has been trained on before.")
 
