@@ -14,7 +14,7 @@ from darlake.operators.profiles import batch_stats
 from darlake.operators.quality import validate_batches
 from darlake.operators.star import Star
 from darlake.schema import PORTALS, Schema
-from darlake.session import concurrently, materialize
+from darlake.session import concurrently, materialize, staging
 from darlake.sources.reports import write_daily_reports
 from darlake.sources.snapshots import write_snapshots
 from darlake.sources.tables import read_folders
@@ -56,16 +56,17 @@ class ProductionJob:
 
     def process(self, raw: DataFrame, key: str) -> None:
         """Process one round. Its steps are independent, so a failed training does not hold up the load."""
-        deliveries, clean = concurrently(
-            self._spark, partial(self._validate, raw, key), partial(materialize, clean_listings(raw))
-        )
-        concurrently(
-            self._spark,
-            partial(self._load, deliveries, clean, key),
-            partial(self.forest.train, engineer_features(clean), incremental=True, key=key),
-            partial(write_snapshots, raw, clean, f"{self._root}/snapshots"),
-            partial(write_daily_reports, batch_stats(clean), f"{self._root}/daily_stats"),
-        )
+        with staging(self._spark) as stage:
+            deliveries, clean = concurrently(
+                self._spark, partial(self._validate, raw, key), partial(stage, clean_listings(raw))
+            )
+            concurrently(
+                self._spark,
+                partial(self._load, deliveries, clean, key),
+                partial(self.forest.train, engineer_features(clean), incremental=True, key=key),
+                partial(write_snapshots, raw, clean, f"{self._root}/snapshots"),
+                partial(write_daily_reports, batch_stats(clean), f"{self._root}/daily_stats"),
+            )
 
     def _validate(self, raw: DataFrame, key: str) -> DataFrame:
         """Save and announce the round's checks; return each batch's row and warning counts."""
