@@ -1,19 +1,21 @@
-"""Random forests for millions of listings, with all trees grown together in one Spark job per level.
+"""Random forests for millions of listings, with all trees grown together in one pass per level.
 
 1. Each feature is cut into bins, and the binned listings are dealt to blocks of like listings.
 2. For every tree, each block draws its share of the bootstrap sample and totals it by node and bin.
    Like listings reach few nodes, so a block has few totals to send.
 3. The totals are shuffled by tree and node, and give each node's best split. Only the splits are collected.
+4. The totals are stored for the next level, where step 2 covers only the lighter child of each split, the one with
+   fewer draws. What that leaves of the parent's totals are those of the other child.
 
 Blocks, draws and the order of all sums follow from the data and the seed, never from the layout or the cores.
 """
 
 import math
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from darlake.operators.features import MODEL_FEATURES
 from darlake.operators.ordering import sample_rows
-from darlake.session import materialize
+from darlake.session import materialize, staging
 
 # Tasks carry this module's code with them, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,6 +38,8 @@ _SAMPLED_PER_BLOCK = 100
 _NODES_PER_GROUP = 512
 # So many groups of totals leave a task in one Arrow batch.
 _PARTS_PER_BATCH = 16
+# So many trees decide which listings of a block go through the others together.
+_GUIDE_TREES = 8
 # Features with few bins are totalled jointly, as long as they have at most this many combinations.
 _JOINT_BINS = 256
 # Means that differ by less than this share differ only by rounding.
@@ -45,10 +49,22 @@ _LISTING = np.dtype([("bins", "u1", len(MODEL_FEATURES)), ("price", "f8")])
 # A tree is an array of nodes, level after level. A row goes to ``left``, or above the threshold to the node after
 # it. A leaf leads to itself. ``gain`` is the squared error that the split removes.
 _NODE = np.dtype([("feature", "i4"), ("threshold", "f8"), ("left", "i4"), ("price", "f8"), ("gain", "f8")])
+_SPLIT = np.dtype(
+    [(name, "i8") for name in ("node", "feature", "bin")]
+    + [(name, "f8") for name in ("gain", "price", "below", "above")]
+    + [("fewer_above", "?")]
+)
 
 _BLOCKS = "block int, listings binary"
+# Totals are filed under the place of a node in its level: its own totals, and those of its lighter child.
 _TOTALS = "tree int, first_node int, block int, cells binary, weights binary, sums binary"
-_SPLITS = "tree long, node long, feature long, bin long, gain double, price double, below double, above double"
+_TOTAL_FIELDS = [field.split()[0] for field in _TOTALS.split(",")]
+# A row holds either totals or an array of ``_SPLIT``.
+_LEVEL = f"{_TOTALS}, splits binary"
+# The ``block`` of a node's own totals.
+_ALL_BLOCKS = -1
+# The root is totalled as if it were the lighter child of a node above it.
+_ROOT = np.zeros(1, np.intp)
 
 # Looking up random 16-bit numbers here gives Poisson counts of mean 1, many times faster than drawing them.
 _POISSON = np.searchsorted(
@@ -105,23 +121,38 @@ def grow_trees(
     thresholds, blocks = binned_blocks(train, bins, seed, likeness)
     sizes = [len(candidates) + 1 for candidates in thresholds]
     trees, first_open = [new_leaves(0, [0.0]) for _ in range(count)], dict.fromkeys(range(count), 0)
-    for _ in range(max(depth, 1)):
-        growing = {number: (trees[number], first) for number, first in first_open.items() if first < len(trees[number])}
-        if not growing:
-            break
-        totals = blocks.mapInArrow(partial(_total, growing, sizes, seed), _TOTALS)
-        by_node = totals.repartition(spark.sparkContext.defaultParallelism, "tree", "first_node")
-        best = by_node.sortWithinPartitions("tree", "first_node", "block").mapInArrow(partial(_split, sizes), _SPLITS)
-        for number, splits in best.toArrow().sort_by("node").to_pandas().groupby("tree"):
-            tree, made = trees[number], splits[(splits.gain > 0) & (depth > 0)]
-            tree["price"][splits.node] = splits.price
-            tree["feature"][made.node], tree["threshold"][made.node] = made.feature, made.bin
-            tree["left"][made.node], tree["gain"][made.node] = len(tree) + 2 * np.arange(len(made)), made.gain
-            children = new_leaves(len(tree), made[["below", "above"]].to_numpy().ravel())
-            trees[number], first_open[number] = np.concatenate((tree, children)), len(tree)
+    cores, lighter, parents = spark.sparkContext.defaultParallelism, {}, None
+    with staging(spark) as stage_briefly:
+        for level in range(max(depth, 1)):
+            growing = {number: (trees[number], first) for number, first in first_open.items()}
+            if not growing:
+                break
+            total = partial(_total, growing, sizes, seed, lighter=lighter)
+            totals = blocks.coalesce(2 * cores).mapInArrow(total, _TOTALS)
+            by_node = (totals.union(parents) if level else totals).repartition(cores, "tree", "first_node")
+            split = partial(_split, sizes, first_open, lighter, level + 1 < depth)
+            found = stage_briefly(by_node.sortWithinPartitions("tree", "first_node", "block").mapInArrow(split, _LEVEL))
+            parents, first_open, lighter = found.select(*_TOTAL_FIELDS).dropna(), {}, {}
+            for number, parts in found.select("tree", "splits").dropna().toArrow().to_pandas().groupby("tree"):
+                splits, first = np.frombuffer(b"".join(parts.splits), _SPLIT), len(trees[number])
+                trees[number], children = _deepened(*growing[number], splits[np.argsort(splits["node"])], depth > 0)
+                if len(trees[number]) > first:
+                    first_open[number], lighter[number] = first, children
     return with_thresholds(trees, thresholds)
 
 
+def _deepened(tree: np.ndarray, first_open: int, splits: np.ndarray, may_split: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The tree with its open nodes split, and the lighter child of each of them, or -1 where it stays a leaf."""
+    made, lighter = splits[(splits["gain"] > 0) & may_split], np.full(len(tree) - first_open, -1)
+    nodes, lefts = made["node"], len(tree) + 2 * np.arange(len(made))
+    tree["price"][splits["node"]] = splits["price"]
+    tree["feature"][nodes], tree["threshold"][nodes] = made["feature"], made["bin"]
+    tree["left"][nodes], tree["gain"][nodes] = lefts, made["gain"]
+    lighter[nodes - first_open] = lefts + made["fewer_above"]
+    children = new_leaves(len(tree), np.column_stack((made["below"], made["above"])).ravel())
+    return np.concatenate((tree, children)), lighter
+
+
 def binned_blocks(
     train: DataFrame, bins: int, seed: int, likeness: Sequence[str]
 ) -> tuple[list[np.ndarray], DataFrame]:
@@ -235,6 +266,32 @@ class _Kinds:
         return nodes
 
 
+class _Boxes:
+    """Kinds that share their leaf in each of a few trees, and so mostly do in the forest's other trees.
+
+    A leaf is a range of each feature. If both corners of a box reach it, so does every kind in that box.
+    """
+
+    def __init__(self, kinds: _Kinds, guides: Sequence[np.ndarray]) -> None:
+        every, ways = np.arange(len(kinds.values)), np.zeros(len(kinds.values), np.int64)
+        for tree in guides:
+            ways = ways * 1_000_003 + kinds.leaves(tree, every)
+        _, self.of_kind, sizes = np.unique(ways, return_inverse=True, return_counts=True)
+        members, starts = kinds.values.take(np.argsort(self.of_kind), 0), np.cumsum(sizes) - sizes
+        corners = np.stack([edge.reduceat(members, starts) for edge in (np.minimum, np.maximum)], axis=1)
+        self._kinds, self._corners = kinds, _Kinds(corners.reshape(-1, members.shape[1]))
+
+    def labels(self, tree: np.ndarray, of_node: np.ndarray) -> np.ndarray:
+        """The label of the leaf that each kind reaches. Only the kinds of a box that the tree cuts go one by one."""
+        ends = self._corners.leaves(tree, np.arange(len(self._corners.values)))
+        low, high = ends.take(self._corners.of_row).reshape(-1, 2).T
+        labels = of_node.take(low).take(self.of_kind)
+        if (is_cut := low != high).any():
+            apart = np.flatnonzero(is_cut.take(self.of_kind))
+            labels[apart] = of_node.take(self._kinds.leaves(tree, apart))
+        return labels
+
+
 def _draws(seed: int, tree: int, block: int, rows: int) -> np.ndarray:
     """How often each listing of a block is in a tree's bootstrap sample."""
     bits = np.random.PCG64([seed % 2**64, tree, block]).random_raw(math.ceil(rows / 4))
@@ -252,9 +309,13 @@ def feature_bundles(sizes: Sequence[int]) -> list[list[int]]:
 
 
 def _total(
-    growing: dict[int, tuple[np.ndarray, int]], sizes: Sequence[int], seed: int, batches: Iterator[pa.RecordBatch]
+    growing: Mapping[int, tuple[np.ndarray, int]],
+    sizes: Sequence[int],
+    seed: int,
+    batches: Iterator[pa.RecordBatch],
+    lighter: Mapping[int, np.ndarray] | None = None,
 ) -> Iterator[pa.RecordBatch]:
-    """Per block and tree, the draws and their summed prices in each non-empty bin of each open node.
+    """Per block and tree, the draws and their summed prices in each non-empty bin of the root or the lighter children.
 
     A count and its sum are the two parts of one complex number, so that a single pass adds up both.
     """
@@ -266,13 +327,19 @@ def _total(
         shapes = [[spans[feature] for feature in bundle] for bundle in bundles]
         codes = [np.ravel_multi_index(bins[bundle], shape).astype(np.uint8) for bundle, shape in zip(bundles, shapes)]
         used = np.concatenate([starts[feature] + np.arange(spans[feature]) for bundle in bundles for feature in bundle])
-        by_listing, by_kind, parts = np.empty_like(once), np.empty(len(kinds.values), complex), []
-        for number, (tree, first_open) in growing.items():
-            by_kind.fill(0)
-            np.add.at(by_kind, kinds.of_row, np.multiply(once, _draws(seed, number, block, len(once)), by_listing))
-            drawn = np.flatnonzero(by_kind.real > 0)
-            reached, totals = _histograms(kinds.leaves(tree, drawn), drawn, codes, shapes, by_kind.take(drawn))
-            for first in range(first_open, len(tree), _NODES_PER_GROUP):
+        boxes, parts = _Boxes(kinds, [tree for tree, _ in islice(growing.values(), _GUIDE_TREES)]), []
+        for number, (tree, _) in growing.items():
+            wanted, place_of_node = lighter[number] if lighter else _ROOT, np.full(len(tree), -1)
+            place_of_node[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+            places = boxes.labels(tree, place_of_node)
+            if not (is_wanted := places >= 0).any():
+                continue
+            draws = _draws(seed, number, block, len(once))
+            rows = np.flatnonzero(is_wanted.take(kinds.of_row) & (draws > 0))
+            drawn, measures = kinds.of_row.take(rows), once.take(rows)
+            measures *= draws.take(rows)
+            reached, totals = _histograms(places.take(drawn), drawn, codes, shapes, measures)
+            for first in range(0, len(wanted), _NODES_PER_GROUP):
                 low, high = np.searchsorted(reached, (first, first + _NODES_PER_GROUP))
                 if low < high:
                     group = totals[:, low:high].ravel()
@@ -290,7 +357,7 @@ def _total(
 def _as_totals(parts: Sequence[tuple]) -> pa.RecordBatch:
     *keys, cells, weights, sums = zip(*parts)
     columns = [*np.int32(keys), *(pa.array(column, pa.binary()) for column in (cells, weights, sums))]
-    return pa.record_batch(columns, ["tree", "first_node", "block", "cells", "weights", "sums"])
+    return pa.record_batch(columns, _TOTAL_FIELDS)
 
 
 def _histograms(
@@ -317,19 +384,48 @@ def _histograms(
     return reached, np.concatenate(totals)
 
 
-def _split(sizes: Sequence[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the blocks' totals, and give each node's price and the split that removes most squared error."""
-    starts = np.cumsum([0, *sizes])
+def _split(
+    sizes: Sequence[int],
+    first_open: Mapping[int, int],
+    lighter: Mapping[int, np.ndarray],
+    goes_on: bool,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Each open node's price and the split that removes most squared error, and its totals if growth ``goes_on``."""
+    starts, bins = np.cumsum([0, *sizes]), np.arange(sum(sizes))
+    schema = pa.schema(zip([*_TOTAL_FIELDS, "splits"], [pa.int32()] * 3 + [pa.binary()] * 4))
     parts = (part for batch in batches for part in batch.to_pylist())
     for (tree, first), group in groupby(parts, itemgetter("tree", "first_node")):
-        totals = np.zeros((2, _NODES_PER_GROUP, starts[-1]))
-        for part in group:
-            cells = np.frombuffer(part["cells"], np.int32).astype(np.intp)
-            totals[0].ravel()[cells] += np.frombuffer(part["weights"], np.int32)
-            totals[1].ravel()[cells] += np.frombuffer(part["sums"])
-        nodes = np.flatnonzero(totals[0].any(1))
-        splits = best_splits(sizes, totals[:, nodes])
-        yield pa.record_batch({"tree": np.full(len(nodes), tree), "node": nodes + first, **splits})
+        wanted = (lighter[tree] if lighter else _ROOT)[first : first + _NODES_PER_GROUP]
+        places, totals = _both_children(group, wanted - first_open[tree], len(bins))
+        best = best_splits(sizes, totals)
+        start = starts[best["feature"], None]
+        below = totals[0].sum(1, where=(start <= bins) & (bins <= start + best["bin"][:, None]))
+        best |= {"node": places + first_open[tree], "fewer_above": 2 * below > totals[0, :, : sizes[0]].sum(1)}
+        rows = [{"tree": tree, "splits": np.rec.fromarrays([best[name] for name in _SPLIT.names], _SPLIT).tobytes()}]
+        homes, is_parent = places - places % _NODES_PER_GROUP, (best["gain"] > 0) & goes_on
+        for home in np.unique(homes[is_parent]).tolist():
+            filled = np.flatnonzero((totals[0] > 0) & (is_parent & (homes == home))[:, None])
+            cells = np.add.outer((places - home) * len(bins), bins).take(filled).astype(np.int32)
+            kept = (cells, totals[0].take(filled).astype(np.int64), totals[1].take(filled))
+            rows.append(dict(zip(_TOTAL_FIELDS, (tree, home, _ALL_BLOCKS, *(part.tobytes() for part in kept)))))
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _both_children(parts: Iterator[dict], lighter: np.ndarray, bins: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of a group's children in their level, and their weights and sums by measure, child and bin."""
+    totals = np.zeros((2, 2, len(lighter) * bins))
+    for part in parts:
+        is_own, cells = part["block"] == _ALL_BLOCKS, np.frombuffer(part["cells"], np.int32).astype(np.intp)
+        weights, sums = totals[:, int(is_own)]
+        weights[cells] += np.frombuffer(part["weights"], np.int64 if is_own else np.int32)
+        sums[cells] += np.frombuffer(part["sums"])
+    totals[:, 1] -= totals[:, 0]
+    # Rounding must leave no sum in a bin without draws.
+    totals[1, 1] *= totals[0, 1] > 0
+    totals = totals.reshape(2, -1, bins)
+    reached = np.flatnonzero((totals[0] > 0).any(1))
+    return np.append(lighter, lighter ^ 1)[reached], totals.take(reached, 1)
 
 
 def best_splits(sizes: Sequence[int], totals: np.ndarray) -> dict[str, np.ndarray]:

@@ -149,12 +149,14 @@ class ForestStore:
         folders = [self._folder(run, "report") for run in range(1, self._log.read().next_number())]
         return read_reports(self._spark, folders, TRAINING_REPORT)
 
-    def train(self, engineered: DataFrame, incremental: bool = False, key: str = "") -> dict:
+    def train(self, engineered: DataFrame, incremental: bool = False, key: str = "", stored: bool = False) -> dict:
         """Run one training on ``engineer_features`` rows and return its report.
 
         An incremental run keeps the saved trees and feature state, and adds trees fitted only on
         urls not trained on before; without a saved forest it trains in full. A run with too few
         rows or no new url is reported as skipped. Repeating a ``key`` does nothing.
+
+        The rows are read several times, so they are written out first, unless they are ``stored`` already.
         """
         history = self._log.read()
         if (run := history.number_of(key)) is not None:
@@ -163,7 +165,7 @@ class ForestStore:
         earlier_runs = history.live() if incremental else []
         ensure_tracking_tables(self._spark, self.tracking_folder)
 
-        rows = stage(engineered, self._folder(run, "input"))
+        rows = engineered if stored else stage(engineered, self._folder(run, "input"))
         span = rows.agg(
             F.min("batch_at").alias("first_batch"),
             F.max("batch_at").alias("last_batch"),

@@ -111,9 +111,9 @@ def retrain_incremental(spark: SparkSession, data_dir: str, out_dir: str | None
     rows = stage(engineered_rows(spark, data_dir))
     older, newer = rows.where(F.col("batch_at") <= last_older), rows.where(F.col("batch_at") > last_older)
 
-    first_run = store.train(older)["run_id"]
-    store.train(newer, incremental=True)
-    store.train(newer, incremental=True)
+    first_run = store.train(older, stored=True)["run_id"]
+    store.train(newer, incremental=True, stored=True)
+    store.train(newer, incremental=True, stored=True)
     runs = store.reports().withColumn("run_no", (F.col("run_id") - first_run + 1).cast("int"))
     return runs.where(F.col("run_no") > 0).select(
         "run_no", "run_mode", "input_rows", "trained", "n_trees", "fitted_rows", "r2_score"

@@ -134,3 +134,46 @@ def test_the_totals_of_many_trees_share_a_batch_and_hold_every_draw():
     draws = {number: binned_forest._draws(42, number, 4, 3).astype(int) * len(sizes) for number in roots}
     assert found == {number: (own.sum(), own @ listings["price"]) for number, own in draws.items() if own.any()}
     assert len(found) < len(roots)
+
+
+def test_below_the_root_at_most_half_of_the_draws_are_totalled(homes, small_blocks, monkeypatch):
+    map_in_arrow, totalled = type(homes).mapInArrow, []
+
+    def record(frame, function, schema):
+        mapped = map_in_arrow(frame, function, schema)
+        if schema == binned_forest._TOTALS:
+            totalled.append(sum(np.frombuffer(part.weights, np.int32).sum() for part in mapped.collect()))
+        return mapped
+
+    monkeypatch.setattr(type(homes), "mapInArrow", record)
+    fit_binned(homes, 10, 3)
+    root, *deeper = totalled
+    assert len(deeper) == 2 and all(0 < draws <= root / 2 for draws in deeper)
+
+
+def test_every_node_has_the_mean_and_the_best_split_of_its_own_draws(homes, small_blocks):
+    likeness, depth = regressors._ALIKE_TOGETHER, 5
+    thresholds, blocks = binned_forest.binned_blocks(homes, 128, 7, likeness)
+    blocks = {row.block: binned_forest.block_listings(row.listings) for row in blocks.collect()}
+    listings = np.concatenate(list(blocks.values()))
+
+    def best_gain(weights):
+        gains = []
+        for bins in listings["bins"].T:
+            counts, sums = (np.cumsum(np.bincount(bins, weights * measure)) for measure in (1, listings["price"]))
+            cuts = (counts > 0) & (counts < counts[-1])
+            sides = sums[cuts] ** 2 / counts[cuts] + (sums[-1] - sums[cuts]) ** 2 / (counts[-1] - counts[cuts])
+            gains.extend(sides - sums[-1] ** 2 / counts[-1])
+        return max(gains)
+
+    for number, tree in enumerate(binned_forest.grow_trees(homes, 20, depth, 128, 7, likeness)):
+        draws = [binned_forest._draws(7, number, block, len(rows)) for block, rows in blocks.items()]
+        reaching = [np.concatenate(draws).astype(float)]
+        assert len(tree) == 2 ** (depth + 1) - 1
+        for node, weights in zip(tree, reaching, strict=True):
+            assert node["price"] == pytest.approx(np.average(listings["price"], weights=weights), rel=1e-12)
+            if node["gain"]:
+                assert node["gain"] == pytest.approx(best_gain(weights), rel=1e-9)
+                last_below = np.searchsorted(thresholds[node["feature"]], node["threshold"])
+                above = listings["bins"][:, node["feature"]] > last_below
+                reaching += [weights * ~above, weights * above]

@@ -11,7 +11,7 @@ from darlake.models.forest_store import ForestStore
 from darlake.operators.features import MODEL_FEATURES
 from darlake.plans import training
 from darlake.plans.inputs import engineered_rows
-from darlake.session import concurrently
+from darlake.session import concurrently, stage
 from tests.support import listing, write_tables
 
 
@@ -114,3 +114,11 @@ def test_earlier_and_added_trees_both_score_sorted_listings(spark, listings_dir,
     sorted_passes.clear()
     assert store.train(rows.where("ingest_seq >= 50"), incremental=True)["n_trees"] == 20
     assert [columns[-1] for columns in sorted_passes] == ["vote_sum", "votes"]
+
+
+def test_stored_listings_are_trained_on_without_another_copy(spark, listings_dir, tmp_path):
+    store = ForestStore(spark, f"{tmp_path}/model", epochs=1, depth=1)
+    rows = stage(engineered_rows(spark, listings_dir))
+    copied, direct = store.train(rows), store.train(rows, stored=True)
+    assert [folder.parent.name for folder in tmp_path.glob("model/runs/*/input")] == ["run-000001"]
+    assert direct["trained"] and all(direct[name] == copied[name] for name in ("input_rows", "steps", "epoch_log"))
