@@ -41,6 +41,12 @@ def title_case(text: Column) -> Column:
     return F.array_join(F.transform(runs, sentence_case), "")
 
 
+def tidy_name(text: Column) -> Column:
+    """Stripped and in title case. Most names already are, and one match shows that far faster than recasing them."""
+    word = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]*+"
+    return F.when(text.rlike(rf"\A{word}(?:[ '-]{word})*+\z"), text).otherwise(title_case(strip(text)))
+
+
 def first_number(text: Column) -> Column:
     """The value of the first run of decimal digits, of any script; null without one."""
     digits = F.regexp_extract(text, r"\p{Nd}+", 0)

@@ -17,7 +17,7 @@ from darlake.functions.listing import amenity_score
 from darlake.functions.numbers import seeded_hash
 from darlake.functions.predicates import has, passes_all
 from darlake.functions.statistics import varies
-from darlake.functions.text import first_number, strip, title_case
+from darlake.functions.text import first_number, tidy_name
 from darlake.operators.encoding import CategoryEncoder, count_categories
 from darlake.operators.outliers import Fence, fence_rules, fit_fences
 from darlake.operators.quantiles import column_medians, order_statistics
@@ -54,7 +54,7 @@ def derive_features(listings: DataFrame) -> DataFrame:
     """Tidy the categories, fill the flags and read the counts. No row is dropped."""
     return listings.withColumns(
         {
-            **{name: title_case(strip(F.col(name))) for name in CATEGORIES},
+            **{name: tidy_name(F.col(name)) for name in CATEGORIES},
             **{flag: F.zeroifnull(flag) for flag in FLAGS},
             "score_equipements": amenity_score(null_as_zero=True),
             **{name: first_number(F.col(text)) for name, text in COUNTS.items()},
