collect_to_warehouse: stop rereading facts, fetches and snapshots

Symptom: A run passed over the facts six times, over the stored pages three times, and opened every round's snapshot file five times for its report.
Evidence: Spark's event log of a local run on 60,000 pages and 320,000 facts: the url index read 711,658 rows, the recount of facts 355,829, the search for hot fetches 60,000 and the report 182,601.
Fix: Cut the url index into equal hash ranges instead of sampling them, count only the new facts, keep each ad's latest fetch before the join so that no key is hot, and read the snapshots once into a five-column checkpoint.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1999 -> 1850 s, shuffle 1.77 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 7.19 -> 6.33 GB, longest task 54 -> 44 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 7175 -> 6350 s, shuffle 8.16 -> 7.86 GB, spill 0.00 -> 0.00 GB, read 12.01 -> 6.88 GB, longest task 222 -> 236 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 2017 -> 1844 s, shuffle 1.77 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 7.19 -> 6.33 GB, longest task 49 -> 47 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -180,15 +180,18 @@ def _reachable_pages(result_pages: DataFrame, starts: PageBySource) -> tuple[Dat
 
 def _listings_per_page(pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
     """Each page's listings in link order, each from the latest fetch of its ad."""
-    ad = ["source", "url"]
+    ad, latest_first = ["source", "url"], [F.desc("fetched_at"), F.desc("page_id")]
     links = explode_links(pages).withColumnRenamed("link", "url")
     few_links = is_small(links)
     fetches = detail_pages.select(*ad, "fetched_at", "page_id")
-    linked = lookup_join(fetches, links.select(*ad).distinct(), ad, "left_semi", few_links)
-    latest = keep_first(linked, ad, [F.desc("fetched_at"), F.desc("page_id")]).select("page_id")
+    linked_ads = links.select(*ad).distinct()
     if few_links:
+        linked = lookup_join(fetches, linked_ads, ad, "left_semi", known_small=True)
+        latest = keep_first(linked, ad, latest_first).select("page_id")
         listings = extract_listings(spread(pages_with_ids(detail_pages, [page_id for (page_id,) in latest.collect()])))
     else:
+        # With one fetch per ad no key of the join is hot, so no pass has to look for such keys.
+        latest = keep_first(fetches, ad, latest_first).join(linked_ads, ad).select("page_id")
         # Reading the unlinked pages too is cheaper than shuffling every page's HTML to filter them out.
         listings = extract_listings(spread(detail_pages)).join(latest, "page_id", "left_semi")
     listings = materialize(listings.select(*LISTING))

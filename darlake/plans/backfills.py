@@ -8,6 +8,7 @@ from darlake.operators import collection
 from darlake.operators.profiles import batch_stats
 from darlake.plans.inputs import output_folder, train_in_full
 from darlake.schema import FILE_LISTING, PAGE_LISTING, PORTALS
+from darlake.session import materialize
 from darlake.sources.snapshots import read_snapshots
 from darlake.sources.tables import read_folders, read_table
 from darlake.sources.warehouse import Warehouse, read_star, warehouse_path
@@ -46,7 +47,9 @@ def collect_to_warehouse(
 
     cursors = {portal: portal.replace("portal", "next_page") for portal in PORTALS}
     rounds = collector.rounds().groupBy("round_no", "batch_at").pivot("source", list(PORTALS)).max("next_page")
-    prices = batch_stats(read_snapshots(spark, f"{root}/snapshots")).select("batch_at", "prix_moyen", "prix_median")
+    # Each round's snapshot is a small file of its own, and the statistics take several passes: open the files once.
+    clean = read_snapshots(spark, f"{root}/snapshots").select("batch_at", "source", "type_bien", "ville", "prix")
+    prices = batch_stats(materialize(clean)).select("batch_at", "prix_moyen", "prix_median")
     report = rounds.withColumnsRenamed(cursors).join(job.run_log(), "batch_at").join(prices, "batch_at", "left")
     return report.drop("batch_at")
 

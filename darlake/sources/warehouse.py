@@ -7,6 +7,7 @@ is sorted by their hash. ``compact``, a job of its own, folds the changes into t
 they touch. Superseded files are never deleted here, so running readers are safe.
 """
 
+import math
 import threading
 from collections.abc import Sequence
 from functools import partial
@@ -36,6 +37,8 @@ from darlake.sources.reports import read_report, write_report
 from darlake.sources.tables import read_folders, read_table
 
 IDS_PER_BLOCK = 10_000_000
+# The url index gets a file for every so many urls, about a megabyte, up to one per shuffle partition.
+URLS_PER_FILE = 25_000
 
 _FACTS = "fact_annonces"
 _UPDATES = "fact_updates"
@@ -135,7 +138,8 @@ class Warehouse:
             touched = tuple(f"/block={block}" for (block,) in ids.select(self._block).distinct().collect())
             star = self._star(steps, [block for block in manifest["blocks"] if block.endswith(touched)])
             untouched = [block for block in manifest["blocks"] if not block.endswith(touched)]
-            urls = self._write_urls(self._table(_URL_ENTRY, manifest["url_folders"][-len(loads) :]), number)
+            added = manifest["facts"] - self._manifest(steps[0])["facts"]
+            urls = self._write_urls(self._table(_URL_ENTRY, manifest["url_folders"][-len(loads) :]), added, number)
             manifest["blocks"] = untouched + self._write_blocks(star, number)
             manifest["url_folders"][-len(loads) :] = [urls]
             self._commit(number, manifest, Extent.FULL)
@@ -146,7 +150,9 @@ class Warehouse:
         changes = plan_changes(star.dimensions, star.facts.select("url", "id"), before, listings, order)
         blocks = self._write_blocks(star.merged(changes), number)
         facts = self._table(LOADED_FACT, blocks)
-        urls, after = concurrently(self._spark, partial(self._write_urls, facts, number), partial(_totals, facts))
+        # New ids lie above all others, so this filter skips the files of the facts that were counted before.
+        after = _totals_after(before, facts.where(F.col("id") > before["id"]))
+        urls = self._write_urls(facts, after["facts"], number)
         return after | _starting_from(before) | {"blocks": blocks, "url_folders": [urls]}
 
     def _append(self, number: int, steps: list[int], listings: DataFrame, order: Sequence[str]) -> dict:
@@ -159,8 +165,8 @@ class Warehouse:
             partial(stage, changes.updates, self._path(_UPDATES, number)),
             partial(self._write_dimensions, changes.members, number),
         )
-        urls, added = concurrently(self._spark, partial(self._write_urls, facts, number), partial(_totals, facts))
-        after = {"facts": before["facts"] + added["facts"], **{key: max(before[key], added[key]) for key in FACT_KEYS}}
+        after = _totals_after(before, facts)
+        urls = self._write_urls(facts, after["facts"] - before["facts"], number)
         return before | after | _starting_from(before) | {"url_folders": [*before["url_folders"], urls]}
 
     def _star(self, steps: list[int], blocks: list[str]) -> Star:
@@ -190,8 +196,13 @@ class Warehouse:
         writes = (partial(stage, members, self._path(one.table, step)) for one, members in dimensions.items())
         concurrently(self._spark, *writes)
 
-    def _write_urls(self, facts: DataFrame, step: int) -> str:
-        stage(facts.select(F.xxhash64("url").alias("url_hash"), "url", "id").sort("url_hash"), self._path(_URLS, step))
+    def _write_urls(self, facts: DataFrame, count: int, step: int) -> str:
+        """Index ``count`` facts. Hashes spread evenly, so equal ranges save the pass in which ``sort`` samples them."""
+        most = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        files = max(1, min(math.ceil(count / URLS_PER_FILE), most))
+        hash_range = F.floor((F.col("url_hash") / 2.0**64 + 0.5) * files).cast("int")
+        entries = facts.select(F.xxhash64("url").alias("url_hash"), "url", "id")
+        stage(entries.repartitionById(files, hash_range).sortWithinPartitions("url_hash"), self._path(_URLS, step))
         return _folder(_URLS, step)
 
     def _commit(self, step: int, manifest: dict, extent: Extent, key: str = "") -> None:
@@ -217,6 +228,11 @@ def _totals(facts: DataFrame) -> dict[str, int]:
     return facts.agg(F.count("*").alias("facts"), *highest).first().asDict()
 
 
+def _totals_after(before: dict, new_facts: DataFrame) -> dict[str, int]:
+    added = _totals(new_facts)
+    return {"facts": before["facts"] + added["facts"], **{key: max(before[key], added[key]) for key in FACT_KEYS}}
+
+
 def _starting_from(totals: dict) -> dict[str, int]:
     return {"facts_before": totals["facts"], "ids_before": totals["id"]}
 

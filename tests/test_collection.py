@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from darlake.operators import collection
+from darlake.operators import collection, joins
 from darlake.plans import backfills, backfills_sql, pages
 from darlake.schema import LISTING
 from darlake.session import local_frame
@@ -120,6 +120,38 @@ def test_a_round_that_takes_no_listing_is_still_reported(spark, tmp_path):
     assert backfills.collect_to_warehouse(spark, folder).collect() == [(1, 2, None, 0, 0, 2, 0, 0, 0, 0, None, None)]
 
 
+def test_the_report_does_not_open_the_snapshots_again_for_each_figure(spark, tmp_path):
+    folder = portal(spark, tmp_path, {1: 2})
+    write_tables(spark, tmp_path, **dict.fromkeys(STAR_TABLES, []))
+    report = backfills.collect_to_warehouse(spark, folder)
+    assert report.collect() == [(1, 2, None, 2, 0, 3, 0, 0, 0, 0, None, None)]
+    assert not [name for name in report.inputFiles() if "/snapshots/" in name]
+
+
+def test_a_backfill_takes_the_latest_fetch_without_probing_the_fetches(spark, as_on_a_cluster, monkeypatch):
+    probed, probe = [], joins._hot_hashes
+    monkeypatch.setattr(joins, "_hot_hashes", lambda rows, keys: probed.extend(rows.columns) or probe(rows, keys))
+
+    def fetch(page_id, ad, day, html):
+        url, time = ad and f"{SITE}/fr/appartement_{ad}", day and datetime(2024, 6, day)
+        return {"page_id": page_id, "source": "portal_a", "url": url, "fetched_at": time, "html": html}
+
+    details = [
+        *(fetch(number, "often", 1 + number % 3, f"<h1>{number}</h1>") for number in range(100)),
+        fetch(100, "often", None, "<h1>undated</h1>"),
+        *[fetch(101, "twice", 1, "<h1>twice</h1>")] * 2,
+        fetch(102, "gone", 1, "<h1>gone</h1>"),
+        fetch(103, "gone", 2, None),
+        fetch(104, "unlinked", 1, "<h1>unlinked</h1>"),
+        fetch(105, None, 1, "<h1>no address</h1>"),
+    ]
+    html = "".join(f'<a href="/fr/appartement_{ad}"></a>' for ad in ("gone", "often", "unfetched", "twice"))
+    results = table(spark, "result_pages", [{"source": "portal_a", "page_num": 1, "url": SITE, "html": html}])
+    (page,) = collection.walk_to_end(results, table(spark, "detail_pages", details), {"portal_a": 1}).collect()
+    assert [ad.titre for ad in page.listings] == ["98", "twice", "twice"]
+    assert "fetched_at" not in probed
+
+
 def test_nothing_is_collected_when_the_cursor_points_at_a_missing_page(spark, tmp_path):
     assert pages.collect_until_end(spark, portal(spark, tmp_path, {1: 3, 3: 3}, '{"last_page": 2}')).isEmpty()
 

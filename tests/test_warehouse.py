@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from darlake.operators import star
@@ -9,8 +10,9 @@ from darlake.operators.quality import audit_constraints
 from darlake.operators.star import LOCATION, Star
 from darlake.plans import dashboard, dashboard_sql, loading, loading_sql
 from darlake.plans.inputs_sql import CLEAN, STORED
+from darlake.session import stage
 from darlake.sources.commits import CommitLog
-from darlake.sources.warehouse import Warehouse, read_star
+from darlake.sources.warehouse import Warehouse, _totals, read_star
 from tests.brute_force import AdPage
 from tests.support import (
     BATCH_1,
@@ -19,6 +21,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     column,
+    executed_plan,
     listing,
     records,
     stored_records,
@@ -86,6 +89,31 @@ def test_a_small_load_reads_no_facts_and_lists_the_log_once(spark, tmp_path, mon
     assert (facts_before, column(inserted, "titre", order="id"), len(listings_of_log)) == (2, ["Annonce 3"], 1)
 
 
+def test_a_first_load_counts_the_stored_facts_once_whatever_their_keys(spark, tmp_path, monkeypatch):
+    stored = [{"id": 7, "url": "a", "id_loc": 40}] * 2 + [{"id": None, "url": "b"}, {"id": 3, "url": None}]
+    dimensions = {dimension.table: [] for dimension in star.DIMENSIONS}
+    initial = read_star(spark, write_tables(spark, tmp_path / "in", fact_annonces=stored, **dimensions))
+    warehouse, counted = Warehouse(spark, str(tmp_path / "out"), initial), []
+    monkeypatch.setattr("darlake.sources.warehouse._totals", lambda rows: counted.append(rows.count()) or _totals(rows))
+    load(spark, warehouse, listing(1, url="a"), listing(2))
+    assert counted == [4, 1]
+    highest = max(fact.id or 0 for fact in warehouse.read().facts.collect())
+    facts_before, inserted = warehouse.insertions(load(spark, warehouse, listing(3, ville="Fès")))
+    assert (facts_before, inserted.select("id", "id_loc").collect()) == (5, [(highest + 1, 42)])
+
+
+def test_the_url_index_is_sorted_across_its_files_without_a_sampling_pass(spark, tmp_path, monkeypatch):
+    staged = {}
+    monkeypatch.setattr("darlake.sources.warehouse.URLS_PER_FILE", 20, raising=False)
+    monkeypatch.setattr("darlake.sources.warehouse.stage", lambda rows, to: stage(staged.setdefault(to, rows), to))
+    load(spark, Warehouse(spark, str(tmp_path)), *map(listing, range(79)), listing(79, url=None))
+    index = tmp_path / "fact_urls" / "load-000001"
+    assert "rangepartitioning" not in executed_plan(staged[str(index)])
+    files = [pq.read_table(path)["url_hash"].to_pylist() for path in sorted(index.glob("*.parquet"))]
+    hashes = [value for file in files for value in file]
+    assert (len(files), len(hashes)) == (4, 80) and hashes == sorted(hashes)
+
+
 def test_compaction_rewrites_only_the_touched_blocks(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), ids_per_block=2)
     load(spark, warehouse, *map(listing, range(1, 7)))
