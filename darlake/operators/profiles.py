@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from darlake.functions.numbers import percent, round_half_even
@@ -90,21 +90,26 @@ def price_by_score(clean: DataFrame) -> DataFrame:
 def batch_stats(clean: DataFrame) -> DataFrame:
     """The statistics of each clean batch. ``is_day_report`` marks the last batch of its day."""
 
-    def counted(column: str) -> DataFrame:
-        return clean.groupBy("batch_at", F.col(column).alias("name")).agg(F.count("*").alias("nb"))
-
-    def as_ranking(counts: DataFrame, name: str) -> DataFrame:
-        entries = F.collect_list(F.struct(-F.col("nb"), F.struct("name", "nb").alias("entry")))
-        return counts.groupBy("batch_at").agg(F.sort_array(entries)["entry"].alias(name))
+    def ranking(column: str) -> Column:
+        entry = F.struct(-F.col("nb"), F.struct(F.col(column).alias("name"), "nb").alias("entry"))
+        return F.sort_array(F.collect_list(F.when(F.col("axis") == column, entry)))["entry"]
 
+    dated = clean.where(has("batch_at"))
     per_portal = {f"nb_{portal}": F.count_if(F.col("source") == portal) for portal in PORTALS}
     figures = {"total_annonces": F.count("*"), **per_portal, "prix_moyen": F.avg("prix")}
-    totals = aggregate_with_medians(clean, ["batch_at"], {"prix_median": "prix"}, **figures)
-    top_cities = keep_first(counted("ville"), ["batch_at"], [F.desc("nb"), "name"], TOP_CITIES_PER_BATCH)
+    totals = aggregate_with_medians(dated, ["batch_at"], {"prix_median": "prix"}, **figures)
+    groups = dated.groupingSets([["batch_at", "type_bien"], ["batch_at", "ville"]], "batch_at", "type_bien", "ville")
+    axis = F.when(F.grouping("ville") == 0, "ville").otherwise("type_bien")
+    counts = groups.agg(axis.alias("axis"), F.count("*").alias("nb"))
+    # The cities of a batch compete with each other. Each type is alone in its group, so all types stay.
+    listed = keep_first(counts, ["batch_at", "axis", "type_bien"], [F.desc("nb"), "ville"], TOP_CITIES_PER_BATCH)
+    rankings = listed.groupBy("batch_at").agg(
+        ranking("type_bien").alias("types_biens"), ranking("ville").alias("villes_top5")
+    )
     last_of_day = F.max("batch_at").over(Window.partitionBy(F.col("batch_at").cast("date")))
+    # Every batch has rankings. The join is outer so that Spark drops it for a caller who selects none.
     return (
-        totals.join(as_ranking(counted("type_bien"), "types_biens"), "batch_at")
-        .join(as_ranking(top_cities, "villes_top5"), "batch_at")
+        totals.join(rankings, "batch_at", "left")
         .select("batch_at", "total_annonces", *per_portal, "types_biens", "villes_top5", "prix_moyen", "prix_median")
         .withColumn("is_day_report", F.col("batch_at") == last_of_day)
     )

@@ -18,16 +18,17 @@ from darlake.sources.tables import read_folders, replacing_partitions
 _PARTITION = "batch_at="
 
 
-def write_snapshots(raw: DataFrame, clean: DataFrame, root: str) -> None:
+def write_snapshots(raw: DataFrame, clean: DataFrame, root: str, clean_batches: DataFrame | None = None) -> None:
     """Replace the snapshot of every batch in ``raw``, and no other, by its rows in ``clean``, even if none.
 
     Pass ``clean`` materialised. The sort ends in the unique ``ingest_seq``, so a large batch or city
-    spreads over many tasks.
+    spreads over many tasks. A caller that has a row per ``batch_at`` of the raw or the clean listings
+    saves a pass over them by giving those rows as ``raw`` or ``clean_batches``.
     """
-    spark = raw.sparkSession
+    spark, kept = raw.sparkSession, clean if clean_batches is None else clean_batches
     ordered = clean.select(*CLEAN_LISTING).orderBy("batch_at", *snapshot_order(), "ingest_seq")
     write = partial(replacing_partitions(ordered, "batch_at").parquet, root)
-    _, delivered, surviving = concurrently(spark, write, partial(_batches, raw), partial(_batches, clean))
+    _, delivered, surviving = concurrently(spark, write, partial(_batches, raw), partial(_batches, kept))
     for batch in delivered - surviving:
         local_frame(spark, [], CLEAN_LISTING).drop("batch_at").write.parquet(_partition(root, batch), "overwrite")
 

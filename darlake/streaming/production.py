@@ -60,11 +60,13 @@ class ProductionJob:
             deliveries, clean = concurrently(
                 self._spark, partial(self._validate, raw, key), partial(stage, clean_listings(raw))
             )
+            sizes = (F.count("*").alias("clean_rows"), F.count_distinct("url").alias("urls"))
+            cleaned = materialize(clean.groupBy("batch_at").agg(*sizes))
             concurrently(
                 self._spark,
-                partial(self._load, deliveries, clean, key),
+                partial(self._load, deliveries, cleaned, clean, key),
                 partial(self.forest.train, engineer_features(clean), incremental=True, key=key),
-                partial(write_snapshots, raw, clean, f"{self._root}/snapshots"),
+                partial(write_snapshots, deliveries, clean, f"{self._root}/snapshots", clean_batches=cleaned),
                 partial(write_daily_reports, batch_stats(clean), f"{self._root}/daily_stats"),
             )
 
@@ -80,11 +82,10 @@ class ProductionJob:
             sum(map(F.count_if, _WARNINGS)).cast("int").alias("warnings"),
         )
 
-    def _load(self, deliveries: DataFrame, clean: DataFrame, key: str) -> None:
-        """Upsert the clean listings and log what each batch did to the warehouse."""
+    def _load(self, deliveries: DataFrame, cleaned: DataFrame, clean: DataFrame, key: str) -> None:
+        """Upsert the clean listings and log each batch's raw and clean counts and what it did to the warehouse."""
         facts_before, new_facts = self.warehouse.insertions(self.warehouse.load(clean, key=key))
         inserts = new_facts.groupBy(F.col("created_at").alias("batch_at")).agg(F.count("*").alias("inserted"))
-        cleaned = clean.groupBy("batch_at").agg(F.count("*").alias("clean_rows"), F.count_distinct("url").alias("urls"))
         batches = deliveries.join(cleaned, "batch_at", "left").join(inserts, "batch_at", "left").fillna(0)
         log = batches.withColumns(
             {

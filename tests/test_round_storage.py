@@ -5,9 +5,11 @@ from urllib.parse import urlparse
 
 import pytest
 
+from darlake.operators.profiles import batch_stats
 from darlake.session import stage, staging
+from darlake.sources import snapshots
 from darlake.streaming.production import ProductionJob
-from tests.support import column, executed_plan, listing, table
+from tests.support import BATCH_1, BATCH_2, assert_same_rows, column, executed_plan, listing, table
 
 
 def files_of(frame):
@@ -24,6 +26,31 @@ def test_steps_read_only_their_columns_from_a_copy_that_ends_with_the_round(spar
     assert column(job.run_log(), "inserted", "batch_at") == [12] and job.warehouse.read().facts.count() == 12
 
 
+def test_snapshots_learn_their_batches_without_reading_listings_again(spark, tmp_path, monkeypatch):
+    job, files_read, batches = ProductionJob(spark, str(tmp_path)), [], snapshots._batches
+    monkeypatch.setattr(job.forest, "train", lambda *_, **__: None)
+    monkeypatch.setattr(job, "_load", lambda *_: None)
+    monkeypatch.setattr(snapshots, "_batches", lambda rows: files_read.extend(files_of(rows)) or batches(rows))
+    rows = [listing(1), listing(1), listing(2, url=None), listing(3, batch_at=BATCH_2, ville=None, source=None)]
+    job.process(stage(table(spark, "raw_listings", rows)), "first")
+    assert column(snapshots.latest_snapshot(spark, f"{tmp_path}/snapshots", BATCH_1), "ingest_seq") == [1, 2]
+    assert snapshots.latest_snapshot(spark, f"{tmp_path}/snapshots").isEmpty()
+    assert not files_read
+
+
+def test_statistics_take_three_scans_and_keep_every_type_and_null_names(spark):
+    rows = [listing(seq, type_bien=f"T{seq}", ville=f"V{seq}", prix=1e5 * seq) for seq in (1, 2, 3, 4, 5, 6, 6)]
+    nameless = {"type_bien": None, "ville": None, "prix": None}
+    rows += [listing(7, **nameless), listing(8, batch_at=BATCH_2, **nameless), listing(9, batch_at=None)]
+    stats = batch_stats(stage(table(spark, "raw_listings", rows)))
+    types = [("T6", 2), (None, 1), *((f"T{seq}", 1) for seq in range(1, 6))]
+    cities = [("V6", 2), (None, 1), ("V1", 1), ("V2", 1), ("V3", 1)]
+    first = (BATCH_1, 8, 8, 0, types, cities, 27e5 / 7, 4e5, False)
+    assert_same_rows(stats.collect(), [first, (BATCH_2, 1, 1, 0, [(None, 1)], [(None, 1)], None, None, True)])
+    assert executed_plan(stats).count("FileScan") == 3
+    assert batch_stats(table(spark, "raw_listings", [])).isEmpty()
+
+
 def test_staging_removes_its_own_files_after_a_failure_and_no_others(spark):
     kept = stage(spark.range(3))
     with pytest.raises(OSError, match="stopped"), staging(spark) as stage_briefly:
