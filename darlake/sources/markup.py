pages_to_city_prices: read well-formed HTML tags with one match each

Symptom: Pricing cities from 60,000 stored pages took 4,316 CPU seconds a GB, 2,804 of them in Python.
Evidence: The extraction stage took 56 task seconds and no other more than 2. Parsing was 2.9 of the 3.9 s needed to read 6,600 pages: the standard parser matches every tag several times and splits attributes that nobody reads.
Fix: Read each well-formed tag with one regular expression and split its attributes only when one is asked for. Scripts, styles, comments and irregular markup still go to the standard parser, so pages read as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1076 -> 783 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.17 GB, longest task 75 -> 50 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 4468 -> 2488 s, shuffle 1.53 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.01 GB, longest task 204 -> 111 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 1 GB of input CPU 968 -> 657 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.17 GB, longest task 66 -> 41 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -37,12 +37,25 @@ _REFERENCE = re.compile(r"&(#?[A-Za-z0-9]+[;=]?)")
 # Lone surrogates never occur in stored text, so they can hold the place of a line break and an ampersand.
 _BREAK, _AMPERSAND = "\ud800", "\ud801"
 
+# A well-formed tag, with the text before it. Elements whose content may be raw text are left out.
+_TAG_NAME, _ATTRIBUTE_NAME, _GAP = r"[A-Za-z][-:A-Za-z0-9]*+", r"[-.:@_A-Za-z0-9]++", r"[ \t\n\r\f]"
+_VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s"'=>][^\s>]*+)"""
+_RAW_TEXT = r"(?i:script|style|title|textarea|xmp|iframe|noembed|noframes|noscript|plaintext)\b"
+_ATTRIBUTE = re.compile(rf"({_ATTRIBUTE_NAME})(?:=({_VALUE}))?")
+_START_TAG = rf"(?!{_RAW_TEXT})({_TAG_NAME})((?:{_GAP}++{_ATTRIBUTE_NAME}(?:={_VALUE})?)*){_GAP}*+(/?)"
+_PLAIN_TAG = re.compile(rf"([^<]*+)<(?:/({_TAG_NAME})|{_START_TAG})>")
+
+# Pairs of name and value or, until one is asked for, the attributes of a plain tag as they were written.
+_Attributes = list[tuple[str, str | None]] | str
+
 
 class Page(HTMLParser):
     """A parsed page. Elements are numbered in page order, and 0 is the whole page.
 
     Ampersands are hidden from the parser, since some versions of it decode attributes by the rules for
     text and so turn ``&region=`` in a link into a symbol. Only what is read gets decoded.
+
+    The inherited parser is slow, so it is left only the markup that is not a ``_PLAIN_TAG``.
     """
 
     def __init__(self, html: str, url: str) -> None:
@@ -77,9 +90,10 @@ class Page(HTMLParser):
 
     def attribute(self, element: int, name: str) -> str | None:
         """An attribute's value, with entities decoded as a browser would."""
-        for key, value in self._elements[element].attributes:
+        for key, value in self._elements[element].pairs():
             if key == name:
-                return _REFERENCE.sub(_decode_in_attribute, (value or "").replace(_AMPERSAND, "&"))
+                value = (value or "").replace(_AMPERSAND, "&")
+                return _REFERENCE.sub(_decode_in_attribute, value) if "&" in value else value
         return None
 
     def link_target(self, element: int) -> str | None:
@@ -91,20 +105,38 @@ class Page(HTMLParser):
 
     def has_class(self, element: int, word: str) -> bool:
         """Whether the whole word is among the element's classes."""
+        written = self._elements[element].attributes
+        if isinstance(written, str) and word not in written and _AMPERSAND not in written:
+            return False
         return word in (self.attribute(element, "class") or "").split()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCKS:
+    def parse_starttag(self, i: int) -> int:
+        """Read the whole run of plain tags that starts here, one match each, and return where it ends."""
+        end = i
+        while plain := _PLAIN_TAG.match(self.rawdata, end):
+            text, closed, opened, attributes, empty = plain.groups()
+            if text:
+                self.handle_data(text)
+            if opened:
+                self.handle_starttag(opened.lower(), attributes)
+            if closed or empty:
+                self.handle_endtag((closed or opened).lower())
+            end = plain.end()
+        return end if end > i else super().parse_starttag(i)
+
+    def handle_starttag(self, tag: str, attrs: _Attributes) -> None:
+        if tag in _BLOCKS and self._open_count["p"]:
             self.handle_endtag("p")
         if tag == "br":
             self._shown.append(_BREAK)
         # The body tag may be left out: the body starts with the first element that cannot be in the head.
         self._in_body = self._in_body or (tag not in _HEAD and self._open[-1].tag in ("", "html", "head"))
+        number, element = len(self._elements), _Element(tag, attrs, len(self._shown))
         if self._in_body and tag != "body":
-            self._by_tag["*"].append(len(self._elements))
-        self._by_tag[tag].append(len(self._elements))
-        self._elements.append(_Element(tag, attrs, len(self._shown)))
-        self._open.append(self._elements[-1])
+            self._by_tag["*"].append(number)
+        self._by_tag[tag].append(number)
+        self._elements.append(element)
+        self._open.append(element)
         self._open_count[tag] += 1
         if tag in _VOID:
             self.handle_endtag(tag)
@@ -128,17 +160,26 @@ class Page(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
 
-@dataclass
+@dataclass(slots=True)
 class _Element:
     """Its descendants are numbered below ``end``. One that is never closed reaches to the end of the page."""
 
     tag: str
-    attributes: list[tuple[str, str | None]]
+    attributes: _Attributes
     text_start: int
     text_end: int = sys.maxsize
     end: int = sys.maxsize
     hidden: str = ""
 
+    def pairs(self) -> list[tuple[str, str | None]]:
+        if isinstance(self.attributes, str):
+            self.attributes = [(name.lower(), _unquoted(value)) for name, value in _ATTRIBUTE.findall(self.attributes)]
+        return self.attributes
+
+
+def _unquoted(value: str) -> str:
+    return value[1:-1] if value.startswith(('"', "'")) else value
+
 
 def _decode_in_attribute(reference: re.Match) -> str:
     """A name without its semicolon stays as it is before ``=``, a letter or a digit."""
